@@ -1,0 +1,55 @@
+"""Connected components of a graph of any size and depth.
+
+This is the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (2014). It needs few passes even for long chains and never gathers a node's neighbours.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabstand.scratch import materialize
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Pair each ``node`` with the ``root`` of its component, which is its least node.
+
+    Nodes may have any orderable type, structs included. A node without a link to another node
+    is not listed.
+    """
+    links = edges.filter(F.col(left) != F.col(right)).select(
+        F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
+    )
+    links = materialize(links.distinct(), "links")
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)), "links")
+    return links.union(links.select(F.col("root").alias("node"), "root").distinct())
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points to a root takes part in no other link."""
+    ends = links.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
+    uses = ends.groupBy("end").agg(F.count("*").alias("links"), F.min("side").alias("side"))
+    return uses.filter((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
+
+
+def _least_roots(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move each link from its root on to the least node that this root points to."""
+    onward = _least_roots(links).withColumnRenamed("node", "root")
+    moved = links.join(onward, "root", "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node, and all the roots it points to, to the least of those roots."""
+    return (
+        links.join(_least_roots(links), "node")
+        .select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
+        .filter(F.col("node") != F.col("root"))
+        .distinct()
+    )
