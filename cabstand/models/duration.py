@@ -30,7 +30,7 @@ _TIME_SLOTS = 48
 _MILES_OFFSET = 0.1
 _SLOT_PRIOR_TRIPS = 2
 _ZONE_PRIOR_TRIPS = 10
-_MAX_TRIPS_PER_ROUTE = 100
+_MAX_TRIPS_PER_SLOT = 10
 _MAX_LOG_ERROR = 0.7
 
 
@@ -75,14 +75,18 @@ class DurationModel(StoredAsJson):
 
 
 def _zone_effects(training: DataFrame, citywide: DurationModel) -> list[float]:
-    """How much longer than elsewhere the trips from and to each zone take, indexed by zone id."""
+    """How much longer than elsewhere the trips from and to each zone take, indexed by zone id.
+
+    Each time slot has a limited say, so that one endlessly repeated trip cannot decide for a zone.
+    """
     error = clamp(F.log(trip_minutes() / citywide.minutes()), -_MAX_LOG_ERROR, _MAX_LOG_ERROR)
-    weight = F.least(F.count("*"), F.lit(_MAX_TRIPS_PER_ROUTE))
+    weight = F.least(F.count("*"), F.lit(_MAX_TRIPS_PER_SLOT))
     effects = dict(
         training.filter(is_between_zones())
-        .groupBy(*ROUTE)
-        .agg(F.avg(error).alias("error"), weight.alias("weight"))
-        .select(F.explode(F.array(*ROUTE)).alias("zone"), "error", "weight")
+        .withColumns({"slot": _time_slot(), "error": error})
+        .withColumn("zone", F.explode(F.array(*ROUTE)))
+        .groupBy("zone", "slot")
+        .agg(F.avg("error").alias("error"), weight.alias("weight"))
         .groupBy("zone")
         .agg(F.sum(F.col("error") * F.col("weight")) / (F.sum("weight") + _ZONE_PRIOR_TRIPS))
         .collect()

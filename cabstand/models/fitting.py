@@ -15,7 +15,7 @@ MAX_MINUTES = 180
 MAX_MILES = 100
 
 _BINS_PER_LOG_UNIT = 6
-_MAX_CELL_SHARE = 0.02
+_LARGE_CELL_QUANTILE = 0.99
 _REWEIGHTINGS = 20
 _CAUCHY_WIDTH = 3.5
 _SMALLEST_ERROR = 1e-6
@@ -47,11 +47,11 @@ def robust_fit(
 ) -> np.ndarray:
     """Linear coefficients that fit most cells well and ignore those that lie far off.
 
-    A cell counts by its ``rows``, but only up to a small share of all, so that one endlessly
+    A cell counts by its ``rows``, but for no more than other large cells do, so that one endlessly
     repeated trip cannot bend the fit. ``penalty`` pulls a coefficient toward zero as that many
     rows would.
     """
-    importance = np.minimum(rows, np.ceil(_MAX_CELL_SHARE * rows.sum()))
+    importance = np.minimum(rows, np.quantile(rows, _LARGE_CELL_QUANTILE, method="lower"))
     ridge = np.eye(features.shape[1]) * penalty
     weights = importance
     for _ in range(_REWEIGHTINGS):

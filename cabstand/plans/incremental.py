@@ -88,6 +88,8 @@ class IncrementalJob:
         for names in batched(self.pending(), files_per_commit):
             valid, rejected = sort_out(self.inbox, names)
             self.validation_log.record(rejected, report.loaded_at)
+            # A stopped run may have stored trips from an earlier, valid copy of such a file.
+            self.outbox.drop_partitions(rejected)
             report.rejected.update(rejected)
             if valid:
                 report.loaded.update(self._load(valid, report.loaded_at))

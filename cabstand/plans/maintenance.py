@@ -83,7 +83,8 @@ def layout_by_date(outbox: VersionedTable) -> DataFrame:
     """Per pickup date: trips, their source files and seconds, and the data files that hold them."""
     return (
         outbox.read()
-        .groupBy("pickup_date", "source_file", F.col("_metadata.file_path").alias("data_file"))
+        .withColumn("data_file", F.input_file_name())
+        .groupBy("pickup_date", "source_file", "data_file")
         .agg(F.count("*").alias("trips"), F.sum(trip_seconds()).alias("seconds"))
         .groupBy("pickup_date")
         .agg(

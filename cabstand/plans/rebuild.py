@@ -21,7 +21,7 @@ from cabstand.sources import files
 from cabstand.sources.inbox import FolderInbox
 from cabstand.sources.lookup import read_zones
 from cabstand.sources.outbox import date_outbox
-from cabstand.sources.partitioned import PartitionedTable
+from cabstand.sources.partitioned import PartitionedTable, arrange
 from cabstand.sources.state import RunLog, RunRecord, ValidationLog
 from cabstand.sources.tables import partition_values
 
@@ -69,10 +69,12 @@ def rebuild_dates(
     files, use :func:`merge_late_trips`.
     """
     raw = run.read("read_parquet", source)
-    kept = run.transform("clean_and_dedup", lambda: clean(raw, lenient_rules()))
+    # With the last shuffle here, the names are not shuffled and the counts are taken in the
+    # writing tasks, which Spark counts once even if it has to repeat them.
+    kept = run.transform("clean_and_dedup", lambda: _by_date(clean(raw, lenient_rules())))
     named = run.transform("enrich_join", lambda: zones.with_zones_and_boroughs(kept))
     rows = run.transform("derive_fields", lambda: with_date_outbox_fields(named, run.started_at))
-    run.write("write_parquet", lambda: outbox.replace_partitions(rows))
+    run.write("write_parquet", lambda: outbox.replace_partitions(rows, arranged=True))
     return run.finish()
 
 
@@ -86,8 +88,8 @@ def merge_late_trips(trips: DataFrame, zones: ZoneLookup, outbox: PartitionedTab
     rules = lenient_rules()
     candidates = trips.filter(all_of(rules.conditions.values()))
     stored = outbox.read(partition_values(candidates, pickup_date()))
-    unseen = first_unseen(candidates, stored, rules.key)
-    outbox.append(with_date_outbox_fields(zones.with_zones_and_boroughs(unseen), loaded_at))
+    unseen = zones.with_zones_and_boroughs(_by_date(first_unseen(candidates, stored, rules.key)))
+    outbox.append(with_date_outbox_fields(unseen, loaded_at), arranged=True)
 
     is_added = F.col("ingested_at") == load_time_text(loaded_at)
     return (
@@ -99,3 +101,7 @@ def merge_late_trips(trips: DataFrame, zones: ZoneLookup, outbox: PartitionedTab
             F.count("*").alias("rows_after"),
         )
     )
+
+
+def _by_date(trips: DataFrame) -> DataFrame:
+    return arrange(trips.withColumn("pickup_date", pickup_date()), "pickup_date")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Trip times carry no zone and mean UTC. Any other session zone would move pickup dates and
@@ -25,3 +28,16 @@ def prepare(spark: SparkSession) -> SparkSession:
         cores = spark.sparkContext.defaultParallelism
         spark.conf.set(_LISTING_TASKS, max(cores, _MIN_LISTING_TASKS))
     return spark
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use ``value`` inside the block, unless the session has its own value for the setting."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

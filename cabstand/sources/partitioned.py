@@ -5,20 +5,36 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.session import temporary_setting
 from cabstand.sources.tables import read_or_empty
 
+_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
-def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer that gives each value of ``column`` few, well-sized files.
+
+def arrange(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows so that writing them gives each value of ``column`` few, well-sized files.
 
     Rebalancing merges small partitions and splits large ones, so a date or file that holds a
     third of all rows is still written by many tasks.
     """
-    return rows.hint("rebalance", column).write.partitionBy(column)
+    return rows.hint("rebalance", column)
+
+
+def write_partitioned(
+    rows: DataFrame, column: str, path: str, mode: str = "error", *, arranged: bool = False
+) -> None:
+    """Write one folder per value of ``column``. Overwriting spares the values that are absent.
+
+    Pass ``arranged`` if :func:`arrange` was applied earlier, while the rows were still narrow.
+    """
+    writer = (rows if arranged else arrange(rows, column)).write.partitionBy(column).mode(mode)
+    # Opening a file costs more than filling a small one, so even few rows should use many tasks.
+    with temporary_setting(rows.sparkSession, _MIN_TASK_SIZE, "16KB"):
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -37,11 +53,10 @@ class PartitionedTable:
             return rows
         return rows.filter(F.col(self.partition_by).isin(list(partitions)))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add ``rows`` in new files. No stored file changes."""
-        partitioned_writer(rows, self.partition_by).mode("append").parquet(self.path)
+        write_partitioned(rows, self.partition_by, self.path, "append", arranged=arranged)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace each partition that occurs in ``rows``, and leave the others as they are."""
-        writer = partitioned_writer(rows, self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        write_partitioned(rows, self.partition_by, self.path, "overwrite", arranged=arranged)

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.session import prepare
 from cabstand.sources import files
-from cabstand.sources.partitioned import partitioned_writer
+from cabstand.sources.partitioned import write_partitioned
 from cabstand.sources.tables import small_table
 
 _WHOLE_TABLE = ""
@@ -80,29 +80,33 @@ class VersionedTable:
         """Make ``rows`` the whole content of the table."""
         self.publish(self.stage(rows, **notes))
 
-    def replace_partitions(self, rows: DataFrame, clear: Collection = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, *, clear: Collection = (), arranged: bool = False
+    ) -> None:
         """Replace the partitions that occur in ``rows``, and empty the others of ``clear``."""
         base = self.current()
-        written = self._write(rows, base.number + 1)
+        written = self._write(rows, base.number + 1, arranged=arranged)
         self.publish(Version(base.number + 1, _without(base.folders, clear) | written))
 
     def drop_partitions(self, partitions: Collection) -> None:
         """Take whole partitions out of the table, without reading or writing any rows."""
         base = self.current()
-        self.publish(Version(base.number + 1, _without(base.folders, partitions)))
+        remaining = _without(base.folders, partitions)
+        if remaining != base.folders:
+            self.publish(Version(base.number + 1, remaining))
 
     def data_folders(self) -> list[str]:
         """The folders of the current version, for other Parquet readers and retention jobs."""
         return sorted(files.join(self.path, folder) for folder in self.current().folders.values())
 
-    def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
+    def _write(self, rows: DataFrame, number: int, *, arranged: bool = False) -> dict[str, str]:
         folder = f"write=v{number}-{uuid.uuid4().hex}"
         target = files.join(self.path, folder)
         rows = rows.to(self.schema)
         if self.partition_by is None:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
-        partitioned_writer(rows, self.partition_by).parquet(target)
+        write_partitioned(rows, self.partition_by, target, arranged=arranged)
         prefix = f"{self.partition_by}="
         return {
             unquote(name.removeprefix(prefix)): files.join(folder, name)
