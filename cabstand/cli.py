@@ -63,8 +63,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Recompute an outbox by pickup date from the whole inbox, and log the run."""
-    locations = args.inbox, args.lookup, args.outbox
-    run_rebuild(spark, *locations, args.run_type, state=args.state, profile=args.profile)
+    run_rebuild(spark, args.inbox, args.lookup, args.outbox, args.run_type, state=args.state)
     runs(spark, args)
 
 
@@ -145,7 +144,6 @@ def _parser() -> ArgumentParser:
 
     command = add(rebuild, "inbox", "lookup", "outbox", "state")
     command.add_argument("--run-type", default="initial", help="label of the run in the run log")
-    command.add_argument("--profile", action="store_true", help="time each stage on its own")
 
     add(runs, "state")
     add(status, "outbox", "state")

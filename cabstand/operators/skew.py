@@ -23,9 +23,14 @@ ROWS_PER_SLICE = 20_000
 MAX_SLICED_GROUPS = 100_000
 
 
+def is_few(row_count: int) -> bool:
+    """Whether a narrow table with this many rows may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcasting if its known row count is small enough."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_few(row_count) else rows
 
 
 def summarize_groups(rows: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
@@ -47,7 +52,7 @@ def attach_groups(
     relevant = groups.withColumn("_wanted", holds(where)).filter(F.col("_wanted") | is_large)
     stored = materialize(relevant, "groups")
     wanted = stored.filter("_wanted").drop("_wanted")
-    if stored.count() <= MAX_BROADCAST_ROWS:
+    if is_few(stored.count()):
         return join_null_safe(records, F.broadcast(wanted), keys, how)
 
     slices = _slice_counts(stored.filter(is_large), keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _TIMESTAMP = r"timestamp|timestamp_ntz"
 _FRACTIONAL = r"double|float|decimal(\(\d+(, ?-?\d+)?\))?"
 _INTEGER = r"tinyint|smallint|int|bigint"
-_ANY_TYPE = None
+_ANY_TYPE = r"(?s).*"
 
 # The columns that a trip file must have, as senders spell them, with the types each may have.
 # They are checked in this order, and the first failure is the one reported.
@@ -38,19 +38,18 @@ def new_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def validate_schemas(entries: DataFrame) -> DataFrame:
     """Judge each entry's ``file_columns``: ``filename``, ``is_valid`` and the first ``reason``."""
-    reason = F.coalesce(*(_fault(name, types) for name, types in REQUIRED_COLUMNS.items()))
-    judged = entries.select("filename", reason.alias("reason"))
+    patterns = [rf"\A({types})\z" for types in REQUIRED_COLUMNS.values()]
+    faults = F.zip_with(F.lit(list(REQUIRED_COLUMNS)), F.lit(patterns), _fault)
+    judged = entries.select("filename", F.get(F.array_compact(faults), 0).alias("reason"))
     return judged.select("filename", F.col("reason").isNull().alias("is_valid"), "reason")
 
 
-def _fault(name: str, accepted_types: str | None) -> Column:
+def _fault(name: Column, accepted_types: Column) -> Column:
+    """What is wrong with one required column, or null. Of repeated names the last counts."""
     named = F.filter("file_columns", lambda column: column.column_name == name)
     column = F.try_element_at(named, F.lit(-1))
-    fault = F.when(column.isNull(), f"Missing required column: {name}")
-    if accepted_types is _ANY_TYPE:
-        return fault
     found = F.coalesce(F.lower(column.column_type), F.lit(""))
-    return fault.when(
-        ~found.rlike(rf"\A({accepted_types})\z"),
-        F.concat(F.lit(f"Column {name} has invalid type: "), found),
+    return F.when(column.isNull(), F.format_string("Missing required column: %s", name)).when(
+        ~F.regexp_like(found, accepted_types),
+        F.format_string("Column %s has invalid type: %s", name, found),
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import batched
@@ -17,18 +17,21 @@ from cabstand.operators.validation import new_files, validate_schemas
 from cabstand.sources.inbox import FolderInbox, Inbox
 from cabstand.sources.lookup import read_zones
 from cabstand.sources.outbox import file_outbox
+from cabstand.sources.partitioned import arrange
 from cabstand.sources.state import Manifest, ValidationLog
+from cabstand.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 FILES_PER_COMMIT = 1000
+ROWS_PER_COMMIT = 2_000_000_000
 
 
 @dataclass(frozen=True)
 class LoadReport:
     """What one run did: raw rows per loaded file, and the reason per rejected file."""
 
-    loaded_at: datetime
+    loaded_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     loaded: dict[str, int] = field(default_factory=dict)
     rejected: dict[str, str] = field(default_factory=dict)
 
@@ -42,15 +45,17 @@ def run_incremental(
     *,
     rules: RuleSet | None = None,
     files_per_commit: int = FILES_PER_COMMIT,
+    rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> LoadReport:
     """Validate, clean, enrich and store the new files of the ``inbox`` folder.
 
     ``lookup`` is the Parquet zone lookup. ``outbox`` receives the trips, and ``state`` the
-    manifest and the validation log; both are created on first use.
+    manifest and the validation log; both are created on first use. ``rules`` default to the
+    strict ones. For the two limits see :meth:`IncrementalJob.run`.
     """
     zones = ZoneLookup(read_zones(spark, lookup))
     job = IncrementalJob(spark, FolderInbox(spark, inbox), zones, outbox, state, rules)
-    return job.run(files_per_commit)
+    return job.run(files_per_commit, rows_per_commit)
 
 
 class IncrementalJob:
@@ -82,38 +87,61 @@ class IncrementalJob:
         new = new_files(self.inbox.listing(), self.manifest.entries())
         return sorted(name for (name,) in new.select("filename").collect())
 
-    def run(self, files_per_commit: int = FILES_PER_COMMIT) -> LoadReport:
-        """Load all pending files, ``files_per_commit`` at a time: the most that a stop can cost."""
-        report = LoadReport(datetime.now(UTC))
+    def run(
+        self, files_per_commit: int = FILES_PER_COMMIT, rows_per_commit: int = ROWS_PER_COMMIT
+    ) -> LoadReport:
+        """Load all pending files, as many at a time as the two limits allow.
+
+        The limits bound the size of a shuffle and the work that a stop can cost, however large
+        the backlog is. A file beyond ``rows_per_commit`` is loaded whole, on its own.
+        """
+        report = LoadReport()
         for names in batched(self.pending(), files_per_commit):
-            valid, rejected = sort_out(self.inbox, names)
+            valid = self.screen(names, report)
+            if not valid:
+                continue
+            raw = self.inbox.read(valid)
+            row_counts = dict.fromkeys(valid, 0) | raw_row_counts(raw)
+            for group in _groups_up_to(rows_per_commit, row_counts):
+                rows = raw if group == row_counts else self.inbox.read(list(group))
+                self.commit(rows, group, report)
+        log.info("Loaded %d files and rejected %d.", len(report.loaded), len(report.rejected))
+        return report
+
+    def screen(self, names: Sequence[str], report: LoadReport) -> list[str]:
+        """Reject and log the files with a bad schema, and return the names of the others."""
+        valid, rejected = sort_out(self.inbox, names)
+        if rejected:
             self.validation_log.record(rejected, report.loaded_at)
             # A stopped run may have stored trips from an earlier, valid copy of such a file.
             self.outbox.drop_partitions(rejected)
             report.rejected.update(rejected)
-            if valid:
-                report.loaded.update(self._load(valid, report.loaded_at))
-        log.info("Loaded %d files and rejected %d.", len(report.loaded), len(report.rejected))
-        return report
+        return valid
 
-    def _load(self, names: Sequence[str], loaded_at: datetime) -> dict[str, int]:
-        raw = self.inbox.read(names)
-        row_counts = dict.fromkeys(names, 0) | raw_row_counts(raw)
-        rows = enrich_clean_trips(raw, self.zones, loaded_at, self.rules)
-        self.outbox.replace_partitions(rows, clear=names)
-        self.manifest.record(row_counts, loaded_at)
-        return row_counts
+    def commit(self, raw: DataFrame, row_counts: Mapping[str, int], report: LoadReport) -> None:
+        """Store the trips of the whole files in ``raw``, and then record their ``row_counts``."""
+        store_trips(raw, self.zones, self.outbox, self.rules, row_counts, report.loaded_at)
+        self.manifest.record(row_counts, report.loaded_at)
+        report.loaded.update(row_counts)
 
 
-def enrich_clean_trips(
-    trips: DataFrame,
+def store_trips(
+    raw: DataFrame,
     zones: ZoneLookup,
+    outbox: VersionedTable,
+    rules: RuleSet,
+    names: Collection[str] = (),
     loaded_at: datetime | None = None,
-    rules: RuleSet | None = None,
-) -> DataFrame:
-    """The job's whole transformation, from raw trips to outbox rows."""
-    kept = clean(trips.drop("ingested_at"), rules or strict_rules())
-    return to_file_outbox_rows(kept, zones, loaded_at)
+) -> None:
+    """Clean and enrich the rows of whole files, and replace those files' trips in the outbox.
+
+    ``names`` lists the files if they are known, so that one without good rows is emptied too.
+    """
+    kept = clean(raw.drop("ingested_at"), rules)
+    if len(names) != 1:
+        kept = arrange(kept, "source_file")
+    rows = to_file_outbox_rows(kept, zones, loaded_at)
+    outbox.replace_partitions(rows, clear=names, arranged=True)
 
 
 def sort_out(inbox: Inbox, names: Sequence[str]) -> tuple[list[str], dict[str, str]]:
@@ -128,3 +156,14 @@ def sort_out(inbox: Inbox, names: Sequence[str]) -> tuple[list[str], dict[str, s
 def raw_row_counts(trips: DataFrame) -> dict[str, int]:
     """The number of rows of each file before any cleaning. No trip column is read."""
     return dict(trips.groupBy("source_file").count().collect())
+
+
+def _groups_up_to(max_rows: int, row_counts: Mapping[str, int]) -> Iterator[dict[str, int]]:
+    """Cut the files into consecutive groups of at most ``max_rows`` rows, or of one larger file."""
+    group: dict[str, int] = {}
+    for name, rows in row_counts.items():
+        if group and sum(group.values()) + rows > max_rows:
+            yield group
+            group = {}
+        group[name] = rows
+    yield group

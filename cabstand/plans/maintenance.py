@@ -48,7 +48,8 @@ def refresh_zone_names(outbox: VersionedTable, zones: ZoneLookup) -> DataFrame:
     """Renew the stored zone names from a changed lookup; all other values stay.
 
     A first pass over the locations and names finds the files with an outdated name, and only
-    those are rewritten. Returns ``outbox_rows``, ``changed_rows`` and ``unnamed_rows`` per file.
+    those are rewritten, without a shuffle. Returns ``outbox_rows``, ``changed_rows`` and
+    ``unnamed_rows`` per file.
     """
     previous = {name: f"previous_{name}" for name in _ZONE_NAMES}
     is_changed = any_of(~F.col(new).eqNullSafe(F.col(old)) for new, old in previous.items())
@@ -65,7 +66,7 @@ def refresh_zone_names(outbox: VersionedTable, zones: ZoneLookup) -> DataFrame:
     )
     outdated = partition_values(report.filter(F.col("changed_rows") > 0), "source_file")
     if outdated:
-        outbox.replace_partitions(zones.with_zones(outbox.read(outdated)))
+        outbox.replace_partitions(zones.with_zones(outbox.read(outdated)), arranged=True)
     return report
 
 

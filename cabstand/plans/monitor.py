@@ -4,69 +4,83 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cabstand.scratch import materialize
 from cabstand.sources.state import RunRecord, StageRecord
 
 _RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
-_FUSED_NOTE = "planning only; the work is part of the write"
+
+
+class _PlannedStage(NamedTuple):
+    name: str
+    planning_seconds: float
+    observation: Observation
 
 
 class RunMonitor:
-    """Collects the record of one run.
+    """Collects the record of one run without making it read or compute anything twice.
 
-    Spark fuses consecutive transformations into the job that writes them. By default the monitor
-    leaves it that way: rows are counted as they pass, at no extra cost, and the write is charged
-    with the time. With ``profile``, each stage's result is stored before the next begins, which
-    is slower but gives every stage a time of its own.
+    Transformations only run when their result is written. The monitor observes that one pass: it
+    counts the rows that leave each stage and notes when the first of them does. A stage is charged
+    with the wait for its first row, which for a stage that shuffles is nearly all its work. Work
+    that streams row by row into the files is charged to the write.
     """
 
-    def __init__(self, run_type: str = "initial", *, profile: bool = False) -> None:
+    def __init__(self, run_type: str = "initial") -> None:
         self.run_type = run_type
-        self.profile = profile
         self.started_at = datetime.now(UTC)
         self._start = time.perf_counter()
-        self._stages: list[tuple[StageRecord, Observation | None]] = []
+        self._planned: list[_PlannedStage] = []
+        self._finished: list[StageRecord] = []
 
     def read(self, stage: str, source: Callable[[], DataFrame]) -> DataFrame:
         """Open a source and count its rows, which Parquet can tell without reading columns."""
-        start = time.perf_counter()
+        began = self._elapsed()
         rows = source()
         row_count = rows.count()
-        self._stages.append((StageRecord(stage, _since(start), row_count), None))
+        self._record(stage, self._elapsed() - began, row_count)
         return rows
 
     def transform(self, stage: str, step: Callable[[], DataFrame]) -> DataFrame:
-        """Apply a transformation and count the rows that leave it."""
-        start = time.perf_counter()
-        counter = Observation()
-        rows = step().observe(counter, F.count("*").alias("rows"))
-        if self.profile:
-            rows = materialize(rows, stage)
-        notes = "" if self.profile else _FUSED_NOTE
-        self._stages.append((StageRecord(stage, _since(start), notes=notes), counter))
+        """Plan a transformation, to be measured by the next :meth:`write`."""
+        began = self._elapsed()
+        observation = Observation()
+        measures = F.count("*").alias("rows"), F.first(_epoch_seconds()).alias("first_row_at")
+        rows = step().observe(observation, *measures)
+        self._planned.append(_PlannedStage(stage, self._elapsed() - began, observation))
         return rows
 
     def write(self, stage: str, sink: Callable[[], None]) -> None:
-        """Run the action that consumes the transformed rows."""
-        start = time.perf_counter()
+        """Run the action that consumes the planned stages, and divide its time among them."""
+        mark = self._elapsed()
         sink()
-        self._stages.append((StageRecord(stage, _since(start)), None))
+        ended = self._elapsed()
+        for planned in self._planned:
+            seen = planned.observation.get
+            first_row = (seen["first_row_at"] or 0) - self.started_at.timestamp()
+            # An executor's clock may be slightly off, and an empty stage has no first row.
+            reached = min(max(first_row, mark), ended)
+            self._record(planned.name, planned.planning_seconds + reached - mark, seen["rows"])
+            mark = reached
+        self._planned.clear()
+        self._record(stage, ended - mark)
 
     def finish(self) -> RunRecord:
-        """The record of the run. Call it after the write, which is what fills in the counts."""
-        stages = [
-            stage if counter is None else replace(stage, row_count=counter.get["rows"])
-            for stage, counter in self._stages
-        ]
+        """The record of the run so far."""
         run_id = self.started_at.strftime(_RUN_ID_FORMAT)
-        return RunRecord(run_id, self.run_type, _since(self._start), stages)
+        return RunRecord(run_id, self.run_type, round(self._elapsed(), 3), list(self._finished))
+
+    def _elapsed(self) -> float:
+        return time.perf_counter() - self._start
+
+    def _record(self, stage: str, seconds: float, row_count: int | None = None) -> None:
+        self._finished.append(StageRecord(stage, round(seconds, 3), row_count))
 
 
-def _since(start: float) -> float:
-    return round(time.perf_counter() - start, 3)
+def _epoch_seconds() -> Column:
+    """The executor's clock; ``current_timestamp`` is fixed when a query is planned."""
+    return F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("long") / 1e3

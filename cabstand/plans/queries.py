@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from cabstand.functions.trips import trip_seconds
 from cabstand.operators.cleaning import clean
 from cabstand.operators.deliveries import split_by_manifest
-from cabstand.operators.enrich import ZoneLookup, load_time_text
+from cabstand.operators.enrich import ZoneLookup, load_time_text, to_file_outbox_rows
 from cabstand.operators.rules import strict_rules
 from cabstand.operators.tallies import tally_files
 from cabstand.plans import maintenance, quality_gates, rebuild, summaries, trip_tables
-from cabstand.plans.incremental import IncrementalJob, enrich_clean_trips
+from cabstand.plans.incremental import IncrementalJob, store_trips
 from cabstand.plans.monitor import RunMonitor
 from cabstand.schemas import TRIPS
 from cabstand.scratch import scratch_folder
@@ -30,7 +30,8 @@ from cabstand.sources.versioned import VersionedTable
 def trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips as the incremental job would store them, without storing anything."""
     trips, zones = read_tables(spark, data_dir, "trips", "zones")
-    return enrich_clean_trips(trips, ZoneLookup(zones)).drop("ingested_at")
+    kept = clean(trips, strict_rules())
+    return to_file_outbox_rows(kept, ZoneLookup(zones)).drop("ingested_at")
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def rebuild_overwrite_touched_dates(spark: SparkSession, data_dir: str) -> DataF
 
 
 def rebuild_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and time of each stage of a profiled full run, read back from the run log."""
+    """Rows and time of each stage of a full run, read back from the run log."""
     zones, earlier_runs = read_tables(spark, data_dir, "zones", "run_log")
     run_log = RunLog(spark, scratch_folder(spark, "state"))
     run_log.adopt(earlier_runs)
@@ -83,7 +84,7 @@ def rebuild_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: read_table(spark, data_dir, "trips"),
         ZoneLookup(zones),
         date_outbox(spark, scratch_folder(spark, "outbox")),
-        RunMonitor("initial", profile=True),
+        RunMonitor("initial"),
     )
     run_seq = run_log.record(run)
     return (
@@ -206,5 +207,5 @@ def _job_with_stored_manifest(spark: SparkSession, data_dir: str) -> Incremental
 def _outbox_of(trips: DataFrame, zones: DataFrame) -> VersionedTable:
     spark = trips.sparkSession
     outbox = file_outbox(spark, scratch_folder(spark, "outbox"))
-    outbox.replace_partitions(enrich_clean_trips(trips, ZoneLookup(zones)))
+    store_trips(trips, ZoneLookup(zones), outbox, strict_rules())
     return outbox

@@ -17,13 +17,13 @@ from cabstand.operators.rules import lenient_rules
 from cabstand.operators.validation import is_trip_file
 from cabstand.plans.incremental import sort_out
 from cabstand.plans.monitor import RunMonitor
+from cabstand.plans.trip_tables import possible_copies
 from cabstand.sources import files
 from cabstand.sources.inbox import FolderInbox
 from cabstand.sources.lookup import read_zones
 from cabstand.sources.outbox import date_outbox
 from cabstand.sources.partitioned import PartitionedTable, arrange
 from cabstand.sources.state import RunLog, RunRecord, ValidationLog
-from cabstand.sources.tables import partition_values
 
 
 def run_rebuild(
@@ -34,16 +34,15 @@ def run_rebuild(
     run_type: str = "initial",
     *,
     state: str | None = None,
-    profile: bool = False,
 ) -> RunRecord:
     """Recompute the outbox from every trip file in the ``inbox`` folder, and log the run.
 
     The ``lookup`` may lie inside the inbox. Files with a bad schema are left out and logged.
     The logs go to ``state``, by default a folder inside the outbox that Parquet readers skip.
-    ``run_type`` only labels the run; for ``profile`` see :class:`RunMonitor`.
+    ``run_type`` labels the run in the run log and changes nothing else.
     """
     state = state or files.join(outbox, "_state")
-    monitor = RunMonitor(run_type, profile=profile)
+    monitor = RunMonitor(run_type)
 
     def read_inbox() -> DataFrame:
         folder = FolderInbox(spark, inbox)
@@ -87,7 +86,7 @@ def merge_late_trips(trips: DataFrame, zones: ZoneLookup, outbox: PartitionedTab
     loaded_at = datetime.now(UTC)
     rules = lenient_rules()
     candidates = trips.filter(all_of(rules.conditions.values()))
-    stored = outbox.read(partition_values(candidates, pickup_date()))
+    stored = possible_copies(outbox, candidates)
     unseen = zones.with_zones_and_boroughs(_by_date(first_unseen(candidates, stored, rules.key)))
     outbox.append(with_date_outbox_fields(unseen, loaded_at), arranged=True)
 

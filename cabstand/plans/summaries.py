@@ -11,6 +11,7 @@ from cabstand.functions.trips import as_int, has_trip_key, pickup_date, pickup_m
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.schemas import BIGINT, DATE, DOUBLE, INT, ORIGIN, STRING, TRIP_KEY, struct_of
 from cabstand.sources.partitioned import PartitionedTable
+from cabstand.sources.versioned import VersionedTable
 
 _DAILY_SUMMARY = struct_of(
     pickup_date=DATE,
@@ -51,7 +52,7 @@ class DistinctTripCounter:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = PartitionedTable(spark, path, _SKETCHES, "source_file")
+        self.table = VersionedTable(spark, path, _SKETCHES, "source_file")
 
     def add_files(self, trips: DataFrame) -> None:
         """Store the sketches of whole files, replacing earlier ones of the same files."""

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from cabstand.functions.trips import has_trip_key, pickup_date
 from cabstand.operators.dedup import first_unseen, keep_first
 from cabstand.operators.deliveries import with_delivery_time
+from cabstand.operators.skew import is_few
 from cabstand.schemas import (
     DATE,
     INT,
-    RECORD_ID,
+    PICKUP,
     TIMESTAMP,
+    TRIP_COLUMNS,
     TRIP_KEY,
     TRIP_KEY_COLUMNS,
     TRIP_READINGS,
@@ -30,8 +32,6 @@ from cabstand.sources.partitioned import PartitionedTable
 from cabstand.sources.tables import partition_values
 from cabstand.sources.versioned import VersionedTable
 
-TRIP_COLUMNS = (*TRIP_KEY_COLUMNS, *TRIP_READINGS, *RECORD_ID)
-
 _TRIP_FIELDS = [TRIPS[name] for name in TRIP_COLUMNS]
 _FIRST_SEEN = struct_of(*_TRIP_FIELDS, ingested_at=TIMESTAMP, pickup_date=DATE)
 _LATEST = struct_of(
@@ -44,6 +44,19 @@ def keyed_trips(trips: DataFrame) -> DataFrame:
     return trips.filter(has_trip_key()).select(*TRIP_COLUMNS, pickup_date())
 
 
+def possible_copies(table: PartitionedTable, arrivals: DataFrame) -> DataFrame:
+    """The rows of a table by pickup date that may belong to the same trips as ``arrivals``.
+
+    Only the dates of the arrivals are read. If the arrivals are few, as in most batches of a
+    stream, stored rows with other pickup times are also dropped before they reach a shuffle.
+    """
+    rows_per_date = dict(arrivals.groupBy(pickup_date()).count().collect())
+    stored = table.read(rows_per_date)
+    if not is_few(sum(rows_per_date.values())):
+        return stored
+    return stored.join(F.broadcast(arrivals.select(PICKUP)), PICKUP, "semi")
+
+
 class FirstSeenTrips:
     """An append-only table that takes each trip once, whatever file it comes in."""
 
@@ -65,8 +78,7 @@ class FirstSeenTrips:
         """Append the first record of each trip that is not stored yet; returns their load time."""
         loaded_at = datetime.now(UTC)
         candidates = keyed_trips(trips)
-        stored = self.table.read(partition_values(candidates, "pickup_date"))
-        unseen = first_unseen(candidates, stored, TRIP_KEY)
+        unseen = first_unseen(candidates, possible_copies(self.table, candidates), TRIP_KEY)
         self.table.append(unseen.withColumn("ingested_at", F.lit(loaded_at)))
         return loaded_at
 

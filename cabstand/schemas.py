@@ -57,6 +57,9 @@ TRIP_READINGS = (DROPOFF, "passenger_count", "trip_distance", "total_amount")
 # The key in the order in which reports show it.
 TRIP_KEY_COLUMNS = ("vendorid", PICKUP, ORIGIN, DESTINATION)
 
+# All that the cleaning rules and the tables with one row per trip need of a record.
+TRIP_COLUMNS = (*TRIP_KEY_COLUMNS, *TRIP_READINGS, *RECORD_ID)
+
 TRIPS = struct_of(
     source_file=STRING,
     row_index=BIGINT,

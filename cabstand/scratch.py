@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,5 +34,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cabstand-"))
-    return context.getCheckpointDir()
+    return _own_local_folder().name
+
+
+@cache
+def _own_local_folder() -> tempfile.TemporaryDirectory:
+    """A new folder for a local session without the setting. It lasts as long as the process."""
+    return tempfile.TemporaryDirectory(prefix="cabstand-", ignore_cleanup_errors=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Trip times carry no zone and mean UTC. Any other session zone would move pickup dates and
 # stretch the trips that cross a daylight-saving change.
@@ -18,6 +18,11 @@ REQUIRED_SETTINGS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 8
 
+_SPLIT_TASKS_ABOVE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_MERGE_TASKS_BELOW = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_SMALL_WRITE_TASK_BYTES = 2 * 2**20
+_FULL_WRITE_TASK_BYTES = 128 * 2**20
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session. Every reader in the library calls this."""
@@ -41,3 +46,27 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
         yield
     finally:
         spark.conf.unset(name)
+
+
+@contextmanager
+def write_task_sizes(rows: DataFrame) -> Iterator[None]:
+    """Size the tasks that write ``rows`` so that no core idles, unless the session has own sizes.
+
+    Spark splits a large partition only beyond a fixed size. A load too small to fill every core
+    with such tasks would wait for the one task that has its busiest date.
+    """
+    spark = rows.sparkSession
+    per_core = _input_bytes(rows) // spark.sparkContext.defaultParallelism
+    target = min(max(per_core, _SMALL_WRITE_TASK_BYTES), _FULL_WRITE_TASK_BYTES)
+    with (
+        temporary_setting(spark, _SPLIT_TASKS_ABOVE, str(target)),
+        # Opening a file costs more than filling a small one, so even few rows need many tasks.
+        temporary_setting(spark, _MERGE_TASKS_BELOW, "16KB"),
+    ):
+        yield
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the sources behind ``rows``, as Spark knows it from listing them."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))

@@ -1,18 +1,42 @@
-"""A plain partitioned Parquet folder, for tables that are only appended to or recomputed."""
+"""Plain partitioned Parquet folders, for tables that are only appended to or recomputed."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.session import temporary_setting
-from cabstand.sources.tables import read_or_empty
+from cabstand.session import prepare, write_task_sizes
+from cabstand.sources import files
+from cabstand.sources.tables import read_or_empty, small_table
 
-_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A folder with one ``<partition_by>=<value>`` sub-folder per partition."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: str
+
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The stored rows. Given ``partitions``, the files of the others are not even listed."""
+        if partitions is None:
+            return read_or_empty(self.spark, self.path, self.schema)
+        folders = partition_folders(self.spark, self.path, self.partition_by)
+        return read_folders(self.spark, self.path, pick_folders(folders, partitions), self.schema)
+
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
+        """Add ``rows`` in new files. No stored file changes."""
+        write_partitioned(rows, self.partition_by, self.path, "append", arranged=arranged)
+
+    def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
+        """Replace each partition that occurs in ``rows``, and leave the others as they are."""
+        write_partitioned(rows, self.partition_by, self.path, "overwrite", arranged=arranged)
 
 
 def arrange(rows: DataFrame, column: str) -> DataFrame:
@@ -29,34 +53,35 @@ def write_partitioned(
 ) -> None:
     """Write one folder per value of ``column``. Overwriting spares the values that are absent.
 
-    Pass ``arranged`` if :func:`arrange` was applied earlier, while the rows were still narrow.
+    Pass ``arranged`` if each task already holds few values, for instance because :func:`arrange`
+    was applied earlier, while the rows were still narrow.
     """
     writer = (rows if arranged else arrange(rows, column)).write.partitionBy(column).mode(mode)
-    # Opening a file costs more than filling a small one, so even few rows should use many tasks.
-    with temporary_setting(rows.sparkSession, _MIN_TASK_SIZE, "16KB"):
+    with write_task_sizes(rows):
         writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A folder with one ``<partition_by>=<value>`` sub-folder per partition."""
+def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """The name of each partition's sub-folder of ``path``, by the partition's value as text."""
+    prefix = f"{column}="
+    return {
+        unquote(name.removeprefix(prefix)): name
+        for name in files.list_names(spark, path)
+        if name.startswith(prefix)
+    }
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_by: str
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows, or only those of the given partitions."""
-        rows = read_or_empty(self.spark, self.path, self.schema)
-        if partitions is None:
-            return rows
-        return rows.filter(F.col(self.partition_by).isin(list(partitions)))
+def pick_folders(folders: Mapping[str, str], partitions: Collection) -> list[str]:
+    """The folders of those ``partitions`` that exist."""
+    return [folders[value] for value in sorted(folders.keys() & set(map(str, partitions)))]
 
-    def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
-        """Add ``rows`` in new files. No stored file changes."""
-        write_partitioned(rows, self.partition_by, self.path, "append", arranged=arranged)
 
-    def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
-        """Replace each partition that occurs in ``rows``, and leave the others as they are."""
-        write_partitioned(rows, self.partition_by, self.path, "overwrite", arranged=arranged)
+def read_folders(
+    spark: SparkSession, path: str, folders: Iterable[str], schema: StructType
+) -> DataFrame:
+    """Read some partition folders below ``path`` as one table."""
+    patterns = [files.escape_glob(files.join(path, folder)) for folder in folders]
+    if not patterns:
+        return small_table(prepare(spark), [], schema)
+    reader = prepare(spark).read.schema(schema).option("basePath", path)
+    return reader.parquet(*patterns).select(schema.names)

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +58,6 @@ def from_arrays(spark: SparkSession, columns: Sequence[np.ndarray], schema: Stru
     return spark.createDataFrame(pa.table(list(columns), schema=to_arrow_schema(schema)), schema)
 
 
-def partition_values(rows: DataFrame, column: Column | str) -> list:
+def partition_values(rows: DataFrame, column: str) -> list:
     """The values of a partition column in ``rows``: one per date or file, however many rows."""
     return [value for (value,) in rows.select(column).distinct().collect()]

@@ -17,15 +17,17 @@ import json
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.session import prepare
 from cabstand.sources import files
-from cabstand.sources.partitioned import write_partitioned
-from cabstand.sources.tables import small_table
+from cabstand.sources.partitioned import (
+    partition_folders,
+    pick_folders,
+    read_folders,
+    write_partitioned,
+)
 
 _WHOLE_TABLE = ""
 
@@ -59,12 +61,12 @@ class VersionedTable:
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
         folders = self.current().folders
-        wanted = folders if partitions is None else map(str, partitions)
-        return self._scan([folders[value] for value in wanted if value in folders])
+        wanted = folders.values() if partitions is None else pick_folders(folders, partitions)
+        return read_folders(self.spark, self.path, wanted, self.schema)
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of a staged or earlier version."""
-        return self._scan(version.folders.values())
+        return read_folders(self.spark, self.path, version.folders.values(), self.schema)
 
     def stage(self, rows: DataFrame, **notes: str) -> Version:
         """Write ``rows`` as the table's next content without showing them to readers yet."""
@@ -107,20 +109,8 @@ class VersionedTable:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
         write_partitioned(rows, self.partition_by, target, arranged=arranged)
-        prefix = f"{self.partition_by}="
-        return {
-            unquote(name.removeprefix(prefix)): files.join(folder, name)
-            for name in files.list_names(self.spark, target)
-            if name.startswith(prefix)
-        }
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        spark = prepare(self.spark)
-        if not folders:
-            return small_table(spark, [], self.schema)
-        paths = [files.escape_glob(files.join(self.path, folder)) for folder in folders]
-        reader = spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        names = partition_folders(self.spark, target, self.partition_by)
+        return {value: files.join(folder, name) for value, name in names.items()}
 
 
 def _without(folders: dict[str, str], partitions: Collection) -> dict[str, str]:

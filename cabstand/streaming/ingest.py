@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +10,11 @@ from pyspark.sql.types import StructType
 from cabstand.operators.conform import conform
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.operators.validation import new_files
-from cabstand.plans.incremental import enrich_clean_trips, raw_row_counts
-from cabstand.schemas import TRIPS
+from cabstand.plans.incremental import IncrementalJob, LoadReport, raw_row_counts
+from cabstand.schemas import TRIP_COLUMNS, TRIPS
 from cabstand.sources import files
 from cabstand.sources.inbox import FolderInbox, entry_name, is_in_folder_entry
 from cabstand.sources.lookup import read_zones
-from cabstand.sources.outbox import file_outbox
-from cabstand.sources.state import Manifest
 from cabstand.streaming.runner import Schedule, file_reader
 
 
@@ -33,42 +29,47 @@ def start_ingest(
     schema: StructType = TRIPS,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Clean, enrich and store each arriving file once, and record it in the manifest.
+    """Validate, clean, enrich and store each arriving file once, and record it in the manifest.
 
-    Outbox and manifest are those of the batch job, and either can take over from the other.
-    Unlike the batch job this one validates nothing: all files must fit the declared ``schema``.
-    A file, or a folder of parts, must be moved into the inbox complete.
+    Outbox and state are those of the batch job, and either can take over from the other. A file,
+    or a folder of parts, must be moved into the inbox complete, and the types of its columns must
+    fit the declared ``schema``. A stream sees each path once, so the repaired copy of a rejected
+    file is left to the batch job.
     """
     zones = ZoneLookup(read_zones(spark, lookup))
-    stored, manifest = file_outbox(spark, outbox), Manifest(spark, state)
 
     def load(batch: DataFrame) -> None:
-        arrived = batch.groupBy(F.col("source_file").alias("filename")).agg(
-            F.count("*").alias("row_count"), F.bool_or("_read_again").alias("read_again")
-        )
-        new = new_files(arrived, manifest.entries()).collect()
-        if not new:
-            return
-        row_counts = {file.filename: file.row_count for file in new if not file.read_again}
-        raw = batch.filter(F.col("source_file").isin(list(row_counts))).select(TRIPS.names)
-        if folders := [file.filename for file in new if file.read_again]:
-            whole = FolderInbox(spark, inbox).read(folders).select(TRIPS.names)
-            raw, row_counts = raw.union(whole), row_counts | raw_row_counts(whole)
-
-        loaded_at = datetime.now(UTC)
-        stored.replace_partitions(enrich_clean_trips(raw, zones, loaded_at), clear=row_counts)
-        manifest.record(row_counts, loaded_at)
+        _load_batch(batch, IncrementalJob(spark, FolderInbox(spark, inbox), zones, outbox, state))
 
     return schedule.start(_read_inbox(spark, inbox, schema, files_per_batch), load)
 
 
+def _load_batch(batch: DataFrame, job: IncrementalJob) -> None:
+    """Load the files of one batch. A replayed batch finds them in the manifest."""
+    arrived = batch.groupBy(F.col("source_file").alias("filename")).agg(
+        F.count("*").alias("row_count"), F.bool_or("_read_again").alias("read_again")
+    )
+    new = {file.filename: file for file in new_files(arrived, job.manifest.entries()).collect()}
+    report = LoadReport()
+    valid = job.screen(sorted(new), report)
+    if not valid:
+        return
+
+    row_counts = {name: new[name].row_count for name in valid if not new[name].read_again}
+    raw = batch.filter(F.col("source_file").isin(list(row_counts))).select(*TRIP_COLUMNS)
+    if folders := [name for name in valid if new[name].read_again]:
+        whole = job.inbox.read(folders).select(*TRIP_COLUMNS)
+        raw, row_counts = raw.union(whole), row_counts | raw_row_counts(whole)
+    job.commit(raw, row_counts, report)
+
+
 def _read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None
 ) -> DataFrame:
-    """Stream the inbox in the standard columns.
+    """Stream the columns that the job needs; a batch cannot prune its source later.
 
     ``_read_again`` marks a folder of parts that has to be read from the inbox as a whole, because
-    a limited batch may hold only some of its parts, or because its rows need numbering across them.
+    a limited batch may hold only some of its parts, or its rows need numbering across them.
     """
     pattern = files.join(files.escape_glob(inbox), "*.parquet")
     delivered = file_reader(spark, schema, files_per_batch).parquet(pattern)
@@ -79,4 +80,4 @@ def _read_inbox(
         "row_index": F.coalesce("row_index", "_metadata.row_index"),
         "_read_again": is_in_folder_entry(spark, inbox) & (may_be_cut | is_unnumbered),
     }
-    return conform(delivered).withColumns(provenance)
+    return conform(delivered).withColumns(provenance).select(*TRIP_COLUMNS, "_read_again")

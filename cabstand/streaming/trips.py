@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.functions.logic import is_finite
 from cabstand.functions.trips import has_trip_key, pickup_date
-from cabstand.plans.trip_tables import FirstSeenTrips, LatestTrips, keyed_trips
+from cabstand.plans.trip_tables import FirstSeenTrips, LatestTrips, keyed_trips, possible_copies
 from cabstand.schemas import DATE, DOUBLE, INT, TRIP_KEY, TRIP_KEY_COLUMNS, TRIPS, struct_of
 from cabstand.sources.partitioned import PartitionedTable
-from cabstand.sources.tables import partition_values
 from cabstand.streaming.runner import Schedule
 
 _CHARGE = 1
@@ -64,9 +63,9 @@ class RefundLedger:
             F.lit(0).alias("known"),
             pickup_date(),
         )
-        stored = self.table.read(partition_values(arrived, "pickup_date"))
         self.table.append(
-            stored.withColumn("known", F.col("sides"))
+            possible_copies(self.table, arrived)
+            .withColumn("known", F.col("sides"))
             .unionByName(arrived)
             .groupBy(*TRIP_KEY, "amount")
             .agg(F.bit_or("sides").alias("sides"), F.bit_or("known").alias("known"))

@@ -54,11 +54,10 @@ def test_columns_beyond_the_standard_ones_are_kept(spark, depot):
     assert values(spark.read.parquet(depot.outbox_path), "airport_fee") == [1.5, 2.0, None]
 
 
-@pytest.mark.parametrize("profile", [False, True])
-def test_each_run_is_logged_after_the_earlier_ones(spark, depot, profile):
-    rebuild(depot, state=depot.state, profile=profile)
+def test_each_run_is_logged_after_the_earlier_ones(spark, depot):
+    rebuild(depot, state=depot.state)
     depot.deliver("a.parquet", [trip(0), trip(0), trip(1), trip(2, -5)])
-    run = rebuild(depot, "incremental", state=depot.state, profile=profile)
+    run = rebuild(depot, "incremental", state=depot.state)
 
     assert re.fullmatch(r"\d{8}T\d{6}Z", run.run_id)
     assert [(stage.stage, stage.row_count) for stage in run.stages] == [
