@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.catalog import QUERIES
 from cabstand.functions.trips import MAX_SPEED_MPH
 from cabstand.operators.enrich import ZoneLookup
-from cabstand.operators.rules import strict_rules
+from cabstand.operators.rules import RuleSet, strict_rules
 from cabstand.plans import maintenance
-from cabstand.plans.incremental import FILES_PER_COMMIT, run_incremental
+from cabstand.plans.incremental import FILES_PER_COMMIT, ROWS_PER_COMMIT, run_incremental, sort_out
+from cabstand.plans.landing import land_tables
 from cabstand.plans.migration import adopt_json_state
-from cabstand.plans.rebuild import run_rebuild
+from cabstand.plans.rebuild import merge_late_trips, run_rebuild
 from cabstand.reports.inbox import load_status
 from cabstand.reports.runs import compare_run_types, run_summaries
 from cabstand.sources.inbox import FolderInbox
 from cabstand.sources.json_state import read_documents
 from cabstand.sources.lookup import read_zones
-from cabstand.sources.outbox import compacted_outbox, file_outbox
+from cabstand.sources.outbox import compacted_outbox, date_outbox, file_outbox
 from cabstand.sources.state import Manifest, RunLog, ValidationLog
 from cabstand.streaming.ingest import start_ingest
 from cabstand.streaming.runner import Schedule
@@ -32,41 +34,54 @@ _LOCATIONS = {
     "outbox": "folder of the cleaned trips",
     "state": "folder of the manifest, the validation log and the run log",
     "target": "folder of the compacted outbox",
+    "data": "folder of the tables that the reports read",
 }
 _SHOWN_ROWS = 1000
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the inbox files that the manifest lacks."""
-    report = run_incremental(
+    outcome = run_incremental(
         spark,
         args.inbox,
         args.lookup,
         args.outbox,
         args.state,
-        rules=strict_rules(args.max_speed_mph),
+        rules=_own_rules(args),
         files_per_commit=args.files_per_commit,
+        rows_per_commit=args.rows_per_commit,
     )
-    for name, row_count in report.loaded.items():
+    for name, row_count in outcome.loaded.items():
         print(f"loaded    {name}: {row_count} raw rows")
-    for name, reason in report.rejected.items():
+    for name, reason in outcome.rejected.items():
         print(f"rejected  {name}: {reason}")
-    print(f"{len(report.loaded)} loaded, {len(report.rejected)} rejected")
+    print(f"{len(outcome.loaded)} loaded, {len(outcome.rejected)} rejected")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Load inbox files continuously as they arrive."""
+    locations = args.inbox, args.lookup, args.outbox, args.state
     schedule = Schedule(args.checkpoint, args.interval)
-    query = start_ingest(spark, args.inbox, args.lookup, args.outbox, args.state, schedule)
-    query.awaitTermination()
+    start_ingest(spark, *locations, schedule, rules=_own_rules(args)).awaitTermination()
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Recompute an outbox by pickup date from the whole inbox, and log the run."""
-    run_rebuild(spark, args.inbox, args.lookup, args.outbox, args.run_type, state=args.state)
+    locations = args.inbox, args.lookup, args.outbox
+    run_rebuild(spark, *locations, args.run_type, state=args.state, explain=args.explain)
     runs(spark, args)
 
 
+def merge_late(spark: SparkSession, args: Namespace) -> None:
+    """Add the trips of some inbox files to an outbox by pickup date, without recomputing it."""
+    inbox, zones = FolderInbox(spark, args.inbox), ZoneLookup(read_zones(spark, args.lookup))
+    valid, rejected = sort_out(inbox, args.files)
+    if rejected:
+        raise SystemExit(f"Nothing was merged, because of {', '.join(rejected)}.")
+    counts = merge_late_trips(inbox.read(valid), zones, date_outbox(spark, args.outbox))
+    _show(counts.filter(F.col("rows_added") > 0).orderBy("pickup_date"))
+
+
 def runs(spark: SparkSession, args: Namespace) -> None:
     """Show the last full run, and the latest initial run against the latest incremental one."""
     log = RunLog(spark, args.state)
@@ -105,6 +120,28 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact(file_outbox(spark, args.outbox), compacted_outbox(spark, args.target))
 
 
+def folders(spark: SparkSession, args: Namespace) -> None:
+    """Print the Parquet folders that make up the outbox, or those that it no longer needs."""
+    open_table = compacted_outbox if args.compacted else file_outbox
+    table = open_table(spark, args.outbox)
+    for folder in table.stale_folders(args.keep_versions) if args.stale else table.data_folders():
+        print(folder)
+
+
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Copy the raw inbox, the lookup and the state into a new data folder for the reports."""
+    land_tables(spark, args.inbox, args.lookup, args.state, args.data)
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a query over a data folder, and show its first rows or store all of them."""
+    rows = QUERIES[args.name](spark, args.data)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+
+
 def import_state(spark: SparkSession, args: Namespace) -> None:
     """Take over a manifest, validation log and run log that were kept as JSON files."""
     adopt_json_state(read_documents(spark, *args.documents), args.state)
@@ -118,8 +155,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.handler(builder.config("spark.ui.enabled", "false").getOrCreate(), args)
 
 
-def _show(report: DataFrame) -> None:
-    report.show(_SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def _own_rules(args: Namespace) -> RuleSet | None:
+    """The strict rules as the options change them; None if they are left as they are."""
+    if args.max_speed_mph == MAX_SPEED_MPH and not args.require:
+        return None
+    conditions = {name: F.expr(condition) for name, condition in args.require}
+    return strict_rules(args.max_speed_mph).requiring(**conditions)
+
+
+def _named_condition(text: str) -> tuple[str, str]:
+    name, _, condition = text.partition(":")
+    if not name.isidentifier() or not condition.strip():
+        raise ArgumentTypeError("expected a name and a condition, such as 'paid: total_amount > 0'")
+    return name, condition
 
 
 def _parser() -> ArgumentParser:
@@ -134,17 +186,44 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return command
 
-    command = add(ingest, "inbox", "lookup", "outbox", "state")
-    command.add_argument("--max-speed-mph", type=float, default=MAX_SPEED_MPH)
+    def add_loader(handler: Callable) -> ArgumentParser:
+        command = add(handler, "inbox", "lookup", "outbox", "state")
+        command.add_argument("--max-speed-mph", type=float, default=MAX_SPEED_MPH)
+        command.add_argument(
+            "--require",
+            action="append",
+            default=[],
+            type=_named_condition,
+            metavar="'NAME: SQL'",
+            help="a further condition that stored trips must meet",
+        )
+        return command
+
+    command = add_loader(ingest)
     command.add_argument("--files-per-commit", type=int, default=FILES_PER_COMMIT)
+    command.add_argument("--rows-per-commit", type=int, default=ROWS_PER_COMMIT)
 
-    command = add(stream, "inbox", "lookup", "outbox", "state")
+    command = add_loader(stream)
     command.add_argument("--checkpoint", required=True, help="folder of the stream's progress")
     command.add_argument("--interval", help="such as '1 minute'; default: catch up, then end")
 
     command = add(rebuild, "inbox", "lookup", "outbox", "state")
     command.add_argument("--run-type", default="initial", help="label of the run in the run log")
+    command.add_argument("--explain", action="store_true", help="print each stage's physical plan")
+
+    command = add(merge_late, "inbox", "lookup", "outbox")
+    command.add_argument("files", nargs="+", help="names of the files in the inbox")
+
+    command = add(folders, "outbox")
+    command.add_argument("--compacted", action="store_true", help="the outbox is a compacted one")
+    command.add_argument("--stale", action="store_true", help="print the folders no longer in use")
+    command.add_argument("--keep-versions", type=int, default=1, help="versions still to be read")
+
+    command = add(report, "data")
+    command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    command.add_argument("--output", help="new folder for the result, as Parquet")
 
+    add(land, "inbox", "lookup", "state", "data")
     add(runs, "state")
     add(status, "outbox", "state")
     add(roll_back, "inbox", "outbox", "state")

@@ -22,6 +22,15 @@ def trip_minutes() -> Column:
     return trip_seconds() / MINUTE
 
 
+def rounded_trip_minutes() -> Column:
+    """:func:`trip_minutes` to two places.
+
+    Whole seconds never lie halfway between two hundredths of a minute, so this equals ``round``,
+    which would build a decimal number for every row.
+    """
+    return F.rint(trip_minutes() * 100) / 100
+
+
 def speed_mph() -> Column:
     """Average speed; null unless the trip lasted a positive time.
 

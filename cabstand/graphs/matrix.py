@@ -12,7 +12,7 @@ from cabstand.schemas import ROUTE
 
 
 class ZoneMatrix(NamedTuple):
-    """``values[i, j]`` belongs to the route from ``zones[i]`` to ``zones[j]``; 0 if it is unused."""
+    """``values[i, j]`` belongs to the route from ``zones[i]`` to ``zones[j]``; 0 if unused."""
 
     zones: np.ndarray
     values: np.ndarray

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ _MIN_ROUTE_TRIPS = 5
 # The middle 95% of a normal distribution reaches 1.96 standard deviations to either side.
 _QUANTILES = [0.025, 0.5, 0.975]
 _DEVIATIONS_AT_QUANTILE = 1.96
-_QUANTILE_ACCURACY = 1000
+_BIN_WIDTH = 0.002
 _MIN_SPREAD = 0.05
 
 
@@ -35,6 +36,20 @@ class UsualRanges(StoredAsJson):
 
     quantiles: dict[str, list[float] | None]
 
+    @classmethod
+    def fit(cls, trips: DataFrame, signals: Mapping[str, Column]) -> UsualRanges:
+        """Read the ranges off one histogram per signal. Signals are logarithms, so bins are few."""
+        values = F.posexplode(F.array(*signals.values())).alias("signal", "value")
+        found = dict(
+            trips.select(values)
+            .groupBy("signal", (F.rint(F.col("value") / _BIN_WIDTH) * _BIN_WIDTH).alias("value"))
+            .count()
+            .groupBy("signal")
+            .agg(F.percentile("value", _QUANTILES, F.col("count")))
+            .collect()
+        )
+        return cls({name: found.get(number) for number, name in enumerate(signals)})
+
     def deviation(self, signal: str) -> Column:
         """How far a signal lies from its middle, in standard deviations of that side."""
         if self.quantiles[signal] is None:
@@ -66,14 +81,9 @@ class AnomalyModel:
         ordinary = trips.filter(_passes_rules() & is_learnable())
         duration, tariff = DurationModel.fit(ordinary), Tariff.fit(ordinary)
         route_lengths = materialize(_route_lengths(ordinary), "route-lengths")
-        signals = _signals(duration, tariff)
-        quantiles = _with_route_lengths(ordinary, route_lengths).agg(
-            *(
-                F.percentile_approx(signal, _QUANTILES, _QUANTILE_ACCURACY).alias(name)
-                for name, signal in signals.items()
-            )
-        )
-        return cls(duration, tariff, route_lengths, UsualRanges(quantiles.first().asDict()))
+        measured = _with_route_lengths(ordinary, route_lengths)
+        ranges = UsualRanges.fit(measured, _signals(duration, tariff))
+        return cls(duration, tariff, route_lengths, ranges)
 
     def score(self, trips: DataFrame) -> DataFrame:
         """One row per trip, with its ``anomaly_score`` and the ``main_signal`` behind it.

@@ -32,7 +32,9 @@ def log_bin(value: Column) -> Column:
     return F.floor(F.log1p(value) * _BINS_PER_LOG_UNIT)
 
 
-def cell_means(rows: DataFrame, grid: Sequence[Column], **measures: Column) -> dict[str, np.ndarray]:
+def cell_means(
+    rows: DataFrame, grid: Sequence[Column], **measures: Column
+) -> dict[str, np.ndarray]:
     """For each occupied cell of a bounded ``grid``, its ``rows`` and the mean of each measure."""
     means = [F.avg(measure).alias(name) for name, measure in measures.items()]
     cells = rows.groupBy(*grid).agg(F.count("*").alias("rows"), *means).select("rows", *measures)

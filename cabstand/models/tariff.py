@@ -34,8 +34,9 @@ class Tariff(StoredAsJson):
     @classmethod
     def fit(cls, trips: DataFrame) -> Tariff:
         """Learn in one pass from the trips of ordinary length that have a known fare."""
-        measures = {"miles": F.col("trip_distance"), "minutes": trip_minutes(), "fare": known_fare()}
-        training = trips.filter(is_learnable() & known_fare().isNotNull())
+        fare = known_fare()
+        measures = {"miles": F.col("trip_distance"), "minutes": trip_minutes(), "fare": fare}
+        training = trips.filter(is_learnable() & fare.isNotNull())
         cells = cell_means(training, [log_bin(value) for value in measures.values()], **measures)
         features = np.column_stack([np.ones(len(cells["rows"])), cells["miles"], cells["minutes"]])
         return cls(*robust_fit(features, cells["fare"], cells["rows"]).tolist())

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.trips import as_int, pickup_date, trip_minutes
+from cabstand.functions.trips import as_int, pickup_date, rounded_trip_minutes, trip_minutes
 from cabstand.schemas import DESTINATION, FILE_OUTBOX, ORIGIN
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -23,13 +23,18 @@ class ZoneLookup:
 
     def __init__(self, zones: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         row_bytes = F.octet_length(F.concat_ws("", "zone_name", "borough")) + _BYTES_PER_ROW
-        ids, distinct_ids, size = zones.agg(
-            F.count("locationid"), F.count_distinct("locationid"), F.sum(row_bytes)
-        ).first()
-        if ids != distinct_ids:
-            raise ValueError(f"The zone lookup repeats a location id ({ids - distinct_ids} rows).")
+        # One row more than could fit: a lookup within the limit is then seen whole, in one job.
+        head = zones.select("locationid", row_bytes).take(max_broadcast_bytes // _BYTES_PER_ROW + 1)
         self.table = zones
-        self._broadcast = (size or 0) <= max_broadcast_bytes
+        self._broadcast = sum(size for _, size in head) <= max_broadcast_bytes
+
+        if self._broadcast:
+            ids = [zone for zone, _ in head if zone is not None]
+            repeats = len(ids) - len(set(ids))
+        else:
+            repeats = zones.agg(F.count("locationid") - F.count_distinct("locationid")).first()[0]
+        if repeats:
+            raise ValueError(f"The zone lookup repeats a location id ({repeats} rows).")
 
     def describe(self, rows: DataFrame, location: str, **columns: str) -> DataFrame:
         """Set lookup columns for the id in ``location``, given as ``new_name="lookup_column"``.
@@ -67,7 +72,7 @@ def to_file_outbox_rows(
     present = set(trips.columns)
     derived = {
         **{name: as_int(name) for name in present & {ORIGIN, DESTINATION, "passenger_count"}},
-        "trip_duration_minutes": F.round(trip_minutes(), 2),
+        "trip_duration_minutes": rounded_trip_minutes(),
         "pickup_date": pickup_date(),
     }
     if "ingested_at" not in present:

@@ -30,17 +30,21 @@ def exact_percentiles(
     )
 
     group = Window.partitionBy("_group")
+    holds_rank = (_reaches("_through", p) & ~_reaches("_before", p) for p in percents.values())
     bins = (
         tallies.groupBy("_group", "_bin")
         .agg(F.sum("_rows").alias("_bin_rows"))
         .withColumn("_through", F.sum("_bin_rows").over(group.orderBy("_bin")))
         .withColumn("_before", F.col("_through") - F.col("_bin_rows"))
         .withColumn("_total", F.sum("_bin_rows").over(group))
-        .filter(any_of(_reaches("_through", p) & ~_reaches("_before", p) for p in percents.values()))
+        .filter(any_of(holds_rank))
     )
 
     within_bin = F.sum("_rows").over(Window.partitionBy("_group", "_bin").orderBy(value))
-    picks = [F.min(F.when(_reaches("_rank", p), F.col(value))).alias(n) for n, p in percents.items()]
+    picks = [
+        F.min(F.when(_reaches("_rank", percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
     return (
         tallies.join(bins, ["_group", "_bin"])
         .withColumn("_rank", F.col("_before") + within_bin)

@@ -84,7 +84,7 @@ class IncrementalJob:
 
     def pending(self) -> list[str]:
         """The names of the files that the next run will try, in order."""
-        new = new_files(self.inbox.listing(), self.manifest.entries())
+        new = new_files(self.inbox.names(), self.manifest.entries())
         return sorted(name for (name,) in new.select("filename").collect())
 
     def run(
@@ -100,11 +100,8 @@ class IncrementalJob:
             valid = self.screen(names, report)
             if not valid:
                 continue
-            raw = self.inbox.read(valid)
-            row_counts = dict.fromkeys(valid, 0) | raw_row_counts(raw)
-            for group in _groups_up_to(rows_per_commit, row_counts):
-                rows = raw if group == row_counts else self.inbox.read(list(group))
-                self.commit(rows, group, report)
+            for row_counts in _groups_up_to(rows_per_commit, self.inbox.row_counts(valid)):
+                self.commit(self.inbox.read(list(row_counts)), row_counts, report)
         log.info("Loaded %d files and rejected %d.", len(report.loaded), len(report.rejected))
         return report
 
@@ -153,11 +150,6 @@ def sort_out(inbox: Inbox, names: Sequence[str]) -> tuple[list[str], dict[str, s
     return [file.filename for file in verdicts if file.is_valid], rejected
 
 
-def raw_row_counts(trips: DataFrame) -> dict[str, int]:
-    """The number of rows of each file before any cleaning. No trip column is read."""
-    return dict(trips.groupBy("source_file").count().collect())
-
-
 def _groups_up_to(max_rows: int, row_counts: Mapping[str, int]) -> Iterator[dict[str, int]]:
     """Cut the files into consecutive groups of at most ``max_rows`` rows, or of one larger file."""
     group: dict[str, int] = {}

@@ -30,8 +30,9 @@ class RunMonitor:
     that streams row by row into the files is charged to the write.
     """
 
-    def __init__(self, run_type: str = "initial") -> None:
+    def __init__(self, run_type: str = "initial", *, explain: bool = False) -> None:
         self.run_type = run_type
+        self._explain = explain
         self.started_at = datetime.now(UTC)
         self._start = time.perf_counter()
         self._planned: list[_PlannedStage] = []
@@ -42,7 +43,8 @@ class RunMonitor:
         began = self._elapsed()
         rows = source()
         row_count = rows.count()
-        self._record(stage, self._elapsed() - began, row_count)
+        self.record(stage, self._elapsed() - began, row_count)
+        self._show_plan(stage, rows)
         return rows
 
     def transform(self, stage: str, step: Callable[[], DataFrame]) -> DataFrame:
@@ -52,6 +54,7 @@ class RunMonitor:
         measures = F.count("*").alias("rows"), F.first(_epoch_seconds()).alias("first_row_at")
         rows = step().observe(observation, *measures)
         self._planned.append(_PlannedStage(stage, self._elapsed() - began, observation))
+        self._show_plan(stage, rows)
         return rows
 
     def write(self, stage: str, sink: Callable[[], None]) -> None:
@@ -64,10 +67,16 @@ class RunMonitor:
             first_row = (seen["first_row_at"] or 0) - self.started_at.timestamp()
             # An executor's clock may be slightly off, and an empty stage has no first row.
             reached = min(max(first_row, mark), ended)
-            self._record(planned.name, planned.planning_seconds + reached - mark, seen["rows"])
+            self.record(planned.name, planned.planning_seconds + reached - mark, seen["rows"])
             mark = reached
         self._planned.clear()
-        self._record(stage, ended - mark)
+        self.record(stage, ended - mark)
+
+    def record(
+        self, stage: str, seconds: float, row_count: int | None = None, notes: str = ""
+    ) -> None:
+        """Add a finished stage, such as one that the caller timed."""
+        self._finished.append(StageRecord(stage, round(seconds, 3), row_count, notes))
 
     def finish(self) -> RunRecord:
         """The record of the run so far."""
@@ -77,8 +86,10 @@ class RunMonitor:
     def _elapsed(self) -> float:
         return time.perf_counter() - self._start
 
-    def _record(self, stage: str, seconds: float, row_count: int | None = None) -> None:
-        self._finished.append(StageRecord(stage, round(seconds, 3), row_count))
+    def _show_plan(self, stage: str, rows: DataFrame) -> None:
+        if self._explain:
+            print(f"After {stage}:")
+            rows.explain()
 
 
 def _epoch_seconds() -> Column:

@@ -41,6 +41,22 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.outbox.read(job.run().loaded)
 
 
+def ingest_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that an incremental run rejects, with the reason and all rejections so far."""
+    job = _job_with_stored_manifest(spark, data_dir)
+    job.validation_log.adopt(read_table(spark, data_dir, "validation_log"))
+    is_new = F.col("logged_at") == F.lit(job.run().loaded_at)
+    return (
+        job.validation_log.entries()
+        .groupBy("filename")
+        .agg(
+            F.max(F.when(is_new, F.col("reason"))).alias("reason"),
+            F.count("*").alias("times_rejected"),
+        )
+        .dropna(subset="reason")
+    )
+
+
 def ingest_manifest_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after an incremental run, with the entries of that run marked."""
     job = _job_with_stored_manifest(spark, data_dir)

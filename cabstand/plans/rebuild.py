@@ -34,22 +34,21 @@ def run_rebuild(
     run_type: str = "initial",
     *,
     state: str | None = None,
+    explain: bool = False,
 ) -> RunRecord:
     """Recompute the outbox from every trip file in the ``inbox`` folder, and log the run.
 
     The ``lookup`` may lie inside the inbox. Files with a bad schema are left out and logged.
     The logs go to ``state``, by default a folder inside the outbox that Parquet readers skip.
-    ``run_type`` labels the run in the run log and changes nothing else.
+    ``run_type`` labels the run in the run log and changes nothing else. With ``explain``, the
+    physical plan is printed after each stage.
     """
     state = state or files.join(outbox, "_state")
-    monitor = RunMonitor(run_type)
+    monitor = RunMonitor(run_type, explain=explain)
 
     def read_inbox() -> DataFrame:
         folder = FolderInbox(spark, inbox)
-        names = {entry.filename for entry in folder.listing().filter(is_trip_file()).collect()}
-        inbox_prefix = files.qualified(spark, inbox).rstrip("/") + "/"
-        names.discard(files.qualified(spark, lookup).removeprefix(inbox_prefix))
-        valid, rejected = sort_out(folder, sorted(names))
+        valid, rejected = sort_out(folder, trip_file_names(folder, lookup))
         ValidationLog(spark, state).record(rejected, monitor.started_at)
         return folder.read(valid)
 
@@ -59,6 +58,12 @@ def run_rebuild(
     return run
 
 
+def trip_file_names(inbox: FolderInbox, lookup: str) -> list[str]:
+    """The names of all trip files in the inbox, without the lookup if that lies among them."""
+    names = {name for (name,) in inbox.names().filter(is_trip_file()).collect()}
+    return sorted(names - {inbox.name_of(lookup)})
+
+
 def rebuild_dates(
     source: Callable[[], DataFrame], zones: ZoneLookup, outbox: PartitionedTable, run: RunMonitor
 ) -> RunRecord:

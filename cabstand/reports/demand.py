@@ -76,40 +76,44 @@ def hourly_net_flow(trips: DataFrame) -> DataFrame:
     )
 
 
-def trips_in_progress(trips: DataFrame, max_trip_seconds: int = DAY) -> DataFrame:
+def trips_in_progress(trips: DataFrame) -> DataFrame:
     """For each hour in which trips start, the most trips under way at once, and when.
 
-    This is a running sum over all pickups and dropoffs, taken without sorting them as a whole.
-    Instants are summed up to minutes and minutes to hours, each period keeping its net change and
-    its peak relative to its own start. Only the hours are then put in one sequence.
+    This is a running sum over the pickups and dropoffs of all trips of up to a day, taken without
+    sorting them as a whole. A trip that runs past midnight is entered again at midnight, so every
+    day starts from zero. Within a day, instants are summed up to five minutes and those to hours,
+    each period keeping its net change and its peak relative to its own start.
     """
     seconds = seconds_between(PICKUP, DROPOFF)
-    ends = F.posexplode(F.array(PICKUP, DROPOFF)).alias("is_dropoff", "start")
+    midnight = slot_start(DROPOFF, DAY)
+    events = F.array(PICKUP, DROPOFF, F.when(midnight > F.col(PICKUP), midnight))
+    is_pickup, is_dropoff = F.col("event") == 0, F.col("event") == 1
     instants = (
-        trips.filter((seconds > 0) & (seconds <= max_trip_seconds))
+        trips.filter((seconds > 0) & (seconds <= DAY))
         .select(*TRIP_KEY, DROPOFF)
         .distinct()
-        .select(ends)
+        .select(F.posexplode(events).alias("event", "start"))
+        .dropna(subset="start")
         .groupBy("start")
         .agg(
-            F.sum(1 - F.col("is_dropoff")).alias("pickups"),
-            F.sum(1 - 2 * F.col("is_dropoff")).alias("change"),
+            F.count_if(is_pickup).alias("pickups"),
+            F.sum(F.when(is_dropoff, -1).otherwise(1)).alias("change"),
         )
         .withColumn("peak", F.when(F.col("pickups") > 0, F.col("change")))
         .withColumn("peak_at", F.col("start"))
     )
-    hours = _sum_up_periods(_sum_up_periods(instants, MINUTE), HOUR)
+    hours = _sum_up_periods(_sum_up_periods(instants, 5 * MINUTE), HOUR)
     return hours.select(
         F.col("start").alias("hour_start"),
         F.col("pickups").alias("trips_started"),
-        _peak_within().alias("peak_trips"),
+        _peak_within(F.to_date("start")).alias("peak_trips"),
         "peak_at",
     ).filter(F.col("trips_started") > 0)
 
 
-def _peak_within(*enclosing: str) -> Column:
+def _peak_within(enclosing: Column | str) -> Column:
     """A period's peak, counted from the start of the enclosing period instead of its own."""
-    so_far = Window.partitionBy(*enclosing).orderBy("start")
+    so_far = Window.partitionBy(enclosing).orderBy("start")
     return F.sum("change").over(so_far) - F.col("change") + F.col("peak")
 
 

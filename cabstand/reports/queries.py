@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.operators.cleaning import clean
+from cabstand.operators.cleaning import clean, label_dropped
 from cabstand.operators.conform import cast_with_losses
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.operators.rules import lenient_rules, strict_rules
@@ -119,6 +119,14 @@ def compare_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.compare_rule_sets(_trips(spark, data_dir), strict_rules(), lenient_rules())
 
 
+def rebuild_dropped_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that the full job's rules drop, with the reason or the record that replaces it."""
+    labelled = label_dropped(_trips(spark, data_dir), lenient_rules())
+    return labelled.dropna(subset="reason").select(
+        "source_file", "row_index", "reason", "duplicate_of_file", "duplicate_of"
+    )
+
+
 def impossible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips with a negative total or an average speed above 100 mph."""
     return cleaning.impossible_trips(_trips(spark, data_dir), _zones(spark, data_dir))

@@ -19,11 +19,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table.
 
-    This cuts the lineage, and unlike a cache the result outlives the executors that made it.
+    This cuts the lineage, and unlike a cache the result outlives the executors that made it. The
+    table is written to a new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    system, written = files.resolve(spark, folder)
+    system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(files.escape_glob(folder))
 
 

@@ -16,7 +16,9 @@ REQUIRED_SETTINGS = {
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_MIN_LISTING_TASKS = 8
+_LONGEST_FUSED_METHOD = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8000
+_MIN_TASKS = 8
 
 _SPLIT_TASKS_ABOVE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _MERGE_TASKS_BELOW = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -25,16 +27,26 @@ _FULL_WRITE_TASK_BYTES = 128 * 2**20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session. Every reader in the library calls this."""
+    """Apply the required settings, and two defaults where the session has no value of its own.
+
+    Every reader in the library calls this.
+    """
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     if spark.conf.get(_LISTING_TASKS, None) is None:
         # List the folders of a partitioned table in one wave of tasks, not with one task each.
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set(_LISTING_TASKS, max(cores, _MIN_LISTING_TASKS))
+        spark.conf.set(_LISTING_TASKS, tasks_per_wave(spark))
+    if spark.conf.get(_LONGEST_FUSED_METHOD, None) is None:
+        # The JVM only interprets longer methods, which is far slower than not fusing the stage.
+        spark.conf.set(_LONGEST_FUSED_METHOD, _LONGEST_COMPILED_METHOD)
     return spark
 
 
+def tasks_per_wave(spark: SparkSession) -> int:
+    """How many tasks keep every core busy once; at least a few while executors are starting."""
+    return max(spark.sparkContext.defaultParallelism, _MIN_TASKS)
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Use ``value`` inside the block, unless the session has its own value for the setting."""

@@ -6,9 +6,11 @@ import re
 import uuid
 from datetime import UTC, datetime
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_NOT_IN_PATHS = "\0"
+
 
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
@@ -22,7 +24,7 @@ def escape_glob(path: str) -> str:
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as it understands it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,28 +34,36 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_url(spark: SparkSession, path: str) -> str:
+    """The absolute, percent-encoded form of ``path``, as in a scan's ``_metadata.file_path``."""
+    _, location = resolve(spark, qualified(spark, path))
+    return location.toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = resolve(spark, path)
     return system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether there is a folder at ``path``."""
-    system, location = resolve(spark, path)
-    return system.isDirectory(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it is missing."""
-    return sorted(status.getPath().getName() for status in _statuses(spark, folder))
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    # Joined inside the JVM: asking for each name would take three calls per entry.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString(_NOT_IN_PATHS)
+    return sorted(path.rpartition("/")[2] for path in joined.split(_NOT_IN_PATHS) if path)
 
 
 def modification_times(spark: SparkSession, folder: str) -> dict[str, datetime]:
-    """When each entry directly inside ``folder`` last changed."""
+    """When each entry directly inside ``folder`` last changed; empty if it is missing."""
+    system, location = resolve(spark, folder)
+    statuses = system.listStatus(location) if system.exists(location) else []
     return {
         status.getPath().getName(): datetime.fromtimestamp(status.getModificationTime() / 1e3, UTC)
-        for status in _statuses(spark, folder)
+        for status in statuses
     }
 
 
@@ -80,6 +90,5 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def _statuses(spark: SparkSession, folder: str) -> list[JavaObject]:
-    system, location = resolve(spark, folder)
-    return list(system.listStatus(location)) if system.exists(location) else []
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -20,24 +16,26 @@ from cabstand.operators.skew import broadcast_if_few
 from cabstand.schemas import FILE_COLUMNS, STRING, TIMESTAMP, TRIPS, struct_of
 from cabstand.session import prepare
 from cabstand.sources import files
+from cabstand.sources.footers import read_schemas
 from cabstand.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
-_LISTING = struct_of(filename=STRING, modified_at=TIMESTAMP)
-_DESCRIPTIONS = struct_of(filename=STRING, file_columns=FILE_COLUMNS)
-_CONCURRENT_FOOTER_JOBS = 16
+_NAMES = struct_of(filename=STRING)
+_LISTING = struct_of(*_NAMES, modified_at=TIMESTAMP)
+_DESCRIPTIONS = struct_of(*_NAMES, file_columns=FILE_COLUMNS)
 
 
 class Inbox(Protocol):
     """What a job needs to know about delivered files."""
 
-    def listing(self) -> DataFrame:
-        """Every entry: ``filename`` and ``modified_at``."""
+    def names(self) -> DataFrame:
+        """The ``filename`` of every entry."""
 
     def describe(self, names: Sequence[str]) -> DataFrame:
         """The named entries' ``filename`` and ``file_columns``, which is null if unreadable."""
 
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        """The number of rows of each named entry, found without reading any trip column."""
+
     def read(self, names: Sequence[str]) -> DataFrame:
         """The rows of the named entries, with the standard trip columns first."""
 
@@ -49,18 +47,22 @@ class TableInbox:
     entries: DataFrame
     trips: DataFrame
 
-    def listing(self) -> DataFrame:
-        return self.entries.select(_LISTING.names)
+    def names(self) -> DataFrame:
+        return self.entries.select("filename")
 
     def describe(self, names: Sequence[str]) -> DataFrame:
         return self.entries.filter(F.col("filename").isin(list(names))).select(_DESCRIPTIONS.names)
 
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        counts = self.read(names).groupBy("source_file").count()
+        return dict.fromkeys(names, 0) | dict(counts.collect())
+
     def read(self, names: Sequence[str]) -> DataFrame:
         return self.trips.filter(F.col("source_file").isin(list(names)))
 
 
 class FolderInbox:
-    """A folder whose entries are Parquet files, or folders of part files, each with its own schema.
+    """A folder of Parquet files, or of folders of part files, each with its own schema.
 
     A missing folder is an empty inbox.
     """
@@ -70,18 +72,35 @@ class FolderInbox:
         self._path = path
         self._schemas: dict[str, StructType | None] = {}
 
+    def names(self) -> DataFrame:
+        names = files.list_names(self._spark, self._path)
+        return small_table(self._spark, [(name,) for name in names], _NAMES)
+
     def listing(self) -> DataFrame:
+        """Every entry's ``filename`` and ``modified_at``."""
         times = files.modification_times(self._spark, self._path)
         return small_table(self._spark, times.items(), _LISTING)
 
+    def name_of(self, path: str) -> str | None:
+        """The name that ``path`` has in this inbox; None if it lies elsewhere."""
+        parent, _, name = files.qualified(self._spark, path).rpartition("/")
+        return name if parent == files.qualified(self._spark, self._path).rstrip("/") else None
+
     def describe(self, names: Sequence[str]) -> DataFrame:
-        self._read_footers(names)
+        self._schemas |= read_schemas(self._spark, self._path, names)
         rows = [(name, _columns_of(self._schemas[name])) for name in names]
         return small_table(self._spark, rows, _DESCRIPTIONS)
 
+    def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        if not names:
+            return {}
+        counts = self._part_sizes(self._scan(names, TRIPS)).groupBy("source_file").sum("count")
+        return dict.fromkeys(names, 0) | dict(counts.collect())
+
     def read(self, names: Sequence[str]) -> DataFrame:
         """Entries of one layout share a scan; Spark cannot mix column types within a scan."""
-        self._read_footers([name for name in names if name not in self._schemas])
+        unknown = [name for name in names if name not in self._schemas]
+        self._schemas |= read_schemas(self._spark, self._path, unknown)
         layouts = defaultdict(list)
         for name in names:
             if self._schemas[name] is None:
@@ -89,72 +108,58 @@ class FolderInbox:
             layouts[self._schemas[name]].append(name)
         if not layouts:
             return small_table(self._spark, [], TRIPS)
-        return conform_all([self._scan(group, schema) for schema, group in layouts.items()])
-
-    def _read_footers(self, names: Sequence[str]) -> None:
-        with ThreadPoolExecutor(_CONCURRENT_FOOTER_JOBS) as pool:
-            self._schemas.update(zip(names, pool.map(self._schema_of, names), strict=True))
-
-    def _schema_of(self, name: str) -> StructType | None:
-        """Merging makes executors open every part, so a damaged one is found before the load."""
-        reader = self._spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-        try:
-            return reader.parquet(self._pattern(name)).schema
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("Cannot read the schema of %s: %s", name, error)
-            return None
+        return conform_all([self._records(group, schema) for schema, group in layouts.items()])
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
-        scan = reader.parquet(*map(self._pattern, names))
-        named = scan.withColumn("source_file", entry_name(self._spark, self._path))
-        numbered = "row_index" in schema.names and isinstance(
-            schema["row_index"].dataType, IntegralType
+        patterns = [files.escape_glob(files.join(self._path, name)) for name in names]
+        return self._spark.read.schema(schema).parquet(*patterns, recursiveFileLookup=True)
+
+    def _records(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        """Scan entries, adding ``source_file`` and, unless they bring their own, ``row_index``."""
+        scan = self._scan(names, schema)
+        part = F.col("_metadata.file_path")
+        rows = scan.withColumn("source_file", entry_name(path_below(self._spark, self._path, part)))
+        if "row_index" in schema.names and isinstance(schema["row_index"].dataType, IntegralType):
+            return rows
+
+        rows = rows.withColumn("row_index", F.col("_metadata.row_index"))
+        part_count = len(scan.inputFiles())
+        if part_count <= len(names):
+            return rows
+        in_name_order = Window.partitionBy("source_file").orderBy("_part")
+        offset = F.sum("count").over(in_name_order) - F.col("count")
+        offsets = self._part_sizes(scan).select("_part", offset.alias("_offset"))
+        return (
+            rows.withColumn("_part", part)
+            .join(broadcast_if_few(offsets, part_count), "_part")
+            .withColumn("row_index", F.col("row_index") + F.col("_offset"))
+            .drop("_part", "_offset")
         )
-        return named if numbered else _with_row_positions(named, len(names))
 
-    def _pattern(self, name: str) -> str:
-        return files.escape_glob(files.join(self._path, name))
+    def _part_sizes(self, scan: DataFrame) -> DataFrame:
+        """One row per Parquet file with rows: its path ``_part``, its entry and its ``count``."""
+        entry = entry_name(path_below(self._spark, self._path, F.col("_part")))
+        parts = scan.select(F.col("_metadata.file_path").alias("_part"))
+        return parts.groupBy("_part").count().withColumn("source_file", entry)
+
 
+def path_below(spark: SparkSession, inbox: str, file_path: Column) -> Column:
+    """What follows the inbox in a scanned file's path, still percent-encoded."""
+    prefix = files.as_url(spark, inbox).rstrip("/") + "/"
+    # This runs for every row, and bytes are cut much faster than characters.
+    rest = F.substr(file_path.cast("binary"), F.lit(len(prefix.encode()) + 1)).cast("string")
+    elsewhere = F.raise_error(F.concat(file_path, F.lit(f" does not lie below {prefix}")))
+    return F.when(file_path.startswith(prefix), rest).otherwise(elsewhere)
 
-def entry_name(spark: SparkSession, inbox: str) -> Column:
-    """The inbox entry that a scanned row came from: the first path segment below the inbox."""
-    segment = F.substring_index(_entry_path(spark, inbox), "/", -1)
+
+def entry_name(path_in_inbox: Column) -> Column:
+    """The inbox entry to which a :func:`path_below` belongs: its first segment, decoded."""
+    segment = F.substring_index(path_in_inbox, "/", 1)
     # The path is percent-encoded, but a plus sign in it is not an encoded space.
     decoded = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
     return F.when(segment.contains("%"), decoded).otherwise(segment)
 
 
-def is_in_folder_entry(spark: SparkSession, inbox: str) -> Column:
-    """Whether a scanned row came from a part inside a folder, not from a single file."""
-    return F.col("_metadata.file_path") != _entry_path(spark, inbox)
-
-
-def _entry_path(spark: SparkSession, inbox: str) -> Column:
-    segments = files.qualified(spark, inbox).rstrip("/").count("/") + 2
-    return F.substring_index("_metadata.file_path", "/", segments)
-
-
-def _with_row_positions(scan: DataFrame, entry_count: int) -> DataFrame:
-    """Set ``row_index`` to a row's position in its entry, whose parts count in name order."""
-    rows = scan.withColumn("row_index", F.col("_metadata.row_index"))
-    part_count = len(scan.inputFiles())
-    if part_count <= entry_count:
-        return rows
-    rows = rows.withColumn("_part", F.col("_metadata.file_path"))
-    in_name_order = Window.partitionBy("source_file").orderBy("_part")
-    offsets = (
-        rows.groupBy("source_file", "_part")
-        .count()
-        .select("_part", (F.sum("count").over(in_name_order) - F.col("count")).alias("_offset"))
-    )
-    return (
-        rows.join(broadcast_if_few(offsets, part_count), "_part")
-        .withColumn("row_index", F.col("row_index") + F.col("_offset"))
-        .drop("_part", "_offset")
-    )
-
-
 def _columns_of(schema: StructType | None) -> list[tuple[str, str]] | None:
     if schema is None:
         return None

@@ -27,12 +27,17 @@ _DECLARED_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
+    return files.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; tables without a declared schema keep their own."""
+    """Read a table of a data folder; one without a declared schema keeps its own."""
     reader = prepare(spark).read
     if name in _DECLARED_SCHEMAS:
         reader = reader.schema(_DECLARED_SCHEMAS[name])
-    return reader.parquet(files.escape_glob(files.join(data_dir, f"{name}.parquet")))
+    return reader.parquet(files.escape_glob(table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -53,7 +58,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def from_arrays(spark: SparkSession, columns: Sequence[np.ndarray], schema: StructType) -> DataFrame:
+def from_arrays(
+    spark: SparkSession, columns: Sequence[np.ndarray], schema: StructType
+) -> DataFrame:
     """Turn equally long arrays, one per column of ``schema``, into a DataFrame."""
     return spark.createDataFrame(pa.table(list(columns), schema=to_arrow_schema(schema)), schema)
 

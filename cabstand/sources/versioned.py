@@ -14,6 +14,7 @@ does not touch are neither read nor rewritten, and no stored file is ever altere
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -30,6 +31,7 @@ from cabstand.sources.partitioned import (
 )
 
 _WHOLE_TABLE = ""
+_WRITE_FOLDER = re.compile(r"write=v(?P<number>\d+)-\w+")
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,7 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The newest published version; number 0 if the table was never written."""
-        folder = files.join(self.path, "_versions")
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, files.join(folder, names[-1]))))
+        return next(iter(self._newest(1)), Version())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
@@ -98,9 +96,36 @@ class VersionedTable:
             self.publish(Version(base.number + 1, remaining))
 
     def data_folders(self) -> list[str]:
-        """The folders of the current version, for other Parquet readers and retention jobs."""
+        """The folders of the current version, which any Parquet reader can be pointed at."""
         return sorted(files.join(self.path, folder) for folder in self.current().folders.values())
 
+    def stale_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that the newest ``keep_versions`` do not use, for a retention job to free.
+
+        A write that may still be published is never among them.
+        """
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept.")
+        kept = self._newest(keep_versions)
+        used = {folder for version in kept for folder in version.folders.values()}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        stale = []
+        for write in files.list_names(self.spark, self.path):
+            name = _WRITE_FOLDER.fullmatch(write)
+            if not name or not kept or int(name["number"]) > kept[-1].number:
+                continue
+            if write in partly_used:
+                stale += set(self._partitions_in(write).values()) - used
+            elif write not in used:
+                stale.append(write)
+        return sorted(files.join(self.path, folder) for folder in stale)
+
+    def _newest(self, count: int) -> list[Version]:
+        folder = files.join(self.path, "_versions")
+        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
+        texts = (files.read_text(self.spark, files.join(folder, name)) for name in names[-count:])
+        return [Version(**json.loads(text)) for text in texts]
+
     def _write(self, rows: DataFrame, number: int, *, arranged: bool = False) -> dict[str, str]:
         folder = f"write=v{number}-{uuid.uuid4().hex}"
         target = files.join(self.path, folder)
@@ -109,8 +134,11 @@ class VersionedTable:
             rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
         write_partitioned(rows, self.partition_by, target, arranged=arranged)
-        names = partition_folders(self.spark, target, self.partition_by)
-        return {value: files.join(folder, name) for value, name in names.items()}
+        return self._partitions_in(folder)
+
+    def _partitions_in(self, write: str) -> dict[str, str]:
+        names = partition_folders(self.spark, files.join(self.path, write), self.partition_by)
+        return {value: files.join(write, name) for value, name in names.items()}
 
 
 def _without(folders: dict[str, str], partitions: Collection) -> dict[str, str]:

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabstand.operators.conform import conform
 from cabstand.operators.enrich import ZoneLookup
+from cabstand.operators.rules import RuleSet
 from cabstand.operators.validation import new_files
-from cabstand.plans.incremental import IncrementalJob, LoadReport, raw_row_counts
+from cabstand.plans.incremental import IncrementalJob, LoadReport
 from cabstand.schemas import TRIP_COLUMNS, TRIPS
 from cabstand.sources import files
-from cabstand.sources.inbox import FolderInbox, entry_name, is_in_folder_entry
+from cabstand.sources.inbox import FolderInbox, entry_name, path_below
 from cabstand.sources.lookup import read_zones
 from cabstand.streaming.runner import Schedule, file_reader
 
+log = logging.getLogger(__name__)
+
 
 def start_ingest(
     spark: SparkSession,
@@ -26,58 +32,78 @@ def start_ingest(
     state: str,
     schedule: Schedule,
     *,
+    rules: RuleSet | None = None,
     schema: StructType = TRIPS,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Validate, clean, enrich and store each arriving file once, and record it in the manifest.
 
     Outbox and state are those of the batch job, and either can take over from the other. A file,
-    or a folder of parts, must be moved into the inbox complete, and the types of its columns must
-    fit the declared ``schema``. A stream sees each path once, so the repaired copy of a rejected
-    file is left to the batch job.
+    or a folder of parts, must be moved into the inbox complete. One that is damaged or does not
+    fit the declared ``schema`` does not stop the stream: the batch job then deals with all waiting
+    files. A stream sees each path once, so the repaired copy of a rejected file is left to the
+    batch job too.
     """
-    zones = ZoneLookup(read_zones(spark, lookup))
 
     def load(batch: DataFrame) -> None:
-        _load_batch(batch, IncrementalJob(spark, FolderInbox(spark, inbox), zones, outbox, state))
+        zones = ZoneLookup(read_zones(spark, lookup))
+        job = IncrementalJob(spark, FolderInbox(spark, inbox), zones, outbox, state, rules)
+        _load_batch(batch, job)
 
-    return schedule.start(_read_inbox(spark, inbox, schema, files_per_batch), load)
+    # A batch cannot prune its source later, and only the caller's own rules may need all columns.
+    columns = TRIP_COLUMNS if rules is None else TRIPS.names
+    trips = _read_inbox(spark, inbox, schema, files_per_batch)
+    return schedule.start(trips.select(*columns, "_read_again"), load)
 
 
 def _load_batch(batch: DataFrame, job: IncrementalJob) -> None:
     """Load the files of one batch. A replayed batch finds them in the manifest."""
-    arrived = batch.groupBy(F.col("source_file").alias("filename")).agg(
-        F.count("*").alias("row_count"), F.bool_or("_read_again").alias("read_again")
-    )
-    new = {file.filename: file for file in new_files(arrived, job.manifest.entries()).collect()}
+    try:
+        new = _new_arrivals(batch, job.manifest.entries())
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        log.warning("A file does not fit the declared schema; reading each file with its own.")
+        job.run()
+        return
+
     report = LoadReport()
     valid = job.screen(sorted(new), report)
     if not valid:
         return
-
     row_counts = {name: new[name].row_count for name in valid if not new[name].read_again}
-    raw = batch.filter(F.col("source_file").isin(list(row_counts))).select(*TRIP_COLUMNS)
+    raw = batch.filter(F.col("source_file").isin(list(row_counts))).drop("_read_again")
     if folders := [name for name in valid if new[name].read_again]:
-        whole = job.inbox.read(folders).select(*TRIP_COLUMNS)
-        raw, row_counts = raw.union(whole), row_counts | raw_row_counts(whole)
+        raw = raw.union(job.inbox.read(folders).select(raw.columns))
+        row_counts |= job.inbox.row_counts(folders)
     job.commit(raw, row_counts, report)
 
 
+def _new_arrivals(batch: DataFrame, manifest: DataFrame) -> dict[str, Row]:
+    """The ``row_count`` and ``read_again`` of each file in the batch that is not loaded yet."""
+    arrived = batch.groupBy(F.col("source_file").alias("filename")).agg(
+        F.count("*").alias("row_count"), F.bool_or("_read_again").alias("read_again")
+    )
+    return {file.filename: file for file in new_files(arrived, manifest).collect()}
+
+
 def _read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None
 ) -> DataFrame:
-    """Stream the columns that the job needs; a batch cannot prune its source later.
+    """Stream the rows of the arriving files, with the standard columns.
 
     ``_read_again`` marks a folder of parts that has to be read from the inbox as a whole, because
     a limited batch may hold only some of its parts, or its rows need numbering across them.
     """
     pattern = files.join(files.escape_glob(inbox), "*.parquet")
     delivered = file_reader(spark, schema, files_per_batch).parquet(pattern)
+    path = path_below(spark, inbox, F.col("_metadata.file_path"))
     is_unnumbered = F.col("row_index").isNull()
     may_be_cut = F.lit(files_per_batch is not None)
-    provenance = {
-        "source_file": entry_name(spark, inbox),
-        "row_index": F.coalesce("row_index", "_metadata.row_index"),
-        "_read_again": is_in_folder_entry(spark, inbox) & (may_be_cut | is_unnumbered),
-    }
-    return conform(delivered).withColumns(provenance).select(*TRIP_COLUMNS, "_read_again")
+    return conform(delivered).withColumns(
+        {
+            "source_file": entry_name(path),
+            "row_index": F.coalesce("row_index", "_metadata.row_index"),
+            "_read_again": (may_be_cut | is_unnumbered) & path.contains("/"),
+        }
+    )

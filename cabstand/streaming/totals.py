@@ -15,6 +15,7 @@ from cabstand.functions.trips import as_int, has_negative_amount, has_revenue, i
 from cabstand.operators.dedup import keep_first
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.schemas import DATE, ORIGIN, PICKUP, TRIPS, struct_of
+from cabstand.session import tasks_per_wave, temporary_setting
 from cabstand.sources.tables import partition_values, small_table
 from cabstand.sources.versioned import VersionedTable
 from cabstand.streaming.runner import Schedule
@@ -41,7 +42,10 @@ class LiveTotals(ABC):
     def start(self, trips: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start or resume keeping the table up to date from a stream of trips."""
         totals = self.aggregate(trips.filter(F.col(PICKUP).isNotNull()))
-        return schedule.start(totals, self._store, "update")
+        # Every state partition costs files in every batch, and the totals are too few to need many.
+        spark = trips.sparkSession
+        with temporary_setting(spark, "spark.sql.shuffle.partitions", str(tasks_per_wave(spark))):
+            return schedule.start(totals, self._store, "update")
 
     def totals(self) -> DataFrame:
         """The stored totals."""

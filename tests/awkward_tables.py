@@ -56,6 +56,7 @@ _FILES = [
     "unlisted*.parquet",
 ]
 _OTHER_NAMES = ["empty.parquet", "gone.parquet", "X.PARQUET", "sub/x.parquet", "notes.txt"]
+_ZONES = [(1, "East", "Pier"), (2, None, " Pier "), (3, "West", None), (264, "West", "Far")]
 _MOMENTS = [
     datetime(1969, 12, 31, 23, 59, 59, 500_000),
     datetime(2024, 1, 31, 23, 45),
@@ -84,7 +85,7 @@ def write_awkward_tables(folder: Path, seed: int = 1, *, empty: bool = False) ->
     tables = {
         "trips": _trips(random),
         "legacy_trips": _legacy_trips(random),
-        "zones": [(1, "East", "Pier"), (2, None, " Pier "), (3, "West", None), (264, "West", "Far")],
+        "zones": _ZONES,
         "inbox_files": _inbox_files(random),
         "processed_files": _processed_files(random),
         "validation_log": _validation_log(random),
@@ -92,8 +93,8 @@ def write_awkward_tables(folder: Path, seed: int = 1, *, empty: bool = False) ->
         "state_files": _state_files(random),
     }
     for name, rows in tables.items():
-        records = [] if empty else [dict(zip(SCHEMAS[name].names, row, strict=True)) for row in rows]
-        table = pa.Table.from_pylist(records, SCHEMAS[name])
+        records = [dict(zip(SCHEMAS[name].names, row, strict=True)) for row in rows]
+        table = pa.Table.from_pylist([] if empty else records, SCHEMAS[name])
         pq.write_table(table, folder / f"{name}.parquet")
 
 
@@ -203,7 +204,8 @@ def _state_files(random: Random) -> Iterator[tuple]:
         return [_mostly(random, [make()], [None, 7, {}]) for _ in range(random.randrange(4))]
 
     def time() -> object:
-        return _mostly(random, ["2024-01-02T03:04:05", "2024-01-02T03:04:05.678901"], [None, "soon"])
+        readable = ["2024-01-02T03:04:05", "2024-01-02T03:04:05.678901"]
+        return _mostly(random, readable, [None, "soon"])
 
     def number() -> object:
         return _mostly(random, [0, 2**40], [None, "many", [1], 2**70])

@@ -8,11 +8,12 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.functions.trips import rounded_trip_minutes
 from cabstand.operators.cleaning import clean, label_dropped
 from cabstand.operators.enrich import ZoneLookup, to_file_outbox_rows
 from cabstand.operators.rules import lenient_rules, strict_rules
 from cabstand.plans.quality_gates import AuditError, audit, publish_if_clean, quarantine
-from cabstand.schemas import FILE_OUTBOX, TRIPS, ZONES
+from cabstand.schemas import DROPOFF, FILE_OUTBOX, PICKUP, TRIPS, ZONES
 from cabstand.sources.tables import read_table, small_table
 from cabstand.sources.versioned import VersionedTable
 from tests.builders import ZONE_ROWS, trip, trips_frame, values
@@ -57,7 +58,8 @@ def test_each_rule_at_its_boundaries(spark, make_rules, verdict):
     reasons = [case[verdict] for case in SINGLE_TRIPS]
     kept = [row_index for row_index, reason in enumerate(reasons) if reason is None]
 
-    assert values(label_dropped(trips, make_rules()), "row_index", "reason") == [*enumerate(reasons)]
+    labelled = label_dropped(trips, make_rules())
+    assert values(labelled, "row_index", "reason") == [*enumerate(reasons)]
     assert values(clean(trips, make_rules()), "row_index") == kept
 
 
@@ -113,9 +115,20 @@ def test_enrichment_keeps_an_earlier_load_time_and_skips_absent_columns(spark, z
     assert rows.filter(F.col("ingested_at") == earlier).count() == 1
 
 
-def test_a_lookup_with_a_repeated_id_is_refused(spark):
+def test_minutes_are_rounded_exactly_as_by_round(spark):
+    seconds = F.explode(F.array(F.col("id"), F.col("id") * 1_000_003))
+    trips = spark.range(-100_000, 100_000).select(seconds.alias("seconds"))
+    trips = trips.withColumns(
+        {PICKUP: F.timestamp_seconds(F.lit(0)), DROPOFF: F.timestamp_seconds("seconds")}
+    )
+    assert trips.filter(rounded_trip_minutes() != F.round(F.col("seconds") / 60, 2)).isEmpty()
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [100, 10_000])
+def test_a_lookup_with_a_repeated_id_is_refused(spark, max_broadcast_bytes):
+    zones = small_table(spark, [*ZONE_ROWS, (1, "East", "Second Pier")], ZONES)
     with pytest.raises(ValueError, match="repeats a location id"):
-        ZoneLookup(small_table(spark, [*ZONE_ROWS, (1, "East", "Second Pier")], ZONES))
+        ZoneLookup(zones, max_broadcast_bytes)
 
 
 def test_quarantine_stores_every_row_once_with_its_raw_columns(spark, awkward_dir, tmp_path):

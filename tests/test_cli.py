@@ -49,3 +49,48 @@ def test_a_rebuild_prints_its_summary_and_the_comparison(depot, run):
     depot.deliver("a.parquet", [trip()])
     printed = run("rebuild")
     assert all(word in printed for word in ("clean_and_dedup", "TOTAL", "incremental_seconds"))
+
+
+def test_late_files_are_merged_into_a_rebuilt_outbox(spark, depot, run):
+    depot.deliver("a.parquet", [trip(0)])
+    assert "BroadcastHashJoin" in run("rebuild", "inbox lookup outbox state", "--explain")
+    depot.deliver("b.parquet", [trip(0), trip(1)])
+    depot.deliver("bad.parquet", [trip(2)], without=["fare_amount"])
+    with pytest.raises(SystemExit, match="bad.parquet"):
+        run("merge-late", "inbox lookup outbox", "b.parquet", "bad.parquet")
+
+    run("merge-late", "inbox lookup outbox", "b.parquet")
+    stored = spark.read.parquet(depot.outbox_path)
+    assert values(stored, "source_file", "row_index") == [("a.parquet", 0), ("b.parquet", 1)]
+
+
+@pytest.mark.parametrize("command", ["ingest", "stream"])
+def test_own_rules_apply_and_any_reader_can_follow_the_folders(spark, depot, run, command):
+    trips = [trip(0, tip_amount=2), trip(1, tip_amount=0), trip(2, tip_amount=2, trip_distance=40)]
+    depot.deliver("a.parquet", trips)
+    options = ["--max-speed-mph=60", "--require=tipped: tip_amount > 0"]
+    if command == "stream":
+        options.append(f"--checkpoint={depot.state}/progress")
+    run(command, "inbox lookup outbox state", *options)
+
+    folders = run("folders", "outbox").splitlines()
+    assert values(spark.read.parquet(*folders), "trip_distance") == [5]
+    assert run("folders", "outbox", "--stale") == ""
+
+
+def test_reports_run_on_a_landed_installation(spark, depot, run, tmp_path):
+    depot.deliver("a.parquet", [trip(0), trip(0)])
+    depot.deliver("b.parquet", [trip(1)], without=["fare_amount"])
+    write_lookup(f"{depot.inbox}/stray.parquet")
+    run("ingest")
+    data = f"--data={tmp_path / 'data'}"
+    run("land", "inbox lookup state", data)
+
+    assert "Missing required column: fare_amount" in run("report", "", "rejection_history", data)
+    run("report", "", "manifest_reconciliation", data, f"--output={tmp_path / 'result'}")
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert values(result, "filename", "current_rows", "finding") == [
+        ("a.parquet", 2, "ok"),
+        ("b.parquet", 1, "not_loaded"),
+        ("stray.parquet", 0, "not_loaded"),
+    ]

@@ -52,7 +52,8 @@ def test_flow_scores_satisfy_the_page_rank_equations(spark, data_dir):
         received[destination] += scores[origin] * rows / departures[origin]
     stranded = sum(score for zone, score in scores.items() if zone not in departures)
     for zone, score in scores.items():
-        assert score == pytest.approx((0.15 + 0.85 * stranded) / len(scores) + 0.85 * received[zone])
+        shared_by_all = (0.15 + 0.85 * stranded) / len(scores)
+        assert score == pytest.approx(shared_by_all + 0.85 * received[zone])
 
 
 def test_a_zone_without_departures_hands_its_score_to_all(spark, zones):

@@ -6,11 +6,13 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
 from cabstand.schemas import DROPOFF, FILE_OUTBOX, PICKUP
+from cabstand.sources import files, footers
 from cabstand.sources.inbox import FolderInbox
 from cabstand.sources.state import Manifest
 from cabstand.sources.versioned import VersionedTable
@@ -141,6 +143,32 @@ def test_files_of_different_layouts_load_in_one_run(depot):
     ) == [(1, 5.0, 30.0), (2, 1.1, 10.0), (3, 1.1, 20.0)]
 
 
+def test_many_files_need_one_schema_lookup_per_layout(spark, depot, monkeypatch):
+    for number in range(6):
+        depot.deliver(f"plain {number}%.parquet", [trip(number)])
+        depot.deliver(f"short {number}.parquet/part.parquet", [trip()], without=["fare_amount"])
+    depot.deliver("mixed.parquet/0.parquet", [trip()])
+    depot.deliver("mixed.parquet/1.parquet", [trip()], columns={PICKUP: pa.array(["noon"])})
+    # The damaged content is made up for the test.
+    depot.deliver("damaged.parquet", []).write_bytes(b"not a Parquet file")
+    names = files.list_names(spark, depot.inbox)
+    one_by_one = footers.read_schemas(spark, depot.inbox, names)
+
+    monkeypatch.setattr(footers, "MAX_SINGLE_LOOKUPS", 0)
+    with patch.object(files, "escape_glob", wraps=files.escape_glob) as opened:
+        assert footers.read_schemas(spark, depot.inbox, names) == one_by_one
+    assert opened.call_count == 4
+    assert [name for name in names if not one_by_one[name]] == ["damaged.parquet", "mixed.parquet"]
+
+
+def test_a_backlog_is_loaded_in_commits_of_limited_size(depot):
+    for name, rows in {"a": 1, "b": 2, "c": 5, "d": 1}.items():
+        depot.deliver(f"{name}.parquet", map(trip, range(rows)))
+    depot.ingest(rows_per_commit=3)
+    assert depot.outbox.current().number == 3
+    assert depot.outbox.read().count() == 9
+
+
 def test_the_session_time_zone_has_no_effect(spark, depot):
     clock_change = {PICKUP: datetime(2025, 3, 9, 1, 50), DROPOFF: datetime(2025, 3, 9, 3, 10)}
     depot.deliver("a.parquet", [trip(**clock_change)])

@@ -100,7 +100,8 @@ def test_the_tariff_is_found_despite_wild_fares_and_a_stuck_meter(spark, tmp_pat
     inflated = [ride | {"fare_amount": ride["fare_amount"] * 10} for ride in honest[:50]]
     stuck = [trip(fare_amount=90)] * 800
     tariff = Tariff.fit(trips_frame(spark, honest + inflated + stuck))
-    assert (tariff.base_fare, tariff.per_mile, tariff.per_minute) == pytest.approx((3, 2, 0.5), 1e-3)
+    prices = tariff.base_fare, tariff.per_mile, tariff.per_minute
+    assert prices == pytest.approx((3, 2, 0.5), 1e-3)
 
     tariff.save(spark, str(tmp_path / "tariff.json"))
     assert Tariff.load(spark, str(tmp_path / "tariff.json")) == tariff

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
 
+from cabstand.catalog import queries_in
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.plans.queries import trips_enriched
 from cabstand.reports import queries as reports
 from cabstand.session import temporary_setting
 from cabstand.sources.tables import read_tables
 
-REPORTS = [
-    query
-    for name, query in inspect.getmembers(reports, inspect.isfunction)
-    if query.__module__ == reports.__name__ and not name.startswith("_")
-]
+REPORTS = list(queries_in(reports).values())
 
 
 @pytest.fixture

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import inspect
-
 import pytest
 
+from cabstand import catalog
 from cabstand.equivalent_sql import sql_path
 from cabstand.operators import ordered, skew
 from cabstand.plans import queries as plans
 from cabstand.reports import queries as reports
 from tests.comparing import assert_matches_sql
 
-QUERIES = [
-    query
-    for module in (plans, reports)
-    for _, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and sql_path(query).exists()
-]
+QUERIES = [query for query in catalog.QUERIES.values() if sql_path(query).exists()]
 
 OPEN_COLUMNS = {
     plans.ingest_new_files: ["ingested_at"],
@@ -32,6 +26,7 @@ QUERIES_THAT_SPLIT_GROUPS = [
     reports.duplicate_trip_groups,
     reports.link_duplicate_records,
     reports.near_duplicate_trips,
+    reports.rebuild_dropped_trips,
     reports.refund_matching,
     reports.slow_stage_alerts,
 ]

@@ -81,6 +81,24 @@ def test_a_versioned_table_changes_by_partition_and_keeps_old_versions_readable(
     assert first_files.items() <= stored_files(tmp_path).items()
 
 
+def test_only_folders_that_no_reader_or_writer_needs_are_stale(spark, tmp_path):
+    def rows(*boroughs):
+        return small_table(spark, [(1, borough, "") for borough in boroughs], ZONES)
+
+    table = VersionedTable(spark, str(tmp_path), ZONES, "borough")
+    assert table.stale_folders() == []
+    table.replace_all(rows("a", "b"))
+    first_b = table.data_folders()[1]
+    table.replace_partitions(rows("b"))
+    second_write = str(Path(table.data_folders()[1]).parent)
+    table.replace_partitions(rows("b"))
+    table.stage(rows("c"))
+
+    assert table.stale_folders() == [first_b, second_write]
+    assert table.stale_folders(keep_versions=2) == [first_b]
+    assert table.stale_folders(keep_versions=9) == []
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ZONES)
     slower = table.stage(small_table(spark, [(1, "", "")], ZONES))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -78,6 +79,20 @@ def test_streamed_files_and_folders_are_cleaned_as_wholes(depot, files_per_batch
     ]
 
 
+def test_files_that_do_not_fit_the_declared_schema_do_not_stop_the_stream(depot):
+    depot.deliver("a.parquet", [trip()])
+    depot.deliver("archive.parquet", [trip()], columns={"passenger_count": pa.array(["2"])})
+    stream_inbox(depot)
+    # The damaged content is made up for the test.
+    depot.deliver("damaged.parquet", []).write_bytes(b"not a Parquet file")
+    stream_inbox(depot)
+    depot.deliver("z.parquet", [trip(passenger_count=3)])
+    stream_inbox(depot)
+
+    assert values(depot.outbox.read(), "passenger_count") == [1, 2, 3]
+    assert values(depot.validation_log.entries(), "filename") == ["damaged.parquet"]
+
+
 @pytest.mark.parametrize("after_recording", [False, True])
 def test_the_stream_takes_over_from_the_batch_job_and_survives_a_stop(depot, after_recording):
     depot.deliver("a.parquet", [trip()])
@@ -107,7 +122,8 @@ def test_an_amendment_may_overtake_its_original(spark, tmp_path):
     output = LatestTrips(spark, str(tmp_path / "output"))
 
     def start(trips, schedule):
-        return start_upsert(trips, lambda: small_table(spark, listed, INBOX_FILES), output, schedule)
+        listing = partial(small_table, spark, listed, INBOX_FILES)
+        return start_upsert(trips, listing, output, schedule)
 
     feed = Feed(spark, tmp_path, start)
     feed.send(trip(0, source_file="amended", row_index=5))
