@@ -14,7 +14,7 @@ from cabstand.functions.trips import MAX_SPEED_MPH
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.operators.rules import RuleSet, strict_rules
 from cabstand.plans import maintenance
-from cabstand.plans.incremental import FILES_PER_COMMIT, ROWS_PER_COMMIT, run_incremental, sort_out
+from cabstand.plans.incremental import FILES_PER_COMMIT, run_incremental, sort_out
 from cabstand.plans.landing import land_tables
 from cabstand.plans.migration import adopt_json_state
 from cabstand.plans.rebuild import merge_late_trips, run_rebuild
@@ -201,7 +201,7 @@ def _parser() -> ArgumentParser:
 
     command = add_loader(ingest)
     command.add_argument("--files-per-commit", type=int, default=FILES_PER_COMMIT)
-    command.add_argument("--rows-per-commit", type=int, default=ROWS_PER_COMMIT)
+    command.add_argument("--rows-per-commit", type=int, help="default: by the number of cores")
 
     command = add_loader(stream)
     command.add_argument("--checkpoint", required=True, help="folder of the stream's progress")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cabstand.functions.trips import is_between_zones
-from cabstand.schemas import ROUTE
+from cabstand.schemas import MAX_ROUTES, ROUTE
 
 
 class ZoneMatrix(NamedTuple):
@@ -19,8 +19,10 @@ class ZoneMatrix(NamedTuple):
 
 
 def zone_matrix(routes: DataFrame, value: str) -> ZoneMatrix:
-    """Fetch a table with one row per route. The zone range bounds it to 263 x 263 numbers."""
-    table = routes.filter(is_between_zones()).select(*ROUTE, value).toArrow()
+    """Fetch a table with one row per route between zones: at most 263 x 263 numbers."""
+    table = routes.select(*ROUTE, value).limit(MAX_ROUTES + 1).toArrow()
+    if table.num_rows > MAX_ROUTES:
+        raise ValueError("There are more rows than routes between zones.")
     origins, destinations, numbers = (column.to_numpy() for column in table.columns)
     zones = np.union1d(origins, destinations)
     values = np.zeros((len(zones), len(zones)))
@@ -30,7 +32,7 @@ def zone_matrix(routes: DataFrame, value: str) -> ZoneMatrix:
 
 def traffic_matrix(trips: DataFrame) -> ZoneMatrix:
     """The number of rows on each route between zones."""
-    return zone_matrix(trips.groupBy(*ROUTE).count(), "count")
+    return zone_matrix(trips.filter(is_between_zones()).groupBy(*ROUTE).count(), "count")
 
 
 def name_groups(zones: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cabstand.graphs.matrix import zone_matrix
 from cabstand.operators.percentiles import exact_percentiles
 from cabstand.reports.routes import route_seconds
-from cabstand.schemas import BIGINT, DESTINATION, INT, ORIGIN, ROUTE, struct_of
+from cabstand.schemas import BIGINT, DESTINATION, INT, MAX_ROUTES, ORIGIN, ROUTE, struct_of
 from cabstand.sources.tables import from_arrays
 
 _PATHS = struct_of(
@@ -25,7 +25,7 @@ def fastest_paths(trips: DataFrame, min_leg_trips: int = 3) -> DataFrame:
     fast paths, the one with the fewest legs is reported.
     """
     timed = route_seconds(trips).filter(F.col(ORIGIN) != F.col(DESTINATION))
-    medians = exact_percentiles(timed, ROUTE, "seconds", "trips", median=50)
+    medians = exact_percentiles(timed, ROUTE, "seconds", "trips", MAX_ROUTES, median=50)
     zones, direct = zone_matrix(medians.filter(F.col("trips") >= min_leg_trips), "median")
 
     # A path has fewer legs than there are zones, so one integer can rank by time, then by legs.

@@ -16,7 +16,8 @@ from cabstand.models.fitting import is_learnable
 from cabstand.models.storage import StoredAsJson
 from cabstand.models.tariff import Tariff
 from cabstand.operators.rules import strict_rules
-from cabstand.schemas import BIGINT, DOUBLE, PICKUP, RECORD_ID, ROUTE, struct_of
+from cabstand.operators.skew import broadcast_if_few
+from cabstand.schemas import BIGINT, DOUBLE, MAX_ROUTES, PICKUP, RECORD_ID, ROUTE, struct_of
 from cabstand.scratch import materialize
 from cabstand.sources import files
 
@@ -162,5 +163,4 @@ def _route_lengths(ordinary: DataFrame) -> DataFrame:
 
 
 def _with_route_lengths(trips: DataFrame, route_lengths: DataFrame) -> DataFrame:
-    """The zone range limits the broadcast to 263 x 263 rows."""
-    return trips.join(F.broadcast(route_lengths), list(ROUTE), "left")
+    return trips.join(broadcast_if_few(route_lengths, MAX_ROUTES), list(ROUTE), "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.logic import all_of
 from cabstand.operators.dedup import keep_first
 from cabstand.operators.rules import RuleSet, first_broken
-from cabstand.operators.skew import GROUP_ROWS, attach_groups, summarize_groups
+from cabstand.operators.skew import attach_groups, repeated_keys
 from cabstand.schemas import RECORD_ID
 
 
@@ -33,7 +33,7 @@ def label_dropped(trips: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
     eligible = F.when(all_of(rules.basic.values()), position)
-    groups = summarize_groups(trips, rules.key, _first=F.min(eligible))
+    groups = repeated_keys(trips, rules.key, _first=F.min(eligible))
     reason = F.coalesce(
         first_broken(rules.basic),
         F.when(position > first, "duplicate"),
@@ -41,9 +41,9 @@ def label_dropped(trips: DataFrame, rules: RuleSet) -> DataFrame:
     )
     is_duplicate = F.col("reason") == "duplicate"
     return (
-        attach_groups(trips, groups, rules.key, F.col(GROUP_ROWS) > 1, "left")
+        attach_groups(trips, groups, rules.key, "left")
         .withColumn("reason", reason)
         .withColumn("duplicate_of", F.when(is_duplicate, first_row))
         .withColumn("duplicate_of_file", F.when(is_duplicate, first_file))
-        .drop("_first", GROUP_ROWS)
+        .drop("_first")
     )

@@ -24,8 +24,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) ->
         .withColumn("_offset", F.sum("count").over(by_block) - F.col("count"))
         .drop("count")
     )
-    within_block = F.row_number().over(Window.partitionBy("_group", "_block").orderBy(order))
-    return blocked.join(offsets, ["_group", "_block"]).select(
+    within_block = F.row_number().over(Window.partitionBy("_block", "_group").orderBy(order))
+    return blocked.join(offsets, ["_block", "_group"]).select(
         *rows.columns, (F.col("_offset") + within_block).alias(name)
     )
 

@@ -8,58 +8,66 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.logic import any_of
+from cabstand.operators.skew import broadcast_if_few, join_null_safe
 
 # Each bin spans about 6% of its values' magnitude.
 _BINS_PER_LOG_UNIT = 16
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, count: str, **percents: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    count: str,
+    max_groups: int | None = None,
+    **percents: int,
 ) -> DataFrame:
     """Per group, the number n of non-null values as ``count``, and one column per percentile.
 
     Percentile p is the k-th smallest value, where k is p*n/100 rounded up. Values are tallied and
     the tallies put into logarithmic bins. The bin totals tell which bin holds rank k, and only
-    the distinct values of that bin are sorted.
+    the distinct values of that bin are sorted. Given a bound on the number of groups, the wanted
+    bins are broadcast, which spares all other tallies a second shuffle.
     """
     tallies = (
         rows.filter(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count("*").alias("_rows"))
-        .select(F.struct(*keys).alias("_group"), _bin_of(value).alias("_bin"), value, "_rows")
+        .withColumn("_bin", _bin_of(value))
     )
+    bin_key = [*keys, "_bin"]
 
-    group = Window.partitionBy("_group")
+    group = Window.partitionBy(*keys)
     holds_rank = (_reaches("_through", p) & ~_reaches("_before", p) for p in percents.values())
-    bins = (
-        tallies.groupBy("_group", "_bin")
-        .agg(F.sum("_rows").alias("_bin_rows"))
-        .withColumn("_through", F.sum("_bin_rows").over(group.orderBy("_bin")))
-        .withColumn("_before", F.col("_through") - F.col("_bin_rows"))
-        .withColumn("_total", F.sum("_bin_rows").over(group))
+    wanted = (
+        tallies.groupBy(*bin_key)
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumn("_through", F.sum("_rows").over(group.orderBy("_bin")))
+        .withColumn("_before", F.col("_through") - F.col("_rows"))
+        .withColumn("_total", F.sum("_rows").over(group))
         .filter(any_of(holds_rank))
+        .select(*bin_key, "_before", "_total")
     )
+    if max_groups is not None:
+        wanted = broadcast_if_few(wanted, max_groups * len(percents))
 
-    within_bin = F.sum("_rows").over(Window.partitionBy("_group", "_bin").orderBy(value))
+    within_bin = F.sum("_rows").over(Window.partitionBy(*bin_key).orderBy(value))
     picks = [
         F.min(F.when(_reaches("_rank", percent), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return (
-        tallies.join(bins, ["_group", "_bin"])
+        join_null_safe(tallies, wanted, bin_key, "inner")
         .withColumn("_rank", F.col("_before") + within_bin)
-        .groupBy(*(F.col("_group")[key].alias(key) for key in keys))
+        .groupBy(*keys)
         .agg(F.max("_total").alias(count), *picks)
     )
 
 
 def _bin_of(value: str) -> Column:
-    """A bin number that never falls as the value rises.
-
-    It is declared non-null so that the join infers no filter and both its sides share one tally.
-    """
+    """A bin number that never falls as the value rises."""
     magnitude = F.rint(F.log1p(F.abs(F.col(value).cast("double"))) * _BINS_PER_LOG_UNIT)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+    return F.signum(value) * magnitude
 
 
 def _reaches(rank: str, percent: int) -> Column:

@@ -11,16 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.logic import all_of, holds
+from cabstand.functions.logic import all_of
 from cabstand.schemas import RECORD_ID
 from cabstand.scratch import materialize
 
-GROUP_ROWS = "_group_rows"
-
 # Rows of a few numbers and file names: some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 250_000
-ROWS_PER_SLICE = 20_000
-MAX_SLICED_GROUPS = 100_000
+KEY_BUCKETS = 65_536
+MIN_SLICE_ROWS = 20_000
 
 
 def is_few(row_count: int) -> bool:
@@ -33,37 +31,41 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if is_few(row_count) else rows
 
 
-def summarize_groups(rows: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
-    """One row per group, with the aggregates ``facts`` and the size that the join back needs."""
+def repeated_keys(rows: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
+    """One row per key that occurs more than once, with the aggregates ``facts``."""
     aggregates = [fact.alias(name) for name, fact in facts.items()]
-    return rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS), *aggregates)
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
+    return groups.filter(F.col("_rows") > 1).drop("_rows")
 
 
 def attach_groups(
-    records: DataFrame, groups: DataFrame, keys: Sequence[str], where: Column, how: str = "inner"
+    records: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join each record to the summary of its group, for the groups that satisfy ``where``.
+    """Join each record to the row that ``groups`` has for its key, if it has one.
 
-    ``groups`` has one row per key of ``records``, as from :func:`summarize_groups`; null keys
-    match. ``how`` is 'inner' or 'left'. The wanted groups are counted, and broadcast if they are
-    few. Otherwise both sides are shuffled, with each large group cut into slices.
+    Null keys match, and ``how`` is 'inner' or 'left'. The groups are counted, and broadcast if
+    they are few. Otherwise both sides are shuffled: the records of a crowded key are dealt out to
+    several slices, and its group is sent to each of them.
     """
-    is_large = F.col(GROUP_ROWS) > ROWS_PER_SLICE
-    relevant = groups.withColumn("_wanted", holds(where)).filter(F.col("_wanted") | is_large)
-    stored = materialize(relevant, "groups")
-    wanted = stored.filter("_wanted").drop("_wanted")
-    if is_few(stored.count()):
-        return join_null_safe(records, F.broadcast(wanted), keys, how)
-
-    slices = _slice_counts(stored.filter(is_large), keys)
-    one_slice = F.pmod(F.xxhash64(*RECORD_ID), F.col("_slices"))
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return join_null_safe(
-        _with_slice(records, slices, keys, one_slice),
-        _with_slice(wanted, slices, keys, every_slice),
-        [*keys, "_slice"],
-        how,
-    ).drop("_slice")
+    groups = materialize(groups, "groups")
+    if is_few(groups.count()):
+        return join_null_safe(records, F.broadcast(groups), keys, how)
+
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    crowded = F.broadcast(_crowded_buckets(records, bucket))
+
+    def sliced(rows: DataFrame, pick: Column) -> DataFrame:
+        return (
+            rows.join(crowded, bucket == F.col("_bucket"), "left")
+            .fillna(1, "_slices")
+            .withColumn("_slice", pick)
+            .drop("_bucket", "_slices")
+        )
+
+    dealt = sliced(records, F.pmod(F.xxhash64(*RECORD_ID), F.col("_slices")))
+    copied = sliced(groups, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+    # Spark would judge the groups by their compressed size, and might broadcast them after all.
+    return join_null_safe(dealt, copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -73,20 +75,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def _slice_counts(large_groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many slices the largest groups get. Any other group is joined whole, as one slice."""
-    return (
-        large_groups.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.max(GROUP_ROWS) / ROWS_PER_SLICE).alias("_slices"))
-        .orderBy(F.desc("_slices"), "_key_hash")
-        .limit(MAX_SLICED_GROUPS)
-    )
-
+def _crowded_buckets(records: DataFrame, bucket: Column) -> DataFrame:
+    """The buckets of keys with far more than their share of records, and the slices each needs.
 
-def _with_slice(rows: DataFrame, slices: DataFrame, keys: Sequence[str], pick: Column) -> DataFrame:
-    return (
-        rows.join(F.broadcast(slices), F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        .fillna(1, "_slices")
-        .withColumn("_slice", pick)
-        .drop("_key_hash", "_slices")
-    )
+    Counting buckets instead of keys bounds both this table and the shuffle that makes it. As a
+    slice holds at least two average buckets, copying adds about half to the groups at worst.
+    """
+    sizes = materialize(records.groupBy(bucket.alias("_bucket")).count(), "bucket-sizes")
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    slice_rows = max(2 * total // KEY_BUCKETS, MIN_SLICE_ROWS)
+    slices = F.ceil(F.col("count") / slice_rows)
+    return sizes.filter(slices > 1).select("_bucket", slices.alias("_slices"))

@@ -14,6 +14,7 @@ from cabstand.operators.cleaning import clean
 from cabstand.operators.enrich import ZoneLookup, to_file_outbox_rows
 from cabstand.operators.rules import RuleSet, strict_rules
 from cabstand.operators.validation import new_files, validate_schemas
+from cabstand.session import tasks_per_wave
 from cabstand.sources.inbox import FolderInbox, Inbox
 from cabstand.sources.lookup import read_zones
 from cabstand.sources.outbox import file_outbox
@@ -23,8 +24,9 @@ from cabstand.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-FILES_PER_COMMIT = 1000
-ROWS_PER_COMMIT = 2_000_000_000
+FILES_PER_COMMIT = 10_000
+# About 4 GB in each of a load's two shuffles.
+_ROWS_PER_COMMIT_AND_CORE = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ def run_incremental(
     *,
     rules: RuleSet | None = None,
     files_per_commit: int = FILES_PER_COMMIT,
-    rows_per_commit: int = ROWS_PER_COMMIT,
+    rows_per_commit: int | None = None,
 ) -> LoadReport:
     """Validate, clean, enrich and store the new files of the ``inbox`` folder.
 
@@ -88,19 +90,21 @@ class IncrementalJob:
         return sorted(name for (name,) in new.select("filename").collect())
 
     def run(
-        self, files_per_commit: int = FILES_PER_COMMIT, rows_per_commit: int = ROWS_PER_COMMIT
+        self, files_per_commit: int = FILES_PER_COMMIT, rows_per_commit: int | None = None
     ) -> LoadReport:
         """Load all pending files, as many at a time as the two limits allow.
 
         The limits bound the size of a shuffle and the work that a stop can cost, however large
-        the backlog is. A file beyond ``rows_per_commit`` is loaded whole, on its own.
+        the backlog is. By default ``rows_per_commit`` grows with the cluster; a file beyond it is
+        loaded whole, on its own.
         """
+        max_rows = rows_per_commit or _ROWS_PER_COMMIT_AND_CORE * tasks_per_wave(self.outbox.spark)
         report = LoadReport()
         for names in batched(self.pending(), files_per_commit):
             valid = self.screen(names, report)
             if not valid:
                 continue
-            for row_counts in _groups_up_to(rows_per_commit, self.inbox.row_counts(valid)):
+            for row_counts in _groups_up_to(max_rows, self.inbox.row_counts(valid)):
                 self.commit(self.inbox.read(list(row_counts)), row_counts, report)
         log.info("Loaded %d files and rejected %d.", len(report.loaded), len(report.rejected))
         return report
@@ -152,10 +156,11 @@ def sort_out(inbox: Inbox, names: Sequence[str]) -> tuple[list[str], dict[str, s
 
 def _groups_up_to(max_rows: int, row_counts: Mapping[str, int]) -> Iterator[dict[str, int]]:
     """Cut the files into consecutive groups of at most ``max_rows`` rows, or of one larger file."""
-    group: dict[str, int] = {}
+    group, group_rows = {}, 0
     for name, rows in row_counts.items():
-        if group and sum(group.values()) + rows > max_rows:
+        if group and group_rows + rows > max_rows:
             yield group
-            group = {}
+            group, group_rows = {}, 0
         group[name] = rows
+        group_rows += rows
     yield group

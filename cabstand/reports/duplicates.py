@@ -14,7 +14,7 @@ from cabstand.functions.times import seconds_between
 from cabstand.functions.trips import has_trip_key
 from cabstand.operators.components import connected_components
 from cabstand.operators.ordered import number_rows
-from cabstand.operators.skew import GROUP_ROWS, attach_groups, summarize_groups
+from cabstand.operators.skew import attach_groups, repeated_keys
 from cabstand.schemas import (
     CHARGE_KEY,
     DROPOFF,
@@ -37,18 +37,22 @@ def _first_record() -> Column:
 def duplicate_trip_groups(trips: DataFrame) -> DataFrame:
     """Each trip with several records: how many, in how many files, and how many disagree."""
     keyed = trips.filter(has_trip_key())
-    sizes = summarize_groups(keyed, TRIP_KEY)
-    # Distinct counts multiply their input, so they are taken over the repeated trips only.
+    facts = {
+        "copies": F.sum("copies"),
+        "file_count": F.count_distinct("source_file"),
+        "variants": F.count_distinct(F.struct(*TRIP_READINGS)),
+        "first_file": _first_record().source_file,
+        "first_row_index": _first_record().row_index,
+    }
+    # Distinct counts multiply and sort their input, so they get only the repeated trips, with
+    # equal copies already counted.
     return (
-        attach_groups(keyed, sizes, TRIP_KEY, F.col(GROUP_ROWS) > 1)
-        .groupBy(*TRIP_KEY_COLUMNS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.count_distinct(F.struct(*TRIP_READINGS)).alias("variants"),
-            _first_record().source_file.alias("first_file"),
-            _first_record().row_index.alias("first_row_index"),
-        )
+        attach_groups(keyed, repeated_keys(keyed, TRIP_KEY), TRIP_KEY)
+        .groupBy(*TRIP_KEY, *TRIP_READINGS, "source_file")
+        .agg(F.count("*").alias("copies"), F.min("row_index").alias("row_index"))
+        .groupBy(*TRIP_KEY)
+        .agg(*(fact.alias(name) for name, fact in facts.items()))
+        .select(*TRIP_KEY_COLUMNS, *facts)
     )
 
 
@@ -98,15 +102,17 @@ def near_duplicates(trips: DataFrame, max_shift_seconds: int = 90) -> DataFrame:
     own_slot = F.floor(F.unix_seconds(PICKUP) / slot_seconds)
     last_slot = F.floor((F.unix_seconds(PICKUP) + max_shift_seconds) / slot_seconds)
     in_time_order = Window.partitionBy("_slot", *alike).orderBy(PICKUP)
-    instants = (
-        summarize_groups(records, (PICKUP, *alike))
+    shifted = (
+        records.select(PICKUP, *alike)
+        .distinct()
         .withColumn("_slot", F.explode(F.sequence(own_slot, last_slot)))
         .withColumn("earlier_pickup", F.lag(PICKUP).over(in_time_order))
         .filter(F.col("_slot") == own_slot)
         .withColumn("shift_seconds", seconds_between("earlier_pickup", PICKUP))
+        .filter(F.col("shift_seconds") <= max_shift_seconds)
+        .drop("_slot")
     )
-    is_close = F.col("shift_seconds") <= max_shift_seconds
-    return attach_groups(records, instants, (PICKUP, *alike), is_close).select(
+    return attach_groups(records, shifted, (PICKUP, *alike)).select(
         *RECORD_ID, PICKUP, "earlier_pickup", "shift_seconds"
     )
 
@@ -117,21 +123,26 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     Among the records of one trip and amount, the k-th refund takes the k-th charge.
     """
     payment = (*TRIP_KEY, DROPOFF, "source_file", "refund_amount")
-    total = F.col("total_amount")
+    total, is_refund, row_index = F.col("total_amount"), F.col("is_refund"), F.col("row_index")
     records = (
         trips.filter(is_finite(total) & (total != 0))
         .withColumns({"refund_amount": F.abs(total), "is_refund": total < 0})
-        .select(*payment, "is_refund", "row_index")
+        .select(*payment, is_refund, row_index)
+    )
+    refunded = (
+        records.filter(is_refund)
+        .groupBy(*payment)
+        .agg(F.count("*").alias("refunds"), F.min(row_index).alias("first_refund"))
     )
-    payments = summarize_groups(records, payment, refunds=F.count_if("is_refund"))
-    refunded = attach_groups(records, payments, payment, F.col("refunds") > 0)
-    turns = number_rows(
-        materialize(refunded, "refunded"), (*payment, "is_refund"), "row_index", "turn"
+    # From here on, a payment goes by the place of its first refund.
+    payment_id = ("first_refund", "source_file")
+    involved = attach_groups(records, refunded, payment).select(
+        *payment_id, is_refund, row_index, "refunds", "refund_amount"
     )
-    is_refund, row_index = F.col("is_refund"), F.col("row_index")
     return (
-        turns.filter(F.col("turn") <= F.col("refunds"))
-        .groupBy(*payment, "turn")
+        number_rows(materialize(involved, "payments"), (*payment_id, "is_refund"), "row_index", "k")
+        .filter(F.col("k") <= F.col("refunds"))
+        .groupBy(*payment_id, "refund_amount", "k")
         .agg(
             F.min(F.when(is_refund, row_index)).alias("row_index"),
             F.min(F.when(~is_refund, row_index)).alias("charge_row_index"),
@@ -147,40 +158,36 @@ def link_records(trips: DataFrame) -> DataFrame:
     Records with equal trip key form one node. Two nodes are linked if they have records that the
     full job would take for duplicates, and the groups are the connected components.
     """
-    records = trips.filter(has_trip_key())
-    roots = connected_components(_links_between_vendors(records), "one", "other")
+    # Both keys contain these columns, so a record that is alone in them has no link at all.
+    start = (PICKUP, *ROUTE)
+    keyed = trips.filter(has_trip_key()).select(*RECORD_ID, *CHARGE_KEY, "vendorid")
+    records = materialize(attach_groups(keyed, repeated_keys(keyed, start), start), "repeats")
+
+    roots = connected_components(_links_between_vendors(records), "node", "hub")
     nodes = materialize(
-        summarize_groups(records, TRIP_KEY, first=_first_record())
+        records.groupBy(*TRIP_KEY)
+        .agg(F.count("*").alias("records"), _first_record().alias("first"))
         .withColumn("node", F.struct(*TRIP_KEY))
         .join(roots, "node", "left")
-        .filter((F.col(GROUP_ROWS) > 1) | F.col("root").isNotNull())
-        .select(*TRIP_KEY, GROUP_ROWS, "first", F.coalesce("root", "node").alias("root")),
+        .select(*TRIP_KEY, "records", "first", F.coalesce("root", "node").alias("root")),
         "linked-trips",
     )
     groups = nodes.groupBy("root").agg(
         F.min("first").source_file.alias("group_file"),
         F.min("first").row_index.alias("group_row_index"),
-        F.sum(GROUP_ROWS).alias("group_size"),
+        F.sum("records").alias("group_size"),
     )
-    members = nodes.join(groups, "root").drop("root", "first")
-    return attach_groups(records, members, TRIP_KEY, F.col("group_size") > 1).select(
+    members = nodes.select(*TRIP_KEY, "root").join(groups.filter(F.col("group_size") > 1), "root")
+    return attach_groups(records, members.drop("root"), TRIP_KEY).select(
         *RECORD_ID, "group_file", "group_row_index", "group_size"
     )
 
 
 def _links_between_vendors(records: DataFrame) -> DataFrame:
-    """Link the trip keys of each charge that several vendors sent to one of those keys."""
-    charges = summarize_groups(
-        records,
-        CHARGE_KEY,
-        least_vendor=F.min("vendorid"),
-        greatest_vendor=F.max("vendorid"),
-        known_vendors=F.count("vendorid"),
-    )
-    has_several_vendors = (F.col("least_vendor") < F.col("greatest_vendor")) | (
-        F.col("known_vendors").between(1, F.col(GROUP_ROWS) - 1)
-    )
-    return attach_groups(records, charges, CHARGE_KEY, has_several_vendors).select(
-        F.struct(*TRIP_KEY).alias("one"),
-        F.struct(*TRIP_KEY).withField("vendorid", F.col("least_vendor")).alias("other"),
+    """Link each trip key under which a charge was sent to the least of them, its ``hub``."""
+    sent = (
+        records.select(*CHARGE_KEY, "vendorid")
+        .distinct()
+        .select(F.struct(*CHARGE_KEY).alias("charge"), F.struct(*TRIP_KEY).alias("node"))
     )
+    return sent.join(repeated_keys(sent, ["charge"], hub=F.min("node")), "charge")

@@ -19,7 +19,9 @@ from cabstand.functions.trips import (
 )
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.operators.percentiles import exact_percentiles
-from cabstand.schemas import ORIGIN, PICKUP, RECORD_ID, ROUTE, TRIP_KEY
+from cabstand.operators.skew import broadcast_if_few
+from cabstand.schemas import MAX_ROUTES, ORIGIN, PICKUP, RECORD_ID, ROUTE, TRIP_KEY
+from cabstand.scratch import materialize
 
 # Indexed by the grouping id of a cube over the pickup and the dropoff borough.
 _GRAINS = ["pair", "from", "to", "all"]
@@ -77,8 +79,9 @@ def route_seconds(trips: DataFrame) -> DataFrame:
 
 def duration_percentiles(trips: DataFrame) -> DataFrame:
     """The exact median and 90th percentile of each route's travel time."""
+    timed = route_seconds(trips)
     percentiles = exact_percentiles(
-        route_seconds(trips), ROUTE, "seconds", "trip_count", p50_seconds=50, p90_seconds=90
+        timed, ROUTE, "seconds", "trip_count", MAX_ROUTES, p50_seconds=50, p90_seconds=90
     )
     return percentiles.withColumn("delay_ratio", F.col("p90_seconds") / F.col("p50_seconds"))
 
@@ -90,11 +93,10 @@ def fare_outliers(trips: DataFrame, spreads: float = 3, min_route_trips: int = 8
         *RECORD_ID, *map(as_int, ROUTE), fare
     )
     quartiles = exact_percentiles(
-        fares, ROUTE, "fare_amount", "route_trips", q1_fare=25, q3_fare=75
+        fares, ROUTE, "fare_amount", "route_trips", MAX_ROUTES, q1_fare=25, q3_fare=75
     ).filter(F.col("route_trips") >= min_route_trips)
-    # The zone range limits the broadcast to 263 x 263 rows.
     return (
-        fares.join(F.broadcast(quartiles), list(ROUTE))
+        fares.join(broadcast_if_few(materialize(quartiles, "quartiles"), MAX_ROUTES), list(ROUTE))
         .filter(fare > q3 + spreads * (q3 - q1))
         .select(*fares.columns, q1, q3, "route_trips")
     )

@@ -40,6 +40,7 @@ FIRST_ZONE = 1
 LAST_ZONE = 263
 
 ROUTE = (ORIGIN, DESTINATION)
+MAX_ROUTES = LAST_ZONE * LAST_ZONE
 
 # A record is identified by where it was delivered.
 RECORD_ID = ("source_file", "row_index")

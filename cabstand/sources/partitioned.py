@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.session import prepare, write_task_sizes
 from cabstand.sources import files
-from cabstand.sources.tables import read_or_empty, small_table
+from cabstand.sources.tables import appender, read_or_empty, small_table
 
 
 @dataclass(frozen=True)
@@ -32,11 +32,11 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add ``rows`` in new files. No stored file changes."""
-        write_partitioned(rows, self.partition_by, self.path, "append", arranged=arranged)
+        write_partitioned(rows, self.partition_by, self.path, arranged=arranged)
 
     def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace each partition that occurs in ``rows``, and leave the others as they are."""
-        write_partitioned(rows, self.partition_by, self.path, "overwrite", arranged=arranged)
+        write_partitioned(rows, self.partition_by, self.path, replace=True, arranged=arranged)
 
 
 def arrange(rows: DataFrame, column: str) -> DataFrame:
@@ -49,16 +49,21 @@ def arrange(rows: DataFrame, column: str) -> DataFrame:
 
 
 def write_partitioned(
-    rows: DataFrame, column: str, path: str, mode: str = "error", *, arranged: bool = False
+    rows: DataFrame, column: str, path: str, *, replace: bool = False, arranged: bool = False
 ) -> None:
-    """Write one folder per value of ``column``. Overwriting spares the values that are absent.
+    """Add to, or ``replace``, one folder per value of ``column`` that occurs in ``rows``.
 
     Pass ``arranged`` if each task already holds few values, for instance because :func:`arrange`
     was applied earlier, while the rows were still narrow.
     """
-    writer = (rows if arranged else arrange(rows, column)).write.partitionBy(column).mode(mode)
+    if not arranged:
+        rows = arrange(rows, column)
+    if replace:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = appender(rows)
     with write_task_sizes(rows):
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+        writer.partitionBy(column).parquet(path)
 
 
 def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str, str]:

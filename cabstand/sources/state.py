@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand.schemas import MANIFEST, RUN_LOG, VALIDATION_LOG
 from cabstand.sources import files
-from cabstand.sources.tables import read_or_empty, small_table
+from cabstand.sources.tables import appender, read_or_empty, small_table
 from cabstand.sources.versioned import VersionedTable
 
 
@@ -87,7 +87,7 @@ class ValidationLog:
 
     def adopt(self, entries: DataFrame) -> None:
         """Append the entries of an earlier log, unchanged."""
-        entries.to(VALIDATION_LOG).write.mode("append").parquet(self._path)
+        appender(entries.to(VALIDATION_LOG)).parquet(self._path)
 
 
 @dataclass(frozen=True)
@@ -135,4 +135,4 @@ class RunLog:
 
     def adopt(self, runs: DataFrame) -> None:
         """Append the runs of an earlier log, keeping their numbers."""
-        runs.to(RUN_LOG).write.mode("append").parquet(self._path)
+        appender(runs.to(RUN_LOG)).parquet(self._path)

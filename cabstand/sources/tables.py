@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,8 @@ _DECLARED_SCHEMAS = {
     "state_files": schemas.STATE_DOCUMENTS,
 }
 
+_STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -52,6 +55,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(files.escape_glob(path)).select(schema.names)
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds ``rows`` to a folder, and nothing else.
+
+    By default all appends to a folder stage their files in the same place, so an append would
+    also publish whatever a killed one had left there. Here each gets a place of its own.
+    """
+    return rows.write.mode("append").option(_STAGING_NUMBER, secrets.randbelow(2**31 - 1) + 1)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Turn a few rows into a DataFrame. Going through Arrow spares Spark a Python task."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

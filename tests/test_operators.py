@@ -36,7 +36,8 @@ def readings(spark):
     return small_table(spark, rows, struct_of(key=STRING, position=BIGINT, value=DOUBLE))
 
 
-def test_percentiles_are_those_of_the_sorted_values(readings):
+@pytest.mark.parametrize("max_groups", [None, 100])
+def test_percentiles_are_those_of_the_sorted_values(readings, max_groups):
     percents = {f"p{percent}": percent for percent in (1, 25, 50, 95, 100)}
     groups = defaultdict(list)
     for key, value in values(readings.dropna(subset="value"), "key", "value"):
@@ -45,7 +46,7 @@ def test_percentiles_are_those_of_the_sorted_values(readings):
         key: (len(ranked), *(ranked[-(-p * len(ranked) // 100) - 1] for p in percents.values()))
         for key, ranked in groups.items()
     }
-    found = exact_percentiles(readings, ["key"], "value", "n", **percents).collect()
+    found = exact_percentiles(readings, ["key"], "value", "n", max_groups, **percents).collect()
     assert {row.key: tuple(row[1:]) for row in found} == expected
 
 
@@ -68,19 +69,19 @@ def test_a_group_with_half_of_all_rows_is_spread_over_the_tasks(
     spark, monkeypatch, hot_group_is_wanted
 ):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 50)
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 50)
     records = spark.range(20_000).select(
         F.lit("a").alias("source_file"),
         F.col("id").alias("row_index"),
         F.when(F.col("id") < 10_000, F.col("id")).alias("key"),
     )
-    groups = skew.summarize_groups(records, ["key"], first=F.min("row_index"))
     wanted = F.col("key").isNotNull() | F.lit(hot_group_is_wanted)
+    groups = records.filter(wanted).groupBy("key").agg(F.min("row_index").alias("first"))
     with (
         temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
         temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
-        joined = skew.attach_groups(records, groups, ["key"], wanted, "left")
+        joined = skew.attach_groups(records, groups, ["key"], "left")
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("first")).collect()
 
     assert sum(rows for _, rows, _ in tasks) == 20_000

@@ -40,7 +40,7 @@ def test_query_matches_its_sql(spark, query, data_dir):
 @pytest.mark.parametrize("query", QUERIES_THAT_SPLIT_GROUPS)
 def test_the_path_for_large_inputs_gives_the_same_result(spark, query, awkward_dir, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
-    monkeypatch.setattr(skew, "MAX_SLICED_GROUPS", 20)
+    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 2)
+    monkeypatch.setattr(skew, "KEY_BUCKETS", 2048)
     monkeypatch.setattr(ordered, "BLOCK_SIZE", 1000)
     assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)

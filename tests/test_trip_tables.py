@@ -36,6 +36,17 @@ def test_a_file_sent_again_under_another_name_adds_nothing(spark, tmp_path):
     assert before.items() <= stored_files(tmp_path).items()
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, tmp_path):
+    trips = trips_frame(spark, [trip()])
+    # Where a finished task's files wait for a job commit that a killed application never makes.
+    waiting = tmp_path / "_temporary" / "0" / "task_202401010000000000000000000000000_0001_m_000000"
+    FirstSeenTrips(spark, str(waiting)).adopt(trips)
+
+    table = FirstSeenTrips(spark, str(tmp_path))
+    table.append_unseen(trips)
+    assert table.read().count() == 1
+
+
 @pytest.mark.parametrize("order", list(permutations("zab")), ids="".join)
 def test_the_latest_delivery_wins_in_whatever_order_files_are_merged(spark, inbox, tmp_path, order):
     amounts = {"z": 1, "a": 2, "b": None}
