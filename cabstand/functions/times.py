@@ -22,6 +22,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 
 
+def from_nanoseconds(name: str) -> Column:
+    """A column of nanoseconds since 1970 as a time, cut to microseconds."""
+    whole = F.col(name) - F.pmod(name, F.lit(1000))
+    return F.timestamp_micros(F.call_function("div", whole, F.lit(1000)))
+
+
 def month_number(date: Column | str) -> Column:
     """Number the calendar months consecutively, so that they can be subtracted."""
     return F.year(date) * 12 + F.month(date)

@@ -38,10 +38,15 @@ def new_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def validate_schemas(entries: DataFrame) -> DataFrame:
     """Judge each entry's ``file_columns``: ``filename``, ``is_valid`` and the first ``reason``."""
+    judged = entries.select("filename", first_schema_fault().alias("reason"))
+    return judged.select("filename", F.col("reason").isNull().alias("is_valid"), "reason")
+
+
+def first_schema_fault() -> Column:
+    """Why a file with these ``file_columns`` cannot be loaded; null if it can."""
     patterns = [rf"\A({types})\z" for types in REQUIRED_COLUMNS.values()]
     faults = F.zip_with(F.lit(list(REQUIRED_COLUMNS)), F.lit(patterns), _fault)
-    judged = entries.select("filename", F.get(F.array_compact(faults), 0).alias("reason"))
-    return judged.select("filename", F.col("reason").isNull().alias("is_valid"), "reason")
+    return F.get(F.array_compact(faults), 0)
 
 
 def _fault(name: Column, accepted_types: Column) -> Column:

@@ -9,11 +9,12 @@ from datetime import UTC, datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.operators.cleaning import clean
 from cabstand.operators.enrich import ZoneLookup, to_file_outbox_rows
 from cabstand.operators.rules import RuleSet, strict_rules
-from cabstand.operators.validation import new_files, validate_schemas
+from cabstand.operators.validation import first_schema_fault, new_files
 from cabstand.session import tasks_per_wave
 from cabstand.sources.inbox import FolderInbox, Inbox
 from cabstand.sources.lookup import read_zones
@@ -147,11 +148,12 @@ def store_trips(
 
 def sort_out(inbox: Inbox, names: Sequence[str]) -> tuple[list[str], dict[str, str]]:
     """Split files into those with a valid schema and the others, with their reasons."""
-    verdicts = sorted(validate_schemas(inbox.describe(names)).collect())
-    rejected = {file.filename: file.reason for file in verdicts if not file.is_valid}
+    fault = F.coalesce(F.concat(F.lit("Unreadable file: "), "read_error"), first_schema_fault())
+    verdicts = sorted(inbox.describe(names).select("filename", fault.alias("reason")).collect())
+    rejected = {name: reason for name, reason in verdicts if reason}
     for name, reason in rejected.items():
         log.warning("Rejected %s: %s", name, reason)
-    return [file.filename for file in verdicts if file.is_valid], rejected
+    return [name for name, reason in verdicts if not reason], rejected
 
 
 def _groups_up_to(max_rows: int, row_counts: Mapping[str, int]) -> Iterator[dict[str, int]]:

@@ -27,7 +27,7 @@ def land_tables(spark: SparkSession, inbox: str, lookup: str, state: str, data_d
     tables = {
         "trips": folder.read(names).select(TRIPS.names),
         "zones": read_zones(spark, lookup),
-        "inbox_files": folder.listing().join(described, "filename", "left"),
+        "inbox_files": folder.listing().join(described, "filename", "left").drop("read_error"),
         "processed_files": Manifest(spark, state).entries(),
         "validation_log": ValidationLog(spark, state).entries(),
         "run_log": RunLog(spark, state).entries(),

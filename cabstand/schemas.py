@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -17,7 +16,6 @@ from pyspark.sql.types import (
 )
 
 BIGINT = LongType()
-BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()

@@ -3,66 +3,99 @@
 from __future__ import annotations
 
 import hashlib
-import logging
 import re
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.dataset as ds
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
+from pyarrow.parquet import FileMetaData
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.schemas import STRING, struct_of
+from cabstand.schemas import DROPOFF, PICKUP, STRING, struct_of
+from cabstand.session import NANOSECONDS_AS_NUMBERS, tasks_per_wave
 from cabstand.sources import files
 from cabstand.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 # Up to this many entries, asking Spark about each is quicker than starting Python workers.
 MAX_SINGLE_LOOKUPS = 64
 _CONCURRENT_LOOKUPS = 16
 
+_SPARK_ERROR = re.compile(r"\[[A-Z_.]+\] .*")
+
 
-def read_schemas(
-    spark: SparkSession, folder: str, names: Sequence[str]
-) -> dict[str, StructType | None]:
-    """The schema of each named entry of ``folder``; None for one that cannot be read.
+@dataclass(frozen=True)
+class Layout:
+    """How Spark reads an entry, or the ``error`` that keeps it from doing so.
 
-    Spark tells one schema per job. A long list is therefore first sorted by layout in a single
-    job, so that the number of jobs depends on the layouts and not on the entries.
+    Spark has no type for times in ``nanoseconds``, as pandas writes them, and reads such columns
+    as numbers.
     """
-    layouts = _layouts(spark, folder, names) if len(names) > MAX_SINGLE_LOOKUPS else {}
-    example_of = {layout: name for name, layout in layouts.items()}
-    stand_ins = {name: example_of.get(layouts.get(name), name) for name in names}
-    schemas = _look_up(spark, folder, sorted(set(stand_ins.values())))
-
-    # An example that has just become unreadable says nothing about the others of its layout.
-    unsettled = [name for name in names if name not in schemas and not schemas[stand_ins[name]]]
-    schemas |= _look_up(spark, folder, unsettled)
-    return {name: schemas.get(name, schemas[stand_ins[name]]) for name in names}
-
-
-def _look_up(
-    spark: SparkSession, folder: str, names: Sequence[str]
-) -> dict[str, StructType | None]:
-    def schema_of(name: str) -> StructType | None:
-        # Merging makes executors open every part, so a damaged one is found before the load.
-        reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-        try:
-            return reader.parquet(files.escape_glob(files.join(folder, name))).schema
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("Cannot read the schema of %s: %s", name, error)
+
+    schema: StructType | None = None
+    nanoseconds: tuple[str, ...] = ()
+    error: str | None = None
+
+    def columns(self) -> list[tuple[str, str]] | None:
+        """The name and type of each column; None if the entry is unreadable."""
+        if self.schema is None:
             return None
+        types = ((field.name, field.dataType.simpleString()) for field in self.schema)
+        return [(name, "timestamp" if name in self.nanoseconds else kind) for name, kind in types]
+
 
+def read_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Layout]:
+    """The layout of each named entry of ``folder``.
+
+    Spark tells one schema per job. A long list is therefore first sorted into groups of equal
+    footers in a single job, so that the number of jobs depends on the layouts, not on the entries.
+    """
+    digests = _digests(spark, folder, names) if len(names) > MAX_SINGLE_LOOKUPS else {}
+    example_of = {digest: name for name, digest in digests.items()}
+    examples = {name: example_of.get(digests.get(name), name) for name in names}
+    layouts = _look_up(spark, folder, sorted(set(examples.values())))
+
+    # An error names its file and may be a passing one, so it does not speak for the whole group.
+    unsettled = [name for name in names if name not in layouts and layouts[examples[name]].error]
+    layouts |= _look_up(spark, folder, unsettled)
+    return {name: layouts.get(name, layouts[examples[name]]) for name in names}
+
+
+def _look_up(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Layout]:
+    paths = [files.join(folder, name) for name in names]
     with ThreadPoolExecutor(_CONCURRENT_LOOKUPS) as pool:
-        return dict(zip(names, pool.map(schema_of, names), strict=True))
+        return dict(zip(names, pool.map(partial(_layout_of, spark), paths), strict=True))
+
+
+def _layout_of(spark: SparkSession, path: str) -> Layout:
+    layout = _infer(spark, path)
+    numbers = [name for name, kind in layout.columns() or [] if kind == "bigint"]
+    times = tuple(name for name in (PICKUP, DROPOFF) if name in numbers)
+    if not times:
+        return layout
+    # A session that refuses nanoseconds tells them from plain numbers.
+    strict = spark.newSession()
+    strict.conf.set(NANOSECONDS_AS_NUMBERS, "false")
+    return Layout(layout.schema, times) if _infer(strict, path).error else layout
+
+
+def _infer(spark: SparkSession, path: str) -> Layout:
+    # Merging makes executors open every part, so a damaged one is found before the load.
+    reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+    try:
+        return Layout(reader.parquet(files.escape_glob(path)).schema)
+    except (PySparkException, Py4JJavaError) as error:
+        gist = _SPARK_ERROR.search(str(error))
+        return Layout(error=gist[0] if gist else str(error))
 
 
-def _layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, str]:
+def _digests(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, str]:
     """A digest of the schemas in each entry's footers, computed by the executors.
 
     Entries that Arrow cannot open are left out, whether they are damaged or lie on a file system
@@ -86,16 +119,16 @@ def _layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str
                 return None
             return hashlib.sha256(repr(schemas).encode()).hexdigest()
 
-        def schema_text(footer: object) -> str:
+        def schema_text(footer: FileMetaData) -> str:
             _, _, columns = str(footer.schema).partition("\n")
             spark_schema = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
             return f"{columns}{spark_schema}"
 
         for batch in batches:
             digests = [digest(name) for name in batch["filename"].to_pylist()]
-            yield batch.append_column("layout", pa.array(digests, pa.string()))
+            yield batch.append_column("digest", pa.array(digests, pa.string()))
 
     entries = small_table(spark, [(name,) for name in names], struct_of(filename=STRING))
-    tasks = min(len(names), spark.sparkContext.defaultParallelism)
-    found = entries.repartition(tasks).mapInArrow(digest_batches, "filename string, layout string")
+    tasks = min(len(names), tasks_per_wave(spark))
+    found = entries.repartition(tasks).mapInArrow(digest_batches, "filename string, digest string")
     return dict(found.dropna().collect())

@@ -11,17 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from cabstand.functions.times import from_nanoseconds
 from cabstand.operators.conform import conform_all
 from cabstand.operators.skew import broadcast_if_few
 from cabstand.schemas import FILE_COLUMNS, STRING, TIMESTAMP, TRIPS, struct_of
 from cabstand.session import prepare
 from cabstand.sources import files
-from cabstand.sources.footers import read_schemas
+from cabstand.sources.footers import Layout, read_layouts
 from cabstand.sources.tables import small_table
 
 _NAMES = struct_of(filename=STRING)
 _LISTING = struct_of(*_NAMES, modified_at=TIMESTAMP)
-_DESCRIPTIONS = struct_of(*_NAMES, file_columns=FILE_COLUMNS)
+_DESCRIPTIONS = struct_of(*_NAMES, file_columns=FILE_COLUMNS, read_error=STRING)
 
 
 class Inbox(Protocol):
@@ -31,7 +32,7 @@ class Inbox(Protocol):
         """The ``filename`` of every entry."""
 
     def describe(self, names: Sequence[str]) -> DataFrame:
-        """The named entries' ``filename`` and ``file_columns``, which is null if unreadable."""
+        """The named entries' ``filename``, and their ``file_columns`` or else ``read_error``."""
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
         """The number of rows of each named entry, found without reading any trip column."""
@@ -51,7 +52,7 @@ class TableInbox:
         return self.entries.select("filename")
 
     def describe(self, names: Sequence[str]) -> DataFrame:
-        return self.entries.filter(F.col("filename").isin(list(names))).select(_DESCRIPTIONS.names)
+        return self.entries.filter(F.col("filename").isin(list(names))).to(_DESCRIPTIONS)
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
         counts = self.read(names).groupBy("source_file").count()
@@ -70,7 +71,7 @@ class FolderInbox:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = prepare(spark)
         self._path = path
-        self._schemas: dict[str, StructType | None] = {}
+        self._layouts: dict[str, Layout] = {}
 
     def names(self) -> DataFrame:
         names = files.list_names(self._spark, self._path)
@@ -87,8 +88,9 @@ class FolderInbox:
         return name if parent == files.qualified(self._spark, self._path).rstrip("/") else None
 
     def describe(self, names: Sequence[str]) -> DataFrame:
-        self._schemas |= read_schemas(self._spark, self._path, names)
-        rows = [(name, _columns_of(self._schemas[name])) for name in names]
+        layouts = read_layouts(self._spark, self._path, names)
+        self._layouts |= layouts
+        rows = [(name, layout.columns(), layout.error) for name, layout in layouts.items()]
         return small_table(self._spark, rows, _DESCRIPTIONS)
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
@@ -99,26 +101,29 @@ class FolderInbox:
 
     def read(self, names: Sequence[str]) -> DataFrame:
         """Entries of one layout share a scan; Spark cannot mix column types within a scan."""
-        unknown = [name for name in names if name not in self._schemas]
-        self._schemas |= read_schemas(self._spark, self._path, unknown)
-        layouts = defaultdict(list)
+        unknown = [name for name in names if name not in self._layouts]
+        self._layouts |= read_layouts(self._spark, self._path, unknown)
+        groups = defaultdict(list)
         for name in names:
-            if self._schemas[name] is None:
-                raise ValueError(f"{name} is not a readable Parquet entry.")
-            layouts[self._schemas[name]].append(name)
-        if not layouts:
+            layout = self._layouts[name]
+            if layout.error:
+                raise ValueError(f"Cannot read {name}: {layout.error}")
+            groups[layout].append(name)
+        if not groups:
             return small_table(self._spark, [], TRIPS)
-        return conform_all([self._records(group, schema) for schema, group in layouts.items()])
+        return conform_all([self._records(group, layout) for layout, group in groups.items()])
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         patterns = [files.escape_glob(files.join(self._path, name)) for name in names]
         return self._spark.read.schema(schema).parquet(*patterns, recursiveFileLookup=True)
 
-    def _records(self, names: Sequence[str], schema: StructType) -> DataFrame:
+    def _records(self, names: Sequence[str], layout: Layout) -> DataFrame:
         """Scan entries, adding ``source_file`` and, unless they bring their own, ``row_index``."""
+        schema, part = layout.schema, F.col("_metadata.file_path")
         scan = self._scan(names, schema)
-        part = F.col("_metadata.file_path")
-        rows = scan.withColumn("source_file", entry_name(path_below(self._spark, self._path, part)))
+        entry = entry_name(path_below(self._spark, self._path, part))
+        times = {name: from_nanoseconds(name) for name in layout.nanoseconds}
+        rows = scan.withColumns({"source_file": entry, **times})
         if "row_index" in schema.names and isinstance(schema["row_index"].dataType, IntegralType):
             return rows
 
@@ -158,9 +163,3 @@ def entry_name(path_in_inbox: Column) -> Column:
     # The path is percent-encoded, but a plus sign in it is not an encoded space.
     decoded = F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
     return F.when(segment.contains("%"), decoded).otherwise(segment)
-
-
-def _columns_of(schema: StructType | None) -> list[tuple[str, str]] | None:
-    if schema is None:
-        return None
-    return [(field.name, field.dataType.simpleString()) for field in schema]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +11,8 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.schemas import DROPOFF, FILE_OUTBOX, PICKUP
 from cabstand.sources import files, footers
@@ -123,6 +126,8 @@ def test_a_damaged_file_is_tried_by_every_run_until_it_is_repaired(depot):
     depot.deliver("a.parquet", [trip()])
     assert list(depot.ingest().loaded) == ["a.parquet"]
     assert values(depot.validation_log.entries(), "filename") == ["a.parquet"] * 2
+    for reason in values(depot.validation_log.entries(), "reason"):
+        assert re.fullmatch(r"Unreadable file: \[.*FOOTER\] .*a\.parquet.*", reason)
 
 
 def test_files_of_different_layouts_load_in_one_run(depot):
@@ -152,13 +157,28 @@ def test_many_files_need_one_schema_lookup_per_layout(spark, depot, monkeypatch)
     # The damaged content is made up for the test.
     depot.deliver("damaged.parquet", []).write_bytes(b"not a Parquet file")
     names = files.list_names(spark, depot.inbox)
-    one_by_one = footers.read_schemas(spark, depot.inbox, names)
+    one_by_one = footers.read_layouts(spark, depot.inbox, names)
 
     monkeypatch.setattr(footers, "MAX_SINGLE_LOOKUPS", 0)
     with patch.object(files, "escape_glob", wraps=files.escape_glob) as opened:
-        assert footers.read_schemas(spark, depot.inbox, names) == one_by_one
+        assert footers.read_layouts(spark, depot.inbox, names) == one_by_one
     assert opened.call_count == 4
-    assert [name for name in names if not one_by_one[name]] == ["damaged.parquet", "mixed.parquet"]
+    unreadable = [name for name, layout in one_by_one.items() if layout.error]
+    assert unreadable == ["damaged.parquet", "mixed.parquet"]
+
+
+def test_times_in_nanoseconds_are_loaded_but_plain_numbers_are_not(depot):
+    pickup = 1_704_110_400_999_999_999
+    numbers = {PICKUP: pa.array([pickup]), DROPOFF: pa.array([pickup + 599 * 10**9 + 1])}
+    times = {name: column.cast(pa.timestamp("ns")) for name, column in numbers.items()}
+    depot.deliver("numbers.parquet", [trip()], columns=numbers)
+    depot.deliver("times.parquet", [trip()], columns=times)
+
+    rejected = depot.ingest().rejected
+    assert rejected == {"numbers.parquet": "Column tpep_pickup_datetime has invalid type: bigint"}
+    stored = values(depot.outbox.read(), F.col(PICKUP).cast("string"), "trip_duration_minutes")
+    assert stored == [("2024-01-01 12:00:00.999999", 10.0)]
+    assert SparkSession.builder.getOrCreate() is depot.spark
 
 
 def test_a_backlog_is_loaded_in_commits_of_limited_size(depot):
