@@ -64,8 +64,7 @@ def attach_groups(
 
     dealt = sliced(records, F.pmod(F.xxhash64(*RECORD_ID), F.col("_slices")))
     copied = sliced(groups, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    # Spark would judge the groups by their compressed size, and might broadcast them after all.
-    return join_null_safe(dealt, copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+    return join_null_safe(dealt, copied, [*keys, "_slice"], how).drop("_slice")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

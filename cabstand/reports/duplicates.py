@@ -14,7 +14,7 @@ from cabstand.functions.times import seconds_between
 from cabstand.functions.trips import has_trip_key
 from cabstand.operators.components import connected_components
 from cabstand.operators.ordered import number_rows
-from cabstand.operators.skew import attach_groups, repeated_keys
+from cabstand.operators.skew import attach_groups, join_null_safe, repeated_keys
 from cabstand.schemas import (
     CHARGE_KEY,
     DROPOFF,
@@ -184,10 +184,10 @@ def link_records(trips: DataFrame) -> DataFrame:
 
 
 def _links_between_vendors(records: DataFrame) -> DataFrame:
-    """Link each trip key under which a charge was sent to the least of them, its ``hub``."""
-    sent = (
-        records.select(*CHARGE_KEY, "vendorid")
-        .distinct()
-        .select(F.struct(*CHARGE_KEY).alias("charge"), F.struct(*TRIP_KEY).alias("node"))
+    """Link the trip keys under which several vendors sent one charge to one of them, its hub."""
+    sent = records.select(*CHARGE_KEY, "vendorid").distinct()
+    shared = repeated_keys(sent, CHARGE_KEY, least_vendor=F.min("vendorid"))
+    node = F.struct(*TRIP_KEY)
+    return join_null_safe(sent, shared, CHARGE_KEY, "inner").select(
+        node.alias("node"), node.withField("vendorid", F.col("least_vendor")).alias("hub")
     )
-    return sent.join(repeated_keys(sent, ["charge"], hub=F.min("node")), "charge")

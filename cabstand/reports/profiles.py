@@ -11,7 +11,9 @@ from cabstand.functions.logic import count_true, finite, is_finite
 from cabstand.functions.times import HOUR, month_number, seconds_between, slot_start
 from cabstand.functions.trips import pickup_month
 from cabstand.operators.dedup import top_per_group
+from cabstand.operators.skew import broadcast_if_few
 from cabstand.schemas import PICKUP, RECORD_ID
+from cabstand.scratch import materialize
 
 MEASURED_COLUMNS = (
     "passenger_count",
@@ -132,12 +134,34 @@ def sample_per_file(trips: DataFrame, size: int = 100, seed: int = 0) -> DataFra
     The rows whose ids hash lowest are drawn, so the sample does not depend on how the rows are
     stored. A column's sum over a file is estimated by its weighted sum over the sample.
     """
-    lottery = [F.xxhash64(F.lit(seed), *RECORD_ID), "row_index"]
-    drawn = top_per_group(trips, ["source_file"], lottery, size, "draw_no")
-    sizes = trips.groupBy("source_file").agg(F.count("*").alias("file_rows"))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *RECORD_ID), 1)
+    entrants = trips.withColumn("_ticket", ticket)
+    cutoffs = materialize(_ticket_cutoffs(entrants, size), "cutoffs")
+    finalists = entrants.join(broadcast_if_few(cutoffs, cutoffs.count()), "source_file").filter(
+        F.col("_ticket") <= F.col("_cutoff")
+    )
     in_file_order = Window.partitionBy("source_file").orderBy("row_index")
     return (
-        drawn.withColumn("draw_no", F.row_number().over(in_file_order))
-        .join(sizes, "source_file")
+        top_per_group(finalists, ["source_file"], ["_ticket", "row_index"], size, "draw_no")
+        .withColumn("draw_no", F.row_number().over(in_file_order))
         .withColumn("sample_weight", F.col("file_rows") / F.least("file_rows", F.lit(size)))
+        .drop("_ticket", "_cutoff")
+    )
+
+
+def _ticket_cutoffs(entrants: DataFrame, size: int) -> DataFrame:
+    """Each file's rows, and a ticket that none of its ``size`` lowest tickets exceeds.
+
+    Counting tickets by their magnitude finds it, so that only a few rows have to be sorted.
+    """
+    by_magnitude = Window.partitionBy("source_file").orderBy("highest")
+    return (
+        entrants.groupBy("source_file", F.floor(F.log1p("_ticket")))
+        .agg(F.count("*").alias("tickets"), F.max("_ticket").alias("highest"))
+        .withColumn("lower_tickets", F.sum("tickets").over(by_magnitude) - F.col("tickets"))
+        .groupBy("source_file")
+        .agg(
+            F.sum("tickets").alias("file_rows"),
+            F.max(F.when(F.col("lower_tickets") < size, F.col("highest"))).alias("_cutoff"),
+        )
     )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabstand.plans.queries import approx_distinct_trips
 from cabstand.reports.profiles import sample_per_file
 from cabstand.reports.queries import approx_duration_quantiles, review_sample_per_file
+from cabstand.schemas import RECORD_ID
 from cabstand.sources.tables import read_table
 from tests.builders import values
 from tests.comparing import database
@@ -73,3 +75,12 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_layout(spark, awkward_dir
     drawn = values(sample_per_file(trips), "row_index")
     assert values(sample_per_file(trips.repartition(5)), "row_index") == drawn
     assert values(sample_per_file(trips, seed=1), "row_index") != drawn
+
+
+@pytest.mark.parametrize("size", [1, 100, 900])
+def test_the_sample_is_that_of_sorting_every_file_by_its_hashes(spark, awkward_dir, size):
+    trips = read_table(spark, awkward_dir, "trips")
+    hashes = trips.select(*RECORD_ID, F.xxhash64(F.lit(0), *RECORD_ID).alias("hash")).toPandas()
+    shuffled = hashes.assign(hash=hashes["hash"].to_numpy().view("uint64")).sort_values("hash")
+    expected = shuffled.groupby("source_file").head(size)
+    assert values(sample_per_file(trips, size), "row_index") == sorted(expected.row_index)
