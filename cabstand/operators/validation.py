@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.text import lower_case
+
 _TIMESTAMP = r"timestamp|timestamp_ntz"
 _FRACTIONAL = r"double|float|decimal(\(\d+(, ?-?\d+)?\))?"
 _INTEGER = r"tinyint|smallint|int|bigint"
@@ -53,7 +55,7 @@ def _fault(name: Column, accepted_types: Column) -> Column:
     """What is wrong with one required column, or null. Of repeated names the last counts."""
     named = F.filter("file_columns", lambda column: column.column_name == name)
     column = F.try_element_at(named, F.lit(-1))
-    found = F.coalesce(F.lower(column.column_type), F.lit(""))
+    found = F.coalesce(lower_case(column.column_type), F.lit(""))
     return F.when(column.isNull(), F.format_string("Missing required column: %s", name)).when(
         ~F.regexp_like(found, accepted_types),
         F.format_string("Column %s has invalid type: %s", name, found),

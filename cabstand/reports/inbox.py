@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.functions.text import lower_case
 from cabstand.operators.tallies import tally_files
 from cabstand.operators.validation import is_trip_file, new_files
 
@@ -101,7 +102,7 @@ def schema_drift(inbox_files: DataFrame) -> DataFrame:
         .select("filename", "position", "column.*")
         .dropna(subset=["column_name", "column_type"])
         .groupBy("filename", "column_name")
-        .agg(F.lower(F.max_by("column_type", "position")).alias("file_type"))
+        .agg(lower_case(F.max_by("column_type", "position")).alias("file_type"))
     )
     most_frequent = F.min_by("file_type", F.struct(-F.col("count"), "file_type"))
     usual = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.casts import parse_number, parse_time, vendor_number
 from cabstand.functions.json_text import json_list
+from cabstand.functions.text import lower_case
 from cabstand.plans.migration import adopt_json_state
 from cabstand.schemas import INT, STRING, ZONES, struct_of
 from cabstand.scratch import scratch_folder
@@ -58,6 +59,11 @@ def test_vendor_codes_stay_apart(spark):
     assert 0 > numbers["AAA"] == numbers["AAA "] != numbers["BBB"]
 
 
+def test_lower_case_covers_every_alphabet(spark):
+    expected = {"DECIMAL(9,2)": "decimal(9,2)", "STRUCT<ÄZ:INT>": "struct<äz:int>", None: None}
+    assert converted(spark, expected, lower_case) == expected
+
+
 def test_a_json_text_must_be_exactly_one_value(spark):
     # The damaged texts are made up for the test.
     damaged = ["[1", "[1]]", "[1] x", "[1][2]", "[1],[2]", "[1,]", "['a']", '"[1]"', "{}", "", None]
