@@ -77,7 +77,8 @@ def merge_late(spark: SparkSession, args: Namespace) -> None:
     inbox, zones = FolderInbox(spark, args.inbox), ZoneLookup(read_zones(spark, args.lookup))
     valid, rejected = sort_out(inbox, args.files)
     if rejected:
-        raise SystemExit(f"Nothing was merged, because of {', '.join(rejected)}.")
+        faults = "; ".join(f"{name}: {reason}" for name, reason in rejected.items())
+        raise SystemExit(f"Nothing was merged. {faults}")
     counts = merge_late_trips(inbox.read(valid), zones, date_outbox(spark, args.outbox))
     _show(counts.filter(F.col("rows_added") > 0).orderBy("pickup_date"))
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import batched
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ FILES_PER_COMMIT = 10_000
 # About 4 GB in each of a load's two shuffles.
 _ROWS_PER_COMMIT_AND_CORE = 100_000_000
 
+_UNREADABLE = "Unreadable file: "
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -102,11 +105,7 @@ class IncrementalJob:
         max_rows = rows_per_commit or _ROWS_PER_COMMIT_AND_CORE * tasks_per_wave(self.outbox.spark)
         report = LoadReport()
         for names in batched(self.pending(), files_per_commit):
-            valid = self.screen(names, report)
-            if not valid:
-                continue
-            for row_counts in _groups_up_to(max_rows, self.inbox.row_counts(valid)):
-                self.commit(self.inbox.read(list(row_counts)), row_counts, report)
+            self._load(self.screen(names, report), max_rows, report)
         log.info("Loaded %d files and rejected %d.", len(report.loaded), len(report.rejected))
         return report
 
@@ -114,10 +113,7 @@ class IncrementalJob:
         """Reject and log the files with a bad schema, and return the names of the others."""
         valid, rejected = sort_out(self.inbox, names)
         if rejected:
-            self.validation_log.record(rejected, report.loaded_at)
-            # A stopped run may have stored trips from an earlier, valid copy of such a file.
-            self.outbox.drop_partitions(rejected)
-            report.rejected.update(rejected)
+            self._reject(rejected, report)
         return valid
 
     def commit(self, raw: DataFrame, row_counts: Mapping[str, int], report: LoadReport) -> None:
@@ -126,6 +122,25 @@ class IncrementalJob:
         self.manifest.record(row_counts, report.loaded_at)
         report.loaded.update(row_counts)
 
+    def _load(self, names: Sequence[str], max_rows: int, report: LoadReport) -> None:
+        """Load files with a valid schema, rejecting any whose rows turn out to be unreadable."""
+        while waiting := sorted(set(names) - report.loaded.keys() - report.rejected.keys()):
+            try:
+                for row_counts in _groups_up_to(max_rows, self.inbox.row_counts(waiting)):
+                    self.commit(self.inbox.read(list(row_counts)), row_counts, report)
+            except Py4JJavaError as failure:
+                errors = self.inbox.read_errors(failure)
+                damaged = {name: _UNREADABLE + errors[name] for name in waiting if name in errors}
+                if not damaged:
+                    raise
+                self._reject(damaged, report)
+
+    def _reject(self, reasons: Mapping[str, str], report: LoadReport) -> None:
+        self.validation_log.record(reasons, report.loaded_at)
+        # A stopped run may have stored trips from an earlier, valid copy of such a file.
+        self.outbox.drop_partitions(reasons)
+        report.rejected.update(reasons)
+
 
 def store_trips(
     raw: DataFrame,
@@ -148,11 +163,9 @@ def store_trips(
 
 def sort_out(inbox: Inbox, names: Sequence[str]) -> tuple[list[str], dict[str, str]]:
     """Split files into those with a valid schema and the others, with their reasons."""
-    fault = F.coalesce(F.concat(F.lit("Unreadable file: "), "read_error"), first_schema_fault())
+    fault = F.coalesce(F.concat(F.lit(_UNREADABLE), "read_error"), first_schema_fault())
     verdicts = sorted(inbox.describe(names).select("filename", fault.alias("reason")).collect())
     rejected = {name: reason for name, reason in verdicts if reason}
-    for name, reason in rejected.items():
-        log.warning("Rejected %s: %s", name, reason)
     return [name for name, reason in verdicts if not reason], rejected
 
 

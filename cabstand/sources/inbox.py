@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +42,9 @@ class Inbox(Protocol):
     def read(self, names: Sequence[str]) -> DataFrame:
         """The rows of the named entries, with the standard trip columns first."""
 
+    def read_errors(self, failure: Exception) -> dict[str, str]:
+        """The entries whose reading caused a job's ``failure``, each with its error."""
+
 
 @dataclass(frozen=True)
 class TableInbox:
@@ -61,6 +66,10 @@ class TableInbox:
     def read(self, names: Sequence[str]) -> DataFrame:
         return self.trips.filter(F.col("source_file").isin(list(names)))
 
+    def read_errors(self, failure: Exception) -> dict[str, str]:
+        """A table that cannot be read is no single entry's fault."""
+        return {}
+
 
 class FolderInbox:
     """A folder of Parquet files, or of folders of part files, each with its own schema.
@@ -113,6 +122,11 @@ class FolderInbox:
             return small_table(self._spark, [], TRIPS)
         return conform_all([self._records(group, layout) for layout, group in groups.items()])
 
+    def read_errors(self, failure: Exception) -> dict[str, str]:
+        folder = re.escape(urlsplit(files.as_url(self._spark, self._path)).path.rstrip("/"))
+        errors = re.finditer(rf"\[FAILED_READ_FILE.*?{folder}/([^/ ]+\.parquet)", str(failure))
+        return {unquote(error[1]): error[0] for error in errors}
+
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         patterns = [files.escape_glob(files.join(self._path, name)) for name in names]
         return self._spark.read.schema(schema).parquet(*patterns, recursiveFileLookup=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -14,6 +15,8 @@ from cabstand.sources import files
 from cabstand.sources.tables import appender, read_or_empty, small_table
 from cabstand.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 class Manifest:
     """The files that have been loaded, each with its raw row count and load time.
@@ -81,6 +84,8 @@ class ValidationLog:
 
     def record(self, reasons: Mapping[str, str], logged_at: datetime) -> None:
         """Append the reason why each of some files was rejected."""
+        for name, reason in reasons.items():
+            log.warning("Rejected %s: %s", name, reason)
         if reasons:
             rows = [(name, reason, logged_at) for name, reason in reasons.items()]
             self.adopt(small_table(self._spark, rows, VALIDATION_LOG).hint("rebalance"))

@@ -60,10 +60,11 @@ def _load_batch(batch: DataFrame, job: IncrementalJob) -> None:
     """Load the files of one batch. A replayed batch finds them in the manifest."""
     try:
         new = _new_arrivals(batch, job.manifest.entries())
-    except Py4JJavaError as error:
-        if "FAILED_READ_FILE" not in str(error):
+    except Py4JJavaError as failure:
+        misfits = job.inbox.read_errors(failure)
+        if not misfits:
             raise
-        log.warning("A file does not fit the declared schema; reading each file with its own.")
+        log.warning("The stream cannot read %s; the batch job takes over.", ", ".join(misfits))
         job.run()
         return
 

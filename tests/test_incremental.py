@@ -11,6 +11,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +131,30 @@ def test_a_damaged_file_is_tried_by_every_run_until_it_is_repaired(depot):
         assert re.fullmatch(r"Unreadable file: \[.*FOOTER\] .*a\.parquet.*", reason)
 
 
+def test_files_with_sound_footers_but_damaged_rows_do_not_hold_up_the_others(depot):
+    depot.deliver("good.parquet", [trip()])
+    for name in ("a+ 1%.parquet", "b.parquet/good.parquet"):
+        path = depot.deliver(name, [trip()])
+        content = path.read_bytes()
+        footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        # The damage is made up for the test.
+        path.write_bytes(content[:4].ljust(footer_start, b"\xff") + content[footer_start:])
+
+    report = depot.ingest()
+    assert report.loaded == {"good.parquet": 1}
+    assert values(depot.outbox.read(), "source_file") == ["good.parquet"]
+    assert values(depot.validation_log.entries(), "filename") == ["a+ 1%.parquet", "b.parquet"]
+
+
+def test_a_failure_that_is_not_about_reading_a_file_stops_the_run(depot):
+    depot.deliver("a.parquet", [trip()])
+    Path(depot.outbox_path).write_text("a file where the outbox folder should be")
+    with pytest.raises(Py4JJavaError):
+        depot.ingest()
+    assert depot.manifest.entries().isEmpty()
+    assert depot.validation_log.entries().isEmpty()
+
+
 def test_files_of_different_layouts_load_in_one_run(depot):
     depot.deliver("new.parquet", [trip()])
     archive_columns = {
