@@ -10,7 +10,6 @@ from cabstand.functions.trips import trip_seconds
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.scratch import materialize
 from cabstand.sources.state import Manifest
-from cabstand.sources.tables import partition_values
 from cabstand.sources.versioned import VersionedTable
 
 _ZONE_NAMES = ("pickup_zone", "dropoff_zone")
@@ -37,7 +36,7 @@ def roll_back_replaced(outbox: VersionedTable, manifest: Manifest, listing: Data
     The manifest changes last: after a stop the same files are still found, and running again
     completes the rollback. No trip is read or rewritten. Returns the names of the files.
     """
-    names = sorted(partition_values(replaced_files(manifest.entries(), listing), "filename"))
+    names = sorted(name for (name,) in replaced_files(manifest.entries(), listing).collect())
     if names:
         outbox.drop_partitions(names)
         manifest.forget(names)
@@ -64,7 +63,7 @@ def refresh_zone_names(outbox: VersionedTable, zones: ZoneLookup) -> DataFrame:
         ),
         "zone-changes",
     )
-    outdated = partition_values(report.filter(F.col("changed_rows") > 0), "source_file")
+    outdated = [file.source_file for file in report.filter(F.col("changed_rows") > 0).collect()]
     if outdated:
         outbox.replace_partitions(zones.with_zones(outbox.read(outdated)), arranged=True)
     return report

@@ -29,7 +29,7 @@ from cabstand.schemas import (
     struct_of,
 )
 from cabstand.sources.partitioned import PartitionedTable
-from cabstand.sources.tables import partition_values
+from cabstand.sources.tables import partition_sizes
 from cabstand.sources.versioned import VersionedTable
 
 _TRIP_FIELDS = [TRIPS[name] for name in TRIP_COLUMNS]
@@ -50,7 +50,7 @@ def possible_copies(table: PartitionedTable, arrivals: DataFrame) -> DataFrame:
     Only the dates of the arrivals are read. If the arrivals are few, as in most batches of a
     stream, stored rows with other pickup times are also dropped before they reach a shuffle.
     """
-    rows_per_date = dict(arrivals.groupBy(pickup_date()).count().collect())
+    rows_per_date = partition_sizes(arrivals, pickup_date())
     stored = table.read(rows_per_date)
     if not is_few(sum(rows_per_date.values())):
         return stored
@@ -113,7 +113,7 @@ class LatestTrips:
         offers = with_delivery_time(keyed_trips(trips), inbox_files).withColumns(
             {"inserted_in": version, "written_in": version}
         )
-        stored = self.table.read(partition_values(offers, "pickup_date"))
+        stored = self.table.read(partition_sizes(offers, "pickup_date"))
         merged = (
             stored.unionByName(offers)
             .groupBy(*TRIP_KEY)

@@ -7,7 +7,8 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,10 @@ def from_arrays(
     return spark.createDataFrame(pa.table(list(columns), schema=to_arrow_schema(schema)), schema)
 
 
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The values of a partition column in ``rows``: one per date or file, however many rows."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
+def partition_sizes(rows: DataFrame, column: Column | str) -> dict[str, int]:
+    """The number of rows for each value of a partition column: one entry per date or file.
+
+    Values are returned as text, because a wrong clock can give dates that Python cannot hold.
+    """
+    sizes = rows.groupBy(column).count().toDF("value", "rows")
+    return dict(sizes.select(F.col("value").cast("string"), "rows").collect())

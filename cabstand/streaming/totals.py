@@ -16,7 +16,7 @@ from cabstand.operators.dedup import keep_first
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.schemas import DATE, ORIGIN, PICKUP, TRIPS, struct_of
 from cabstand.session import tasks_per_wave, temporary_setting
-from cabstand.sources.tables import partition_values, small_table
+from cabstand.sources.tables import partition_sizes, small_table
 from cabstand.sources.versioned import VersionedTable
 from cabstand.streaming.runner import Schedule
 
@@ -55,7 +55,7 @@ class LiveTotals(ABC):
         # Cached so that the aggregation, which updates Spark's state, runs once per batch.
         changed = changed.withColumn("month", F.trunc(self.period, "month")).persist()
         try:
-            stored = self.table.read(partition_values(changed, "month"))
+            stored = self.table.read(partition_sizes(changed, "month"))
             old, new = stored.withColumn("_age", F.lit(1)), changed.withColumn("_age", F.lit(0))
             keys = [self.period, self.subject]
             self.table.replace_partitions(keep_first(old.unionByName(new), keys, ["_age"]))

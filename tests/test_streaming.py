@@ -170,6 +170,14 @@ def test_a_trip_counts_in_the_four_periods_that_hold_it(spark, tmp_path):
     ]
 
 
+def test_a_placeholder_time_does_not_stop_the_stream(spark, tmp_path):
+    quality = VendorQuality(spark, str(tmp_path / "quality"))
+    feed = Feed(spark, tmp_path, quality.start)
+    for _ in range(2):
+        feed.send(trip(tpep_pickup_datetime=datetime.min))
+    assert values(quality.totals(), "trip_count") == [2] * 4
+
+
 def test_a_late_pickup_unites_two_spells(spark, tmp_path):
     spells = BusySpells(spark, str(tmp_path / "spells"))
     feed = Feed(spark, tmp_path, spells.start)
