@@ -27,6 +27,8 @@ from cabstand.sources.tables import small_table
 MAX_SINGLE_LOOKUPS = 64
 _CONCURRENT_LOOKUPS = 16
 
+# Arrow opens files with such names, but Spark may skip or refuse them, whatever their footers say.
+_AWKWARD_NAME = re.compile(r"\A[._]|:")
 _SPARK_ERROR = re.compile(r"\[[A-Z_.]+\] .*")
 
 
@@ -56,8 +58,9 @@ def read_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> dict
     Spark tells one schema per job. A long list is therefore first sorted into groups of equal
     footers in a single job, so that the number of jobs depends on the layouts, not on the entries.
     """
-    digests = _digests(spark, folder, names) if len(names) > MAX_SINGLE_LOOKUPS else {}
-    example_of = {digest: name for name, digest in digests.items()}
+    plain = [name for name in names if not _AWKWARD_NAME.search(name)]
+    digests = _digests(spark, folder, plain) if len(plain) > MAX_SINGLE_LOOKUPS else {}
+    example_of = {digest: name for name, digest in sorted(digests.items())}
     examples = {name: example_of.get(digests.get(name), name) for name in names}
     layouts = _look_up(spark, folder, sorted(set(examples.values())))
 

@@ -192,6 +192,15 @@ def test_many_files_need_one_schema_lookup_per_layout(spark, depot, monkeypatch)
     assert unreadable == ["damaged.parquet", "mixed.parquet"]
 
 
+def test_a_file_that_spark_would_skip_is_rejected_in_a_long_inbox_too(depot, monkeypatch):
+    monkeypatch.setattr(footers, "MAX_SINGLE_LOOKUPS", 0)
+    for name in ("A.parquet", "_a.parquet", ".a.parquet", "b.parquet", "c.parquet", "d.parquet"):
+        depot.deliver(name, [trip()])
+    report = depot.ingest()
+    assert list(report.rejected) == [".a.parquet", "_a.parquet"]
+    assert list(report.loaded.values()) == [1] * 4
+
+
 def test_times_in_nanoseconds_are_loaded_but_plain_numbers_are_not(depot):
     pickup = 1_704_110_400_999_999_999
     numbers = {PICKUP: pa.array([pickup]), DROPOFF: pa.array([pickup + 599 * 10**9 + 1])}
