@@ -25,7 +25,8 @@ from cabstand.scratch import materialize
 DIMENSIONS = ("bytes", "tokens", "rows")
 # A group is heavy from this part of a shard on, so there are at most 3 * 1024 for each shard.
 HEAVY_PART = 1 / 1024
-LANE_GROUPS_PER_SHARD = 128
+LANE_GROUPS_PER_SHARD = 256
+LANE_WAVES = 12
 
 _PLACEMENTS = "group long, shard int"
 
@@ -82,19 +83,24 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def pack(loads: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Choose a shard for each row of ``loads``; also return what is left of ``capacity``.
+def pack(loads: np.ndarray, room: np.ndarray, waves: int = 1) -> np.ndarray:
+    """Choose a shard for each row of ``loads``, given each shard's share of ``room`` by dimension.
 
-    Only shards that still have room for a load's bytes compete. If none has, the roomiest wins.
+    Capacity is released in step with the loads, which come in ``waves`` from large to small. So a
+    shard that lacks rows rather than bytes meets small loads before large ones have filled it.
+    Only shards that still have space for a load's bytes compete; if none has, the emptiest wins.
     """
-    residual = capacity.copy()
+    by_size = np.argsort(-loads.sum(axis=1), kind="stable")
+    residual, free_bytes = np.zeros_like(room), room[:, 0] * loads[:, 0].sum()
     chosen = np.zeros(len(loads), np.int32)
-    for index in np.argsort(-loads.sum(axis=1), kind="stable"):
-        load, room = loads[index], residual[:, 0]
-        fits = room >= min(load[0], room.max())
+    for index in np.concatenate([by_size[wave::waves] for wave in range(waves)]):
+        load = loads[index]
+        residual += room * load
+        fits = free_bytes >= min(load[0], free_bytes.max())
         chosen[index] = shard = np.where(fits, residual @ load, -np.inf).argmax()
         residual[shard] -= load
-    return chosen, residual
+        free_bytes[shard] -= load[0]
+    return chosen
 
 
 def _loads(rows: DataFrame, *keys: str) -> DataFrame:
@@ -109,14 +115,15 @@ def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
     is_heavy = F.greatest(*DIMENSIONS) >= HEAVY_PART / shards
 
     heavy = shares.filter(is_heavy).toArrow().sort_by("group")
-    chosen, residual = pack(_vectors(heavy), np.full((shards, len(DIMENSIONS)), 1 / shards))
-    room = np.maximum(residual, np.finfo(float).eps)
+    room = np.full((shards, len(DIMENSIONS)), 1 / shards)
+    chosen = pack(_vectors(heavy), room)
+    np.subtract.at(room, chosen, _vectors(heavy))
+    room = np.maximum(room, np.finfo(float).eps)
     room /= room.sum(axis=0)
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("group")
-        loads = _vectors(lane)
-        return pa.table({"group": lane["group"], "shard": pack(loads, room * loads.sum(axis=0))[0]})
+        return pa.table({"group": lane["group"], "shard": pack(_vectors(lane), room, LANE_WAVES)})
 
     lanes = _in_lanes(shares.filter(~is_heavy), LANE_GROUPS_PER_SHARD * shards)
     light_placed = lanes.groupBy("size_class", "lane").applyInArrow(pack_lane, _PLACEMENTS)
