@@ -65,7 +65,7 @@ def cut_bytes(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArr
 
 def strings(texts: pa.Array) -> list[str]:
     """The texts as strings. A null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    encoded = texts.cast(pa.large_binary()).to_pylist()
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return [text.decode(errors="replace") if text else "" for text in encoded]
 
 

@@ -60,6 +60,7 @@ PROSE_RULES = (
     Rule("capitals", "n_capitals < 0.15 * n_letters", "n_capitals > 0.3 * n_letters + 5"),
     Rule("exclamations", "n_exclamations < 0.05 * n_words", "n_exclamations > 0.2 * n_words + 2"),
     Rule("distinct_lines", "n_lines > 1 AND n_dup_lines = 0", "n_dup_lines > 0.4 * n_lines"),
+    Rule("echoes", "n_echo_words < 0.05 * n_words", "n_echo_words > 0.2 * n_words + 2"),
     Rule("repetition", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.5 * n_words"),
     Rule(
         "vocabulary",
@@ -120,9 +121,9 @@ def measure(docs: DataFrame) -> DataFrame:
     """Add counts over each whole text; all are 0 for a null.
 
     Words are runs of anything but ASCII white space, and ``word_chars`` their code points. Odd
-    words are not letters within ordinary punctuation. Only lines with a word count, and
-    ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` lie in a window of five words that
-    the text has twice or more.
+    words have a digit, a symbol or doubled marks, and echo words repeat the word before them. Only
+    lines with a word count, and ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` lie in a
+    window of five words that the text has twice or more.
     """
     text = text_or_empty()
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -159,6 +160,7 @@ def _counts(text: Column, words: Column, lines: Column) -> Column:
         _words_in_repeated_windows(words).alias("n_repeat_words"),
         F.size(lines).alias("n_lines"),
         F.size(F.array_distinct(words)).alias("n_distinct_words"),
+        F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))).alias("n_echo_words"),
         occurrences(r"(?:[0-9#-&*+/<->@\\^_{-~]|[!?]{2})\S*+").alias("n_odd_words"),
         (word_chars - occurrences(r"[^\p{L}\p{M}\s]")).alias("n_letters"),
         occurrences(r"\p{Lu}").alias("n_capitals"),
@@ -173,7 +175,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            return own["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (own["text"] == before["text"]) | (own["text"] == after["text"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -7,16 +7,22 @@ document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm.columns import text_or_empty
+from cabstand.llm.columns import in_fold, text_or_empty
 from cabstand.llm.decontamination import find_contamination
+from cabstand.llm.language import fit_language_model
 from cabstand.llm.mixing import plan_mix, repeating_weights
 from cabstand.llm.near_duplicates import find_near_duplicates
 from cabstand.llm.odd_sketch import Similarity
+from cabstand.llm.pii import fit_pii_model
+from cabstand.llm.pii_candidates import KINDS
+from cabstand.llm.pii_examples import made_up_examples
+from cabstand.llm.quality_classifier import fit_quality_model, text_metadata
 from cabstand.llm.quality_rules import judge_quality
 from cabstand.llm.sharding import assign_shards, stored_size
+from cabstand.llm.toxicity import fit_toxicity_model
 from cabstand.sources.tables import read_table, read_tables
 
 SHARDS = 8
@@ -43,6 +49,23 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ``spans`` of personal data, with counts and a digest of the certain ones."""
+    docs = read_table(spark, data_dir, "documents")
+    found = fit_pii_model(made_up_examples(spark)).find(docs)
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(_listed_by_kind(certain), 256).alias("base_sha256"),
+        _listed_by_kind(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics and the verdict of the voting quality rules."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -60,6 +83,36 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and spans, by a model that has not seen the ``held_out`` quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    found = fit_language_model(docs.filter(~held_out)).identify("text")
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        _listed(F.col("found.spans"), "lang").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the ``held_out`` fifth."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    held_out = in_fold(0, 5)
+    known = labels.filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    return _predictions(docs, held_out, fit_toxicity_model(docs, known).score("text"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the ``held_out`` third."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    held_out = in_fold(1, 3)
+    known = labels.filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = fit_quality_model(docs, known, text_metadata())
+    return _predictions(docs, held_out, model.score("text", text_metadata()))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -84,3 +137,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by shingles of four words."""
     docs = read_table(spark, data_dir, "documents")
     return find_near_duplicates(docs, Similarity(shingle_words=4))
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _listed(spans: Column, label: str) -> Column:
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    return F.array_join(entries, ",")
+
+
+def _listed_by_kind(spans: Column) -> Column:
+    def ranked(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(rank.alias("rank"), span.alias("span"))
+
+    return _listed(F.sort_array(F.transform(spans, ranked))["span"], "kind")

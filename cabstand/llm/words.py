@@ -59,3 +59,22 @@ def hash_buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
 def code_points(text: str) -> np.ndarray:
     """The code points of ``text``."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def character_ngrams(words: list[str], lengths: range, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams of lower-cased ``words``, and the bounds of each word among them.
+
+    Words must have no spaces. Each is read with one on either side, which marks its ends.
+    """
+    points = code_points("".join(f" {word} " for word in words).lower())
+    word_at = (np.cumsum(points == ord(" ")) - 1) // 2
+    buckets = np.full((len(points), len(lengths)), -1)
+    hashes = np.ones(len(points) + 1, np.uint64)
+    for length in range(1, min(lengths.stop, len(points) + 1)):
+        hashes = extend_hashes(hashes[:-1], points[length - 1 :])
+        if length in lengths:
+            in_one_word = word_at[: len(hashes)] == word_at[length - 1 :]
+            column = lengths.index(length)
+            buckets[: len(hashes), column] = np.where(in_one_word, hash_buckets(hashes, bits), -1)
+    found = buckets >= 0
+    return buckets[found], batches.bounds_of(np.bincount(word_at, found.sum(axis=1)).astype(int))
