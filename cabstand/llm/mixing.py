@@ -143,8 +143,11 @@ def _schedule(
         .select("identity", "source", "size", "target", "epoch")
     )
     shuffled = ["epoch", F.xxhash64(F.lit(seed), "epoch", "identity"), "identity"]
-    timed = running_totals(queued, ["source"], shuffled, served=F.col("size")).select(
-        "identity", "epoch", "size", (F.col("served") / F.col("target")).alias("finish_time")
+    # A queue ends with the document that reaches its target, so that none takes another's share.
+    timed = (
+        running_totals(queued, ["source"], shuffled, served=F.col("size"))
+        .filter(F.col("served") - F.col("size") < F.col("target"))
+        .select("identity", "epoch", "size", (F.col("served") / F.col("target")).alias("finish_time"))
     )
     merged = running_totals(timed, [], ["finish_time", *shuffled], used=F.col("size"), rank=F.lit(1))
     return merged.filter(F.col("used") <= budget).select(
