@@ -140,7 +140,7 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     if total <= block_bytes:
         yield items.toArrow()
         return
-    placed = materialize(running_totals(items, [], [F.xxhash64("*")], end=size), "benchmark")
+    placed = materialize(running_totals(items, [], items.columns, end=size), "benchmark")
     for start in range(0, total, block_bytes):
         yield placed.filter(F.col("end").between(start + 1, start + block_bytes)).toArrow()
 

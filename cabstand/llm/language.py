@@ -85,13 +85,16 @@ class LanguageModel:
         )
 
     def _word_scores(self, words: LetterWords) -> np.ndarray:
-        """By distinct word and language, how far the language lags behind the best candidate."""
+        """By distinct word and language, how far the language lags behind the best candidate.
+
+        A word in a script that no language is written in speaks for none and against none.
+        """
         ngrams, bounds = character_ngrams(words.spellings, NGRAM_LENGTHS, HASH_BITS)
         scores = batches.run_sums(self.ngram_scores.take(ngrams, axis=1), bounds)
         is_candidate = self.candidates.take(words.scripts, axis=1)
         scores -= scores.max(axis=0, where=is_candidate, initial=-np.inf)
         lags = np.where(is_candidate, np.maximum(scores, _EXCLUDED), _EXCLUDED)
-        return np.ascontiguousarray(lags.T, np.int32)
+        return np.ascontiguousarray((lags * is_candidate.any(axis=0)).T, np.int32)
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
@@ -116,8 +119,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     frequencies = _shares(counts[:, :_NGRAM_CELLS])
     pooled = frequencies.mean(axis=0) + 1 / _NGRAM_CELLS
     scores = _UNITS * np.log(frequencies / pooled + _POOLED_SHARE) / len(NGRAM_LENGTHS)
-    written_in = _shares(counts[:, _NGRAM_CELLS:]) >= MIN_SCRIPT_SHARE
-    candidates = written_in | ~written_in.any(axis=0)
+    candidates = _shares(counts[:, _NGRAM_CELLS:]) >= MIN_SCRIPT_SHARE
     return LanguageModel(tuple(languages), scores.round().astype(np.int16), candidates)
 
 

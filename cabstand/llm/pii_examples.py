@@ -50,6 +50,7 @@ HARMLESS_FORMATS = [
     "19##-20##",
     "#.############",
     "# ### ###",
+    "+##.##",
     "## ## ## ## ## ## ##",
     "#############",
     "#.#.3###.###",
@@ -62,6 +63,8 @@ HARMLESS_FORMATS = [
     "#####",
 ]
 
+_LEADS = ["", "~ ~ ", "~ ~ ~ ~ ~, ", "~ ~.\n", "~ ## ~ ", "~ ("]
+_TRAILS = ["", " ~ ~", ". ~", ", ~ ~", '" ~', ")\n~", " ###.## ~"]
 _FILLERS = {
     "#": string.digits,
     "%": "0123456789abcdef",
@@ -86,11 +89,11 @@ def _example(chance: random.Random) -> tuple[str, list[dict]]:
     else:
         is_personal = form in ambiguous and cues == CUES[kind]
 
-    lead = _fill(chance.choice(["", "~ ~ ", "~ ~ ~ ~ ~, ", "~ ~.\n", "~ ## ~ ", "~ ("]), chance)
+    lead = _fill(chance.choice(_LEADS), chance)
     if cues:
         lead += chance.choice(cues.split("|")) + chance.choice([" ", ": ", ' = "', " is ", " no. "])
     value = _fill(form, chance)
-    text = lead + value + _fill(chance.choice(["", " ~ ~", ". ~", ", ~ ~", '" ~', ")\n~"]), chance)
+    text = lead + value + _fill(chance.choice(_TRAILS), chance)
     span = {"kind": kind, "start": len(lead), "end": len(lead) + len(value)}
     return text, [span] if is_personal else []
 
