@@ -18,6 +18,8 @@ from pyspark.sql.types import (
 # record is damage. These are the only forms that count as readable.
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?)?)?\z"
 _PLAIN_DECIMAL = r"\A[+-]?\d+(\.\d+)?\z"
+# A large number that has passed through a double is printed with an exponent.
+_PRINTED_NUMBER = r"\A[+-]?(\d+(\.0+)?|\d\.\d+E\d\d?)\z"
 
 _TIME_TYPES = (TimestampType, TimestampNTZType, DateType)
 
@@ -63,5 +65,6 @@ def vendor_number(value: Column, source: DataType) -> Column:
 
 
 def parse_whole_number(text: Column) -> Column:
-    """Read text such as '12' or '12.0'. A number with a real fraction is unreadable."""
-    return F.regexp_extract(text, r"\A([+-]?\d+)(\.0+)?\z", 1).try_cast("bigint")
+    """Read text such as '12', '12.0' or '1.2E7'. A number with a real fraction is unreadable."""
+    number = F.when(text.rlike(_PRINTED_NUMBER), text.try_cast("decimal(38,19)"))
+    return F.when(number % 1 == 0, number.try_cast("bigint"))

@@ -6,6 +6,9 @@ costs that value only, not the document.
 
 from __future__ import annotations
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -17,29 +20,34 @@ _STANDARD_JSON = {"allowSingleQuotes": "false"}
 
 def json_list(text: Column) -> Column:
     """The elements of a list as JSON texts; null unless ``text`` is one complete list."""
-    return _complete_value(text, ArrayType(STRING))
+    return _complete_value(text, ArrayType(STRING), 0)
 
 
 def json_object(text: Column, *fields: str) -> Column:
     """A struct of the named fields as texts; null unless ``text`` is one complete object."""
-    return _complete_value(text, _text_fields(fields))
+    return _complete_value(text, _text_fields(fields), fields[0])
 
 
 def _text_fields(fields: tuple[str, ...]) -> StructType:
     return struct_of(**dict.fromkeys(fields, STRING))
 
 
-def _complete_value(text: Column, schema: DataType) -> Column:
+def _complete_value(text: Column, schema: DataType, first: int | str) -> Column:
     """Parse ``text``, rejecting it if anything follows its first value.
 
-    ``from_json`` stops after one value, so the text is parsed as the head of a list that ends
-    in a null marker. The marker comes second only if the text is exactly one value.
+    ``from_json`` stops after one value, so the text is parsed as the head of a list that ends in a
+    marker: a value whose ``first`` part is a random token, which no text can supply. The marker
+    comes second only if the text is exactly one value.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    token = secrets.token_hex(16)
+    marker = json.dumps({first: token} if isinstance(schema, StructType) else [token])
+    wrapped = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
     parsed = F.from_json(wrapped, ArrayType(schema), _STANDARD_JSON)
 
     def head_if_complete(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+        second = F.get(values, 1)
+        found = second[first] if isinstance(schema, StructType) else F.get(second, first)
+        return F.when(found == token, F.get(values, 0))
 
-    # Passing the result through a lambda lets it be inspected three times but parsed once.
+    # Passing the result through a lambda lets it be inspected twice but parsed once.
     return F.get(F.transform(F.array(parsed), head_if_complete), 0)
