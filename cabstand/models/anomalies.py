@@ -17,10 +17,29 @@ from cabstand.models.storage import StoredAsJson
 from cabstand.models.tariff import Tariff
 from cabstand.operators.rules import strict_rules
 from cabstand.operators.skew import broadcast_if_few
-from cabstand.schemas import BIGINT, DOUBLE, MAX_ROUTES, PICKUP, RECORD_ID, ROUTE, struct_of
+from cabstand.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    INT,
+    MAX_ROUTES,
+    PICKUP,
+    RECORD_ID,
+    ROUTE,
+    STRING,
+    struct_of,
+)
 from cabstand.scratch import materialize
 from cabstand.sources import files
 
+SCORES = struct_of(
+    source_file=STRING,
+    row_index=BIGINT,
+    anomaly_score=DOUBLE,
+    main_signal=STRING,
+    missing_signals=INT,
+    passes_rules=BOOLEAN,
+)
 _ROUTE_LENGTHS = struct_of(pulocationid=BIGINT, dolocationid=BIGINT, usual_log_miles=DOUBLE)
 _MIN_ROUTE_TRIPS = 5
 

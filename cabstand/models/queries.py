@@ -1,7 +1,8 @@
 """The models, fitted and applied to the tables of a data folder.
 
 Trips from ``cutoff`` on are held out of the fit, so the results show how well a model does on
-trips that it has not seen. Scoring always goes through the stored model.
+trips that it has not seen. Scoring always goes through the stored model. With no trips to score,
+nothing is fitted and the result has no rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.trips import trip_minutes
-from cabstand.models.anomalies import AnomalyModel
+from cabstand.models.anomalies import SCORES, AnomalyModel
 from cabstand.models.duration import DurationModel
 from cabstand.models.fitting import is_learnable
 from cabstand.models.forecast import forecast_demand
@@ -22,7 +23,7 @@ from cabstand.reports.demand import daily_pickups
 from cabstand.schemas import PICKUP, RECORD_ID
 from cabstand.scratch import materialize, scratch_folder
 from cabstand.sources import files
-from cabstand.sources.tables import read_table
+from cabstand.sources.tables import read_table, small_table
 
 CUTOFF = date(2024, 4, 1)
 
@@ -30,25 +31,26 @@ CUTOFF = date(2024, 4, 1)
 def predict_trip_duration(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Actual and predicted minutes of the trips from ``cutoff`` on."""
     trips = read_table(spark, data_dir, "trips").filter(is_learnable())
-    path = files.join(scratch_folder(spark, "model"), "duration.json")
-    DurationModel.fit(trips.filter(_is_before(cutoff))).save(spark, path)
-    return trips.filter(~_is_before(cutoff)).select(
-        *RECORD_ID,
-        trip_minutes().alias("actual_minutes"),
-        DurationModel.load(spark, path).minutes().alias("predicted_minutes"),
+    wanted, predicted = trips.filter(~_is_before(cutoff)), F.lit(None).cast("double")
+    if not wanted.isEmpty():
+        path = files.join(scratch_folder(spark, "model"), "duration.json")
+        DurationModel.fit(trips.filter(_is_before(cutoff))).save(spark, path)
+        predicted = DurationModel.load(spark, path).minutes()
+    return wanted.select(
+        *RECORD_ID, trip_minutes().alias("actual_minutes"), predicted.alias("predicted_minutes")
     )
 
 
 def estimate_missing_fares(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The expected fare of the trips from ``cutoff`` on, and of earlier ones that lack a fare."""
     trips = read_table(spark, data_dir, "trips").filter(is_learnable())
-    path = files.join(scratch_folder(spark, "model"), "tariff.json")
-    Tariff.fit(trips.filter(_is_before(cutoff))).save(spark, path)
-    return trips.filter(~_is_before(cutoff) | known_fare().isNull()).select(
-        *RECORD_ID,
-        known_fare().alias("known_fare"),
-        Tariff.load(spark, path).fare().alias("expected_fare"),
-    )
+    wanted = trips.filter(~_is_before(cutoff) | known_fare().isNull())
+    fare = F.lit(None).cast("double")
+    if not wanted.isEmpty():
+        path = files.join(scratch_folder(spark, "model"), "tariff.json")
+        Tariff.fit(trips.filter(_is_before(cutoff))).save(spark, path)
+        fare = Tariff.load(spark, path).fare()
+    return wanted.select(*RECORD_ID, known_fare().alias("known_fare"), fare.alias("expected_fare"))
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -65,6 +67,8 @@ def cluster_zones_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How implausible each trip is, why, and whether the fixed rules would have caught it."""
     trips = read_table(spark, data_dir, "trips")
+    if trips.isEmpty():
+        return small_table(spark, [], SCORES)
     folder = scratch_folder(spark, "model")
     AnomalyModel.fit(trips).save(spark, folder)
     return AnomalyModel.load(spark, folder).score(trips)

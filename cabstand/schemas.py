@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 BIGINT = LongType()
+BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()

@@ -200,3 +200,13 @@ def test_there_are_fewer_clusters_if_fewer_profiles_differ(spark):
     trips = [trip(hour * HOUR, pulocationid=zone) for zone, hour in hours.items()] * 30
     clusters = cluster_zones(trips_frame(spark, [*trips, trip(pulocationid=6)]))
     assert dict(values(clusters, "pulocationid", "cluster_id")) == {1: 1, 2: 2, 3: 1, 4: 2, 5: 1}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.predict_trip_duration, queries.estimate_missing_fares, queries.trip_anomaly_scores],
+)
+def test_without_trips_there_is_nothing_to_score(spark, empty_dir, sample_root, query):
+    scores = query(spark, empty_dir)
+    assert scores.isEmpty()
+    assert scores.dtypes == query(spark, str(sample_root / "sf0.001")).dtypes
