@@ -32,8 +32,8 @@ def label_dropped(trips: DataFrame, rules: RuleSet) -> DataFrame:
         (F.col("source_file"), first) if per_file else (first.source_file, first.row_index)
     )
 
-    eligible = F.when(all_of(rules.basic.values()), position)
-    groups = repeated_keys(trips, rules.key, _first=F.min(eligible))
+    eligible = trips.filter(all_of(rules.basic.values()))
+    groups = repeated_keys(eligible, rules.key, _first=F.min(position))
     reason = F.coalesce(
         first_broken(rules.basic),
         F.when(position > first, "duplicate"),

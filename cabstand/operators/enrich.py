@@ -23,16 +23,14 @@ class ZoneLookup:
 
     def __init__(self, zones: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         row_bytes = F.octet_length(F.concat_ws("", "zone_name", "borough")) + _BYTES_PER_ROW
-        # One row more than could fit: a lookup within the limit is then seen whole, in one job.
-        head = zones.select("locationid", row_bytes).take(max_broadcast_bytes // _BYTES_PER_ROW + 1)
+        repeated_ids = F.count("locationid") - F.count_distinct("locationid")
+        # One row more than could fit: a lookup within the limit is then measured whole, in one task.
+        head = zones.coalesce(1).limit(max_broadcast_bytes // _BYTES_PER_ROW + 1)
+        size, repeats = head.agg(F.sum(row_bytes), repeated_ids).collect()[0]
         self.table = zones
-        self._broadcast = sum(size for _, size in head) <= max_broadcast_bytes
-
-        if self._broadcast:
-            ids = [zone for zone, _ in head if zone is not None]
-            repeats = len(ids) - len(set(ids))
-        else:
-            repeats = zones.agg(F.count("locationid") - F.count_distinct("locationid")).first()[0]
+        self._broadcast = (size or 0) <= max_broadcast_bytes
+        if not self._broadcast:
+            repeats = zones.agg(repeated_ids).first()[0]
         if repeats:
             raise ValueError(f"The zone lookup repeats a location id ({repeats} rows).")
 

@@ -32,10 +32,10 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
-    """One row per key that occurs more than once, with the aggregates ``facts``."""
+    """One row per key that occurs more than once, with its ``_rows`` and the aggregates ``facts``."""
     aggregates = [fact.alias(name) for name, fact in facts.items()]
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
-    return groups.filter(F.col("_rows") > 1).drop("_rows")
+    return groups.filter(F.col("_rows") > 1)
 
 
 def attach_groups(
@@ -45,14 +45,17 @@ def attach_groups(
 
     Null keys match, and ``how`` is 'inner' or 'left'. The groups are counted, and broadcast if
     they are few. Otherwise both sides are shuffled: the records of a crowded key are dealt out to
-    several slices, and its group is sent to each of them.
+    several slices, and its group is sent to each of them. Groups that know their ``_rows`` spare
+    the records the scan that finds the crowded keys.
     """
-    groups = materialize(groups, "groups")
+    stored = materialize(groups, "groups")
+    groups = stored.drop("_rows")
     if is_few(groups.count()):
         return join_null_safe(records, F.broadcast(groups), keys, how)
 
     bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-    crowded = F.broadcast(_crowded_buckets(records, bucket))
+    counted = stored if "_rows" in stored.columns else records.withColumn("_rows", F.lit(1))
+    crowded = F.broadcast(_crowded_buckets(counted, bucket))
 
     def sliced(rows: DataFrame, pick: Column) -> DataFrame:
         return (
@@ -74,13 +77,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
-def _crowded_buckets(records: DataFrame, bucket: Column) -> DataFrame:
+def _crowded_buckets(counted: DataFrame, bucket: Column) -> DataFrame:
     """The buckets of keys with far more than their share of records, and the slices each needs.
 
     Counting buckets instead of keys bounds both this table and the shuffle that makes it. As a
     slice holds at least two average buckets, copying adds about half to the groups at worst.
     """
-    sizes = materialize(records.groupBy(bucket.alias("_bucket")).count(), "bucket-sizes")
+    sizes = counted.groupBy(bucket.alias("_bucket")).agg(F.sum("_rows").alias("count"))
+    sizes = materialize(sizes, "bucket-sizes")
     total = sizes.agg(F.sum("count")).first()[0] or 0
     slice_rows = max(2 * total // KEY_BUCKETS, MIN_SLICE_ROWS)
     slices = F.ceil(F.col("count") / slice_rows)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from cabstand.functions.logic import is_finite
 from cabstand.functions.times import seconds_between
 from cabstand.functions.trips import has_trip_key
-from cabstand.operators.components import connected_components
 from cabstand.operators.ordered import number_rows
-from cabstand.operators.skew import attach_groups, join_null_safe, repeated_keys
+from cabstand.operators.skew import attach_groups, repeated_keys
 from cabstand.schemas import (
     CHARGE_KEY,
     DROPOFF,
@@ -26,8 +25,10 @@ from cabstand.schemas import (
     TRIP_READINGS,
 )
 from cabstand.scratch import materialize
+from cabstand.session import tasks_per_wave
 
 _SHIFTS_PER_SLOT = 10
+_TILE_FILES = 128
 
 
 def _first_record() -> Column:
@@ -60,7 +61,8 @@ def file_overlap(trips: DataFrame) -> DataFrame:
     """The pairs of files that share trips, with the size of the overlap.
 
     Trips are first counted by the set of files that hold them. Pairs are formed once per distinct
-    set, so their number depends on the files and not on the trips.
+    set, so their number depends on the files and not on the trips. A large set is cut into tiles
+    of pairs, which are dealt out to many tasks before they are expanded.
     """
     file_sets = (
         trips.filter(has_trip_key())
@@ -69,11 +71,18 @@ def file_overlap(trips: DataFrame) -> DataFrame:
         .groupBy("files")
         .agg(F.count("*").alias("keys"))
     )
+    starts = F.sequence(F.lit(1), F.size("files"), F.lit(_TILE_FILES))
+    blocks = F.transform(starts, lambda start: F.slice("files", start, _TILE_FILES))
+    from_here_on = F.slice("blocks", F.col("position") + 1, F.size("blocks"))
     # Each file is also paired with itself; that pair carries the file's own number of keys.
-    from_here_on = F.slice("files", F.col("position") + 1, F.size("files"))
     pairs = (
-        file_sets.select("files", "keys", F.posexplode("files").alias("position", "file_a"))
-        .select("file_a", F.explode(from_here_on).alias("file_b"), "keys")
+        file_sets.select("keys", blocks.alias("blocks"))
+        .select("*", F.posexplode("blocks").alias("position", "files_a"))
+        .select("keys", "files_a", F.explode(from_here_on).alias("files_b"))
+        .repartition(tasks_per_wave(trips.sparkSession), "files_a", "files_b")
+        .withColumn("file_a", F.explode("files_a"))
+        .withColumn("file_b", F.explode("files_b"))
+        .filter(F.col("file_a") <= F.col("file_b"))
         .groupBy("file_a", "file_b")
         .agg(F.sum("keys").alias("shared_keys"))
     )
@@ -155,39 +164,53 @@ def match_refunds(trips: DataFrame) -> DataFrame:
 def link_records(trips: DataFrame) -> DataFrame:
     """Group the records of one real trip, following both jobs' duplicate keys through any chain.
 
-    Records with equal trip key form one node. Two nodes are linked if they have records that the
-    full job would take for duplicates, and the groups are the connected components.
+    Both keys contain the pickup time and the route, so a group never leaves such a start. Within
+    it, a group is a set of vendors, and sets merge where their vendors sent the same charge. Only
+    the distinct sets of a start are brought together, however many records it has.
     """
-    # Both keys contain these columns, so a record that is alone in them has no link at all.
     start = (PICKUP, *ROUTE)
     keyed = trips.filter(has_trip_key()).select(*RECORD_ID, *CHARGE_KEY, "vendorid")
     records = materialize(attach_groups(keyed, repeated_keys(keyed, start), start), "repeats")
 
-    roots = connected_components(_links_between_vendors(records), "node", "hub")
-    nodes = materialize(
-        records.groupBy(*TRIP_KEY)
-        .agg(F.count("*").alias("records"), _first_record().alias("first"))
-        .withColumn("node", F.struct(*TRIP_KEY))
-        .join(roots, "node", "left")
-        .select(*TRIP_KEY, "records", "first", F.coalesce("root", "node").alias("root")),
-        "linked-trips",
-    )
-    groups = nodes.groupBy("root").agg(
-        F.min("first").source_file.alias("group_file"),
-        F.min("first").row_index.alias("group_row_index"),
-        F.sum("records").alias("group_size"),
+    # Inside a struct, the null vendor is a member like any other.
+    vendors = F.sort_array(F.collect_set(F.struct("vendorid"))).alias("vendors")
+    members = (
+        records.groupBy(*CHARGE_KEY)
+        .agg(vendors, F.count("*").alias("size"), _first_record().alias("first"))
+        .groupBy(*start, "vendors")
+        .agg(F.sum("size").alias("size"), F.min("first").alias("first"))
+        .groupBy(*start)
+        .agg(F.collect_list(F.struct("vendors", "size", "first")).alias("sets"))
+        .select(*start, F.inline(_merge_overlapping(F.col("sets"))))
+        .filter(F.col("size") > 1)
+        .select(
+            *start,
+            F.inline("vendors"),
+            F.col("first.source_file").alias("group_file"),
+            F.col("first.row_index").alias("group_row_index"),
+            F.col("size").alias("group_size"),
+        )
     )
-    members = nodes.select(*TRIP_KEY, "root").join(groups.filter(F.col("group_size") > 1), "root")
-    return attach_groups(records, members.drop("root"), TRIP_KEY).select(
+    return attach_groups(records, members, TRIP_KEY).select(
         *RECORD_ID, "group_file", "group_row_index", "group_size"
     )
 
 
-def _links_between_vendors(records: DataFrame) -> DataFrame:
-    """Link the trip keys under which several vendors sent one charge to one of them, its hub."""
-    sent = records.select(*CHARGE_KEY, "vendorid").distinct()
-    shared = repeated_keys(sent, CHARGE_KEY, least_vendor=F.min("vendorid"))
-    node = F.struct(*TRIP_KEY)
-    return join_null_safe(sent, shared, CHARGE_KEY, "inner").select(
-        node.alias("node"), node.withField("vendorid", F.col("least_vendor")).alias("hub")
-    )
+def _merge_overlapping(sets: Column) -> Column:
+    """Unite the sets that share a vendor, through any chain, adding up their records."""
+
+    def united(one: Column, other: Column) -> Column:
+        return (
+            one.withField("vendors", F.array_union(one["vendors"], other["vendors"]))
+            .withField("size", one["size"] + other["size"])
+            .withField("first", F.least(one["first"], other["first"]))
+        )
+
+    def add(disjoint: Column, new: Column) -> Column:
+        def overlaps(old: Column) -> Column:
+            return F.arrays_overlap(old["vendors"], new["vendors"])
+
+        apart = F.filter(disjoint, lambda old: ~overlaps(old))
+        return F.array_append(apart, F.aggregate(F.filter(disjoint, overlaps), new, united))
+
+    return F.aggregate(sets, F.slice(sets, 1, 0), add)

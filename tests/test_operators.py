@@ -11,12 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cabstand.operators import ordered, skew
-from cabstand.operators.components import connected_components
 from cabstand.operators.percentiles import exact_percentiles
+from cabstand.reports.duplicates import file_overlap, link_records
 from cabstand.schemas import BIGINT, DOUBLE, STRING, struct_of
 from cabstand.session import temporary_setting
 from cabstand.sources.tables import small_table
-from tests.builders import values
+from tests.builders import trip, trips_frame, values
 
 
 @pytest.fixture(scope="module")
@@ -89,21 +89,35 @@ def test_a_group_with_half_of_all_rows_is_spread_over_the_tasks(
     assert max(rows for _, rows, _ in tasks) < 4000
 
 
-def test_components_follow_long_chains_stars_and_random_links(spark):
+def test_records_are_linked_along_long_chains_stars_and_random_links(spark):
     random = Random(5)
     chain = random.sample(range(200), 200)
     edges = [
         *zip(chain, chain[1:], strict=False),
         *((299, spoke) for spoke in range(200, 299)),
         *((random.randrange(300, 500), random.randrange(300, 500)) for _ in range(120)),
-        (777, 777),
+        (None, 777),
+        (None, 778),
     ]
     members = {}
     for one, other in edges:
-        if one != other:
-            united = members.get(one, {one}) | members.get(other, {other})
-            members.update(dict.fromkeys(united, united))
-
-    links = small_table(spark, edges, struct_of(one=BIGINT, other=BIGINT))
-    found = values(connected_components(links, "one", "other"), "node", "root")
-    assert found == sorted((node, min(group)) for node, group in members.items())
+        united = members.get(one, {one}) | members.get(other, {other})
+        members.update(dict.fromkeys(united, united))
+    vendors = [vendor for edge in edges for vendor in edge]
+    groups = [[at for at, own in enumerate(vendors) if own in members[vendor]] for vendor in vendors]
+
+    trips = [trip(vendorid=vendor, total_amount=at // 2) for at, vendor in enumerate(vendors)]
+    spark.sparkContext.setJobGroup("linking", "")
+    linked = link_records(trips_frame(spark, trips))
+    found = values(linked, "row_index", "group_row_index", "group_size")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == [(at, group[0], len(group)) for at, group in enumerate(groups)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("linking")) <= 16
+
+
+def test_the_pairs_of_a_trip_in_many_files_are_dealt_out_before_they_are_formed(spark, capsys):
+    pairs = file_overlap(trips_frame(spark, [trip(source_file=str(n)) for n in range(1000)]))
+    assert pairs.filter("jaccard = 1 AND file_a < file_b").count() == 1000 * 999 // 2
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode(files_a") < plan.index("Exchange hashpartitioning(files_a")
