@@ -13,11 +13,11 @@ from cabstand.catalog import QUERIES
 from cabstand.functions.trips import MAX_SPEED_MPH
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.operators.rules import RuleSet, strict_rules
-from cabstand.plans import maintenance
-from cabstand.plans.incremental import FILES_PER_COMMIT, run_incremental, sort_out
+from cabstand.plans import compaction, maintenance
+from cabstand.plans.incremental import FILES_PER_COMMIT, run_incremental
 from cabstand.plans.landing import land_tables
 from cabstand.plans.migration import adopt_json_state
-from cabstand.plans.rebuild import merge_late_trips, run_rebuild
+from cabstand.plans.rebuild import BadFilesError, merge_late_trips, read_all, run_rebuild
 from cabstand.reports.inbox import load_status
 from cabstand.reports.runs import compare_run_types, run_summaries
 from cabstand.sources.inbox import FolderInbox
@@ -33,6 +33,7 @@ _LOCATIONS = {
     "lookup": "Parquet zone lookup",
     "outbox": "folder of the cleaned trips",
     "state": "folder of the manifest, the validation log and the run log",
+    "appended": "Parquet folder to which trips were appended, perhaps more than once",
     "target": "folder of the compacted outbox",
     "data": "folder of the tables that the reports read",
 }
@@ -68,18 +69,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Recompute an outbox by pickup date from the whole inbox, and log the run."""
     locations = args.inbox, args.lookup, args.outbox
-    run_rebuild(spark, *locations, args.run_type, state=args.state, explain=args.explain)
+    options = {"state": args.state, "skip_bad_files": args.skip_bad_files, "explain": args.explain}
+    run_rebuild(spark, *locations, args.run_type, **options)
     runs(spark, args)
 
 
 def merge_late(spark: SparkSession, args: Namespace) -> None:
     """Add the trips of some inbox files to an outbox by pickup date, without recomputing it."""
     inbox, zones = FolderInbox(spark, args.inbox), ZoneLookup(read_zones(spark, args.lookup))
-    valid, rejected = sort_out(inbox, args.files)
-    if rejected:
-        faults = "; ".join(f"{name}: {reason}" for name, reason in rejected.items())
-        raise SystemExit(f"Nothing was merged. {faults}")
-    counts = merge_late_trips(inbox.read(valid), zones, date_outbox(spark, args.outbox))
+    counts = merge_late_trips(read_all(inbox, args.files), zones, date_outbox(spark, args.outbox))
     _show(counts.filter(F.col("rows_added") > 0).orderBy("pickup_date"))
 
 
@@ -117,14 +115,23 @@ def refresh_zones(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Publish a verified copy of the outbox with few files per pickup date."""
-    maintenance.compact(file_outbox(spark, args.outbox), compacted_outbox(spark, args.target))
+    """Bring a verified copy of the outbox with few files per pickup date up to date."""
+    outbox, compacted = file_outbox(spark, args.outbox), compacted_outbox(spark, args.target)
+    print(f"{len(compaction.compact(outbox, compacted))} dates rewritten")
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Take over an appended outbox whose manifest is lost, keeping each file's latest load."""
+    inbox, appended = FolderInbox(spark, args.inbox), spark.read.parquet(args.appended)
+    still_there = inbox.names().intersect(appended.select("source_file"))
+    raw = inbox.read([name for (name,) in still_there.collect()])
+    outbox, manifest = file_outbox(spark, args.outbox), Manifest(spark, args.state)
+    _show(maintenance.recover_lost_manifest(appended, raw, outbox, manifest).orderBy("filename"))
 
 
 def folders(spark: SparkSession, args: Namespace) -> None:
-    """Print the Parquet folders that make up the outbox, or those that it no longer needs."""
-    open_table = compacted_outbox if args.compacted else file_outbox
-    table = open_table(spark, args.outbox)
+    """Print the Parquet folders of the compacted outbox, or those that it no longer needs."""
+    table = compacted_outbox(spark, args.target)
     for folder in table.stale_folders(args.keep_versions) if args.stale else table.data_folders():
         print(folder)
 
@@ -153,7 +160,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     builder = SparkSession.builder.appName(f"cabstand {args.command}")
-    args.handler(builder.config("spark.ui.enabled", "false").getOrCreate(), args)
+    try:
+        args.handler(builder.config("spark.ui.enabled", "false").getOrCreate(), args)
+    except BadFilesError as error:
+        raise SystemExit(f"The outbox was left as it is. {error}") from error
 
 
 def _show(rows: DataFrame) -> None:
@@ -210,13 +220,15 @@ def _parser() -> ArgumentParser:
 
     command = add(rebuild, "inbox", "lookup", "outbox", "state")
     command.add_argument("--run-type", default="initial", help="label of the run in the run log")
+    command.add_argument(
+        "--skip-bad-files", action="store_true", help="go on without the trips of unreadable files"
+    )
     command.add_argument("--explain", action="store_true", help="print each stage's physical plan")
 
     command = add(merge_late, "inbox", "lookup", "outbox")
     command.add_argument("files", nargs="+", help="names of the files in the inbox")
 
-    command = add(folders, "outbox")
-    command.add_argument("--compacted", action="store_true", help="the outbox is a compacted one")
+    command = add(folders, "target")
     command.add_argument("--stale", action="store_true", help="print the folders no longer in use")
     command.add_argument("--keep-versions", type=int, default=1, help="versions still to be read")
 
@@ -230,5 +242,6 @@ def _parser() -> ArgumentParser:
     add(roll_back, "inbox", "outbox", "state")
     add(refresh_zones, "lookup", "outbox")
     add(compact, "outbox", "target")
+    add(recover, "appended", "inbox", "outbox", "state")
     add(import_state, "state").add_argument("documents", nargs="+", help="the JSON files")
     return parser

@@ -46,6 +46,16 @@ class RuleSet:
         """This rule set with further plausibility rules."""
         return replace(self, plausibility={**self.plausibility, **conditions})
 
+    def without(self, name: str) -> RuleSet:
+        """This rule set with one rule lifted."""
+        if name not in self.conditions:
+            raise ValueError(f"No rule is called {name!r}; there are {', '.join(self.conditions)}.")
+        basic, plausibility = (
+            {other: condition for other, condition in rules.items() if other != name}
+            for rules in (self.basic, self.plausibility)
+        )
+        return RuleSet(basic, self.key, plausibility)
+
 
 def strict_rules(
     max_speed_mph: float = MAX_SPEED_MPH, zones: tuple[int, int] = (FIRST_ZONE, LAST_ZONE)

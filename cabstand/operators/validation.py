@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.text import lower_case
+from cabstand.schemas import CHARGE_KEY
 
 _TIMESTAMP = r"timestamp|timestamp_ntz"
 _FRACTIONAL = r"double|float|decimal(\(\d+(, ?-?\d+)?\))?"
 _INTEGER = r"tinyint|smallint|int|bigint"
 _ANY_TYPE = r"(?s).*"
+_CONVERTIBLE = "|".join([_TIMESTAMP, _FRACTIONAL, _INTEGER, "date", "string"])
 
 # The columns that a trip file must have, as senders spell them, with the types each may have.
 # They are checked in this order, and the first failure is the one reported.
@@ -45,15 +49,30 @@ def validate_schemas(entries: DataFrame) -> DataFrame:
 
 
 def first_schema_fault() -> Column:
-    """Why a file with these ``file_columns`` cannot be loaded; null if it can."""
-    patterns = [rf"\A({types})\z" for types in REQUIRED_COLUMNS.values()]
-    faults = F.zip_with(F.lit(list(REQUIRED_COLUMNS)), F.lit(patterns), _fault)
+    """Why the incremental job cannot load a file with these ``file_columns``; null if it can."""
+    return _first_fault(REQUIRED_COLUMNS, F.col("file_columns"))
+
+
+def first_lenient_fault() -> Column:
+    """The same for the full job, which needs only what its rules use, in any case and plain type."""
+    needed = dict.fromkeys([*CHARGE_KEY, "passenger_count", "trip_distance"], _CONVERTIBLE)
+    columns = F.transform(
+        "file_columns", lambda own: own.withField("column_name", lower_case(own.column_name))
+    )
+    return _first_fault(needed, columns)
+
+
+def _first_fault(required: Mapping[str, str], columns: Column) -> Column:
+    patterns = F.lit([rf"\A({types})\z" for types in required.values()])
+    faults = F.zip_with(
+        F.lit(list(required)), patterns, lambda name, types: _fault(columns, name, types)
+    )
     return F.get(F.array_compact(faults), 0)
 
 
-def _fault(name: Column, accepted_types: Column) -> Column:
+def _fault(columns: Column, name: Column, accepted_types: Column) -> Column:
     """What is wrong with one required column, or null. Of repeated names the last counts."""
-    named = F.filter("file_columns", lambda column: column.column_name == name)
+    named = F.filter(columns, lambda column: column.column_name == name)
     column = F.try_element_at(named, F.lit(-1))
     found = F.coalesce(lower_case(column.column_type), F.lit(""))
     return F.when(column.isNull(), F.format_string("Missing required column: %s", name)).when(

@@ -8,8 +8,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import batched
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.cleaning import clean
@@ -17,12 +16,12 @@ from cabstand.operators.enrich import ZoneLookup, to_file_outbox_rows
 from cabstand.operators.rules import RuleSet, strict_rules
 from cabstand.operators.validation import first_schema_fault, new_files
 from cabstand.session import tasks_per_wave
+from cabstand.sources.by_file import TableByFile
 from cabstand.sources.inbox import FolderInbox, Inbox
 from cabstand.sources.lookup import read_zones
 from cabstand.sources.outbox import file_outbox
 from cabstand.sources.partitioned import arrange
 from cabstand.sources.state import Manifest, ValidationLog
-from cabstand.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +92,12 @@ class IncrementalJob:
         new = new_files(self.inbox.names(), self.manifest.entries())
         return sorted(name for (name,) in new.select("filename").collect())
 
+    def standing_rejections(self) -> dict[str, str]:
+        """The pending files that have been rejected before, each with the latest reason."""
+        new = new_files(self.inbox.names(), self.manifest.entries())
+        rejections = self.validation_log.entries().join(new, "filename", "semi")
+        return dict(rejections.groupBy("filename").agg(F.max_by("reason", "logged_at")).collect())
+
     def run(
         self, files_per_commit: int = FILES_PER_COMMIT, rows_per_commit: int | None = None
     ) -> LoadReport:
@@ -102,50 +107,41 @@ class IncrementalJob:
         the backlog is. By default ``rows_per_commit`` grows with the cluster; a file beyond it is
         loaded whole, on its own.
         """
+        return self.load(self.pending(), files_per_commit, rows_per_commit)
+
+    def load(
+        self,
+        names: Sequence[str],
+        files_per_commit: int = FILES_PER_COMMIT,
+        rows_per_commit: int | None = None,
+        already_logged: Mapping[str, str] | None = None,
+    ) -> LoadReport:
+        """Load some pending files, logging each rejection unless it is ``already_logged``."""
         max_rows = rows_per_commit or _ROWS_PER_COMMIT_AND_CORE * tasks_per_wave(self.outbox.spark)
         report = LoadReport()
-        for names in batched(self.pending(), files_per_commit):
-            self._load(self.screen(names, report), max_rows, report)
+        for some in batched(names, files_per_commit):
+            valid, rejected = sort_out(self.inbox, some)
+            unlogged = dict(sorted(rejected.items() - (already_logged or {}).items()))
+            # A stopped run may have stored trips from an earlier, valid copy of such a file.
+            self.outbox.clear_files(rejected)
+            self.validation_log.record(unlogged, report.loaded_at)
+            report.rejected.update(rejected)
+            for row_counts in _groups_up_to(max_rows, self.inbox.row_counts(valid)):
+                self._commit(row_counts, report)
         log.info("Loaded %d files and rejected %d.", len(report.loaded), len(report.rejected))
         return report
 
-    def screen(self, names: Sequence[str], report: LoadReport) -> list[str]:
-        """Reject and log the files with a bad schema, and return the names of the others."""
-        valid, rejected = sort_out(self.inbox, names)
-        if rejected:
-            self._reject(rejected, report)
-        return valid
-
-    def commit(self, raw: DataFrame, row_counts: Mapping[str, int], report: LoadReport) -> None:
-        """Store the trips of the whole files in ``raw``, and then record their ``row_counts``."""
+    def _commit(self, row_counts: Mapping[str, int], report: LoadReport) -> None:
+        raw = self.inbox.read(list(row_counts))
         store_trips(raw, self.zones, self.outbox, self.rules, row_counts, report.loaded_at)
         self.manifest.record(row_counts, report.loaded_at)
         report.loaded.update(row_counts)
 
-    def _load(self, names: Sequence[str], max_rows: int, report: LoadReport) -> None:
-        """Load files with a valid schema, rejecting any whose rows turn out to be unreadable."""
-        while waiting := sorted(set(names) - report.loaded.keys() - report.rejected.keys()):
-            try:
-                for row_counts in _groups_up_to(max_rows, self.inbox.row_counts(waiting)):
-                    self.commit(self.inbox.read(list(row_counts)), row_counts, report)
-            except Py4JJavaError as failure:
-                errors = self.inbox.read_errors(failure)
-                damaged = {name: _UNREADABLE + errors[name] for name in waiting if name in errors}
-                if not damaged:
-                    raise
-                self._reject(damaged, report)
-
-    def _reject(self, reasons: Mapping[str, str], report: LoadReport) -> None:
-        self.validation_log.record(reasons, report.loaded_at)
-        # A stopped run may have stored trips from an earlier, valid copy of such a file.
-        self.outbox.drop_partitions(reasons)
-        report.rejected.update(reasons)
-
 
 def store_trips(
     raw: DataFrame,
     zones: ZoneLookup,
-    outbox: VersionedTable,
+    outbox: TableByFile,
     rules: RuleSet,
     names: Collection[str] = (),
     loaded_at: datetime | None = None,
@@ -158,15 +154,24 @@ def store_trips(
     if len(names) != 1:
         kept = arrange(kept, "source_file")
     rows = to_file_outbox_rows(kept, zones, loaded_at)
-    outbox.replace_partitions(rows, clear=names, arranged=True)
+    outbox.replace_files(rows, clear=names, arranged=True)
+
+
+def schema_faults(inbox: Inbox, names: Sequence[str], fault: Column) -> dict[str, str]:
+    """The files whose schema cannot be read or has a ``fault``, with their reasons."""
+    reason = F.coalesce(F.concat(F.lit(_UNREADABLE), "read_error"), fault)
+    verdicts = sorted(inbox.describe(names).select("filename", reason).collect())
+    return {name: reason for name, reason in verdicts if reason}
 
 
-def sort_out(inbox: Inbox, names: Sequence[str]) -> tuple[list[str], dict[str, str]]:
-    """Split files into those with a valid schema and the others, with their reasons."""
-    fault = F.coalesce(F.concat(F.lit(_UNREADABLE), "read_error"), first_schema_fault())
-    verdicts = sorted(inbox.describe(names).select("filename", fault.alias("reason")).collect())
-    rejected = {name: reason for name, reason in verdicts if reason}
-    return [name for name, reason in verdicts if not reason], rejected
+def sort_out(
+    inbox: Inbox, names: Sequence[str], fault: Column | None = None
+) -> tuple[list[str], dict[str, str]]:
+    """Split files into those that are valid and wholly readable and the others, with reasons."""
+    rejected = schema_faults(inbox, names, first_schema_fault() if fault is None else fault)
+    damaged = inbox.damaged([name for name in names if name not in rejected])
+    rejected |= {name: _UNREADABLE + error for name, error in damaged.items()}
+    return [name for name in names if name not in rejected], rejected
 
 
 def _groups_up_to(max_rows: int, row_counts: Mapping[str, int]) -> Iterator[dict[str, int]]:
@@ -178,4 +183,5 @@ def _groups_up_to(max_rows: int, row_counts: Mapping[str, int]) -> Iterator[dict
             group, group_rows = {}, 0
         group[name] = rows
         group_rows += rows
-    yield group
+    if group:
+        yield group

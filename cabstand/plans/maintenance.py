@@ -1,24 +1,23 @@
-"""Upkeep of the incremental job's outbox: rolling back, renaming zones and compacting."""
+"""Upkeep of the incremental job's outbox: rolling back, renaming zones and recovering."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.logic import any_of
-from cabstand.functions.trips import trip_seconds
 from cabstand.operators.enrich import ZoneLookup
+from cabstand.operators.skew import broadcast_if_few
+from cabstand.operators.tallies import tally_files
 from cabstand.scratch import materialize
+from cabstand.sources.by_file import TableByFile
 from cabstand.sources.state import Manifest
-from cabstand.sources.versioned import VersionedTable
 
 _ZONE_NAMES = ("pickup_zone", "dropoff_zone")
 
 
-class CompactionError(RuntimeError):
-    """The rewritten outbox does not hold the rows of the original."""
-
-
 def replaced_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     """The ``filename`` of each file that was delivered again after its latest load."""
     return (
@@ -30,20 +29,25 @@ def replaced_files(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def roll_back_replaced(outbox: VersionedTable, manifest: Manifest, listing: DataFrame) -> list[str]:
-    """Take replaced files out of outbox and manifest, so that the next run loads them again.
+def roll_back(outbox: TableByFile, manifest: Manifest, names: Collection[str]) -> None:
+    """Take files out of outbox and manifest, so that the next run loads them again.
 
-    The manifest changes last: after a stop the same files are still found, and running again
-    completes the rollback. No trip is read or rewritten. Returns the names of the files.
+    The manifest changes last, so running again after a stop completes the rollback. No trip is
+    read or rewritten.
     """
-    names = sorted(name for (name,) in replaced_files(manifest.entries(), listing).collect())
     if names:
-        outbox.drop_partitions(names)
+        outbox.clear_files(names)
         manifest.forget(names)
+
+
+def roll_back_replaced(outbox: TableByFile, manifest: Manifest, listing: DataFrame) -> list[str]:
+    """Roll back the files that were replaced after loading, and return their names."""
+    names = sorted(name for (name,) in replaced_files(manifest.entries(), listing).collect())
+    roll_back(outbox, manifest, names)
     return names
 
 
-def refresh_zone_names(outbox: VersionedTable, zones: ZoneLookup) -> DataFrame:
+def refresh_zone_names(outbox: TableByFile, zones: ZoneLookup) -> DataFrame:
     """Renew the stored zone names from a changed lookup; all other values stay.
 
     A first pass over the locations and names finds the files with an outdated name, and only
@@ -65,40 +69,33 @@ def refresh_zone_names(outbox: VersionedTable, zones: ZoneLookup) -> DataFrame:
     )
     outdated = [file.source_file for file in report.filter(F.col("changed_rows") > 0).collect()]
     if outdated:
-        outbox.replace_partitions(zones.with_zones(outbox.read(outdated)), arranged=True)
+        outbox.replace_files(zones.with_zones(outbox.read(outdated)), arranged=True)
     return report
 
 
-def compact(outbox: VersionedTable, compacted: VersionedTable) -> None:
-    """Rewrite the outbox into ``compacted``, whose readers switch only if no row changed."""
-    rows = outbox.read()
-    staged = compacted.stage(rows)
-    before, after = fingerprint(rows), fingerprint(compacted.read_version(staged))
-    if before != after:
-        raise CompactionError(f"The outbox has {before}, but its rewritten copy has {after}.")
-    compacted.publish(staged)
+def recover_lost_manifest(
+    appended: DataFrame, raw: DataFrame, outbox: TableByFile, manifest: Manifest
+) -> DataFrame:
+    """Repair the rows of an ``appended`` outbox into which files were loaded more than once.
 
-
-def layout_by_date(outbox: VersionedTable) -> DataFrame:
-    """Per pickup date: trips, their source files and seconds, and the data files that hold them."""
-    return (
-        outbox.read()
-        .withColumn("data_file", F.input_file_name())
-        .groupBy("pickup_date", "source_file", "data_file")
-        .agg(F.count("*").alias("trips"), F.sum(trip_seconds()).alias("seconds"))
-        .groupBy("pickup_date")
+    Each file keeps all rows of its latest load, which go to ``outbox``, and gets a manifest entry
+    with that load's time and its number of ``raw`` rows. Recovering again changes nothing. Returns
+    ``filename``, ``loads_found`` and ``rows_before`` per file.
+    """
+    loads = materialize(
+        appended.groupBy("source_file", "ingested_at")
+        .count()
+        .groupBy(F.col("source_file").alias("filename"))
         .agg(
-            F.sum("trips").alias("trip_count"),
-            F.count_distinct("source_file").alias("source_files"),
-            F.sum("seconds").alias("total_seconds"),
-            F.count_distinct("data_file").alias("data_files"),
-        )
+            F.max("ingested_at").alias("processed_at"),
+            F.count("*").alias("loads_found"),
+            F.sum("count").alias("rows_before"),
+        ),
+        "loads",
     )
-
-
-def fingerprint(rows: DataFrame) -> Row:
-    """The row count and the sum of all row hashes, which ignore order and need no shuffle."""
-    # The hash skips nulls, so the null flags keep a value from passing for its neighbour's.
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    checksum = F.sum(row_hash.cast("decimal(38,0)"))
-    return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
+    is_own = F.col("source_file") == F.col("filename")
+    is_latest = is_own & F.col("ingested_at").eqNullSafe(F.col("processed_at"))
+    outbox.replace_files(appended.join(broadcast_if_few(loads, loads.count()), is_latest, "semi"))
+    unrecorded = loads.join(manifest.entries(), "filename", "left_anti")
+    manifest.adopt(tally_files(unrecorded, row_count=raw))
+    return loads.drop("processed_at")

@@ -46,6 +46,25 @@ def quarantine(trips: DataFrame, rules: RuleSet, path: str) -> SortedTrips:
     )
 
 
+def replay_quarantine(
+    stored: SortedTrips, rules: RuleSet, lifted: str, path: str
+) -> tuple[SortedTrips, DataFrame]:
+    """Sort the ``stored`` rows anew, into the new folder ``path``, without the ``lifted`` rule.
+
+    The inbox is not read again. Also returns the rows that changed table, with their ``movement``:
+    'readmitted', or 'displaced' for a kept row that has become the duplicate of an earlier one.
+    """
+    columns = stored.kept.columns
+    rows = stored.kept.withColumn("was_kept", F.lit(True)).union(
+        stored.quarantined.select(*columns, F.lit(False))
+    )
+    after, was_kept = quarantine(rows, rules.without(lifted), path), F.col("was_kept")
+    readmitted = after.kept.filter(~was_kept).select(*columns, F.lit("readmitted").alias("movement"))
+    displaced = after.quarantined.filter(was_kept).select(*columns, F.lit("displaced"))
+    tables = SortedTrips(after.kept.drop("was_kept"), after.quarantined.drop("was_kept"))
+    return tables, readmitted.union(displaced)
+
+
 def publish_if_clean(trips: DataFrame, rules: RuleSet, table: VersionedTable) -> DataFrame:
     """Store ``trips``, audit what was stored, and only then show it to readers of ``table``.
 

@@ -15,11 +15,12 @@ from cabstand.operators.deliveries import split_by_manifest
 from cabstand.operators.enrich import ZoneLookup, load_time_text, to_file_outbox_rows
 from cabstand.operators.rules import strict_rules
 from cabstand.operators.tallies import tally_files
-from cabstand.plans import maintenance, quality_gates, rebuild, summaries, trip_tables
+from cabstand.plans import compaction, maintenance, quality_gates, rebuild, summaries, trip_tables
 from cabstand.plans.incremental import IncrementalJob, store_trips
 from cabstand.plans.monitor import RunMonitor
-from cabstand.schemas import TRIPS
-from cabstand.scratch import scratch_folder
+from cabstand.schemas import RECORD_ID, TRIPS
+from cabstand.scratch import materialize, scratch_folder
+from cabstand.sources.by_file import TableByFile
 from cabstand.sources.inbox import TableInbox
 from cabstand.sources.outbox import compacted_outbox, date_outbox, file_outbox
 from cabstand.sources.state import Manifest, RunLog
@@ -126,7 +127,7 @@ def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = ZoneLookup(zones)
     outbox = date_outbox(spark, scratch_folder(spark, "outbox"))
     rebuild.rebuild_dates(lambda: loaded, lookup, outbox, RunMonitor())
-    return rebuild.merge_late_trips(others, lookup, outbox)
+    return rebuild.merge_late_trips(others, lookup, outbox, report_all=True)
 
 
 def quarantine_dropped_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +137,17 @@ def quarantine_dropped_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.quarantined.select("source_file", "row_index", "reason", "duplicate_of")
 
 
+def replay_quarantined_trips(
+    spark: SparkSession, data_dir: str, lifted: str = "passengers"
+) -> DataFrame:
+    """The rows that move between the kept table and the quarantine when a rule is lifted."""
+    trips, rules = read_table(spark, data_dir, "trips"), strict_rules()
+    first, second = scratch_folder(spark, "quarantine"), scratch_folder(spark, "quarantine")
+    stored = quality_gates.quarantine(trips, rules, first)
+    _, moved = quality_gates.replay_quarantine(stored, rules, lifted, second)
+    return moved.select(*RECORD_ID, "movement", "passenger_count", "total_amount")
+
+
 def audit_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit that cleaned trips pass before they are published."""
     rules = strict_rules()
@@ -177,12 +189,11 @@ def roll_back_replaced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = Manifest(spark, scratch_folder(spark, "state"))
     manifest.adopt(entries)
 
-    before = outbox.current()
-    rolled_back = maintenance.roll_back_replaced(outbox, manifest, inbox)
-    names = entries.select("filename", F.col("filename").isin(rolled_back).alias("rolled_back"))
+    before = tally_files(entries.select("filename").distinct(), rows_before=outbox.read())
+    before = materialize(before, "stored-rows")
+    is_rolled_back = F.col("filename").isin(maintenance.roll_back_replaced(outbox, manifest, inbox))
     return tally_files(
-        names.distinct(),
-        rows_before=outbox.read_version(before),
+        before.select("filename", is_rolled_back.alias("rolled_back"), "rows_before"),
         rows_after=outbox.read(),
         entries_after=manifest.entries(),
     )
@@ -192,8 +203,8 @@ def compact_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, source files and data files per date after compacting an outbox of all trips."""
     outbox = _outbox_of(*read_tables(spark, data_dir, "trips", "zones"))
     compacted = compacted_outbox(spark, scratch_folder(spark, "compacted"))
-    maintenance.compact(outbox, compacted)
-    return maintenance.layout_by_date(compacted)
+    compaction.compact(outbox, compacted)
+    return compaction.layout_by_date(compacted)
 
 
 def daily_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +231,7 @@ def _job_with_stored_manifest(spark: SparkSession, data_dir: str) -> Incremental
     return job
 
 
-def _outbox_of(trips: DataFrame, zones: DataFrame) -> VersionedTable:
+def _outbox_of(trips: DataFrame, zones: DataFrame) -> TableByFile:
     spark = trips.sparkSession
     outbox = file_outbox(spark, scratch_folder(spark, "outbox"))
     store_trips(trips, ZoneLookup(zones), outbox, strict_rules())

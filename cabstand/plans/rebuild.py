@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,8 @@ from cabstand.operators.cleaning import clean
 from cabstand.operators.dedup import first_unseen
 from cabstand.operators.enrich import ZoneLookup, load_time_text, with_date_outbox_fields
 from cabstand.operators.rules import lenient_rules
-from cabstand.operators.validation import is_trip_file
-from cabstand.plans.incremental import sort_out
+from cabstand.operators.validation import first_lenient_fault, is_trip_file
+from cabstand.plans.incremental import schema_faults, sort_out
 from cabstand.plans.monitor import RunMonitor
 from cabstand.plans.trip_tables import possible_copies
 from cabstand.sources import files
@@ -24,6 +24,11 @@ from cabstand.sources.lookup import read_zones
 from cabstand.sources.outbox import date_outbox
 from cabstand.sources.partitioned import PartitionedTable, arrange
 from cabstand.sources.state import RunLog, RunRecord, ValidationLog
+from cabstand.sources.tables import partition_sizes
+
+
+class BadFilesError(RuntimeError):
+    """Some trip files cannot be read, so the dates that they hold cannot be computed."""
 
 
 def run_rebuild(
@@ -34,21 +39,28 @@ def run_rebuild(
     run_type: str = "initial",
     *,
     state: str | None = None,
+    skip_bad_files: bool = False,
     explain: bool = False,
 ) -> RunRecord:
     """Recompute the outbox from every trip file in the ``inbox`` folder, and log the run.
 
-    The ``lookup`` may lie inside the inbox. Files with a bad schema are left out and logged.
-    The logs go to ``state``, by default a folder inside the outbox that Parquet readers skip.
-    ``run_type`` labels the run in the run log and changes nothing else. With ``explain``, the
-    physical plan is printed after each stage.
+    Dates are replaced whole, so leaving out a file would take its stored trips away. A file that
+    is damaged or lacks a column of the lenient rules therefore fails the run before the outbox
+    changes, unless ``skip_bad_files`` asks to log it and go on without its trips.
+
+    The ``lookup`` may lie inside the inbox. The logs go to ``state``, by default a folder inside
+    the outbox that Parquet readers skip. ``run_type`` labels the run in the run log and changes
+    nothing else. With ``explain``, the physical plan is printed after each stage.
     """
     state = state or files.join(outbox, "_state")
     monitor = RunMonitor(run_type, explain=explain)
 
     def read_inbox() -> DataFrame:
         folder = FolderInbox(spark, inbox)
-        valid, rejected = sort_out(folder, trip_file_names(folder, lookup))
+        names = trip_file_names(folder, lookup)
+        if not skip_bad_files:
+            return read_all(folder, names)
+        valid, rejected = sort_out(folder, names, first_lenient_fault())
         ValidationLog(spark, state).record(rejected, monitor.started_at)
         return folder.read(valid)
 
@@ -64,6 +76,13 @@ def trip_file_names(inbox: FolderInbox, lookup: str) -> list[str]:
     return sorted(names - {inbox.name_of(lookup)})
 
 
+def read_all(inbox: FolderInbox, names: Sequence[str]) -> DataFrame:
+    """The rows of the named files, none of which may lack what the lenient rules need."""
+    if faults := schema_faults(inbox, names, first_lenient_fault()):
+        raise BadFilesError("; ".join(f"{name}: {reason}" for name, reason in faults.items()))
+    return inbox.read(names)
+
+
 def rebuild_dates(
     source: Callable[[], DataFrame], zones: ZoneLookup, outbox: PartitionedTable, run: RunMonitor
 ) -> RunRecord:
@@ -82,22 +101,26 @@ def rebuild_dates(
     return run.finish()
 
 
-def merge_late_trips(trips: DataFrame, zones: ZoneLookup, outbox: PartitionedTable) -> DataFrame:
+def merge_late_trips(
+    trips: DataFrame, zones: ZoneLookup, outbox: PartitionedTable, *, report_all: bool = False
+) -> DataFrame:
     """Add the trips that the outbox lacks, however old their dates, and report counts per date.
 
     Duplicates share their pickup date, so only the key columns of the dates in ``trips`` are
-    read. Nothing is rewritten, and repeating a finished or stopped merge adds no trip twice.
+    read. Nothing is rewritten, and repeating a finished or stopped merge adds no trip twice. The
+    report covers those dates, or with ``report_all`` every date of the outbox.
     """
     loaded_at = datetime.now(UTC)
     rules = lenient_rules()
     candidates = trips.filter(all_of(rules.conditions.values()))
-    stored = possible_copies(outbox, candidates)
+    rows_per_date = partition_sizes(candidates, pickup_date())
+    stored = possible_copies(outbox, candidates, rows_per_date)
     unseen = zones.with_zones_and_boroughs(_by_date(first_unseen(candidates, stored, rules.key)))
     outbox.append(with_date_outbox_fields(unseen, loaded_at), arranged=True)
 
     is_added = F.col("ingested_at") == load_time_text(loaded_at)
     return (
-        outbox.read()
+        outbox.read(None if report_all else rows_per_date)
         .groupBy("pickup_date")
         .agg(
             F.count_if(~is_added).alias("rows_before"),

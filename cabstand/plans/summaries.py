@@ -10,8 +10,8 @@ from cabstand.functions.logic import finite_or_zero
 from cabstand.functions.trips import as_int, has_trip_key, pickup_date, pickup_month, trip_minutes
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.schemas import BIGINT, DATE, DOUBLE, INT, ORIGIN, STRING, TRIP_KEY, struct_of
+from cabstand.sources.by_file import TableByFile
 from cabstand.sources.partitioned import PartitionedTable
-from cabstand.sources.versioned import VersionedTable
 
 _DAILY_SUMMARY = struct_of(
     pickup_date=DATE,
@@ -52,11 +52,11 @@ class DistinctTripCounter:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, _SKETCHES, "source_file")
+        self.table = TableByFile(spark, path, _SKETCHES)
 
     def add_files(self, trips: DataFrame) -> None:
         """Store the sketches of whole files, replacing earlier ones of the same files."""
-        self.table.replace_partitions(
+        self.table.replace_files(
             trips.filter(has_trip_key())
             .groupBy("source_file", pickup_month())
             .agg(

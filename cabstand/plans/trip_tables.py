@@ -7,6 +7,7 @@ delivery only ever meets the stored trips of its own dates.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +18,10 @@ from cabstand.operators.dedup import first_unseen, keep_first
 from cabstand.operators.deliveries import with_delivery_time
 from cabstand.operators.skew import is_few
 from cabstand.schemas import (
+    BOOLEAN,
     DATE,
-    INT,
     PICKUP,
+    RECORD_ID,
     TIMESTAMP,
     TRIP_COLUMNS,
     TRIP_KEY,
@@ -28,15 +30,14 @@ from cabstand.schemas import (
     TRIPS,
     struct_of,
 )
+from cabstand.sources.keyed import KeyedTable
 from cabstand.sources.partitioned import PartitionedTable
 from cabstand.sources.tables import partition_sizes
 from cabstand.sources.versioned import VersionedTable
 
 _TRIP_FIELDS = [TRIPS[name] for name in TRIP_COLUMNS]
 _FIRST_SEEN = struct_of(*_TRIP_FIELDS, ingested_at=TIMESTAMP, pickup_date=DATE)
-_LATEST = struct_of(
-    *_TRIP_FIELDS, delivered_at=TIMESTAMP, inserted_in=INT, written_in=INT, pickup_date=DATE
-)
+_LATEST = struct_of(*_TRIP_FIELDS, delivered_at=TIMESTAMP, is_new=BOOLEAN, pickup_date=DATE)
 
 
 def keyed_trips(trips: DataFrame) -> DataFrame:
@@ -44,13 +45,18 @@ def keyed_trips(trips: DataFrame) -> DataFrame:
     return trips.filter(has_trip_key()).select(*TRIP_COLUMNS, pickup_date())
 
 
-def possible_copies(table: PartitionedTable, arrivals: DataFrame) -> DataFrame:
+def possible_copies(
+    table: PartitionedTable | VersionedTable,
+    arrivals: DataFrame,
+    rows_per_date: Mapping[str, int] | None = None,
+) -> DataFrame:
     """The rows of a table by pickup date that may belong to the same trips as ``arrivals``.
 
     Only the dates of the arrivals are read. If the arrivals are few, as in most batches of a
     stream, stored rows with other pickup times are also dropped before they reach a shuffle.
     """
-    rows_per_date = partition_sizes(arrivals, pickup_date())
+    if rows_per_date is None:
+        rows_per_date = partition_sizes(arrivals, pickup_date())
     stored = table.read(rows_per_date)
     if not is_few(sum(rows_per_date.values())):
         return stored
@@ -91,7 +97,7 @@ class LatestTrips:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, _LATEST, "pickup_date")
+        self.table = KeyedTable(spark, path, _LATEST, TRIP_KEY, "pickup_date")
 
     def read(self) -> DataFrame:
         """One row per trip."""
@@ -99,41 +105,39 @@ class LatestTrips:
 
     def read_with_actions(self) -> DataFrame:
         """One row per trip, with what the last merge did: 'inserted', 'updated' or 'kept'."""
-        version = self.table.current()
+        version = self.table.layers.current()
         action = (
-            F.when(F.col("inserted_in") == version.number, "inserted")
-            .when(F.col("written_in") == version.number, "updated")
-            .otherwise("kept")
+            F.when(F.col("written_in") < version.number, "kept")
+            .when(F.col("is_new"), "inserted")
+            .otherwise("updated")
         )
-        return self.table.read_version(version).select(*TRIP_COLUMNS, action.alias("merge_action"))
+        return self.table.read(version).select(*TRIP_COLUMNS, action.alias("merge_action"))
 
     def upsert(self, trips: DataFrame, inbox_files: DataFrame) -> None:
-        """Merge in the rows of the files that ``inbox_files`` lists, as one atomic change."""
-        version = F.lit(self.table.current().number + 1)
-        offers = with_delivery_time(keyed_trips(trips), inbox_files).withColumns(
-            {"inserted_in": version, "written_in": version}
+        """Merge in the rows of the files that ``inbox_files`` lists, as one atomic change.
+
+        Of the stored trips only key and rank are read, and only the offers that win are written.
+        Superseded rows rank below their successors, so they need not be sorted out first.
+        """
+        offers = with_delivery_time(keyed_trips(trips), inbox_files)
+        rivals = possible_copies(self.table.layers, offers).select(
+            *TRIP_KEY, *RECORD_ID, "delivered_at", F.lit(True).alias("_stored")
         )
-        stored = self.table.read(partition_sizes(offers, "pickup_date"))
-        merged = (
-            stored.unionByName(offers)
+        self.table.put(
+            offers.withColumn("_stored", F.lit(False))
+            .unionByName(rivals, allowMissingColumns=True)
             .groupBy(*TRIP_KEY)
-            .agg(F.max(_ranked_row()).alias("winner"), F.min("inserted_in").alias("inserted_in"))
-            .select(*TRIP_KEY, "winner.*", "inserted_in", pickup_date())
+            .agg(F.max(_ranked_row()).alias("winner"), (~F.bool_or("_stored")).alias("is_new"))
+            .select(*TRIP_KEY, "winner.*", "is_new", pickup_date())
+            .filter(~F.col("_stored"))
         )
-        self.table.replace_partitions(merged)
 
 
 def _ranked_row() -> Column:
     """A row packed so that the winner is the greatest. A stored row beats its own replay."""
-    return F.struct(
-        "delivered_at",
-        "source_file",
-        F.bitwise_not("row_index").alias("_earlier_in_file"),
-        F.bitwise_not("written_in").alias("_stored_earlier"),
-        "row_index",
-        "written_in",
-        *TRIP_READINGS,
-    )
+    earlier_in_file = F.bitwise_not("row_index").alias("_earlier_in_file")
+    rank = ("delivered_at", "source_file", earlier_in_file, "_stored")
+    return F.struct(*rank, "row_index", *TRIP_READINGS)
 
 
 def revision_history(trips: DataFrame, inbox_files: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-NANOSECONDS_AS_NUMBERS = "spark.sql.legacy.parquet.nanosAsLong"
-
 REQUIRED_SETTINGS = {
     # Trip times carry no zone and mean UTC. Any other session zone would move pickup dates and
     # stretch the trips that cross a daylight-saving change.
@@ -16,8 +14,6 @@ REQUIRED_SETTINGS = {
     # Times are stored in the form that all Parquet readers understand, however old they are.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
-    # Otherwise Spark refuses files with times in nanoseconds. The inbox converts the numbers.
-    NANOSECONDS_AS_NUMBERS: "true",
 }
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

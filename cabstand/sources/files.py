@@ -1,13 +1,14 @@
-"""Folder listings and small text files, on any file system that Spark is configured for."""
+"""Folder listings, footers and small text files, on any file system that Spark is configured for."""
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _NOT_IN_PATHS = "\0"
 
@@ -46,15 +47,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    """Those of ``names`` that ``folder`` has, found without listing all that it holds."""
+    system, location = resolve(spark, folder)
+    if not names or not system.exists(location):
+        return []
+    new_path, is_there = _java(spark, "org.apache.hadoop.fs.Path"), system.exists
+    return [name for name in names if is_there(new_path(join(folder, name)))]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it is missing."""
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    # Joined inside the JVM: asking for each name would take three calls per entry.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString(_NOT_IN_PATHS)
-    return sorted(path.rpartition("/")[2] for path in joined.split(_NOT_IN_PATHS) if path)
+    return sorted(path.rpartition("/")[2] for path in _texts(spark, paths))
+
+
+def scanned_urls(scan: DataFrame) -> list[str]:
+    """The percent-encoded paths of the files that ``scan`` has listed."""
+    return _texts(scan.sparkSession, scan._jdf.inputFiles())
 
 
 def modification_times(spark: SparkSession, folder: str) -> dict[str, datetime]:
@@ -67,6 +87,18 @@ def modification_times(spark: SparkSession, folder: str) -> dict[str, datetime]:
     }
 
 
+def read_footer(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A Parquet file's columns, in Parquet's own notation, and its number of rows."""
+    system, location = resolve(spark, path)
+    inputs = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    readers = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = readers.open(inputs.fromPath(location, system.getConf()))
+    try:
+        return reader.getFileMetaData().getSchema().toString(), reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = resolve(spark, path)
@@ -90,5 +122,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """Joined inside the JVM: asking for each element would take calls of its own."""
+    joined = _java(spark, "scala.Predef").genericWrapArray(array).mkString(_NOT_IN_PATHS)
+    return joined.split(_NOT_IN_PATHS) if joined else []
+
+
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)

@@ -1,40 +1,45 @@
-"""Finding the schema of each inbox entry from its Parquet footers, without reading any rows."""
+"""What the Parquet footers of inbox entries say: each entry's schema and number of rows.
+
+Every part file that a scan of an entry would read has its own footer opened, so an entry's verdict
+never depends on the other entries or on how many there are.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
-from pyarrow.parquet import FileMetaData
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.schemas import DROPOFF, PICKUP, STRING, struct_of
-from cabstand.session import NANOSECONDS_AS_NUMBERS, tasks_per_wave
+from cabstand.schemas import STRING, struct_of
 from cabstand.sources import files
 from cabstand.sources.tables import small_table
 
-# Up to this many entries, asking Spark about each is quicker than starting Python workers.
-MAX_SINGLE_LOOKUPS = 64
-_CONCURRENT_LOOKUPS = 16
+NANOSECONDS_AS_NUMBERS = "spark.sql.legacy.parquet.nanosAsLong"
 
-# Arrow opens files with such names, but Spark may skip or refuse them, whatever their footers say.
-_AWKWARD_NAME = re.compile(r"\A[._]|:")
+_CONCURRENT_LOOKUPS = 16
+_MIN_PARTS_PER_TASK = 256
+_NANOSECOND_COLUMN = re.compile(r"(?m)^  \w+ int64 (.+) \(TIMESTAMP\(NANOS,")
 _SPARK_ERROR = re.compile(r"\[[A-Z_.]+\] .*")
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How Spark reads an entry, or the ``error`` that keeps it from doing so.
+    """How Spark reads some files, or the ``error`` that keeps it from doing so.
 
     Spark has no type for times in ``nanoseconds``, as pandas writes them, and reads such columns
     as numbers.
@@ -45,93 +50,151 @@ class Layout:
     error: str | None = None
 
     def columns(self) -> list[tuple[str, str]] | None:
-        """The name and type of each column; None if the entry is unreadable."""
+        """The name and type of each column; None if the files are unreadable."""
         if self.schema is None:
             return None
         types = ((field.name, field.dataType.simpleString()) for field in self.schema)
         return [(name, "timestamp" if name in self.nanoseconds else kind) for name, kind in types]
 
 
-def read_layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Layout]:
-    """The layout of each named entry of ``folder``.
+class Entry(NamedTuple):
+    """A file, or a folder of part files, as its footers describe it."""
 
-    Spark tells one schema per job. A long list is therefore first sorted into groups of equal
-    footers in a single job, so that the number of jobs depends on the layouts, not on the entries.
-    """
-    plain = [name for name in names if not _AWKWARD_NAME.search(name)]
-    digests = _digests(spark, folder, plain) if len(plain) > MAX_SINGLE_LOOKUPS else {}
-    example_of = {digest: name for name, digest in sorted(digests.items())}
-    examples = {name: example_of.get(digests.get(name), name) for name in names}
-    layouts = _look_up(spark, folder, sorted(set(examples.values())))
+    layout: Layout
+    parts: int = 0
+    rows: int = 0
 
-    # An error names its file and may be a passing one, so it does not speak for the whole group.
-    unsettled = [name for name in names if name not in layouts and layouts[examples[name]].error]
-    layouts |= _look_up(spark, folder, unsettled)
-    return {name: layouts.get(name, layouts[examples[name]]) for name in names}
-
-
-def _look_up(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Layout]:
-    paths = [files.join(folder, name) for name in names]
-    with ThreadPoolExecutor(_CONCURRENT_LOOKUPS) as pool:
-        return dict(zip(names, pool.map(partial(_layout_of, spark), paths), strict=True))
 
+class _Footer(NamedTuple):
+    """Parts with the same ``digest`` have the same layout. An unreadable part has an ``error``."""
 
-def _layout_of(spark: SparkSession, path: str) -> Layout:
-    layout = _infer(spark, path)
-    numbers = [name for name, kind in layout.columns() or [] if kind == "bigint"]
-    times = tuple(name for name in (PICKUP, DROPOFF) if name in numbers)
-    if not times:
-        return layout
-    # A session that refuses nanoseconds tells them from plain numbers.
-    strict = spark.newSession()
-    strict.conf.set(NANOSECONDS_AS_NUMBERS, "false")
-    return Layout(layout.schema, times) if _infer(strict, path).error else layout
-
-
-def _infer(spark: SparkSession, path: str) -> Layout:
-    # Merging makes executors open every part, so a damaged one is found before the load.
-    reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-    try:
-        return Layout(reader.parquet(files.escape_glob(path)).schema)
-    except (PySparkException, Py4JJavaError) as error:
-        gist = _SPARK_ERROR.search(str(error))
-        return Layout(error=gist[0] if gist else str(error))
+    digest: str | None = None
+    rows: int = 0
+    error: str | None = None
 
 
-def _digests(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, str]:
-    """A digest of the schemas in each entry's footers, computed by the executors.
+def inspect_entries(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Entry]:
+    """Describe the named entries of ``folder``.
 
-    Entries that Arrow cannot open are left out, whether they are damaged or lie on a file system
-    that only Spark is set up for.
+    Executors open all footers in one job. Spark then tells one schema per distinct footer, so the
+    number of jobs depends on the layouts and not on the entries.
     """
+    reachable = [name for name in names if ":" not in name]
+    parts = _scanned_parts(spark, folder, reachable)
+    footers = _footers_from_executors(spark, folder, parts)
+    footers |= _each(partial(_footer_from_here, spark, folder), set(parts) - footers.keys())
+    layouts = _layouts(spark, folder, footers)
+
+    parts_of = defaultdict(list)
+    for part in parts:
+        parts_of[part.partition("/")[0]].append(part)
+    entries = dict.fromkeys(names, Entry(Layout(error="Spark cannot open a name with a colon.")))
+    for name in reachable:
+        own = parts_of[name]
+        layout = _merged(list(dict.fromkeys(layouts[part] for part in own)))
+        entries[name] = Entry(layout, len(own), sum(footers[part].rows for part in own))
+    return entries
+
+
+def _scanned_parts(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    """The paths below ``folder`` that a scan of these entries finds, by that scan's own listing."""
+    if not names:
+        return []
+    patterns = [files.escape_glob(files.join(folder, name)) for name in names]
+    scan = spark.read.schema(struct_of(any=STRING)).parquet(*patterns, recursiveFileLookup=True)
+    root = unquote(urlsplit(files.as_url(spark, folder)).path).rstrip("/") + "/"
+    paths = (unquote(urlsplit(url).path).removeprefix(root) for url in files.scanned_urls(scan))
+    return sorted(path for path in paths if not path.endswith(("/_metadata", "/_common_metadata")))
+
+
+def _footers_from_executors(
+    spark: SparkSession, folder: str, parts: Sequence[str]
+) -> dict[str, _Footer]:
+    """Parts that Arrow cannot open, being damaged or on a file system it lacks, are left out."""
+    if not parts:
+        return {}
     url = re.sub(r"\As3a:", "s3:", files.as_url(spark, folder))
 
     # Nested, so that it is sent along with the tasks and executors need not have this package.
-    def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
             system, root = FileSystem.from_uri(url)
         except (OSError, pa.ArrowException):
             return
+        for batch in batches:
+            found = []
+            for part in batch["part"].to_pylist():
+                with suppress(OSError, ValueError, pa.ArrowException):
+                    footer = pq.read_metadata(f"{root}/{part}", filesystem=system)
+                    columns = str(footer.schema).partition("\n")[2]
+                    hint = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
+                    digest = hashlib.sha256(f"{columns}{hint}".encode()).hexdigest()
+                    found.append({"part": part, "digest": digest, "rows": footer.num_rows})
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    listed = small_table(spark, [(part,) for part in parts], struct_of(part=STRING))
+    opened = listed.coalesce(len(parts) // _MIN_PARTS_PER_TASK + 1).mapInArrow(
+        open_footers, "part string, digest string, rows long"
+    )
+    return {part: _Footer(digest, rows) for part, digest, rows in opened.collect()}
+
+
+def _footer_from_here(spark: SparkSession, folder: str, part: str) -> _Footer:
+    try:
+        columns, rows = files.read_footer(spark, files.join(folder, part))
+    except (PySparkException, Py4JJavaError) as error:
+        return _Footer(error=f"[UNREADABLE_FOOTER] {part}: {_gist(error)}")
+    return _Footer(hashlib.sha256(columns.encode()).hexdigest(), rows)
 
-        def digest(name: str) -> str | None:
-            try:
-                entry = ds.dataset(f"{root}/{name}", filesystem=system, format="parquet")
-                footers = (part.metadata for part in entry.get_fragments())
-                schemas = sorted({schema_text(footer) for footer in footers})
-            except (OSError, pa.ArrowException):
-                return None
-            return hashlib.sha256(repr(schemas).encode()).hexdigest()
 
-        def schema_text(footer: FileMetaData) -> str:
-            _, _, columns = str(footer.schema).partition("\n")
-            spark_schema = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
-            return f"{columns}{spark_schema}"
+def _layouts(spark: SparkSession, folder: str, footers: dict[str, _Footer]) -> dict[str, Layout]:
+    # A session of its own accepts nanoseconds, so the caller's setting stays as it is.
+    lenient = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    lenient.conf.set(NANOSECONDS_AS_NUMBERS, "true")
+    infer = partial(_layout_of, lenient, folder)
+
+    example_of = {footer.digest: part for part, footer in sorted(footers.items()) if footer.digest}
+    layouts = _each(infer, example_of.values())
+    for part, footer in footers.items():
+        if footer.error:
+            layouts[part] = Layout(error=footer.error)
+        elif not layouts[example_of[footer.digest]].error:
+            layouts[part] = layouts[example_of[footer.digest]]
+    # An error names its file and may be a passing one, so it does not speak for its likes.
+    return layouts | _each(infer, footers.keys() - layouts.keys())
+
+
+def _layout_of(spark: SparkSession, folder: str, part: str) -> Layout:
+    path = files.join(folder, part)
+    try:
+        nanoseconds = _NANOSECOND_COLUMN.findall(files.read_footer(spark, path)[0])
+        return Layout(spark.read.parquet(files.escape_glob(path)).schema, tuple(nanoseconds))
+    except (PySparkException, Py4JJavaError) as error:
+        return Layout(error=_gist(error))
+
+
+def _merged(layouts: Sequence[Layout]) -> Layout:
+    """The layout of an entry whose parts have these. They may lack columns but not disagree."""
+    if not layouts:
+        return Layout(error="Spark finds no part file to read.")
+    if len(layouts) == 1 or any(layout.error for layout in layouts):
+        return max(layouts, key=lambda layout: layout.error is not None)
+    fields = {field.name: field for layout in layouts for field in layout.schema}
+    columns = {column for layout in layouts for column in layout.columns()}
+    if len(columns) > len({name.lower() for name in fields}):
+        return Layout(error="The part files disagree on a column.")
+    nanoseconds = sorted({name for layout in layouts for name in layout.nanoseconds})
+    return Layout(struct_of(*fields.values()), tuple(nanoseconds))
+
+
+def _each[Result](lookup: Callable[[str], Result], parts: Iterable[str]) -> dict[str, Result]:
+    parts = list(parts)
+    with ThreadPoolExecutor(_CONCURRENT_LOOKUPS) as pool:
+        return dict(zip(parts, pool.map(lookup, parts), strict=True))
 
-        for batch in batches:
-            digests = [digest(name) for name in batch["filename"].to_pylist()]
-            yield batch.append_column("digest", pa.array(digests, pa.string()))
 
-    entries = small_table(spark, [(name,) for name in names], struct_of(filename=STRING))
-    tasks = min(len(names), tasks_per_wave(spark))
-    found = entries.repartition(tasks).mapInArrow(digest_batches, "filename string, digest string")
-    return dict(found.dropna().collect())
+def _gist(error: Exception) -> str:
+    if named := _SPARK_ERROR.search(str(error)):
+        return named[0]
+    return str(getattr(error, "java_exception", error)).partition("\n")[0]

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +15,10 @@ from pyspark.sql.types import IntegralType, StructType
 from cabstand.functions.times import from_nanoseconds
 from cabstand.operators.conform import conform_all
 from cabstand.operators.skew import broadcast_if_few
-from cabstand.schemas import FILE_COLUMNS, STRING, TIMESTAMP, TRIPS, struct_of
+from cabstand.schemas import DROPOFF, FILE_COLUMNS, PICKUP, STRING, TIMESTAMP, TRIPS, struct_of
 from cabstand.session import prepare
 from cabstand.sources import files
-from cabstand.sources.footers import Layout, read_layouts
+from cabstand.sources.footers import Entry, Layout, inspect_entries
 from cabstand.sources.tables import small_table
 
 _NAMES = struct_of(filename=STRING)
@@ -42,8 +41,8 @@ class Inbox(Protocol):
     def read(self, names: Sequence[str]) -> DataFrame:
         """The rows of the named entries, with the standard trip columns first."""
 
-    def read_errors(self, failure: Exception) -> dict[str, str]:
-        """The entries whose reading caused a job's ``failure``, each with its error."""
+    def damaged(self, names: Sequence[str]) -> dict[str, str]:
+        """The named entries that have a schema but cannot be read in full, each with its error."""
 
 
 @dataclass(frozen=True)
@@ -66,7 +65,7 @@ class TableInbox:
     def read(self, names: Sequence[str]) -> DataFrame:
         return self.trips.filter(F.col("source_file").isin(list(names)))
 
-    def read_errors(self, failure: Exception) -> dict[str, str]:
+    def damaged(self, names: Sequence[str]) -> dict[str, str]:
         """A table that cannot be read is no single entry's fault."""
         return {}
 
@@ -80,7 +79,7 @@ class FolderInbox:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = prepare(spark)
         self._path = path
-        self._layouts: dict[str, Layout] = {}
+        self._entries: dict[str, Entry] = {}
 
     def names(self) -> DataFrame:
         names = files.list_names(self._spark, self._path)
@@ -97,52 +96,71 @@ class FolderInbox:
         return name if parent == files.qualified(self._spark, self._path).rstrip("/") else None
 
     def describe(self, names: Sequence[str]) -> DataFrame:
-        layouts = read_layouts(self._spark, self._path, names)
-        self._layouts |= layouts
-        rows = [(name, layout.columns(), layout.error) for name, layout in layouts.items()]
+        entries = inspect_entries(self._spark, self._path, names)
+        self._entries |= entries
+        rows = [(name, own.layout.columns(), own.layout.error) for name, own in entries.items()]
         return small_table(self._spark, rows, _DESCRIPTIONS)
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
+        return {name: entry.rows for name, entry in self._readable(names).items()}
+
+    def read(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return small_table(self._spark, [], TRIPS)
+        groups = self._by_layout(names).items()
+        return conform_all([self._records(group, layout) for layout, group in groups])
+
+    def damaged(self, names: Sequence[str]) -> dict[str, str]:
+        """One pass decodes all columns and goes on past errors, so it finds any number of them."""
         if not names:
             return {}
-        counts = self._part_sizes(self._scan(names, TRIPS)).groupBy("source_file").sum("count")
-        return dict.fromkeys(names, 0) | dict(counts.collect())
 
-    def read(self, names: Sequence[str]) -> DataFrame:
-        """Entries of one layout share a scan; Spark cannot mix column types within a scan."""
-        unknown = [name for name in names if name not in self._layouts]
-        self._layouts |= read_layouts(self._spark, self._path, unknown)
-        groups = defaultdict(list)
+        def decoded(layout: Layout, group: Sequence[str]) -> DataFrame:
+            quoted = (name.replace("`", "``") for name in layout.schema.names)
+            has_null = " OR ".join(f"`{name}` IS NULL" for name in quoted)
+            scan = self._scan(group, layout.schema, skip_damage=True)
+            return scan.selectExpr("_metadata.file_path AS _part", f"{has_null} AS _has_null")
+
+        scans = (decoded(layout, group) for layout, group in self._by_layout(names).items())
+        # The flag is returned only to keep Spark from pruning the columns behind it.
+        parts = reduce(DataFrame.union, scans).groupBy("_part", "_has_null").count()
+        missing = self.row_counts(names)
+        for name, _, count in parts.select(self._entry_of_part(), "_has_null", "count").collect():
+            missing[name] -= count
+        return {name: f"{rows} of its rows cannot be read." for name, rows in missing.items() if rows}
+
+    def _readable(self, names: Sequence[str]) -> dict[str, Entry]:
+        if unknown := [name for name in names if name not in self._entries]:
+            self._entries |= inspect_entries(self._spark, self._path, unknown)
         for name in names:
-            layout = self._layouts[name]
-            if layout.error:
-                raise ValueError(f"Cannot read {name}: {layout.error}")
-            groups[layout].append(name)
-        if not groups:
-            return small_table(self._spark, [], TRIPS)
-        return conform_all([self._records(group, layout) for layout, group in groups.items()])
+            if error := self._entries[name].layout.error:
+                raise ValueError(f"Cannot read {name}: {error}")
+        return {name: self._entries[name] for name in names}
 
-    def read_errors(self, failure: Exception) -> dict[str, str]:
-        folder = re.escape(urlsplit(files.as_url(self._spark, self._path)).path.rstrip("/"))
-        errors = re.finditer(rf"\[FAILED_READ_FILE.*?{folder}/([^/ ]+\.parquet)", str(failure))
-        return {unquote(error[1]): error[0] for error in errors}
+    def _by_layout(self, names: Sequence[str]) -> dict[Layout, list[str]]:
+        """Entries of one layout share a scan; Spark cannot mix column types within a scan."""
+        groups = defaultdict(list)
+        for name, entry in self._readable(names).items():
+            groups[entry.layout].append(name)
+        return groups
 
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, names: Sequence[str], schema: StructType, skip_damage: bool = False) -> DataFrame:
         patterns = [files.escape_glob(files.join(self._path, name)) for name in names]
-        return self._spark.read.schema(schema).parquet(*patterns, recursiveFileLookup=True)
+        reader = self._spark.read.schema(schema).option("ignoreCorruptFiles", skip_damage)
+        return reader.parquet(*patterns, recursiveFileLookup=True)
 
     def _records(self, names: Sequence[str], layout: Layout) -> DataFrame:
         """Scan entries, adding ``source_file`` and, unless they bring their own, ``row_index``."""
         schema, part = layout.schema, F.col("_metadata.file_path")
         scan = self._scan(names, schema)
         entry = entry_name(path_below(self._spark, self._path, part))
-        times = {name: from_nanoseconds(name) for name in layout.nanoseconds}
+        times = {name: from_nanoseconds(name) for name in {PICKUP, DROPOFF} & {*layout.nanoseconds}}
         rows = scan.withColumns({"source_file": entry, **times})
         if "row_index" in schema.names and isinstance(schema["row_index"].dataType, IntegralType):
             return rows
 
         rows = rows.withColumn("row_index", F.col("_metadata.row_index"))
-        part_count = len(scan.inputFiles())
+        part_count = sum(self._entries[name].parts for name in names)
         if part_count <= len(names):
             return rows
         in_name_order = Window.partitionBy("source_file").orderBy("_part")
@@ -157,9 +175,11 @@ class FolderInbox:
 
     def _part_sizes(self, scan: DataFrame) -> DataFrame:
         """One row per Parquet file with rows: its path ``_part``, its entry and its ``count``."""
-        entry = entry_name(path_below(self._spark, self._path, F.col("_part")))
         parts = scan.select(F.col("_metadata.file_path").alias("_part"))
-        return parts.groupBy("_part").count().withColumn("source_file", entry)
+        return parts.groupBy("_part").count().withColumn("source_file", self._entry_of_part())
+
+    def _entry_of_part(self) -> Column:
+        return entry_name(path_below(self._spark, self._path, F.col("_part")))
 
 
 def path_below(spark: SparkSession, inbox: str, file_path: Column) -> Column:

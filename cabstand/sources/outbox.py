@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from cabstand.schemas import DATE_OUTBOX, FILE_OUTBOX
+from cabstand.sources.by_file import TableByFile
 from cabstand.sources.partitioned import PartitionedTable
 from cabstand.sources.versioned import VersionedTable
 
 
-def file_outbox(spark: SparkSession, path: str) -> VersionedTable:
-    """The incremental job's outbox. One partition per source file makes a reload harmless."""
-    return VersionedTable(spark, path, FILE_OUTBOX, "source_file")
+def file_outbox(spark: SparkSession, path: str) -> TableByFile:
+    """The incremental job's outbox, a plain Parquet folder with one partition per source file."""
+    return TableByFile(spark, path, FILE_OUTBOX)
 
 
 def compacted_outbox(spark: SparkSession, path: str) -> VersionedTable:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -28,7 +28,8 @@ class PartitionedTable:
         if partitions is None:
             return read_or_empty(self.spark, self.path, self.schema)
         folders = partition_folders(self.spark, self.path, self.partition_by)
-        return read_folders(self.spark, self.path, pick_folders(folders, partitions), self.schema)
+        wanted = (folders[value] for value in sorted(folders.keys() & set(map(str, partitions))))
+        return read_folders(self.spark, self.path, wanted, self.schema)
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add ``rows`` in new files. No stored file changes."""
@@ -76,11 +77,6 @@ def partition_folders(spark: SparkSession, path: str, column: str) -> dict[str,
     }
 
 
-def pick_folders(folders: Mapping[str, str], partitions: Collection) -> list[str]:
-    """The folders of those ``partitions`` that exist."""
-    return [folders[value] for value in sorted(folders.keys() & set(map(str, partitions)))]
-
-
 def read_folders(
     spark: SparkSession, path: str, folders: Iterable[str], schema: StructType
 ) -> DataFrame:

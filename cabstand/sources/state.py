@@ -7,16 +7,19 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.schemas import MANIFEST, RUN_LOG, VALIDATION_LOG
+from cabstand.schemas import MANIFEST, RUN_LOG, TIMESTAMP, VALIDATION_LOG, struct_of
 from cabstand.sources import files
 from cabstand.sources.tables import appender, read_or_empty, small_table
 from cabstand.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# Each load adds a small file to the manifest. At this many, they are merged.
+MAX_MANIFEST_FILES = 1_000
+
 
 class Manifest:
     """The files that have been loaded, each with its raw row count and load time.
@@ -26,49 +29,57 @@ class Manifest:
     """
 
     def __init__(self, spark: SparkSession, state: str) -> None:
-        self._table = VersionedTable(spark, files.join(state, "manifest"), MANIFEST)
+        stored = struct_of(*MANIFEST, saved_at=TIMESTAMP)
+        self._table = VersionedTable(spark, files.join(state, "manifest"), stored)
 
     def entries(self) -> DataFrame:
         """One row per load: ``filename``, ``row_count`` and ``processed_at``."""
-        return self._table.read()
+        return self._table.read().drop("saved_at")
 
     def last_processed(self) -> str:
         """The name of the file loaded last; empty if there is none."""
-        return self._table.current().notes.get("last_processed", "")
+        latest = self._latest_entry()
+        return latest.filename if latest else ""
 
     def last_update(self) -> datetime | None:
-        """When the manifest was last saved."""
-        saved = self._table.current().notes.get("last_update")
-        return datetime.fromisoformat(saved) if saved else None
+        """When the manifest last changed."""
+        rewritten, latest = self._table.current().notes.get("rewritten_at"), self._latest_entry()
+        times = filter(None, [rewritten, latest and latest.saved_at])
+        return max(map(datetime.fromisoformat, times), default=None)
 
     def record(self, row_counts: Mapping[str, int], loaded_at: datetime) -> None:
-        """Add the files of one load. They count as loaded in the order of their names."""
-        if row_counts:
-            rows = [(name, count, loaded_at) for name, count in row_counts.items()]
-            added = small_table(self._table.spark, rows, MANIFEST)
-            self._save(self.entries().unionByName(added), max(row_counts))
+        """Add the files of one load. They count as loaded in the order of their names.
+
+        Only the new entries are written, as one file, so they appear together or not at all.
+        """
+        if not row_counts:
+            return
+        spark, saved_at = self._table.spark, datetime.now(UTC)
+        rows = [(name, count, loaded_at, saved_at) for name, count in row_counts.items()]
+        added = small_table(spark, rows, self._table.schema).coalesce(1)
+        folder = next(iter(self._table.data_folders()), None)
+        if folder and len(files.list_names(spark, folder)) < MAX_MANIFEST_FILES:
+            appender(added).parquet(folder)
+        else:
+            self._rewrite(self._table.read().union(added))
 
     def adopt(self, entries: DataFrame) -> None:
         """Add the entries of an earlier manifest, unchanged."""
-        combined = self.entries().unionByName(entries.select(MANIFEST.names))
-        self._save(combined, _latest_file(combined))
+        added = entries.select(*MANIFEST.names, F.lit(datetime.now(UTC)))
+        self._rewrite(self._table.read().union(added))
 
     def forget(self, filenames: Collection[str]) -> None:
         """Take out all entries of the named files, so that they count as new again."""
-        remaining = self.entries().filter(~F.col("filename").isin(list(filenames)))
-        self._save(remaining, _latest_file(remaining))
-
-    def _save(self, entries: DataFrame, last_processed: str) -> None:
-        self._table.replace_all(
-            entries.hint("rebalance"),
-            last_processed=last_processed,
-            last_update=datetime.now(UTC).isoformat(),
-        )
+        self._rewrite(self._table.read().filter(~F.col("filename").isin(list(filenames))))
 
+    def _rewrite(self, entries: DataFrame) -> None:
+        now = datetime.now(UTC).isoformat()
+        self._table.replace_all(entries.hint("rebalance"), rewritten_at=now)
 
-def _latest_file(entries: DataFrame) -> str:
-    latest = entries.orderBy(F.desc("processed_at"), F.desc("filename")).first()
-    return latest.filename if latest else ""
+    def _latest_entry(self) -> Row | None:
+        newest_first = (F.desc(name) for name in ("saved_at", "processed_at", "filename"))
+        saved_at = F.date_format("saved_at", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX").alias("saved_at")
+        return self._table.read().orderBy(*newest_first).select("filename", saved_at).first()
 
 
 class ValidationLog:

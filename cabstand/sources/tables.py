@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder; one without a declared schema keeps its own."""
-    reader = prepare(spark).read
-    if name in _DECLARED_SCHEMAS:
-        reader = reader.schema(_DECLARED_SCHEMAS[name])
-    return reader.parquet(files.escape_glob(table_path(data_dir, name)))
+    """Read a table of a data folder; one without a declared schema keeps its own.
+
+    A table's files share one layout. If that has decimals, which a scan under another type would
+    take for whole numbers, they are read as they are and then converted.
+    """
+    path = files.escape_glob(table_path(data_dir, name))
+    if name not in _DECLARED_SCHEMAS:
+        return prepare(spark).read.parquet(path)
+    declared = _DECLARED_SCHEMAS[name]
+    rows = prepare(spark).read.schema(declared).parquet(path)
+    example = max(files.scanned_urls(rows), default=None)
+    if example is None or "(DECIMAL(" not in files.read_footer(spark, unquote(example))[0]:
+        return rows
+    return spark.read.parquet(path).to(declared)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

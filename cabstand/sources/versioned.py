@@ -4,11 +4,13 @@ Spark writes every change to a new folder. A small version file then names the f
 up the table, and readers follow the newest version file::
 
     <path>/_versions/0000000002.json
-    <path>/write=v1-5c0e.../source_file=a.parquet/part-...
-    <path>/write=v2-91ab.../source_file=b.parquet/part-...
+    <path>/_data/write=v1-5c0e.../pickup_date=2024-01-01/part-...
+    <path>/_data/write=v2-91ab.../pickup_date=2024-01-02/part-...
 
-A job that stops before its version file exists has changed nothing. Partitions that a change
-does not touch are neither read nor rewritten, and no stored file is ever altered or removed.
+A job that stops before its version file exists has changed nothing, and no stored file is ever
+altered or removed. Parquet readers skip ``_data``, so one that is pointed at ``<path>`` fails
+instead of counting superseded rows. Version files list every partition, so these tables are
+partitioned by the calendar or not at all.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -23,12 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabstand.sources import files
-from cabstand.sources.partitioned import (
-    partition_folders,
-    pick_folders,
-    read_folders,
-    write_partitioned,
-)
+from cabstand.sources.partitioned import partition_folders, read_folders, write_partitioned
 
 _WHOLE_TABLE = ""
 _WRITE_FOLDER = re.compile(r"write=v(?P<number>\d+)-\w+")
@@ -36,12 +34,17 @@ _WRITE_FOLDER = re.compile(r"write=v(?P<number>\d+)-\w+")
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each partition, and notes of the job that wrote it."""
+    """One state of a table: the folders of each partition, and notes of the job that wrote it."""
 
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, str] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Collection | None = None) -> list[str]:
+        """The folders of the given partitions, or of all."""
+        wanted = self.folders if partitions is None else set(map(str, partitions))
+        return [folder for value in sorted(wanted) for folder in self.folders.get(value, [])]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -53,51 +56,57 @@ class VersionedTable:
     partition_by: str | None = None
 
     def current(self) -> Version:
-        """The newest published version; number 0 if the table was never written."""
-        return next(iter(self._newest(1)), Version())
+        """The newest published version; number 0 if the table was never written.
+
+        Versions are numbered without gaps, so a few probes find it however many there are.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return self.version(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1)
+
+    def version(self, number: int) -> Version:
+        """A published version, or the empty one for 0."""
+        if not number:
+            return Version()
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions."""
-        folders = self.current().folders
-        wanted = folders.values() if partitions is None else pick_folders(folders, partitions)
-        return read_folders(self.spark, self.path, wanted, self.schema)
+        return self.read_version(self.current(), partitions)
 
-    def read_version(self, version: Version) -> DataFrame:
+    def read_version(self, version: Version, partitions: Collection | None = None) -> DataFrame:
         """The rows of a staged or earlier version."""
-        return read_folders(self.spark, self.path, version.folders.values(), self.schema)
+        return read_folders(self.spark, self._data, version.folders_of(partitions), self.schema)
 
     def stage(self, rows: DataFrame, **notes: str) -> Version:
         """Write ``rows`` as the table's next content without showing them to readers yet."""
         number = self.current().number + 1
-        return Version(number, self._write(rows, number), notes)
+        write = f"write=v{number}-{uuid.uuid4().hex}"
+        target = files.join(self._data, write)
+        if self.partition_by is None:
+            rows.to(self.schema).write.parquet(target)
+            return Version(number, {_WHOLE_TABLE: [write]}, notes)
+        write_partitioned(rows.to(self.schema), self.partition_by, target)
+        folders = {value: [folder] for value, folder in self._partitions_in(write).items()}
+        return Version(number, folders, notes)
 
     def publish(self, version: Version) -> None:
         """Switch readers to a staged version. Fails if another writer published meanwhile."""
-        path = files.join(self.path, "_versions", f"{version.number:010d}.json")
-        files.create_text(self.spark, path, json.dumps(asdict(version), indent=1))
+        text = json.dumps(asdict(version), indent=1)
+        files.create_text(self.spark, self._version_file(version.number), text)
 
     def replace_all(self, rows: DataFrame, **notes: str) -> None:
         """Make ``rows`` the whole content of the table."""
         self.publish(self.stage(rows, **notes))
 
-    def replace_partitions(
-        self, rows: DataFrame, *, clear: Collection = (), arranged: bool = False
-    ) -> None:
-        """Replace the partitions that occur in ``rows``, and empty the others of ``clear``."""
-        base = self.current()
-        written = self._write(rows, base.number + 1, arranged=arranged)
-        self.publish(Version(base.number + 1, _without(base.folders, clear) | written))
-
-    def drop_partitions(self, partitions: Collection) -> None:
-        """Take whole partitions out of the table, without reading or writing any rows."""
-        base = self.current()
-        remaining = _without(base.folders, partitions)
-        if remaining != base.folders:
-            self.publish(Version(base.number + 1, remaining))
-
     def data_folders(self) -> list[str]:
         """The folders of the current version, which any Parquet reader can be pointed at."""
-        return sorted(files.join(self.path, folder) for folder in self.current().folders.values())
+        return [files.join(self._data, folder) for folder in self.current().folders_of()]
 
     def stale_folders(self, keep_versions: int = 1) -> list[str]:
         """The folders that the newest ``keep_versions`` do not use, for a retention job to free.
@@ -106,41 +115,44 @@ class VersionedTable:
         """
         if keep_versions < 1:
             raise ValueError("At least the current version must be kept.")
-        kept = self._newest(keep_versions)
-        used = {folder for version in kept for folder in version.folders.values()}
+        newest = self.current().number
+        kept = map(self.version, range(newest + 1)[-keep_versions:])
+        used = {folder for version in kept for folder in version.folders_of()}
         partly_used = {folder.partition("/")[0] for folder in used} - used
         stale = []
-        for write in files.list_names(self.spark, self.path):
+        for write in files.list_names(self.spark, self._data):
             name = _WRITE_FOLDER.fullmatch(write)
-            if not name or not kept or int(name["number"]) > kept[-1].number:
+            if not name or int(name["number"]) > newest:
                 continue
             if write in partly_used:
                 stale += set(self._partitions_in(write).values()) - used
             elif write not in used:
                 stale.append(write)
-        return sorted(files.join(self.path, folder) for folder in stale)
-
-    def _newest(self, count: int) -> list[Version]:
-        folder = files.join(self.path, "_versions")
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        texts = (files.read_text(self.spark, files.join(folder, name)) for name in names[-count:])
-        return [Version(**json.loads(text)) for text in texts]
-
-    def _write(self, rows: DataFrame, number: int, *, arranged: bool = False) -> dict[str, str]:
-        folder = f"write=v{number}-{uuid.uuid4().hex}"
-        target = files.join(self.path, folder)
-        rows = rows.to(self.schema)
-        if self.partition_by is None:
-            rows.write.parquet(target)
-            return {_WHOLE_TABLE: folder}
-        write_partitioned(rows, self.partition_by, target, arranged=arranged)
-        return self._partitions_in(folder)
+        return sorted(files.join(self._data, folder) for folder in stale)
 
-    def _partitions_in(self, write: str) -> dict[str, str]:
-        names = partition_folders(self.spark, files.join(self.path, write), self.partition_by)
-        return {value: files.join(write, name) for value, name in names.items()}
+    def on_top(self, staged: Version, clear: Collection = ()) -> Version:
+        """``staged`` completed by the current partitions that it lacks, except those of ``clear``."""
+        dropped = set(map(str, clear))
+        kept = {value: own for value, own in self.current().folders.items() if value not in dropped}
+        return Version(staged.number, kept | staged.folders, staged.notes)
+
+    def replace_partitions(self, rows: DataFrame, *, clear: Collection = ()) -> None:
+        """Replace the partitions that occur in ``rows``, and empty the others of ``clear``."""
+        self.publish(self.on_top(self.stage(rows), clear))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their partitions."""
+        staged, stored = self.stage(rows), self.current()
+        longer = {value: stored.folders_of([value]) + new for value, new in staged.folders.items()}
+        self.publish(Version(staged.number, stored.folders | longer))
 
-def _without(folders: dict[str, str], partitions: Collection) -> dict[str, str]:
-    dropped = set(map(str, partitions))
-    return {value: folder for value, folder in folders.items() if value not in dropped}
+    @property
+    def _data(self) -> str:
+        return files.join(self.path, "_data")
+
+    def _version_file(self, number: int) -> str:
+        return files.join(self.path, "_versions", f"{number:010d}.json")
+
+    def _partitions_in(self, write: str) -> dict[str, str]:
+        names = partition_folders(self.spark, files.join(self._data, write), self.partition_by)
+        return {value: files.join(write, name) for value, name in names.items()}

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType
 
-from cabstand.operators.conform import conform
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.operators.rules import RuleSet
-from cabstand.operators.validation import new_files
-from cabstand.plans.incremental import IncrementalJob, LoadReport
-from cabstand.schemas import TRIP_COLUMNS, TRIPS
+from cabstand.plans.incremental import IncrementalJob
+from cabstand.schemas import BIGINT, STRING, TIMESTAMP, struct_of
 from cabstand.sources import files
 from cabstand.sources.inbox import FolderInbox, entry_name, path_below
 from cabstand.sources.lookup import read_zones
 from cabstand.streaming.runner import Schedule, file_reader
 
-log = logging.getLogger(__name__)
+_ARRIVALS = struct_of(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BinaryType())
 
 
 def start_ingest(
@@ -33,78 +28,37 @@ def start_ingest(
     schedule: Schedule,
     *,
     rules: RuleSet | None = None,
-    schema: StructType = TRIPS,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Validate, clean, enrich and store each arriving file once, and record it in the manifest.
 
-    Outbox and state are those of the batch job, and either can take over from the other. A file,
-    or a folder of parts, must be moved into the inbox complete. One that is damaged or does not
-    fit the declared ``schema`` does not stop the stream: the batch job then deals with all waiting
-    files. A stream sees each path once, so the repaired copy of a rejected file is left to the
-    batch job too.
+    The stream carries the arriving files, not their rows: one schema for all rows would misread
+    some layouts without an error. Each batch loads its files as the batch job does, so both give
+    the same outbox and manifest, and either can take over from the other.
+
+    Spark announces each path only once. So rejected files are tried again at the start and with
+    every batch, until a repaired copy loads; they are logged again only for a new reason.
     """
 
-    def load(batch: DataFrame) -> None:
+    def new_job() -> IncrementalJob:
         zones = ZoneLookup(read_zones(spark, lookup))
-        job = IncrementalJob(spark, FolderInbox(spark, inbox), zones, outbox, state, rules)
-        _load_batch(batch, job)
-
-    # A batch cannot prune its source later, and only the caller's own rules may need all columns.
-    columns = TRIP_COLUMNS if rules is None else TRIPS.names
-    trips = _read_inbox(spark, inbox, schema, files_per_batch)
-    return schedule.start(trips.select(*columns, "_read_again"), load)
-
-
-def _load_batch(batch: DataFrame, job: IncrementalJob) -> None:
-    """Load the files of one batch. A replayed batch finds them in the manifest."""
-    try:
-        new = _new_arrivals(batch, job.manifest.entries())
-    except Py4JJavaError as failure:
-        misfits = job.inbox.read_errors(failure)
-        if not misfits:
-            raise
-        log.warning("The stream cannot read %s; the batch job takes over.", ", ".join(misfits))
-        job.run()
-        return
-
-    report = LoadReport()
-    valid = job.screen(sorted(new), report)
-    if not valid:
-        return
-    row_counts = {name: new[name].row_count for name in valid if not new[name].read_again}
-    raw = batch.filter(F.col("source_file").isin(list(row_counts))).drop("_read_again")
-    if folders := [name for name in valid if new[name].read_again]:
-        raw = raw.union(job.inbox.read(folders).select(raw.columns))
-        row_counts |= job.inbox.row_counts(folders)
-    job.commit(raw, row_counts, report)
+        return IncrementalJob(spark, FolderInbox(spark, inbox), zones, outbox, state, rules)
 
-
-def _new_arrivals(batch: DataFrame, manifest: DataFrame) -> dict[str, Row]:
-    """The ``row_count`` and ``read_again`` of each file in the batch that is not loaded yet."""
-    arrived = batch.groupBy(F.col("source_file").alias("filename")).agg(
-        F.count("*").alias("row_count"), F.bool_or("_read_again").alias("read_again")
-    )
-    return {file.filename: file for file in new_files(arrived, manifest).collect()}
-
-
-def _read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None
-) -> DataFrame:
-    """Stream the rows of the arriving files, with the standard columns.
-
-    ``_read_again`` marks a folder of parts that has to be read from the inbox as a whole, because
-    a limited batch may hold only some of its parts, or its rows need numbering across them.
-    """
-    pattern = files.join(files.escape_glob(inbox), "*.parquet")
-    delivered = file_reader(spark, schema, files_per_batch).parquet(pattern)
-    path = path_below(spark, inbox, F.col("_metadata.file_path"))
-    is_unnumbered = F.col("row_index").isNull()
-    may_be_cut = F.lit(files_per_batch is not None)
-    return conform(delivered).withColumns(
-        {
-            "source_file": entry_name(path),
-            "row_index": F.coalesce("row_index", "_metadata.row_index"),
-            "_read_again": (may_be_cut | is_unnumbered) & path.contains("/"),
-        }
-    )
+    def load(batch: DataFrame) -> None:
+        job = new_job()
+        names, rejected = job.pending(), job.standing_rejections()
+        parts = dict(batch.groupBy("filename").count().collect())
+        # A batch that is not full has caught up, and also takes what Spark never announces.
+        if sum(parts.values()) == files_per_batch:
+            names = [name for name in names if name in parts or name in rejected]
+        job.load(names, already_logged=rejected)
+
+    job = new_job()
+    rejected = job.standing_rejections()
+    job.load(sorted(rejected), already_logged=rejected)
+
+    files.make_folder(spark, inbox)
+    reader = file_reader(spark, _ARRIVALS, files_per_batch).option("ignoreMissingFiles", True)
+    arrivals = reader.format("binaryFile").load(files.escape_glob(inbox))
+    name = entry_name(path_below(spark, inbox, F.col("_metadata.file_path")))
+    return schedule.start(arrivals.select(name.alias("filename")), load)

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from cabstand.schemas import TRIPS
 from cabstand.session import prepare
+from cabstand.sources import files
+from cabstand.sources.footers import inspect_entries
 
 # By default Spark skips a file that is a week older than the newest, as a held-back one may be.
 _MAX_FILE_AGE = "36500d"
@@ -53,5 +55,13 @@ def file_reader(
 def read_trip_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, whose rows have the standard columns."""
+    """Stream the Parquet files that arrive in ``folder``, which have the standard columns and types.
+
+    Spark would read decimals under those types as whole numbers, so the stream refuses to start on
+    a folder that has any. Files of any layout belong into the inbox of ``start_ingest``.
+    """
+    for name, entry in inspect_entries(spark, folder, files.list_names(spark, folder)).items():
+        for column, kind in entry.layout.columns() or []:
+            if column.lower() in TRIPS.names and kind.startswith("decimal"):
+                raise ValueError(f"{name} holds {column} as {kind}, not in the standard type.")
     return file_reader(spark, TRIPS, files_per_batch).parquet(folder)

@@ -12,20 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from cabstand.functions.logic import holds
 from cabstand.functions.times import HOUR, MINUTE, seconds_between, slot_start
 from cabstand.functions.trips import as_int, has_negative_amount, has_revenue, is_too_fast, is_zone
-from cabstand.operators.dedup import keep_first
 from cabstand.operators.enrich import ZoneLookup
 from cabstand.schemas import DATE, ORIGIN, PICKUP, TRIPS, struct_of
 from cabstand.session import tasks_per_wave, temporary_setting
-from cabstand.sources.tables import partition_sizes, small_table
-from cabstand.sources.versioned import VersionedTable
+from cabstand.sources.keyed import KeyedTable
+from cabstand.sources.tables import small_table
 from cabstand.streaming.runner import Schedule
 
 
 class LiveTotals(ABC):
     """A streaming aggregation per ``subject`` and ``period``, mirrored into a stored table.
 
-    Spark keeps the running totals and emits those that a batch changed. They replace their stored
-    rows, so a replayed batch does no harm, and only the months that changed are rewritten.
+    Spark keeps the running totals and emits those that a batch changed. Only those are written.
+    They supersede their stored rows, so a replayed batch does no harm.
     """
 
     subject: ClassVar[str]
@@ -33,7 +32,8 @@ class LiveTotals(ABC):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         totals = self.aggregate(small_table(spark, [], TRIPS)).schema.toNullable()
-        self.table = VersionedTable(spark, path, struct_of(*totals, month=DATE), "month")
+        key = (self.period, self.subject)
+        self.table = KeyedTable(spark, path, struct_of(*totals, month=DATE), key, "month")
 
     @abstractmethod
     def aggregate(self, trips: DataFrame) -> DataFrame:
@@ -49,18 +49,10 @@ class LiveTotals(ABC):
 
     def totals(self) -> DataFrame:
         """The stored totals."""
-        return self.table.read().drop("month")
+        return self.table.read().drop("month", "written_in")
 
     def _store(self, changed: DataFrame) -> None:
-        # Cached so that the aggregation, which updates Spark's state, runs once per batch.
-        changed = changed.withColumn("month", F.trunc(self.period, "month")).persist()
-        try:
-            stored = self.table.read(partition_sizes(changed, "month"))
-            old, new = stored.withColumn("_age", F.lit(1)), changed.withColumn("_age", F.lit(0))
-            keys = [self.period, self.subject]
-            self.table.replace_partitions(keep_first(old.unionByName(new), keys, ["_age"]))
-        finally:
-            changed.unpersist()
+        self.table.put(changed.withColumn("month", F.trunc(self.period, "month")))
 
 
 class HourlyDemand(LiveTotals):

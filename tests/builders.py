@@ -70,6 +70,20 @@ def stored_files(folder: str | Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
 
 
+def stored_rows(folder: str | Path) -> int:
+    """The rows of all Parquet files below a folder, superseded or not."""
+    return sum(pq.read_metadata(Path(folder) / name).num_rows for name in stored_files(folder))
+
+
+def damage_column(path: Path, name: str) -> None:
+    """Overwrite the pages of one column, leaving the footer sound. The damage is made up."""
+    footer, content = pq.read_metadata(path), bytearray(path.read_bytes())
+    chunk = footer.row_group(0).column(footer.schema.names.index(name))
+    start = chunk.dictionary_page_offset or chunk.data_page_offset
+    content[start : start + chunk.total_compressed_size] = b"\xff" * chunk.total_compressed_size
+    path.write_bytes(content)
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

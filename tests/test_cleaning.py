@@ -12,7 +12,13 @@ from cabstand.functions.trips import rounded_trip_minutes
 from cabstand.operators.cleaning import clean, label_dropped
 from cabstand.operators.enrich import ZoneLookup, to_file_outbox_rows
 from cabstand.operators.rules import lenient_rules, strict_rules
-from cabstand.plans.quality_gates import AuditError, audit, publish_if_clean, quarantine
+from cabstand.plans.quality_gates import (
+    AuditError,
+    audit,
+    publish_if_clean,
+    quarantine,
+    replay_quarantine,
+)
 from cabstand.schemas import DROPOFF, FILE_OUTBOX, PICKUP, TRIPS, ZONES
 from cabstand.sources.tables import read_table, small_table
 from cabstand.sources.versioned import VersionedTable
@@ -140,6 +146,23 @@ def test_quarantine_stores_every_row_once_with_its_raw_columns(spark, awkward_di
     assert values(stored.kept, "row_index") == values(clean(trips, strict_rules()), "row_index")
 
 
+def test_lifting_a_rule_readmits_rows_and_displaces_their_later_copies(spark, tmp_path):
+    trips = [trip(0, passenger_count=None), trip(0), trip(1, passenger_count=0, total_amount=-1)]
+    trips += [trip(1), trip(2)]
+    stored = quarantine(trips_frame(spark, trips), strict_rules(), str(tmp_path / "first"))
+    stored, moved = replay_quarantine(stored, strict_rules(), "passengers", str(tmp_path / "second"))
+
+    movements = [(0, "readmitted"), (1, "displaced"), (3, "displaced")]
+    assert values(moved, "row_index", "movement") == movements
+    assert values(stored.kept, "row_index") == [0, 4]
+    reasons = [(1, "duplicate"), (2, "amount"), (3, "duplicate")]
+    assert values(stored.quarantined, "row_index", "reason") == reasons
+    _, moved = replay_quarantine(stored, strict_rules(), "passengers", str(tmp_path / "third"))
+    assert moved.isEmpty()
+    with pytest.raises(ValueError, match="No rule"):
+        strict_rules().without("tips")
+
+
 def test_the_audit_counts_broken_rules_and_repeated_keys(spark):
     trips = [trip(0), trip(0), trip(0, total_amount=-1), trip(1, trip_distance=None), trip(2)]
     report = audit(trips_frame(spark, trips), strict_rules())

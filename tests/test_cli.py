@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cabstand.cli import main
+from cabstand.plans.incremental import run_incremental
 from cabstand.sources.outbox import compacted_outbox
 from tests.builders import trip, values, write_lookup
 
@@ -42,6 +43,9 @@ def test_load_replace_rename_and_compact(spark, depot, run, tmp_path):
     run("compact", "outbox", f"--target={tmp_path / 'compacted'}")
     compacted = compacted_outbox(spark, str(tmp_path / "compacted")).read()
     assert values(compacted, "pickup_zone") == ["New Pier"] * 3
+    target = f"--target={tmp_path / 'compacted'}"
+    assert spark.read.parquet(*run("folders", "", target).splitlines()).count() == 3
+    assert run("folders", "", target, "--stale") == ""
 
 
 def test_a_rebuild_prints_its_summary_and_the_comparison(depot, run):
@@ -55,7 +59,7 @@ def test_late_files_are_merged_into_a_rebuilt_outbox(spark, depot, run):
     depot.deliver("a.parquet", [trip(0)])
     assert "BroadcastHashJoin" in run("rebuild", "inbox lookup outbox state", "--explain")
     depot.deliver("b.parquet", [trip(0), trip(1)])
-    depot.deliver("bad.parquet", [trip(2)], without=["fare_amount"])
+    depot.deliver("bad.parquet", [trip(2)], without=["total_amount"])
     with pytest.raises(SystemExit, match="bad.parquet"):
         run("merge-late", "inbox lookup outbox", "b.parquet", "bad.parquet")
 
@@ -65,17 +69,24 @@ def test_late_files_are_merged_into_a_rebuilt_outbox(spark, depot, run):
 
 
 @pytest.mark.parametrize("command", ["ingest", "stream"])
-def test_own_rules_apply_and_any_reader_can_follow_the_folders(spark, depot, run, command):
+def test_own_rules_apply_and_any_reader_can_open_the_outbox(spark, depot, run, command):
     trips = [trip(0, tip_amount=2), trip(1, tip_amount=0), trip(2, tip_amount=2, trip_distance=40)]
     depot.deliver("a.parquet", trips)
     options = ["--max-speed-mph=60", "--require=tipped: tip_amount > 0"]
     if command == "stream":
         options.append(f"--checkpoint={depot.state}/progress")
     run(command, "inbox lookup outbox state", *options)
+    assert values(spark.read.parquet(depot.outbox_path), "trip_distance") == [5]
 
-    folders = run("folders", "outbox").splitlines()
-    assert values(spark.read.parquet(*folders), "trip_distance") == [5]
-    assert run("folders", "outbox", "--stale") == ""
+
+def test_an_appended_outbox_is_taken_over_without_its_manifest(depot, run, tmp_path):
+    depot.deliver("a.parquet", [trip(0), trip(0)])
+    old = [str(tmp_path / name) for name in ("old outbox", "lost state")]
+    run_incremental(depot.spark, depot.inbox, depot.lookup, *old)
+    run("recover", "inbox outbox state", f"--appended={old[0]}")
+    assert values(depot.manifest.entries(), "filename", "row_count") == [("a.parquet", 2)]
+    assert "0 loaded" in run("ingest")
+    assert depot.outbox.read().count() == 1
 
 
 def test_reports_run_on_a_landed_installation(spark, depot, run, tmp_path):

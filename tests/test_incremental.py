@@ -16,11 +16,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.schemas import DROPOFF, FILE_OUTBOX, PICKUP
-from cabstand.sources import files, footers
+from cabstand.sources import files, footers, state
+from cabstand.sources.by_file import TableByFile
 from cabstand.sources.inbox import FolderInbox
 from cabstand.sources.state import Manifest
-from cabstand.sources.versioned import VersionedTable
-from tests.builders import Stop, stop_at, stored_files, trip, values
+from tests.builders import Stop, damage_column, stop_at, stored_files, stored_rows, trip, values
 
 
 def test_a_missing_inbox_means_no_work(depot):
@@ -70,7 +70,7 @@ def test_only_parquet_entries_directly_in_the_inbox_count(depot):
 
 
 def test_unusual_names_are_kept_exactly(depot):
-    stems = ["a b+c 100%", "a%20b", "[1]", "1", "{x,y}", "*", "k=v", "märz", "q?#'\"", "x" * 150]
+    stems = ["a b+c 100%", "a%20b", "[1]", "1", "{x,y}", "*", "k=v", "märz", "q?#'\"", "x" * 242]
     names = sorted(f"{stem}.parquet" for stem in stems)
     for name in names:
         depot.deliver(name, [trip()])
@@ -173,7 +173,7 @@ def test_files_of_different_layouts_load_in_one_run(depot):
     ) == [(1, 5.0, 30.0), (2, 1.1, 10.0), (3, 1.1, 20.0)]
 
 
-def test_many_files_need_one_schema_lookup_per_layout(spark, depot, monkeypatch):
+def test_many_files_need_one_schema_lookup_per_layout(spark, depot):
     for number in range(6):
         depot.deliver(f"plain {number}%.parquet", [trip(number)])
         depot.deliver(f"short {number}.parquet/part.parquet", [trip()], without=["fare_amount"])
@@ -182,23 +182,40 @@ def test_many_files_need_one_schema_lookup_per_layout(spark, depot, monkeypatch)
     # The damaged content is made up for the test.
     depot.deliver("damaged.parquet", []).write_bytes(b"not a Parquet file")
     names = files.list_names(spark, depot.inbox)
-    one_by_one = footers.read_layouts(spark, depot.inbox, names)
+    one_by_one = {name: footers.inspect_entries(spark, depot.inbox, [name])[name] for name in names}
 
-    monkeypatch.setattr(footers, "MAX_SINGLE_LOOKUPS", 0)
-    with patch.object(files, "escape_glob", wraps=files.escape_glob) as opened:
-        assert footers.read_layouts(spark, depot.inbox, names) == one_by_one
-    assert opened.call_count == 4
-    unreadable = [name for name, layout in one_by_one.items() if layout.error]
+    with patch.object(footers, "_layout_of", wraps=footers._layout_of) as lookup:
+        assert footers.inspect_entries(spark, depot.inbox, names) == one_by_one
+    assert lookup.call_count == 3
+    unreadable = [name for name, entry in one_by_one.items() if entry.layout.error]
     assert unreadable == ["damaged.parquet", "mixed.parquet"]
 
+    # On a file system that only Spark can open, the executors find no footer.
+    with patch.object(footers, "_footers_from_executors", return_value={}):
+        assert footers.inspect_entries(spark, depot.inbox, names) == one_by_one
 
-def test_a_file_that_spark_would_skip_is_rejected_in_a_long_inbox_too(depot, monkeypatch):
-    monkeypatch.setattr(footers, "MAX_SINGLE_LOOKUPS", 0)
-    for name in ("A.parquet", "_a.parquet", ".a.parquet", "b.parquet", "c.parquet", "d.parquet"):
+
+@pytest.mark.parametrize("backlog", [3, 70])
+def test_a_verdict_does_not_depend_on_the_length_of_the_backlog(depot, backlog):
+    good = {f"good {number}.parquet": 1 for number in range(backlog)}
+    for name in [*good, "_a.parquet", ".a.parquet", "12:00.parquet", "mixed.parquet/0.parquet"]:
         depot.deliver(name, [trip()])
+    in_flight = depot.deliver("a.parquet/part-0.parquet._COPYING_", [trip(0), trip(1)])
+    depot.deliver("mixed.parquet/1.parquet", [trip(1)], columns={PICKUP: pa.array(["noon"])})
+    depot.deliver("no rows.parquet", [])
+    depot.deliver("no bytes.parquet", []).write_bytes(b"")
+    damage_column(depot.deliver("damaged.parquet", [trip()]), "tip_amount")
+
     report = depot.ingest()
-    assert list(report.rejected) == [".a.parquet", "_a.parquet"]
-    assert list(report.loaded.values()) == [1] * 4
+    repairable = {"a.parquet": 2, "damaged.parquet": 1, "mixed.parquet": 2, "no bytes.parquet": 1}
+    assert report.loaded == good | {"no rows.parquet": 0}
+    assert report.rejected.keys() == {".a.parquet", "_a.parquet", "12:00.parquet", *repairable}
+
+    in_flight.rename(in_flight.with_suffix(""))
+    for name in ("damaged.parquet", "mixed.parquet/1.parquet", "no bytes.parquet"):
+        depot.deliver(name, [trip(1)])
+    assert depot.ingest().loaded == repairable
+    assert depot.outbox.read().count() == backlog + 6
 
 
 def test_times_in_nanoseconds_are_loaded_but_plain_numbers_are_not(depot):
@@ -213,16 +230,38 @@ def test_times_in_nanoseconds_are_loaded_but_plain_numbers_are_not(depot):
     stored = values(depot.outbox.read(), F.col(PICKUP).cast("string"), "trip_duration_minutes")
     assert stored == [("2024-01-01 12:00:00.999999", 10.0)]
     assert SparkSession.builder.getOrCreate() is depot.spark
+    assert depot.spark.conf.get(footers.NANOSECONDS_AS_NUMBERS) == "false"
 
 
 def test_a_backlog_is_loaded_in_commits_of_limited_size(depot):
     for name, rows in {"a": 1, "b": 2, "c": 5, "d": 1}.items():
         depot.deliver(f"{name}.parquet", map(trip, range(rows)))
     depot.ingest(rows_per_commit=3)
-    assert depot.outbox.current().number == 3
+    assert len(stored_files(Path(depot.state) / "manifest")) == 3
     assert depot.outbox.read().count() == 9
 
 
+def test_a_commit_writes_only_what_it_adds_however_long_the_history(depot):
+    history = {f"{number}.parquet": 1 for number in range(5000)}
+    depot.manifest.record(history, datetime(2024, 1, 1))
+    before = {path for path in Path(depot.state).rglob("*") if path.is_file()}
+    depot.deliver("new.parquet", [trip()])
+    depot.ingest()
+
+    added = {path for path in Path(depot.state).rglob("*") if path.is_file()} - before
+    assert stored_rows(depot.state) == depot.manifest.entries().count() == 5001
+    assert sum(path.stat().st_size for path in added) < 5000
+
+
+def test_the_small_files_of_the_manifest_are_merged_now_and_then(depot, monkeypatch):
+    monkeypatch.setattr(state, "MAX_MANIFEST_FILES", 3)
+    for name in "edcba":
+        depot.manifest.record({name: 1}, datetime(2024, 1, 1))
+    assert values(depot.manifest.entries(), "filename") == list("abcde")
+    assert len(depot.manifest.entries().inputFiles()) < 3
+    assert depot.manifest.last_processed() == "a"
+
+
 def test_the_session_time_zone_has_no_effect(spark, depot):
     clock_change = {PICKUP: datetime(2025, 3, 9, 1, 50), DROPOFF: datetime(2025, 3, 9, 3, 10)}
     depot.deliver("a.parquet", [trip(**clock_change)])
@@ -232,15 +271,17 @@ def test_the_session_time_zone_has_no_effect(spark, depot):
     assert stored == [(date(2025, 3, 9), 80.0)]
 
 
-@pytest.mark.parametrize("commit_no", [1, 2, 3, 4])
-def test_a_run_may_stop_before_any_commit(depot, commit_no):
+@pytest.mark.parametrize("commit", [(TableByFile, "replace_files"), (Manifest, "record")])
+@pytest.mark.parametrize("commit_no", [1, 2])
+def test_a_run_may_stop_before_any_commit(spark, depot, commit, commit_no):
     depot.deliver("a.parquet", [trip(0), trip(1)])
     depot.deliver("b.parquet", [trip(0), trip(0)])
-    with stop_at(VersionedTable, "publish", commit_no), pytest.raises(Stop):
+    with stop_at(*commit, commit_no), pytest.raises(Stop):
         depot.ingest(files_per_commit=1)
     depot.ingest()
 
-    assert values(depot.outbox.read(), "source_file") == ["a.parquet", "a.parquet", "b.parquet"]
+    for stored in (depot.outbox.read(), spark.read.parquet(depot.outbox_path)):
+        assert values(stored, "source_file") == ["a.parquet", "a.parquet", "b.parquet"]
     assert values(depot.manifest.entries(), "filename") == ["a.parquet", "b.parquet"]
     assert depot.ingest().loaded == {}
 

@@ -1,19 +1,23 @@
-"""Rolling back, renaming zones in and compacting the incremental job's outbox."""
+"""Rolling back, renaming zones in, compacting and recovering the incremental job's outbox."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.functions.times import DAY
 from cabstand.operators.enrich import ZoneLookup
-from cabstand.plans import maintenance
+from cabstand.plans import compaction, maintenance
 from cabstand.schemas import FILE_OUTBOX, ZONES
 from cabstand.sources.inbox import FolderInbox
-from cabstand.sources.outbox import compacted_outbox
+from cabstand.sources.outbox import compacted_outbox, file_outbox
 from cabstand.sources.state import Manifest
 from cabstand.sources.tables import small_table
 from cabstand.sources.versioned import VersionedTable
-from tests.builders import ZONE_ROWS, Stop, stop_at, trip, values
+from tests.builders import ZONE_ROWS, Stop, stop_at, stored_files, trip, values
 
 
 @pytest.fixture
@@ -46,47 +50,106 @@ def test_a_replaced_file_is_rolled_back_and_then_loaded_again(loaded):
 
 def test_refreshing_rewrites_only_files_with_outdated_names(spark, loaded):
     newer = ZoneLookup(small_table(spark, [*ZONE_ROWS, (4, "West", "Docks")], ZONES))
-    before = loaded.outbox.current()
+    others = [name for name in FILE_OUTBOX.names if name != "dropoff_zone"]
+    before = values(loaded.outbox.read(), *others)
+    first_files = loaded.outbox.read(["a.parquet"]).inputFiles()
     report = maintenance.refresh_zone_names(loaded.outbox, newer)
 
     assert values(report, *report.columns) == [("a.parquet", 2, 0, 0), ("b.parquet", 3, 1, 1)]
-    assert loaded.outbox.current().folders["a.parquet"] == before.folders["a.parquet"]
+    assert loaded.outbox.read(["a.parquet"]).inputFiles() == first_files
     stored = loaded.outbox.read()
     assert stored.schema == FILE_OUTBOX
     assert values(stored, "dropoff_zone") == ["Docks", "Market", "Market", "Market", None]
-    others = [name for name in stored.columns if name != "dropoff_zone"]
-    assert values(stored, *others) == values(loaded.outbox.read_version(before), *others)
+    assert values(stored, *others) == before
 
-    refreshed = loaded.outbox.current()
+    refreshed = stored_files(loaded.outbox_path)
     assert values(maintenance.refresh_zone_names(loaded.outbox, newer), "changed_rows") == [0, 0]
-    assert loaded.outbox.current() == refreshed
+    assert stored_files(loaded.outbox_path) == refreshed
+
+
+def test_any_parquet_reader_sees_exactly_the_live_rows(spark, depot):
+    def assert_zones(*expected):
+        assert values(spark.read.parquet(depot.outbox_path), "pickup_zone") == list(expected)
+        assert pq.read_table(depot.outbox_path)["pickup_zone"].to_pylist() == list(expected)
+
+    depot.deliver("a.parquet", [trip(0), trip(1)])
+    with stop_at(Manifest, "record"), pytest.raises(Stop):
+        depot.ingest()
+    depot.ingest()
+    assert_zones("Pier", "Pier")
+    renamed = ZoneLookup(small_table(spark, [(1, "East", "Quay")], ZONES))
+    maintenance.refresh_zone_names(depot.outbox, renamed)
+    assert_zones("Quay", "Quay")
+    maintenance.roll_back(depot.outbox, depot.manifest, ["a.parquet"])
+    assert_zones()
+
+
+def test_recovery_keeps_each_latest_load_and_may_be_repeated(spark, loaded, tmp_path):
+    latest = loaded.outbox.read()
+    equal_rows = latest.filter("source_file = 'a.parquet'")
+    older = latest.withColumn("ingested_at", F.lit(datetime(2024, 1, 1)))
+    raw = FolderInbox(spark, loaded.inbox).read(["a.parquet", "b.parquet"])
+    loaded.outbox_path, loaded.state = str(tmp_path / "repaired"), str(tmp_path / "new state")
+    outbox, manifest = file_outbox(spark, loaded.outbox_path), Manifest(spark, loaded.state)
+
+    doubled = latest.union(equal_rows).union(older)
+    found = maintenance.recover_lost_manifest(doubled, raw, outbox, manifest)
+    assert values(found, *found.columns) == [("a.parquet", 2, 6), ("b.parquet", 2, 6)]
+    found = maintenance.recover_lost_manifest(outbox.read(), raw, outbox, manifest)
+    assert values(found, *found.columns) == [("a.parquet", 1, 4), ("b.parquet", 1, 3)]
+    columns = FILE_OUTBOX.names
+    assert values(outbox.read(), *columns) == values(latest.union(equal_rows), *columns)
+    assert values(manifest.entries(), "filename", "row_count") == [("a.parquet", 2), ("b.parquet", 3)]
+    assert loaded.ingest().loaded == {}
+
+
+def test_compaction_rewrites_only_the_dates_that_changed(spark, loaded, tmp_path):
+    compacted = compacted_outbox(spark, str(tmp_path / "compacted"))
+
+    def compact():
+        dates, columns = compaction.compact(loaded.outbox, compacted), FILE_OUTBOX.names
+        assert values(compacted.read(), *columns) == values(loaded.outbox.read(), *columns)
+        return dates
+
+    assert compact() == ["2024-01-01"]
+    first_files = stored_files(compacted.path)
+    assert compact() == []
+    assert stored_files(compacted.path) == first_files
+
+    loaded.deliver("c.parquet", [trip(DAY), trip(2 * DAY)])
+    loaded.deliver("d.parquet", [trip(DAY)])
+    loaded.ingest()
+    assert compact() == ["2024-01-02", "2024-01-03"]
+    maintenance.roll_back(loaded.outbox, loaded.manifest, ["c.parquet"])
+    assert compact() == ["2024-01-02", "2024-01-03"]
+    assert compact() == []
 
 
 def test_compaction_keeps_every_row_in_one_file_per_date(spark, loaded, tmp_path):
     compacted = compacted_outbox(spark, str(tmp_path / "compacted"))
-    maintenance.compact(loaded.outbox, compacted)
+    compaction.compact(loaded.outbox, compacted)
     columns = FILE_OUTBOX.names
     assert values(compacted.read(), *columns) == values(loaded.outbox.read(), *columns)
-    layout = maintenance.layout_by_date(compacted)
+    layout = compaction.layout_by_date(compacted)
     assert values(layout, "trip_count", "source_files", "data_files") == [(5, 2, 1)]
 
 
 def test_compaction_does_not_switch_to_a_copy_that_differs(spark, loaded, tmp_path, monkeypatch):
     stage = VersionedTable.stage
 
-    def stage_wrongly(table, rows):
-        return stage(table, rows.withColumn("passenger_count", F.lit(2)))
+    def stage_wrongly(table, rows, **notes):
+        return stage(table, rows.withColumn("passenger_count", F.lit(2)), **notes)
 
     monkeypatch.setattr(VersionedTable, "stage", stage_wrongly)
     compacted = compacted_outbox(spark, str(tmp_path / "compacted"))
-    with pytest.raises(maintenance.CompactionError):
-        maintenance.compact(loaded.outbox, compacted)
+    with pytest.raises(compaction.CompactionError):
+        compaction.compact(loaded.outbox, compacted)
     assert compacted.read().isEmpty()
 
 
 def test_the_fingerprint_ignores_order_but_not_repeats_or_shifted_nulls(spark):
     def fingerprint(*rows):
-        return maintenance.fingerprint(small_table(spark, rows, ZONES))
+        return compaction.fingerprint(small_table(spark, rows, ZONES))
 
     one, other = (1, "x", None), (1, None, "x")
     assert fingerprint(one, other) == fingerprint(other, one)

@@ -8,14 +8,15 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from cabstand.functions.times import DAY
 from cabstand.plans.monitor import RunMonitor
-from cabstand.plans.rebuild import merge_late_trips, rebuild_dates, run_rebuild
+from cabstand.plans.rebuild import BadFilesError, merge_late_trips, rebuild_dates, run_rebuild
 from cabstand.schemas import PICKUP
 from cabstand.sources.outbox import date_outbox
 from cabstand.sources.state import RunLog, ValidationLog
-from tests.builders import stored_files, trip, trips_frame, values, write_lookup
+from tests.builders import damage_column, stored_files, trip, trips_frame, values, write_lookup
 
 
 def rebuild(depot, *args, **options):
@@ -23,9 +24,8 @@ def rebuild(depot, *args, **options):
 
 
 def test_the_whole_inbox_is_deduplicated_and_stored_by_date(spark, depot):
-    depot.deliver("a.parquet", [trip(0, 100), trip(DAY, dolocationid=None)])
+    depot.deliver("a.parquet", [trip(0, 100), trip(DAY, dolocationid=None)], ["fare_amount"])
     depot.deliver("b.parquet", [trip(0, 100, vendorid=2)])
-    depot.deliver("bad.parquet", [trip()], without=[PICKUP])
     depot.lookup = f"{depot.inbox}/lookup.parquet"
     write_lookup(depot.lookup)
     for _ in range(2):
@@ -43,7 +43,29 @@ def test_the_whole_inbox_is_deduplicated_and_stored_by_date(spark, depot):
         "pickup_date=2024-01-01",
         "pickup_date=2024-01-02",
     }
-    assert values(ValidationLog(spark, depot.state).entries(), "filename") == ["bad.parquet"] * 2
+
+
+@pytest.mark.parametrize("fault", ["cut off", "damaged pages", "missing column"])
+def test_a_bad_file_leaves_the_outbox_unchanged_unless_it_may_be_skipped(spark, depot, fault):
+    depot.deliver("a.parquet", [trip(0)])
+    path = depot.deliver("b.parquet", [trip(1), trip(2)])
+    rebuild(depot, state=depot.state)
+    before = stored_files(depot.outbox_path)
+
+    # The faults are made up for the test.
+    if fault == "cut off":
+        path.write_bytes(path.read_bytes()[:100])
+    elif fault == "damaged pages":
+        damage_column(path, "tip_amount")
+    else:
+        depot.deliver("b.parquet", [trip(1)], without=[PICKUP])
+    with pytest.raises((BadFilesError, Py4JJavaError), match="b.parquet"):
+        rebuild(depot, state=depot.state)
+    assert stored_files(depot.outbox_path) == before
+
+    rebuild(depot, state=depot.state, skip_bad_files=True)
+    assert values(spark.read.parquet(depot.outbox_path), "source_file") == ["a.parquet"]
+    assert values(ValidationLog(spark, depot.state).entries(), "filename") == ["b.parquet"]
 
 
 def test_columns_beyond_the_standard_ones_are_kept(spark, depot):

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cabstand.functions.casts import parse_number, parse_time, vendor_number
+from cabstand.functions.casts import parse_number, parse_time, parse_whole_number, vendor_number
 from cabstand.functions.json_text import json_list
 from cabstand.functions.text import lower_case
 from cabstand.plans.migration import adopt_json_state
 from cabstand.schemas import INT, STRING, ZONES, struct_of
 from cabstand.scratch import scratch_folder
+from cabstand.sources import keyed
 from cabstand.sources.json_state import read_documents
 from cabstand.sources.state import RunLog
-from cabstand.sources.tables import small_table
+from cabstand.sources.tables import read_table, small_table
 from cabstand.sources.versioned import VersionedTable
 from tests.builders import stored_files, trip, values
 
@@ -52,6 +55,20 @@ def test_only_plain_decimals_are_readable(spark):
     assert converted(spark, expected, lambda text: parse_number(text, INT)) == expected
 
 
+def test_whole_numbers_are_read_in_every_printed_form(spark):
+    readable = {"12": 12, "-12.0": -12, "1.2345678E7": 12_345_678, str(2**63 - 1): 2**63 - 1}
+    expected = readable | dict.fromkeys(["12.5", "1.23456785E7", str(2**63), "1.0E99", "x", ""])
+    assert converted(spark, expected, parse_whole_number) == expected
+    in_json = converted(spark, ["[12345678.0]"], lambda text: parse_whole_number(json_list(text)[0]))
+    assert list(in_json.values()) == [12_345_678]
+
+
+def test_a_table_with_decimals_is_converted_and_not_misread(spark, tmp_path):
+    stored = spark.createDataFrame([(Decimal("0.40"),)], "trip_distance decimal(8,2)")
+    stored.write.parquet(str(tmp_path / "trips.parquet"))
+    assert values(read_table(spark, str(tmp_path), "trips"), "trip_distance") == [0.4]
+
+
 def test_vendor_codes_stay_apart(spark):
     codes = ["2", " 2.0", "AAA", "AAA ", "BBB", "", None]
     numbers = converted(spark, codes, lambda code: vendor_number(code, STRING))
@@ -67,6 +84,7 @@ def test_lower_case_covers_every_alphabet(spark):
 def test_a_json_text_must_be_exactly_one_value(spark):
     # The damaged texts are made up for the test.
     damaged = ["[1", "[1]]", "[1] x", "[1][2]", "[1],[2]", "[1,]", "['a']", '"[1]"', "{}", "", None]
+    damaged += ["[1],null] junk", '[1],["end"]]', "[1],[2]] junk"]
     expected = {' \n[1, "\\u00e9", null]\t': ["1", "é", None], "[]": []} | dict.fromkeys(damaged)
     assert converted(spark, expected, json_list) == expected
 
@@ -78,7 +96,7 @@ def test_a_versioned_table_changes_by_partition_and_keeps_old_versions_readable(
 
     table.replace_partitions(small_table(spark, [(4, "a/b", ""), (5, "d", "")], ZONES), clear=["c"])
     assert values(table.read(), "locationid", "borough") == [(1, "01"), (4, "a/b"), (5, "d")]
-    table.drop_partitions(["01", "absent"])
+    table.replace_partitions(small_table(spark, [], ZONES), clear=["01", "absent"])
     assert values(table.read(), "locationid") == [4, 5]
     assert values(table.read(["d", "absent"]), "locationid") == [5]
     assert [Path(folder).name for folder in table.data_folders()] == ["borough=a%2Fb", "borough=d"]
@@ -87,6 +105,30 @@ def test_a_versioned_table_changes_by_partition_and_keeps_old_versions_readable(
     assert first_files.items() <= stored_files(tmp_path).items()
 
 
+def test_a_plain_read_of_a_versioned_table_fails_instead_of_counting_old_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ZONES)
+    for number in range(1, 6):
+        table.replace_all(small_table(spark, [(number, "", "")], ZONES))
+        assert table.current().number == number
+    assert values(spark.read.parquet(*table.data_folders()), "locationid") == [5]
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(str(tmp_path))
+
+
+def test_a_keyed_table_keeps_the_newest_rows_and_folds_its_layers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 2)
+    table = keyed.KeyedTable(spark, str(tmp_path), ZONES, ["locationid"], "borough")
+    table.put(small_table(spark, [(1, "a", "first"), (2, "a", "first"), (3, "b", "first")], ZONES))
+    for name in ("second", "third", "fourth", "fifth"):
+        table.put(small_table(spark, [(1, "a", name)], ZONES))
+        assert values(table.read(), "locationid", "zone_name") == [
+            (1, name),
+            (2, "first"),
+            (3, "first"),
+        ]
+        assert len(table.layers.current().folders["a"]) <= 3
+
+
 def test_only_folders_that_no_reader_or_writer_needs_are_stale(spark, tmp_path):
     def rows(*boroughs):
         return small_table(spark, [(1, borough, "") for borough in boroughs], ZONES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from cabstand.functions.times import DAY, HOUR, MINUTE
 from cabstand.plans.trip_tables import FirstSeenTrips, LatestTrips
-from cabstand.schemas import INBOX_FILES
+from cabstand.schemas import FILE_OUTBOX, INBOX_FILES, PICKUP
 from cabstand.sources.partitioned import PartitionedTable
 from cabstand.sources.state import Manifest
 from cabstand.sources.tables import small_table
@@ -23,7 +24,7 @@ from cabstand.streaming.runner import Schedule, read_trip_stream
 from cabstand.streaming.totals import BusySpells, HourlyDemand, VendorQuality
 from cabstand.streaming.trips import RefundLedger, start_dedup, start_refunds, start_upsert
 from tests.awkward_tables import SCHEMAS
-from tests.builders import numbered, stop_at, trip, values
+from tests.builders import NOON, Depot, numbered, stop_at, stored_rows, trip, values
 
 FAR_FUTURE = 6000 * DAY
 
@@ -93,6 +94,52 @@ def test_files_that_do_not_fit_the_declared_schema_do_not_stop_the_stream(depot)
     assert values(depot.validation_log.entries(), "filename") == ["damaged.parquet"]
 
 
+def deliver_every_layout(depot):
+    trips = [trip(start) for start in range(3)]
+    decimals = [Decimal(text) for text in ("0.40", "2.50", "5.00")]
+    for digits in (8, 12, 20):
+        distances = {"trip_distance": pa.array(decimals, pa.decimal128(digits, 2))}
+        path = depot.deliver(f"decimal {digits}.parquet", trips, columns=distances)
+        pq.write_table(pq.read_table(path), path, store_decimal_as_integer=True)
+    narrow = {
+        "trip_distance": pa.array([0.5, 2.5, 5.0], pa.float32()),
+        "passenger_count": pa.array([1, 2, 3], pa.int8()),
+        "pulocationid": pa.array([1, 2, 3], pa.int16()),
+    }
+    depot.deliver("narrow.parquet", trips, columns=narrow)
+    depot.deliver("nanos.parquet", [trip()], columns={PICKUP: pa.array([NOON], pa.timestamp("ns"))})
+    depot.deliver("empty.parquet", [])
+    depot.deliver("t_2024-01-01T00:00.parquet", trips)
+    depot.deliver("repaired.parquet", trips, without=[PICKUP])
+
+
+def test_the_stream_and_the_batch_job_store_the_same_for_every_layout(spark, tmp_path_factory):
+    def outcome(load):
+        depot = Depot(spark, tmp_path_factory.mktemp("depot"))
+        deliver_every_layout(depot)
+        load(depot)
+        depot.deliver("repaired.parquet", [trip()])
+        load(depot)
+        return {
+            "trips": values(depot.outbox.read(), *FILE_OUTBOX.names[:-1]),
+            "distances": set(values(depot.outbox.read(), "trip_distance")),
+            "loaded": dict(values(depot.manifest.entries(), "filename", "row_count")),
+            "rejected": set(values(depot.validation_log.entries(), "filename")),
+        }
+
+    streamed = outcome(stream_inbox)
+    assert streamed == outcome(Depot.ingest)
+    assert (len(streamed["trips"]), streamed["distances"]) == (14, {0.4, 0.5, 2.5, 5.0})
+    assert (streamed["loaded"]["empty.parquet"], streamed["loaded"]["repaired.parquet"]) == (0, 1)
+    assert streamed["rejected"] == {"repaired.parquet", "t_2024-01-01T00:00.parquet"}
+
+
+def test_a_stream_of_standard_rows_refuses_decimals(spark, depot):
+    depot.deliver("a.parquet", [trip()], columns={"trip_distance": pa.array([Decimal("0.40")])})
+    with pytest.raises(ValueError, match="trip_distance"):
+        read_trip_stream(spark, depot.inbox)
+
+
 @pytest.mark.parametrize("after_recording", [False, True])
 def test_the_stream_takes_over_from_the_batch_job_and_survives_a_stop(depot, after_recording):
     depot.deliver("a.parquet", [trip()])
@@ -158,6 +205,15 @@ def test_late_rows_correct_their_hour_and_replays_do_not_count_twice(spark, zone
     ]
 
 
+@pytest.mark.parametrize(("totals", "changed"), [(HourlyDemand, 1), (VendorQuality, 4), (BusySpells, 1)])
+def test_a_batch_writes_only_the_totals_that_it_changes(spark, tmp_path, totals, changed):
+    feed = Feed(spark, tmp_path, totals(spark, str(tmp_path / "totals")).start)
+    feed.send(*(trip(hour * HOUR) for hour in range(500)))
+    before = stored_rows(tmp_path / "totals")
+    feed.send(trip(1))
+    assert stored_rows(tmp_path / "totals") == before + changed
+
+
 def test_a_trip_counts_in_the_four_periods_that_hold_it(spark, tmp_path):
     quality = VendorQuality(spark, str(tmp_path / "quality"))
     feed = Feed(spark, tmp_path, quality.start)

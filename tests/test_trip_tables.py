@@ -13,7 +13,7 @@ from cabstand.plans.trip_tables import FirstSeenTrips, LatestTrips, revision_his
 from cabstand.schemas import INBOX_FILES
 from cabstand.sources.tables import small_table
 from cabstand.sources.versioned import VersionedTable
-from tests.builders import Stop, stop_at, stored_files, trip, trips_frame, values
+from tests.builders import Stop, stop_at, stored_files, stored_rows, trip, trips_frame, values
 
 
 @pytest.fixture
@@ -60,7 +60,7 @@ def test_the_latest_delivery_wins_in_whatever_order_files_are_merged(spark, inbo
 def test_a_merge_is_atomic_repeatable_and_spares_other_dates(spark, inbox, tmp_path):
     table = LatestTrips(spark, str(tmp_path))
     table.upsert(trips_frame(spark, [trip(day * DAY, source_file="z") for day in (0, 1)]), inbox)
-    first_date = table.table.current().folders["2024-01-01"]
+    first_date = table.table.layers.current().folders["2024-01-01"]
     amended = trips_frame(spark, [trip(day * DAY, source_file="a") for day in (1, 2)])
 
     with stop_at(VersionedTable, "publish"), pytest.raises(Stop):
@@ -73,14 +73,23 @@ def test_a_merge_is_atomic_repeatable_and_spares_other_dates(spark, inbox, tmp_p
         ("a", "updated"),
         ("z", "kept"),
     ]
-    assert table.table.current().folders["2024-01-01"] == first_date
+    assert table.table.layers.current().folders["2024-01-01"] == first_date
 
-    stored = values(table.table.read(), *table.table.schema.names)
+    stored = values(table.table.read(), *table.table.layers.schema.names)
     table.upsert(amended, inbox)
-    assert values(table.table.read(), *table.table.schema.names) == stored
+    assert values(table.table.read(), *table.table.layers.schema.names) == stored
     assert set(values(table.read_with_actions(), "merge_action")) == {"kept"}
 
 
+def test_a_merge_writes_only_the_trips_that_win(spark, inbox, tmp_path):
+    table = LatestTrips(spark, str(tmp_path))
+    table.upsert(trips_frame(spark, [trip(start, source_file="a") for start in range(100)]), inbox)
+    late = trips_frame(spark, [trip(1, source_file="z"), trip(2, source_file="b")])
+    for _ in range(2):
+        table.upsert(late, inbox)
+        assert (table.read().count(), stored_rows(tmp_path)) == (100, 101)
+
+
 def test_a_value_that_comes_back_starts_a_new_version(spark, inbox):
     sent = [("z", 1), ("a", 2), ("b", 1)]
     trips = trips_frame(spark, [trip(source_file=name, total_amount=total) for name, total in sent])
