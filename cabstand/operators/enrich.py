@@ -24,7 +24,7 @@ class ZoneLookup:
     def __init__(self, zones: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         row_bytes = F.octet_length(F.concat_ws("", "zone_name", "borough")) + _BYTES_PER_ROW
         repeated_ids = F.count("locationid") - F.count_distinct("locationid")
-        # One row more than could fit: a lookup within the limit is then measured whole, in one task.
+        # One row more than could fit: a lookup within the limit is measured whole, in one task.
         head = zones.coalesce(1).limit(max_broadcast_bytes // _BYTES_PER_ROW + 1)
         size, repeats = head.agg(F.sum(row_bytes), repeated_ids).collect()[0]
         self.table = zones

@@ -32,7 +32,7 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str], **facts: Column) -> DataFrame:
-    """One row per key that occurs more than once, with its ``_rows`` and the aggregates ``facts``."""
+    """One row per repeated key, with its number of ``_rows`` and the aggregates ``facts``."""
     aggregates = [fact.alias(name) for name, fact in facts.items()]
     groups = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
     return groups.filter(F.col("_rows") > 1)

@@ -54,7 +54,7 @@ def first_schema_fault() -> Column:
 
 
 def first_lenient_fault() -> Column:
-    """The same for the full job, which needs only what its rules use, in any case and plain type."""
+    """The same for the full job, which needs only what its rules use, in any letter case."""
     needed = dict.fromkeys([*CHARGE_KEY, "passenger_count", "trip_distance"], _CONVERTIBLE)
     columns = F.transform(
         "file_columns", lambda own: own.withField("column_name", lower_case(own.column_name))

@@ -19,7 +19,9 @@ from cabstand.sources.tables import partition_sizes
 from cabstand.sources.versioned import VersionedTable
 
 _CHECKSUM = DecimalType(38, 0)
-_INDEX = struct_of(partition=STRING, stamp=BIGINT, pickup_date=DATE, rows=BIGINT, checksum=_CHECKSUM)
+_INDEX = struct_of(
+    partition=STRING, stamp=BIGINT, pickup_date=DATE, rows=BIGINT, checksum=_CHECKSUM
+)
 _STAMPED = ["partition", "stamp"]
 
 

@@ -59,10 +59,10 @@ def replay_quarantine(
         stored.quarantined.select(*columns, F.lit(False))
     )
     after, was_kept = quarantine(rows, rules.without(lifted), path), F.col("was_kept")
-    readmitted = after.kept.filter(~was_kept).select(*columns, F.lit("readmitted").alias("movement"))
+    readmitted = after.kept.filter(~was_kept).select(*columns, F.lit("readmitted"))
     displaced = after.quarantined.filter(was_kept).select(*columns, F.lit("displaced"))
     tables = SortedTrips(after.kept.drop("was_kept"), after.quarantined.drop("was_kept"))
-    return tables, readmitted.union(displaced)
+    return tables, readmitted.union(displaced).toDF(*columns, "movement")
 
 
 def publish_if_clean(trips: DataFrame, rules: RuleSet, table: VersionedTable) -> DataFrame:

@@ -62,7 +62,7 @@ class TableByFile:
     def replace_files(
         self, rows: DataFrame, *, clear: Collection[str] = (), arranged: bool = False
     ) -> None:
-        """Replace the rows of the files that occur in ``rows``, and empty the others of ``clear``."""
+        """Replace the files that occur in ``rows``, and empty the others of ``clear``."""
         before = {folder: self._contents(folder) for folder in self._existing(clear)}
         rows = rows if arranged else arrange(rows, "source_file")
         keyed = rows.to(self.schema).withColumn(_KEY, _file_key("source_file"))

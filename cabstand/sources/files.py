@@ -1,4 +1,4 @@
-"""Folder listings, footers and small text files, on any file system that Spark is configured for."""
+"""Folder listings, footers and small text files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 

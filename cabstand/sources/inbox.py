@@ -118,7 +118,7 @@ class FolderInbox:
         def decoded(layout: Layout, group: Sequence[str]) -> DataFrame:
             quoted = (name.replace("`", "``") for name in layout.schema.names)
             has_null = " OR ".join(f"`{name}` IS NULL" for name in quoted)
-            scan = self._scan(group, layout.schema, skip_damage=True)
+            scan = self._scan(group, layout.schema, tolerant=True)
             return scan.selectExpr("_metadata.file_path AS _part", f"{has_null} AS _has_null")
 
         scans = (decoded(layout, group) for layout, group in self._by_layout(names).items())
@@ -127,7 +127,7 @@ class FolderInbox:
         missing = self.row_counts(names)
         for name, _, count in parts.select(self._entry_of_part(), "_has_null", "count").collect():
             missing[name] -= count
-        return {name: f"{rows} of its rows cannot be read." for name, rows in missing.items() if rows}
+        return {name: f"{rows} rows cannot be read." for name, rows in missing.items() if rows}
 
     def _readable(self, names: Sequence[str]) -> dict[str, Entry]:
         if unknown := [name for name in names if name not in self._entries]:
@@ -144,9 +144,9 @@ class FolderInbox:
             groups[entry.layout].append(name)
         return groups
 
-    def _scan(self, names: Sequence[str], schema: StructType, skip_damage: bool = False) -> DataFrame:
+    def _scan(self, names: Sequence[str], schema: StructType, tolerant: bool = False) -> DataFrame:
         patterns = [files.escape_glob(files.join(self._path, name)) for name in names]
-        reader = self._spark.read.schema(schema).option("ignoreCorruptFiles", skip_damage)
+        reader = self._spark.read.schema(schema).option("ignoreCorruptFiles", tolerant)
         return reader.parquet(*patterns, recursiveFileLookup=True)
 
     def _records(self, names: Sequence[str], layout: Layout) -> DataFrame:

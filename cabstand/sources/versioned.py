@@ -131,7 +131,7 @@ class VersionedTable:
         return sorted(files.join(self._data, folder) for folder in stale)
 
     def on_top(self, staged: Version, clear: Collection = ()) -> Version:
-        """``staged`` completed by the current partitions that it lacks, except those of ``clear``."""
+        """``staged`` with the current partitions that it lacks, except those of ``clear``."""
         dropped = set(map(str, clear))
         kept = {value: own for value, own in self.current().folders.items() if value not in dropped}
         return Version(staged.number, kept | staged.folders, staged.notes)

@@ -55,7 +55,7 @@ def file_reader(
 def read_trip_stream(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, which have the standard columns and types.
+    """Stream the Parquet files that arrive in ``folder`` with the standard columns and types.
 
     Spark would read decimals under those types as whole numbers, so the stream refuses to start on
     a folder that has any. Files of any layout belong into the inbox of ``start_ingest``.

@@ -150,14 +150,14 @@ def test_lifting_a_rule_readmits_rows_and_displaces_their_later_copies(spark, tm
     trips = [trip(0, passenger_count=None), trip(0), trip(1, passenger_count=0, total_amount=-1)]
     trips += [trip(1), trip(2)]
     stored = quarantine(trips_frame(spark, trips), strict_rules(), str(tmp_path / "first"))
-    stored, moved = replay_quarantine(stored, strict_rules(), "passengers", str(tmp_path / "second"))
+    stored, moved = replay_quarantine(stored, strict_rules(), "passengers", str(tmp_path / "next"))
 
     movements = [(0, "readmitted"), (1, "displaced"), (3, "displaced")]
     assert values(moved, "row_index", "movement") == movements
     assert values(stored.kept, "row_index") == [0, 4]
     reasons = [(1, "duplicate"), (2, "amount"), (3, "duplicate")]
     assert values(stored.quarantined, "row_index", "reason") == reasons
-    _, moved = replay_quarantine(stored, strict_rules(), "passengers", str(tmp_path / "third"))
+    _, moved = replay_quarantine(stored, strict_rules(), "passengers", str(tmp_path / "last"))
     assert moved.isEmpty()
     with pytest.raises(ValueError, match="No rule"):
         strict_rules().without("tips")

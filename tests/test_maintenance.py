@@ -99,7 +99,8 @@ def test_recovery_keeps_each_latest_load_and_may_be_repeated(spark, loaded, tmp_
     assert values(found, *found.columns) == [("a.parquet", 1, 4), ("b.parquet", 1, 3)]
     columns = FILE_OUTBOX.names
     assert values(outbox.read(), *columns) == values(latest.union(equal_rows), *columns)
-    assert values(manifest.entries(), "filename", "row_count") == [("a.parquet", 2), ("b.parquet", 3)]
+    row_counts = values(manifest.entries(), "filename", "row_count")
+    assert row_counts == [("a.parquet", 2), ("b.parquet", 3)]
     assert loaded.ingest().loaded == {}
 
 

@@ -104,7 +104,7 @@ def test_records_are_linked_along_long_chains_stars_and_random_links(spark):
         united = members.get(one, {one}) | members.get(other, {other})
         members.update(dict.fromkeys(united, united))
     vendors = [vendor for edge in edges for vendor in edge]
-    groups = [[at for at, own in enumerate(vendors) if own in members[vendor]] for vendor in vendors]
+    groups = [[at for at, own in enumerate(vendors) if own in members[one]] for one in vendors]
 
     trips = [trip(vendorid=vendor, total_amount=at // 2) for at, vendor in enumerate(vendors)]
     spark.sparkContext.setJobGroup("linking", "")

@@ -59,8 +59,8 @@ def test_whole_numbers_are_read_in_every_printed_form(spark):
     readable = {"12": 12, "-12.0": -12, "1.2345678E7": 12_345_678, str(2**63 - 1): 2**63 - 1}
     expected = readable | dict.fromkeys(["12.5", "1.23456785E7", str(2**63), "1.0E99", "x", ""])
     assert converted(spark, expected, parse_whole_number) == expected
-    in_json = converted(spark, ["[12345678.0]"], lambda text: parse_whole_number(json_list(text)[0]))
-    assert list(in_json.values()) == [12_345_678]
+    read = converted(spark, ["[12345678.0]"], lambda text: parse_whole_number(json_list(text)[0]))
+    assert list(read.values()) == [12_345_678]
 
 
 def test_a_table_with_decimals_is_converted_and_not_misread(spark, tmp_path):

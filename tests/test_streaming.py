@@ -72,7 +72,7 @@ def test_streamed_files_and_folders_are_cleaned_as_wholes(depot, files_per_batch
     depot.deliver("c.csv", []).write_text("no trips")
     query = stream_inbox(depot, files_per_batch=files_per_batch)
 
-    assert len(query.recentProgress) == (3 if files_per_batch else 1)
+    assert len(query.recentProgress) == (4 if files_per_batch else 1)
     assert values(depot.outbox.read(), "trip_distance") == [1, 2, 3, 4]
     assert values(depot.manifest.entries(), "filename", "row_count") == [
         ("a+ 1%.parquet", 2),
@@ -205,7 +205,9 @@ def test_late_rows_correct_their_hour_and_replays_do_not_count_twice(spark, zone
     ]
 
 
-@pytest.mark.parametrize(("totals", "changed"), [(HourlyDemand, 1), (VendorQuality, 4), (BusySpells, 1)])
+@pytest.mark.parametrize(
+    ("totals", "changed"), [(HourlyDemand, 1), (VendorQuality, 4), (BusySpells, 1)]
+)
 def test_a_batch_writes_only_the_totals_that_it_changes(spark, tmp_path, totals, changed):
     feed = Feed(spark, tmp_path, totals(spark, str(tmp_path / "totals")).start)
     feed.send(*(trip(hour * HOUR) for hour in range(500)))
