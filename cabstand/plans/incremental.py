@@ -92,10 +92,9 @@ class IncrementalJob:
         new = new_files(self.inbox.names(), self.manifest.entries())
         return sorted(name for (name,) in new.select("filename").collect())
 
-    def standing_rejections(self) -> dict[str, str]:
-        """The pending files that have been rejected before, each with the latest reason."""
-        new = new_files(self.inbox.names(), self.manifest.entries())
-        rejections = self.validation_log.entries().join(new, "filename", "semi")
+    def earlier_rejections(self, names: Sequence[str]) -> dict[str, str]:
+        """Those of the named files that have been rejected before, each with the latest reason."""
+        rejections = self.validation_log.entries().filter(F.col("filename").isin(list(names)))
         return dict(rejections.groupBy("filename").agg(F.max_by("reason", "logged_at")).collect())
 
     def run(

@@ -46,7 +46,8 @@ def start_ingest(
 
     def load(batch: DataFrame) -> None:
         job = new_job()
-        names, rejected = job.pending(), job.standing_rejections()
+        names = job.pending()
+        rejected = job.earlier_rejections(names)
         parts = dict(batch.groupBy("filename").count().collect())
         # A batch that is not full has caught up, and also takes what Spark never announces.
         if sum(parts.values()) == files_per_batch:
@@ -54,7 +55,7 @@ def start_ingest(
         job.load(names, already_logged=rejected)
 
     job = new_job()
-    rejected = job.standing_rejections()
+    rejected = job.earlier_rejections(job.pending())
     job.load(sorted(rejected), already_logged=rejected)
 
     files.make_folder(spark, inbox)
