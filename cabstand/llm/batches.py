@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 * 2**20
 
@@ -22,7 +23,7 @@ def limit_batch_bytes(spark: SparkSession) -> None:
 
 
 def text_function(
-    kernel: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+    kernel: Callable[..., pa.Array], result_type: DataType | str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """Turn ``kernel``, a function of an array of texts and further arrays, into a column function.
 

@@ -36,10 +36,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     The reach doubles in each pass, so a long array takes n log n steps, not n squared.
     """
 
-    def widen(sofar: Column, power: Column) -> Column:
+    def widen(done: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
         return F.transform(
-            sofar, lambda own, at: F.when(at < reach, own).otherwise(combine(sofar[at - reach], own))
+            done, lambda own, at: F.when(at < reach, own).otherwise(combine(done[at - reach], own))
         )
 
     def passes(array: Column) -> Column:
@@ -48,6 +48,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return bind(values, lambda array: F.aggregate(passes(array), array, widen))
 
 
+def total(values: Column) -> Column:
+    """The sum of an array of whole numbers."""
+    return F.aggregate(values, F.lit(0).cast("long"), lambda before, value: before + value)
+
+
 def packed(docs: DataFrame, *replaced: str) -> Column:
     """The columns of ``docs`` but ``replaced`` as the struct ``row``, safe from name clashes."""
     quoted = ("`" + name.replace("`", "``") + "`" for name in docs.drop(*replaced).columns)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm import batches
-from cabstand.llm.columns import bind, packed, running
+from cabstand.llm.columns import bind, packed, running, total
 from cabstand.llm.ordering import running_totals
 from cabstand.llm.suffix_array import STOP, SuffixArray
 from cabstand.llm.words import ASCII_NON_ALPHANUMERIC, split_words
@@ -65,7 +65,8 @@ class ItemBlock:
 
         starts = np.flatnonzero(longest)
         starts = starts[batches.is_first(np.maximum.accumulate(starts + longest[starts]))]
-        matches = batches.structs(start=starts - text_bounds[text_at[starts]], length=longest[starts])
+        in_text = starts - text_bounds[text_at[starts]]
+        matches = batches.structs(start=in_text, length=longest[starts])
         pairs = batches.distinct(np.concatenate(text_items))
         pair_bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
         return batches.structs(
@@ -171,13 +172,13 @@ def _outermost(ordered: Column) -> Column:
 
 
 def _covered_words(outermost: Column) -> Column:
-    def fresh(matches: Column) -> Column:
-        return F.transform(
-            matches,
-            lambda match, at: _end(match) - F.greatest(match["start"], _end(F.get(matches, at - 1))),
-        )
+    def fresh(match: Column, previous: Column) -> Column:
+        return _end(match) - F.greatest(match["start"], _end(previous))
+
+    def count(matches: Column) -> Column:
+        return total(F.transform(matches, lambda match, at: fresh(match, F.get(matches, at - 1))))
 
-    return F.aggregate(bind(outermost, fresh), F.lit(0).cast("long"), lambda total, n: total + n)
+    return bind(outermost, count)
 
 
 def _end(match: Column) -> Column:

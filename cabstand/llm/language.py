@@ -105,7 +105,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     ``MAX_LANGUAGES``, which bounds the size of the model, are an error.
     """
     labelled = docs.select("text", "lang").filter(F.col("lang").isNotNull())
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    named = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
+    languages = sorted(row.lang for row in named)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
 

@@ -147,9 +147,11 @@ def _schedule(
     timed = (
         running_totals(queued, ["source"], shuffled, served=F.col("size"))
         .filter(F.col("served") - F.col("size") < F.col("target"))
-        .select("identity", "epoch", "size", (F.col("served") / F.col("target")).alias("finish_time"))
+        .withColumn("finish_time", F.col("served") / F.col("target"))
+        .select("identity", "epoch", "size", "finish_time")
     )
-    merged = running_totals(timed, [], ["finish_time", *shuffled], used=F.col("size"), rank=F.lit(1))
+    by_finish_time = ["finish_time", *shuffled]
+    merged = running_totals(timed, [], by_finish_time, used=F.col("size"), rank=F.lit(1))
     return merged.filter(F.col("used") <= budget).select(
         "identity", "epoch", "finish_time", (F.col("rank") - 1).alias("position")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm import batches
-from cabstand.llm.columns import packed
+from cabstand.llm.columns import packed, total
 from cabstand.llm.components import connected_components
 from cabstand.llm.odd_sketch import SIGNATURE, Similarity
 from cabstand.operators.skew import broadcast_if_few
@@ -90,8 +90,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def sketch_distance(one: Column, other: Column) -> Column:
     """The population count of the XOR of two odd sketches."""
-    counts = F.zip_with(one, other, lambda left, right: F.bit_count(left.bitwiseXOR(right)))
-    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+    return total(F.zip_with(one, other, lambda left, right: F.bit_count(left.bitwiseXOR(right))))
 
 
 def _counted(ids: DataFrame) -> DataFrame:

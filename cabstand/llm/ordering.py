@@ -32,9 +32,8 @@ def running_totals(
         .withColumns({f"_carry_{name}": F.sum(f"_carry_{name}").over(earlier) for name in amounts})
         .dropna(subset=[f"_carry_{name}" for name in amounts])
     )
-    within = (
-        Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_order = Window.partitionBy("_range", *keys).orderBy(*order)
+    within = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return join_null_safe(ranged, F.broadcast(carries), [*keys, "_range"], "left").select(
         *rows.columns,
         *(

@@ -7,8 +7,10 @@ is searched in one pass inside the JVM, without a shuffle.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,7 @@ _CALIBRATION_FOLDS = 3
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Calibrated trees over ``feature_count`` features, and the probability each kind must reach."""
+    """Calibrated trees over ``feature_count`` features, and a threshold for each kind."""
 
     trees: BoostedTrees
     feature_count: int
@@ -42,7 +44,7 @@ class PiiModel:
         scored = f"""transform(spans, span -> struct(
             span.kind AS kind, span.start AS start, span.end AS end,
             {self.trees.sql(features)} AS probability, span.certain AS certain))"""
-        thresholds = F.create_map(*(F.lit(part) for pair in self.thresholds.items() for part in pair))
+        thresholds = F.create_map(*map(F.lit, chain.from_iterable(self.thresholds.items())))
         selected = F.filter(
             F.expr(scored),
             lambda span: span["certain"] | (span["probability"] >= thresholds[span["kind"]]),
@@ -114,13 +116,13 @@ def _without_nested(spans: Column) -> Column:
         order = [span["start"], -span["end"], ~span["certain"], -span["probability"]]
         return F.struct(*(key.alias(f"key{n}") for n, key in enumerate(order)), span.alias("span"))
 
+    def stays(span: Column, reach_before: Column) -> Column:
+        return span["certain"] | (span["end"] > F.zeroifnull(reach_before))
+
     def outermost(ordered: Column) -> Column:
         return bind(
             running(ordered["end"], F.greatest),
-            lambda reach: F.filter(
-                ordered,
-                lambda span, at: span["certain"] | (span["end"] > F.zeroifnull(F.get(reach, at - 1))),
-            ),
+            lambda reach: F.filter(ordered, lambda span, at: stays(span, F.get(reach, at - 1))),
         )
 
     return bind(F.sort_array(F.transform(spans, sort_key))["span"], outermost)
@@ -132,7 +134,7 @@ def _redacted(text: Column, spans: Column) -> Column:
     def assemble(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             # The decoder drops one leading byte order mark, which must not be the text's own.
-            mark = F.lit("﻿".encode("utf-32-be"))
+            mark = F.lit(codecs.BOM_UTF32_BE)
             return F.decode(F.concat(mark, wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
 
         def up_to_end_of(span: Column, at: Column) -> Column:

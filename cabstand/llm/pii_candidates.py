@@ -7,12 +7,15 @@ run of their characters does, so that no text, however long, takes quadratic tim
 from __future__ import annotations
 
 import operator
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabstand.llm.columns import bind, running
+from cabstand.llm.columns import bind, running, total
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 CONTEXT_CHARS = 32
@@ -86,55 +89,48 @@ def propose(text: Column) -> Column:
     Each has its ``kind``, ``start`` and exclusive ``end`` in code points, whether it is ``certain``
     and an array of ``features``.
     """
-    by_hint: dict[str, list[Column]] = {}
+    by_hint = defaultdict(list)
     for number, generator in enumerate(GENERATORS):
-        by_hint.setdefault(generator.hint, []).append(F.lit(number))
-    numbers = F.flatten(
-        F.array_compact(F.array(*(F.when(text.rlike(h), F.array(*n)) for h, n in by_hint.items())))
-    )
+        by_hint[generator.hint].append(number)
+    hinted = (F.when(text.rlike(hint), F.lit(numbers)) for hint, numbers in by_hint.items())
+    numbers = F.flatten(F.array_compact(F.array(*hinted)))
     return F.flatten(F.transform(numbers, lambda number: _matches(text, number)))
 
 
-def _of_generator(field: str, number: Column) -> Column:
-    return F.lit([getattr(generator, field) for generator in GENERATORS])[number]
-
-
-def _by_generator(number: Column, results: list[Column]) -> Column:
-    """Choosing among results, not among patterns, lets Spark compile each pattern once."""
-    return F.coalesce(*(F.when(number == own, result) for own, result in enumerate(results)))
+def _for_generator(number: Column, result: Callable[[Generator], Column | str | bool]) -> Column:
+    """The ``result`` for one generator, by a choice in which each pattern is compiled only once."""
+    choices = (F.when(number == own, result(generator)) for own, generator in enumerate(GENERATORS))
+    return F.coalesce(*choices)
 
 
 def _matches(text: Column, number: Column) -> Column:
     """The matches and the gaps between them tile the text, so their lengths give the offsets."""
-    cuts = [
-        F.struct(
-            F.regexp_extract_all(text, F.lit(generator.pattern), 0).alias("values"),
-            F.split(text, generator.pattern).alias("gaps"),
+
+    def described(values: Column, gaps: Column, ends: Column) -> Column:
+        return F.transform(
+            values, lambda value, at: _candidate(number, value, ends[at], gaps[at], gaps[at + 1])
         )
-        for generator in GENERATORS
-    ]
 
-    def located(cut: Column) -> Column:
-        values, gaps = cut["values"], cut["gaps"]
+    def located(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return bind(
-            running(steps, operator.add),
-            lambda ends: F.transform(
-                values, lambda value, at: _candidate(number, value, ends[at], gaps[at], gaps[at + 1])
-            ),
-        )
+        return bind(running(steps, operator.add), partial(described, values, gaps))
 
-    return bind(_by_generator(number, cuts), located)
+    matches = _for_generator(number, lambda own: F.regexp_extract_all(text, F.lit(own.pattern), 0))
+    between = _for_generator(number, lambda own: F.split(text, own.pattern))
+    return bind(
+        matches, lambda values: bind(F.when(F.size(values) > 0, between), partial(located, values))
+    )
 
 
 def _candidate(number: Column, value: Column, end: Column, before: Column, after: Column) -> Column:
-    kind = _of_generator("kind", number)
+    kind = _for_generator(number, lambda own: own.kind)
     digits = F.regexp_replace(value, "[^0-9]+", "")
     is_card_number = bind(digits, _is_card_number)
-    has_certain_form = _by_generator(
-        number, [value.rlike(f"^{own.certain}$") if own.certain else False for own in GENERATORS]
+    has_certain_form = _for_generator(
+        number, lambda own: value.rlike(f"^{own.certain}$") if own.certain else False
     )
-    lead, trail = F.lower(F.right(before, F.lit(CONTEXT_CHARS))), F.left(after, F.lit(CONTEXT_CHARS))
+    lead = F.lower(F.right(before, F.lit(CONTEXT_CHARS)))
+    trail = F.left(after, F.lit(CONTEXT_CHARS))
 
     def count(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern))
@@ -162,7 +158,7 @@ def _candidate(number: Column, value: Column, end: Column, before: Column, after
         is_card_number,
     ]
     context_features = [
-        _by_generator(number, [announced_by(CUES[own.kind]) for own in GENERATORS]),
+        _for_generator(number, lambda own: announced_by(CUES[own.kind])),
         announced_by(HARMLESS_CUES),
         lead.rlike(r"(?:[\w+/#$€£]|[0-9][.,:-]|^[.,:-])\z"),
         trail.rlike(r"^(?:\w|[.,:/-][0-9])"),
@@ -184,6 +180,5 @@ def _is_card_number(digits: Column) -> Column:
         weighted = digits.substr(-place, F.lit(1)).cast("int") * (2 - place % 2)
         return weighted - F.when(weighted > 9, 9).otherwise(0)
 
-    places = F.sequence(F.lit(1), F.length(digits))
-    checksum = F.aggregate(places, F.lit(0), lambda total, place: total + term(place))
+    checksum = total(F.transform(F.sequence(F.lit(1), F.length(digits)), term))
     return F.when(F.length(digits).between(13, 19), checksum % 10 == 0).otherwise(False)

@@ -10,12 +10,13 @@ import re
 import string
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType
 
 from cabstand.llm.pii_candidates import CUES, HARMLESS_CUES
+from cabstand.schemas import INT, STRING, struct_of
 from cabstand.sources.tables import small_table
 
-ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
+ANNOTATED = struct_of(text=STRING, spans=ArrayType(struct_of(kind=STRING, start=INT, end=INT)))
 
 # In a format, # is a digit, % a hex digit, ^ a capital, * a letter or digit, and ~ a word.
 PERSONAL_FORMATS = {
@@ -76,7 +77,7 @@ _FILLERS = {
 def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
     """``count`` sentences as ``text``, each with the ``spans`` of its personal data."""
     chance = random.Random(seed)
-    return small_table(spark, (_example(chance) for _ in range(count)), StructType.fromDDL(ANNOTATED))
+    return small_table(spark, (_example(chance) for _ in range(count)), ANNOTATED)
 
 
 def _example(chance: random.Random) -> tuple[str, list[dict]]:

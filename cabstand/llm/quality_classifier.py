@@ -84,8 +84,9 @@ class QualityModel:
         """Each row's log odds, and the sums of its scaled vectors by factor and row."""
         scaled = np.ascontiguousarray(self.factors.take(rows.features, axis=0).T) * rows.values
         sums = batches.run_sums(scaled, rows.bounds)
-        own_terms = self.weights[rows.features] * rows.values - (scaled**2).sum(axis=0) / 2
-        return self.bias + batches.run_sums(own_terms, rows.bounds) + (sums**2).sum(axis=0) / 2, sums
+        linear = batches.run_sums(self.weights[rows.features] * rows.values, rows.bounds)
+        squares = batches.run_sums((scaled**2).sum(axis=0), rows.bounds)
+        return self.bias + linear + ((sums**2).sum(axis=0) - squares) / 2, sums
 
 
 def text_metadata() -> list[Column]:

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.columns import WORD, bind, text_or_empty
+from cabstand.llm.columns import WORD, bind, text_or_empty, total
 from cabstand.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -152,6 +152,8 @@ def _counts(text: Column, words: Column, lines: Column) -> Column:
         return F.regexp_count(text, F.lit(pattern))
 
     word_chars = F.length(F.concat_ws("", words))
+    echoes = F.filter(words, lambda word, at: word == F.get(words, at - 1))
+    exclamations = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!")))
     return F.struct(
         F.size(words).alias("n_words"),
         word_chars.alias("word_chars"),
@@ -160,11 +162,11 @@ def _counts(text: Column, words: Column, lines: Column) -> Column:
         _words_in_repeated_windows(words).alias("n_repeat_words"),
         F.size(lines).alias("n_lines"),
         F.size(F.array_distinct(words)).alias("n_distinct_words"),
-        F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))).alias("n_echo_words"),
+        F.size(echoes).alias("n_echo_words"),
         occurrences(r"(?:[0-9#-&*+/<->@\\^_{-~]|[!?]{2})\S*+").alias("n_odd_words"),
         (word_chars - occurrences(r"[^\p{L}\p{M}\s]")).alias("n_letters"),
         occurrences(r"\p{Lu}").alias("n_capitals"),
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!")))).alias("n_exclamations"),
+        exclamations.alias("n_exclamations"),
     )
 
 
@@ -184,10 +186,10 @@ def _words_in_repeated_windows(words: Column) -> Column:
         fresh = F.transform(
             found, lambda start, at: F.least(start - F.get(found, at - 1), F.lit(WINDOW_WORDS))
         )
-        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
+        return total(fresh)
 
     def count(texts: Column) -> Column:
-        placed = F.transform(texts, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
+        placed = F.transform(texts, lambda own, at: F.struct(own.alias("text"), at.alias("start")))
         return F.when(F.size(F.array_distinct(texts)) == F.size(texts), 0).otherwise(
             bind(bind(F.sort_array(placed), repeated_starts), covered)
         )

@@ -73,7 +73,8 @@ def letter_words(texts: pa.Array) -> LetterWords:
     text_starts = batches.bounds_of([len(text) + 1 for text in decoded]) + 1
     scripts = _SCRIPT_OF.take(points)
     changes = np.flatnonzero(scripts[1:] != scripts[:-1]) + 1
-    starts, ends = changes[scripts[changes] != NO_LETTER], changes[scripts[changes - 1] != NO_LETTER]
+    starts = changes[scripts[changes] != NO_LETTER]
+    ends = changes[scripts[changes - 1] != NO_LETTER]
 
     letters = points[scripts != NO_LETTER]
     words = batches.cut_bytes(letters, letters.itemsize * batches.bounds_of(ends - starts))

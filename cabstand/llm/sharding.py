@@ -58,8 +58,8 @@ def assign_shards(
     token_count = word_count(F.col("text")) if tokens is None else F.zeroifnull(tokens)
 
     measured = docs.select(identity, stored_size().alias("bytes"), token_count.alias("tokens"))
-    entries = materialize(_loads(measured.withColumn("rows", F.lit(1)), "identity"), "shard-entries")
-    entries = entries.withColumn("group", F.col("identity.group"))
+    entries = _loads(measured.withColumn("rows", F.lit(1)), "identity")
+    entries = materialize(entries, "shard-entries").withColumn("group", F.col("identity.group"))
     placements = _place_groups(materialize(_loads(entries, "group"), "shard-groups"), shards)
 
     placed = entries.join(materialize(placements, "placements"), "group")

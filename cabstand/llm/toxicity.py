@@ -128,7 +128,8 @@ def _telling_ngrams(sample: DataFrame) -> DataFrame:
     batches.limit_batch_bytes(sample.sparkSession)
     sizes = dict(sample.groupBy("label").count().collect())
     all_clean, all_toxic = F.lit(sizes.get(0, 0)), F.lit(sizes.get(1, 0))
-    counts = sample.select("text", "label").mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
+    texts = sample.select("text", "label")
+    counts = texts.mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
     clean, toxic = F.sum("clean"), F.sum("toxic")
 
     def log_likelihood(*cells: Column) -> Column:

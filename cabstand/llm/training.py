@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +22,12 @@ class SampleBound:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
-    """A stored, repeatable sample of ``docs`` with their ``label`` from ``labels`` and a ``weight``.
+    """A stored, repeatable sample of ``docs`` with their ``label`` and a ``weight``.
 
     ``labels`` has ``doc_id`` and ``label``; values other than 0 and 1, nulls included, are ignored.
     Copies of a text count once, with the label that most of them have, and 1 on a tie. Each label
     is sampled apart, so that a rare one is well represented, and the weights, whose mean is 1,
-    restore the true proportion. ``digest`` gives the sample an order that partitioning can't change.
+    restore the true proportion. ``digest`` orders the sample, however it is partitioned.
     """
     docs = docs.withColumn("digest", F.xxhash64(text_or_empty()))
     known = labels.select("doc_id", F.col("label").cast("double")).filter(F.col("label").isin(0, 1))

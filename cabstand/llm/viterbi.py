@@ -7,7 +7,9 @@ import numpy as np
 BLOCK_STEPS = 64
 
 
-def best_runs(scores: np.ndarray, bounds: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
+def best_runs(
+    scores: np.ndarray, bounds: np.ndarray, penalty: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The runs of the best path through each sequence: their first steps, in order, and states.
 
     ``scores`` holds integers by step and state, and ``bounds`` cuts the steps into sequences. A

@@ -23,7 +23,8 @@ BLANK_LINE = 2 * LINE_END
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]+)")
 # The digits of Spark's base 32, and those of RFC 4648.
-_SPARK_DIGITS, _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +94,7 @@ def record_id(name: Column) -> Column:
 
 
 def assemble(fields: Mapping[str, Column], block: Column) -> Column:
-    """A record of the bytes ``block``, with its length and those of ``fields`` that are not null."""
+    """A record of the bytes ``block``, with its length and all ``fields`` that are not null."""
     fields = {**fields, "Content-Length": F.length(block).cast("string")}
     lines = (
         F.concat(F.lit(f"{name}: "), F.regexp_replace(value, "[\r\n]+", " "))

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     " \t\n\r\v\f",
     "one",
     "one",
-    "nul\0byte no break \U0001f600 İstanbul ÄÖ   \x1c",
+    "nul\0byte no\u00a0break \U0001f600 İstanbul ÄÖ \u2028 \x1c",
     "x" * 50_000,
     " ".join(f"w{number * number % 30_011}" for number in range(40_000)),
 ]
@@ -32,13 +32,14 @@ def corpus(spark: SparkSession, docs: Iterable[str | None | dict]) -> DataFrame:
     """Documents from texts, or from dictionaries of columns. Ids default to the position."""
     records = (doc if isinstance(doc, dict) else {"text": doc} for doc in docs)
     numbered = ({"doc_id": place, **record} for place, record in enumerate(records))
-    return small_table(spark, ([own.get(n) for n in DOCUMENTS.names] for own in numbered), DOCUMENTS)
+    rows = ([record.get(name) for name in DOCUMENTS.names] for record in numbered)
+    return small_table(spark, rows, DOCUMENTS)
 
 
 def odd_documents() -> list[dict]:
     """The odd texts, a row that is repeated, and rows without an id."""
     docs = [{"doc_id": -1 - place, "text": text} for place, text in enumerate(ODD_TEXTS)]
-    twice = [{"doc_id": -99, "text": "the same row twice"}, {"doc_id": None, "text": "no id at all"}]
+    twice = [{"doc_id": -99, "text": "the same row twice"}, {"doc_id": None, "text": "no id"}]
     return docs + 2 * twice
 
 
@@ -58,7 +59,7 @@ def prose(random: Random, words: int, letters: str = string.ascii_lowercase) ->
     return " ".join("".join(random.choices(letters, k=random.randint(2, 8))) for _ in range(words))
 
 
-def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+", lower: bool = False) -> list[str]:
+def words_of(text: str | None, pattern: str = r"[^ \t-\r]+", lower: bool = False) -> list[str]:
     """The matches of ``pattern``, if asked with A-Z in lower case."""
     return re.findall(pattern, (text or "").translate(_LOWER_CASE if lower else {}))
 

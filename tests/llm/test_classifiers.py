@@ -32,7 +32,10 @@ def scores_of(spark, model, texts):
 
 @pytest.mark.parametrize(
     ("query", "label", "fold", "folds", "accuracy"),
-    [(queries.toxicity_scores, "toxic", 0, 5, 0.96), (queries.quality_scores, "quality", 1, 3, 0.99)],
+    [
+        (queries.toxicity_scores, "toxic", 0, 5, 0.96),
+        (queries.quality_scores, "quality", 1, 3, 0.99),
+    ],
 )
 def test_both_labels_are_told_on_held_out_documents_whose_own_labels_lie(
     spark, sample_root, tmp_path, query, label, fold, folds, accuracy
@@ -56,8 +59,9 @@ def test_both_labels_are_told_on_held_out_documents_whose_own_labels_lie(
 
 @pytest.mark.parametrize("fit", [fit_toxicity_model, fit_quality_model])
 def test_odd_rows_can_be_learned_from_and_scored(spark, fit):
-    docs = with_extra_columns(corpus(spark, odd_documents()), "label", "weight", "digest", "features")
-    labels = [(-1, 0), (-2, None), (-4, 1), (-5, 0), (-6, 7), (-8, 1), (-99, 0), (-99, 0), (None, 1)]
+    extras = ("label", "weight", "digest", "features")
+    docs = with_extra_columns(corpus(spark, odd_documents()), *extras)
+    labels = [(-1, 0), (-2, None), (-4, 1), (-5, 0), (-6, 7), (-8, 1), (None, 1), *[(-99, 0)] * 2]
     model = fit(docs, labels_of(spark, labels))
     scores = values(docs, "doc_id", model.score("text"))
     assert len(scores) == len(odd_documents()) and all(0 <= score <= 1 for _, score in scores)
@@ -76,7 +80,12 @@ def test_a_text_has_each_ngram_once_and_once_more_if_it_recurs_in_another_word()
     _, bounds = occurring_ngrams(pa.array(texts))
     for text, count in zip(texts, np.diff(bounds), strict=True):
         words = [f" {word} " for word in set(text.lower().split())]
-        ngrams = [w[at : at + n] for w in words for n in NGRAM_LENGTHS for at in range(len(w) - n + 1)]
+        ngrams = [
+            word[start : start + length]
+            for word in words
+            for length in NGRAM_LENGTHS
+            for start in range(len(word) - length + 1)
+        ]
         assert count == sum(min(ngrams.count(ngram), 2) for ngram in set(ngrams))
 
 
@@ -117,5 +126,5 @@ def test_the_sample_keeps_its_bounds_and_its_weights_restore_the_proportions(spa
     docs = corpus(spark, [f"{n:010}" if n < 90 else f"{n:0100}" for n in range(100)])
     labels = labels_of(spark, [(n, int(n >= 90)) for n in range(100)])
     sample = labelled_sample(docs, labels, SampleBound(rows=20, text_bytes=500))
-    totals = sample.groupBy("label").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight"))
-    assert values(totals, "label", "rows", "weight") == [(0, 20, 22.5), (1, 5, 2.5)]
+    totals = sample.groupBy("label").agg(F.count("*"), F.sum("weight"))
+    assert sorted(totals.collect()) == [(0, 20, 22.5), (1, 5, 2.5)]

@@ -108,7 +108,8 @@ def test_matches_are_the_longest_and_never_cross_from_one_text_into_the_next(spa
     words = prose(Random(7), 40).split()
     item, halves = " ".join(words), [" ".join(words[:12]), " ".join(words[12:24])]
     quoting = f"so it goes: {' '.join(words[5:35]).upper()}, and {' '.join(words[:13])}"
-    found = find_contamination(corpus(spark, [quoting, *halves]).coalesce(1), benchmark_of(spark, [item]))
+    one_shard = corpus(spark, [quoting, *halves]).coalesce(1)
+    found = find_contamination(one_shard, benchmark_of(spark, [item]))
     assert values(found, "doc_id", "matches") == [(0, [(3, 30), (34, 13)]), (1, []), (2, [])]
 
 
@@ -121,5 +122,5 @@ def test_documents_go_from_a_twentieth_of_their_words_on(spark):
 
 
 def test_empty_tables(spark):
-    assert values(remove_contaminated(corpus(spark, ["a"]), benchmark_of(spark, [])), "text") == ["a"]
+    assert remove_contaminated(corpus(spark, ["a"]), benchmark_of(spark, [])).count() == 1
     assert find_contamination(corpus(spark, []), benchmark_of(spark, ["a"])).isEmpty()

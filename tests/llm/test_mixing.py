@@ -30,7 +30,8 @@ def brute_force_targets(sizes):
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, targets, budget = dict(zip(names, cycle([5, 2, 1]))), {}, sum(sizes.values())
     while weights:
-        shares = {name: Fraction(budget * own, sum(weights.values())) for name, own in weights.items()}
+        level = Fraction(budget, sum(weights.values()))
+        shares = {name: level * weight for name, weight in weights.items()}
         full = [name for name in weights if shares[name] > 3 * sizes[name]]
         if not full:
             return targets | shares
@@ -48,7 +49,8 @@ def assert_mix_meets_its_targets(rows, docs):
     expected = Counter((doc["doc_id"], len(words_of(doc["text"]))) for doc in docs)
     assert Counter((row.doc_id, row.size) for row in rows) == expected
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(float(targets[row.source]))
         assert row.taken in {copies * row.size for copies in range(4)}
         taken[row.source] += row.taken
     assert taken.total() <= sizes.total()
@@ -62,7 +64,7 @@ def test_the_sample_corpus_is_mixed_to_its_targets(spark, sample_dir):
 
 
 def test_small_sources_stop_at_three_epochs_and_odd_rows_are_all_reported(spark):
-    counts = {"Z": 3, "a": 400, "b": 30, "é": 40, "￿": 100, "\U0001f600": 5}
+    counts = {"Z": 3, "a": 400, "b": 30, "é": 40, "\uffff": 100, "\U0001f600": 5}
     sources = [name for name, count in counts.items() for _ in range(count)]
     docs = [{"doc_id": n, "text": "word " * 100, "source": own} for n, own in enumerate(sources)]
     docs += [*odd_documents(), {"doc_id": -50, "text": None, "source": "without words"}]
@@ -104,7 +106,8 @@ def test_running_totals_carry_a_large_key_across_ranges(spark):
     random = Random(2)
     keys = random.choices(["hot", None, "a", "b", "c"], [8, 4, 1, 1, 1], k=500)
     rows = corpus(spark, [{"source": key} for key in keys])
-    expected = rows.withColumn("total", F.sum("doc_id").over(Window.partitionBy("source").orderBy("doc_id")))
+    in_order = Window.partitionBy("source").orderBy("doc_id")
+    expected = rows.withColumn("total", F.sum("doc_id").over(in_order))
     with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         found = running_totals(rows, ["source"], ["doc_id"], total=F.col("doc_id"))
     assert values(found, "doc_id", "total") == values(expected, "doc_id", "total")

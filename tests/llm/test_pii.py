@@ -32,8 +32,8 @@ STRICT_PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 REDACTIONS = {
-    "\U0001f600 Write to jo.b@mail.example.org.﻿": "\U0001f600 Write to [EMAIL].﻿",
-    "﻿or jo [at] example [dot] org, please": "﻿or [EMAIL], please",
+    "\U0001f600 Write to jo.b@mail.example.org.\ufeff": "\U0001f600 Write to [EMAIL].\ufeff",
+    "\ufeffor jo [at] example [dot] org, please": "\ufeffor [EMAIL], please",
     "the host 2001:db8::7334 and 10.0.0.1 are down": "the host [IP] and [IP] are down",
     "Call (202) 555-0143 or +1 (202) 555-0199 192.0.2.17": "Call [PHONE] or [PHONE] [IP]",
     "Tel: 2025550143": "Tel: [PHONE]",
@@ -79,7 +79,8 @@ def test_the_sample_corpus_has_its_certain_spans_and_plain_prose_has_none(spark,
     for doc in table_rows(sample_dir, "documents"):
         row, spans = rows.pop(doc["doc_id"]), brute_force_spans(doc["text"])
         listed = [":".join(map(str, span)) for span in spans]
-        assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in STRICT_PATTERNS]
+        kinds = [kind for kind, _, _ in spans]
+        assert all(row[f"n_{kind}"] == kinds.count(kind) for kind in STRICT_PATTERNS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in listed] == listed
         assert bool(row.spans) == bool(spans or re.search(r"[0-9]{16}|token = |\+1 ", doc["text"]))
@@ -126,8 +127,8 @@ def test_trees_give_the_same_calibrated_probabilities_in_sql(spark):
 
 
 def test_odd_rows_and_endless_runs_pass_through_unchanged(spark, model):
-    runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + " @", "a." * 100_000 + " (at)", "a:" * 99]
-    docs = with_extra_columns(corpus(spark, [*odd_documents(), *runs[:-1]]), "spans", "span")
+    runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + " @", "a." * 100_000 + " (at)"]
+    docs = with_extra_columns(corpus(spark, [*odd_documents(), *runs]), "spans", "span")
     redacted = model.redact(docs)
     assert values(redacted, "doc_id", "text") == values(docs, "doc_id", "text")
     assert_extra_columns_kept(redacted, "span")

@@ -83,7 +83,7 @@ def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
 @pytest.mark.parametrize(
     ("query", "python_steps"), [(queries.personal_data, 0), (queries.benchmark_overlap, 1)]
 )
-def test_searches_take_one_pruned_scan_and_no_shuffle(spark, sample_dir, capsys, query, python_steps):
+def test_a_search_is_one_pruned_scan(spark, sample_dir, capsys, query, python_steps):
     query(spark, sample_dir).explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and len(re.findall("EvalPython|InArrow", plan)) == python_steps
