@@ -1,18 +1,22 @@
-"""The readable text, title, links and meta tags of HTML pages, as column expressions.
+"""The readable text, title, links and meta tags of the pages in HTTP payloads.
 
-Markup is taken apart with patterns that never backtrack, so a damaged page costs no more than a
+Markup is taken apart in one pass that never backtracks, so a damaged page costs no more than a
 sound one. A tag, comment or script that is never closed runs to the end of the page.
 """
 
 from __future__ import annotations
 
-import html
+import re
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from cabstand.llm import batches
+from cabstand.llm.http_payloads import decode_payload
+from cabstand.schemas import STRING, struct_of
 
 # HTML elements whose content is not shown, and those that start a new line.
 HIDDEN_ELEMENTS = "script|style|template|noscript|svg"
@@ -21,62 +25,74 @@ BLOCK_ELEMENTS = (
     "hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 )
 
-_NAME_END = r"(?![^\s/>])"
-_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>?"""
-_HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|({HIDDEN_ELEMENTS}){_NAME_END}.*?(?:</\1\s*>|\z))"
-_ANY_TAG = rf"<[A-Za-z/!?]{_TAG_REST}"
-
-
-def shown_markup(page: Column) -> Column:
-    """A page without comments and hidden elements, and with single spaces for all white space."""
-    return F.regexp_replace(F.regexp_replace(page, _HIDDEN, ""), r"[\t-\r]\s*+| \s++", " ")
-
-
-def plain_text(markup: Column) -> Column:
-    """The text of ``shown_markup``, with a line for each block that has any."""
-    lines = F.regexp_replace(markup, rf"(?i)</?(?:{BLOCK_ELEMENTS}){_NAME_END}{_TAG_REST}", "\n")
-    text = F.regexp_replace(F.regexp_replace(lines, _ANY_TAG, ""), "  ++", " ")
-    return unescaped(F.btrim(F.regexp_replace(text, r" ?\n[ \n]*+", "\n"), F.lit(" \n")))
-
-
-def title(markup: Column) -> Column:
-    """The page's title, or null. Like the values below, it keeps its character references."""
-    found = F.regexp_extract(markup, rf"(?i)<title{_NAME_END}{_TAG_REST}([^<]*+)", 1)
-    return F.nullif(F.trim(found), F.lit(""))
-
-
-def links(markup: Column) -> Column:
-    """The ``url``, as written, and ``text`` of each hyperlink."""
-
-    def link(anchor: Column) -> Column:
-        url = _attribute(F.regexp_extract(anchor, _ANY_TAG, 0), "href")
-        return F.struct(url.alias("url"), F.trim(F.regexp_replace(anchor, _ANY_TAG, "")).alias("text"))
-
-    pattern = rf"<[aA] {_TAG_REST}(?:[^<]++|<(?!/?[aA]{_NAME_END}))*+"
-    anchors = F.transform(F.regexp_extract_all(markup, F.lit(pattern), 0), link)
-    return F.filter(anchors, lambda anchor: anchor["url"] != "")
-
-
-def meta_tags(markup: Column) -> Column:
-    """The ``name`` and ``content`` of each named meta tag."""
-
-    def meta(tag: Column) -> Column:
-        name, content = _attribute(tag, "name|property|http-equiv"), _attribute(tag, "content")
-        return F.struct(name.alias("name"), content.alias("content"))
-
-    tags = F.transform(F.regexp_extract_all(markup, F.lit(rf"(?i)<meta {_TAG_REST}"), 0), meta)
-    return F.filter(tags, lambda tag: tag["name"] != "")
-
-
-def unescaped(text: Column) -> Column:
-    """Resolve character references such as ``&eacute;``. A null becomes empty."""
-    return batches.text_function(_unescape, "string")(text)
-
-
-def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array(map(html.unescape, batches.strings(texts)), pa.string())
-
+_PAGE = struct_of(
+    text=STRING,
+    metadata=struct_of(
+        Title=STRING,
+        Metas=ArrayType(struct_of(name=STRING, content=STRING)),
+        Links=ArrayType(struct_of(url=STRING, text=STRING)),
+    ),
+)
+_ARROW_PAGE = to_arrow_type(_PAGE)
 
-def _attribute(tag: Column, names: str) -> Column:
-    value = r"""(?<=")[^"]*+|(?<=')[^']*+|[^ >]*+"""
-    return F.regexp_extract(tag, rf"""(?i) (?:{names}) ?= ?["']?+({value})""", 1)
+_MARKUP = re.compile(
+    rf"""(?is)<(?:!--.*?(?:-->|\Z)|({HIDDEN_ELEMENTS})(?![^\s/>]).*?(?:</\1\s*>|\Z)"""
+    rf"""|(?:(/?(?:{BLOCK_ELEMENTS})(?![^\s/>]))|([a-z/!?][^\s/>]*+))"""
+    r"""((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)"""
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_OVERLONG_NUMBER = re.compile("&#[0-9]{32,};?")
+
+
+def read_page(payload: Column, is_html: Column, content_type: Column, codings: Column) -> Column:
+    """A payload's ``text`` and, for HTML, its ``metadata``; null if it is null or unreadable."""
+    return batches.text_function(_read_pages, _PAGE)(payload, content_type, codings, is_html)
+
+
+def _read_pages(*columns: pa.Array) -> pa.Array:
+    pages = []
+    for *message, is_html in zip(*(column.to_pylist() for column in columns), strict=True):
+        content = decode_payload(*message)
+        pages.append(_parse(content) if is_html and content is not None else {"text": content})
+    return pa.array(pages, _ARROW_PAGE)
+
+
+def _parse(page: str) -> dict:
+    """The text has a line for each block that has any, with single spaces between its words."""
+    pieces = _MARKUP.split(page)
+    lines, titles, metas, links, anchor = [[pieces[0]]], [], [], [], []
+    for block, inline, rest, text in zip(*(pieces[n::5] for n in range(2, 6)), strict=True):
+        name = (block or inline or "").lower()
+        if block:
+            lines.append([])
+        if name == "title":
+            titles.append(_shown([text]))
+        elif name in ("a", "/a"):
+            anchor = []
+            if url := _attribute(rest, "href"):
+                links.append((url, anchor))
+        elif name == "meta" and (key := _attribute(rest, "name", "property", "http-equiv")):
+            metas.append({"name": key, "content": _attribute(rest, "content")})
+        if text:
+            lines[-1].append(text)
+            anchor.append(text)
+    return {
+        "text": "\n".join(filter(None, map(_shown, filter(None, lines)))),
+        "metadata": {
+            "Title": next(iter(titles), None),
+            "Metas": metas,
+            "Links": [{"url": url, "text": _shown(texts)} for url, texts in links],
+        },
+    }
+
+
+def _shown(texts: list[str]) -> str:
+    return " ".join(unescape(_OVERLONG_NUMBER.sub("\ufffd", "".join(texts))).split())
+
+
+def _attribute(tag: str, *names: str) -> str | None:
+    for name, *values in _ATTRIBUTE.findall(tag):
+        if name.lower() in names:
+            # In a value, only an entity that ends in a semicolon counts: "?a=1&copy=2" stays.
+            return re.sub(r"&#?\w{1,32};", lambda found: unescape(found[0]), "".join(values))
+    return None

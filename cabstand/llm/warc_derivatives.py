@@ -7,25 +7,13 @@ to the bytes that were crawled. Records are converted where they are read, witho
 
 from __future__ import annotations
 
-import codecs
-import re
-import zlib
-from contextlib import suppress
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm import batches, html_pages, warc
-
-# A payload that unpacks to more than this is taken for a decompression bomb.
-MAX_UNPACKED_BYTES = 64 * 2**20
+from cabstand.llm import warc
+from cabstand.llm.html_pages import read_page
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
-_CHARSET = re.compile(rb"""(?i)charset\s*=\s*["']?([\w-]+)""")
-_CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]+) *(?:;[^\r\n]*)?\r\n")
-# Browsers look this far into a page for its character set.
-_CHARSET_SCAN_BYTES = 1024
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -52,15 +40,13 @@ def derive_records(records: DataFrame) -> DataFrame:
     is_page = media_type.isin(*_HTML_TYPES)
     is_readable = _status().between(200, 299) & (is_page | (media_type == "text/plain"))
     codings = (warc.header(http_head, f"{name}-Encoding") for name in ("Content", "Transfer"))
-    decoded = batches.text_function(_decode_payloads, "string")(
-        F.when(is_readable, payload), content_type, F.lower(F.concat_ws(",", *codings))
-    )
+    readable = F.when(is_readable, payload)
+    page = read_page(readable, is_page, content_type, F.concat_ws(",", *codings))
     pages = _stage(
-        responses.withColumn("content", decoded),
+        responses.withColumn("page", page),
         "warc",
         "http",
-        plain=F.when(~is_page, F.col("content")),
-        markup=F.when(is_page, html_pages.shown_markup(F.col("content"))),
+        "page",
         refers_to=warc.header(head, "WARC-Record-ID"),
         target_uri=warc.header(head, "WARC-Target-URI"),
         date=warc.header(head, "WARC-Date"),
@@ -68,9 +54,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         source_digest=warc.digest(payload),
     )
 
-    markup = F.col("markup")
-    text = F.when(markup.isNotNull(), html_pages.plain_text(markup)).otherwise(F.col("plain"))
-    blocks = pages.withColumn("text", text).select(
+    blocks = pages.select(
         "refers_to",
         "target_uri",
         "date",
@@ -79,7 +63,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         F.inline(
             F.array(
                 _derivative("metadata", "application/json", _metadata()),
-                _derivative("conversion", "text/plain; charset=utf-8", F.col("text")),
+                _derivative("conversion", "text/plain; charset=utf-8", F.col("page.text")),
             )
         ),
     )
@@ -139,65 +123,19 @@ def _is_intact() -> Column:
 
 
 def _metadata() -> Column:
-    head, http_head, markup = F.col("warc.head"), F.col("http.head"), F.col("markup")
-    page = F.struct(
-        html_pages.title(markup).alias("Title"),
-        html_pages.meta_tags(markup).alias("Metas"),
-        html_pages.links(markup).alias("Links"),
-    )
+    head, http_head = F.col("warc.head"), F.col("http.head")
     response = F.struct(
         _status().alias("Status"),
         F.substring_index(http_head, warc.LINE_END, 1).alias("Status-Line"),
         warc.header_fields(http_head).alias("Headers"),
         F.length("http.body").alias("Entity-Length"),
         F.col("source_digest").alias("Entity-Digest"),
-        F.when(markup.isNotNull(), page).alias("HTML-Metadata"),
+        F.col("page.metadata").alias("HTML-Metadata"),
     )
     envelope = F.struct(
         warc.header_fields(head).alias("WARC-Header-Metadata"),
         F.col("source_block_digest").alias("Block-Digest"),
-        F.when(F.col("text").isNotNull(), _derived_id("conversion")).alias("Conversion-Record-ID"),
+        F.when(F.isnotnull("page.text"), _derived_id("conversion")).alias("Conversion-Record-ID"),
         F.when(_status().isNotNull(), response).alias("HTTP-Response-Metadata"),
     )
     return F.to_json(F.struct(envelope.alias("Envelope")), {"ignoreNullFields": "true"})
-
-
-def _decode_payloads(*columns: pa.Array) -> pa.Array:
-    return pa.array(map(_decode, *(column.to_pylist() for column in columns)), pa.string())
-
-
-def _decode(payload: bytes | None, content_type: str, codings: str) -> str | None:
-    """Undo chunking and compression, and read the character set that the header or page names."""
-    for coding in reversed(re.findall(r"[\w-]+", codings)):
-        if payload and coding != "identity":
-            payload = _unchunked(payload) if coding == "chunked" else _unpacked(payload)
-    if payload is None:
-        return None
-    if payload.startswith((codecs.BOM_UTF16_BE, codecs.BOM_UTF16_LE)):
-        return payload.decode("utf-16", "replace")
-    named = _CHARSET.search(content_type.encode() + b" " + payload[:_CHARSET_SCAN_BYTES])
-    if named and not payload.startswith(codecs.BOM_UTF8):
-        with suppress(LookupError, UnicodeError):
-            return payload.decode(named[1].decode(), "replace").encode().decode()
-    return payload.decode("utf-8-sig", "replace")
-
-
-def _unchunked(payload: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the header; such a payload is returned as it is."""
-    chunks, position = [], 0
-    while size := _CHUNK_SIZE.match(payload, position):
-        position = min(size.end() + int(size[1], 16), len(payload))
-        chunks.append(payload[size.end() : position])
-        if not chunks[-1]:
-            break
-    return b"".join(chunks) if chunks else payload
-
-
-def _unpacked(payload: bytes) -> bytes | None:
-    for format_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-        with suppress(zlib.error):
-            unpacker = zlib.decompressobj(format_bits)
-            unpacked = unpacker.decompress(payload, MAX_UNPACKED_BYTES)
-            if unpacker.eof:
-                return unpacked
-    return None

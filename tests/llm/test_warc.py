@@ -23,7 +23,8 @@ PAGE = """<!DOCTYPE html><html><head><title>Caf&eacute;
  menu</title><META name='description' content="tea > coffee"><style>p {}</style>
 <script>var end = "</p>";</script></head><body><!-- <p>hidden</p> -->
 <p title="a > b">One <b>bold</b>ly   typed
-line, 1 < 2 &amp;lt; 3<br/>é \U0001f600<ul><li><A class=x HREF="/next?a=1">Go <i>on</i></A>
+line, 1 < 2 &amp;lt; 3<br/>é \U0001f600<ul><li>
+<A class=x HREF="/next?a=1&amp;b&copy=2">Go <i>on</i></A>
 <li><a href=plain>up<a name="top"></a></ul><script>never closed"""
 PAGE_TEXT = "Café menu\nOne boldly typed line, 1 < 2 &lt; 3\né \U0001f600\nGo on\nup"
 
@@ -74,13 +75,14 @@ def test_derived_records_are_linked_and_keep_the_headers_and_digests_of_their_so
     assert parse(rows["conversion"].record)[1].decode() == PAGE_TEXT
     envelope = json.loads(parse(rows["metadata"].record)[1])["Envelope"]
     http = envelope["HTTP-Response-Metadata"]
-    assert {own["name"]: own["value"] for own in envelope["WARC-Header-Metadata"]} == parse(source)[0]
+    source_fields = {own["name"]: own["value"] for own in envelope["WARC-Header-Metadata"]}
+    assert source_fields == parse(source)[0]
     assert envelope["Conversion-Record-ID"] == rows["conversion"].record_id
     assert [own["value"] for own in http["Headers"]] == ["text/html", "a=1", "b=2; Path=/"]
     assert http["HTML-Metadata"] == {
-        "Title": "Caf&eacute; menu",
+        "Title": "Café menu",
         "Metas": [{"name": "description", "content": "tea > coffee"}],
-        "Links": [{"url": "/next?a=1", "text": "Go on"}, {"url": "plain", "text": "up"}],
+        "Links": [{"url": "/next?a=1&b&copy=2", "text": "Go on"}, {"url": "plain", "text": "up"}],
     }
 
 
@@ -91,14 +93,15 @@ def test_payloads_are_unpacked_and_decoded_or_else_get_only_metadata(spark):
         response(0, chunked, zipped, "Transfer-Encoding: chunked"): "é",
         response(1, b"<p>\xe9", "Content-Type: text/html; charset=ISO-8859-1"): "é",
         response(2, b"<meta charset='windows-1251'>\xe9"): "й",
-        response(3, b"\xe9", "Content-Type: text/html; charset=rot13"): "�",
+        response(3, b"\xe9", "Content-Type: text/html; charset=rot13"): "\ufffd",
         response(4, "é".encode("utf-16")): "é",
         response(5, b"a <b>\r\n\r\n&lt;", "Content-Type: text/plain"): "a <b>\r\n\r\n&lt;",
         response(6, b""): "",
         response(7, b"<p>word" * 50_000 + b"<a x='" * 50_000): "\n".join(["word"] * 50_000),
         response(8, packed[:-12], zipped): None,
         response(9, b"\x89PNG\xff", "Content-Type: image/png"): None,
-        response(10, b"<p>gone", status="404 Not Found"): None,
+        response(10, b"&#" + b"9" * 5000): "\ufffd",
+        response(11, b"<p>gone", status="404 Not Found"): None,
     }
     rows = derive_records(records_of(spark, expected)).collect()
     found = {(row.refers_to, row.record_type): parse(row.record)[1].decode() for row in rows}
@@ -110,9 +113,10 @@ def test_payloads_are_unpacked_and_decoded_or_else_get_only_metadata(spark):
 def test_odd_records(spark):
     sound = response("a", b"<p>text")
     ignored = [None, b"", b"\xff no record", response("b", b"", kind="request")]
-    damaged = [sound[:-1], sound.replace(b"<p>text", b"<p>test"), b"WARC/1.1\r\nWARC-Type: response"]
-    records = with_extra_columns(records_of(spark, [sound, sound, *ignored, *damaged]), "warc", "text")
-    assert values(derive_records(records), "source_intact", "record_type") == [
+    damaged = [sound[:-1], sound.replace(b">text", b">test"), b"WARC/1.1\r\nWARC-Type: response"]
+    records = records_of(spark, [sound, sound, *ignored, *damaged])
+    derived = derive_records(with_extra_columns(records, "warc", "page"))
+    assert values(derived, "source_intact", "record_type") == [
         *[(False, "conversion")] * 2,
         *[(False, "metadata")] * 3,
         *[(True, "conversion")] * 2,
@@ -133,7 +137,8 @@ def test_records_survive_a_round_trip_through_files(spark, tmp_path):
 
     everything = crawl.select("record").union(derive_records(crawl).select("record"))
     write_records(everything, str(tmp_path / "copy"))
-    assert values(read_records(spark, str(tmp_path / "copy")), "record") == values(everything, "record")
+    copy = read_records(spark, str(tmp_path / "copy"))
+    assert values(copy, "record") == values(everything, "record")
 
 
 def test_a_cut_off_file_is_an_error(spark, tmp_path):
