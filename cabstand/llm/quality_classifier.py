@@ -142,12 +142,12 @@ def fit_factors(examples: pa.Table, rank: int, random: np.random.Generator) -> Q
         margins, sums = model.margins(rows)
         errors = (gradients.sigmoid(margins) - labels[chosen]) * importance[chosen]
         touched, cells = np.unique(rows.features, return_inverse=True)
-        values = np.zeros((len(touched), len(chosen)), np.float32)
-        values[cells, batches.owners(rows.bounds)] = rows.values
-        errors = errors.astype(np.float32)
-        pull = values @ (sums * errors).T.astype(np.float32)
-        factors.step(pull - (values**2 @ errors)[:, None] * factors.values[touched], touched)
-        weights.step(values @ errors, touched)
+        row_of = batches.owners(rows.bounds)
+        slopes = errors[row_of] * rows.values
+        # A vector moves along the sum of the other vectors of its row.
+        others = sums[:, row_of] - factors.values[rows.features].T * rows.values
+        factors.step(np.column_stack([np.bincount(cells, slopes * own) for own in others]), touched)
+        weights.step(np.bincount(cells, slopes), touched)
     return model
 
 
