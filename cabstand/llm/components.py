@@ -18,24 +18,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That id is the ``component``, and is not listed as a ``doc_id`` itself.
     """
-    links = _stored(links.toDF("one", "other"), F.col("one"), F.col("other"), F.lit(True))
-    while not links.filter("moved").isEmpty():
-        # Both sides of the joins are stored tables, so that Spark can split a crowded key.
-        parents = materialize(links.groupBy("high").agg(F.min("low")), "parents")
+    links = _stored(links.toDF("one", "other"), F.col("one"), F.col("other"))
+    while not _are_stars(links):
+        parents = facts_by(links, "high", F.min("low"))
         ends = links.join(parents.toDF("high", "high_parent"), "high").join(
             parents.toDF("low", "low_parent"), "low", "left"
         )
         is_tree_link = F.col("low") == F.col("high_parent")
-        links = _stored(
-            ends,
-            F.when(is_tree_link, F.col("high")).otherwise(F.col("high_parent")),
-            F.coalesce("low_parent", "low"),
-            ~is_tree_link | F.col("low_parent").isNotNull(),
-        )
-    return links.select(F.col("high").alias("doc_id"), F.col("low").alias("component"))
+        upper = F.when(is_tree_link, F.col("high")).otherwise(F.col("high_parent"))
+        links = _stored(ends, upper, F.coalesce("low_parent", "low"))
+    return links.toDF("doc_id", "component")
+
 
+def facts_by(rows: DataFrame, key: str, *facts: Column) -> DataFrame:
+    """Aggregate by ``key``, for joining back to rows of which one key may hold a large share.
+
+    Adaptive execution splits a crowded key only if both sides of a join come straight from a
+    shuffle. Returning the key as an aggregate makes Spark plan that shuffle.
+    """
+    return rows.groupBy(F.col(key).alias("_key")).agg(F.max(key).alias(key), *facts).drop("_key")
 
-def _stored(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+
+def _stored(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
-    links = rows.filter(one != other).groupBy(*ends).agg(F.max(moved).alias("moved"))
-    return materialize(links, "links")
+    return materialize(rows.filter(one != other).select(*ends).distinct(), "links")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether the higher end of every link takes part in no other link."""
+    ends = links.select(F.posexplode(F.array("high", "low")).alias("side", "end"))
+    uses = ends.groupBy("end").agg(F.count("*").alias("links"), F.min("side").alias("side"))
+    return uses.filter((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()

@@ -7,33 +7,26 @@ and none is expanded into its pairs:
 1. Texts with the same set collapse into the one with the least id.
 2. Each member of a bucket is compared with the bucket's least id. That joins nearly all near
    copies, however many there are, with work in proportion to their number.
-3. A bucket that still spans several components may hide further links. Members with too many
-   shingles that no other component has cannot be part of one and drop out, which is the fate of
-   texts that merely share boilerplate. The others are compared across components, in tiles of
-   bounded size that each return at most one link per member.
+3. The few buckets that still span several components are searched to the end, as
+   ``mixed_buckets`` describes.
 
-Aggregates are stored before they are joined back, because only then can adaptive execution split
-the partition of a crowded digest, bucket or shingle.
+Crowded digests, buckets and shingles are aggregated piecewise, and every join back to them has
+the form in which adaptive execution splits their partitions.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm import batches
 from cabstand.llm.columns import packed, total
-from cabstand.llm.components import connected_components
+from cabstand.llm.components import connected_components, facts_by
+from cabstand.llm.mixed_buckets import join_mixed_buckets
 from cabstand.llm.odd_sketch import SIGNATURE, Similarity
 from cabstand.operators.skew import broadcast_if_few
 from cabstand.scratch import materialize
 
-# The expected size of each of the two blocks of a tile.
-BLOCK_TEXTS = 256
-BLOCK_SHINGLES = 500_000
-
 # The samples of this much text are drawn within the processor's cache.
 _SIGNING_BYTES = 2**19
 
@@ -60,17 +53,16 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id", "semi"), "texts")
     signatures = originals.join(involved, "doc_id", "semi")
 
-    verified = _verified(pairs, signatures, texts, similarity)
-    components = connected_components(verified.union(copies))
-    hidden = _hidden_links(members, components, signatures, texts, similarity)
-    if not hidden.isEmpty():
-        components = connected_components(components.union(hidden))
-
-    return signed.join(components, "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
-        F.col("component").isNull().alias("kept"),
+    components = connected_components(_verified(pairs, signatures, texts, similarity))
+    components = join_mixed_buckets(components, members, signatures, texts, similarity)
+
+    component = F.coalesce("component", "original")
+    return (
+        signed.join(facts_by(copies, "doc_id", F.min("least").alias("least")), "doc_id", "left")
+        .withColumn("original", F.coalesce("least", "doc_id"))
+        .join(components.toDF("original", "component"), "original", "left")
+        .select("doc_id", "n_shingles", component.alias("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
@@ -119,108 +111,3 @@ def _verified(
     )
     confirm = batches.text_function(similarity.confirm, "boolean")
     return with_both(likely, texts).filter(confirm("one", "other")).select("doc_id", "least")
-
-
-def _hidden_links(
-    members: DataFrame,
-    components: DataFrame,
-    signatures: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
-) -> DataFrame:
-    """The links between ``components`` that do not involve the least id of a bucket.
-
-    A bucket's hub is the component with most members in it. Buckets with the same hub are searched
-    together, so that a crowd of near copies is gone through once and not once per band.
-    """
-    placed = members.join(components, "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    hub = F.min_by("component", F.struct(-F.col("count"), "component")).alias("hub")
-    spans = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    mixed = spans.agg(hub, F.count("*").alias("components")).filter(F.col("components") > 1)
-    pending = placed.join(materialize(mixed, "mixed-buckets"), "bucket")
-    pending = materialize(pending.select("hub", "doc_id", "component").distinct(), "pending")
-    if pending.isEmpty():
-        return pending.select("doc_id", "component")
-
-    shingle = batches.text_function(similarity.shingles, "array<long>")
-    sets = texts.join(pending.select("doc_id", "component").distinct(), "doc_id")
-    sets = materialize(sets.select("doc_id", "component", shingle("text").alias("set")), "sets")
-    contenders = (
-        sets.join(_able_to_link(sets, similarity), "doc_id", "semi")
-        .join(signatures.select("doc_id", "n_shingles", "bands", "sketch"), "doc_id")
-        .join(pending.drop("component"), "doc_id")
-    )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, similarity)
-
-    tiles = _in_tiles(materialize(contenders, "contenders")).groupBy("hub", "row", "column")
-    return materialize(tiles.applyInArrow(compare, "one long, other long"), "hidden-links")
-
-
-def _able_to_link(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts of which enough shingles occur in other components to reach the threshold."""
-    size = F.size("set").cast("long").alias("size")
-    uses = sets.select("doc_id", "component", size, "set").withColumn("shingle", F.explode("set"))
-    is_shared = F.min("component") < F.max("component")
-    shared = uses.groupBy("shingle").agg(is_shared.alias("is_shared")).filter("is_shared")
-    counts = uses.join(materialize(shared, "shared-shingles"), "shingle", "semi")
-    counts = counts.groupBy("doc_id", "size").count()
-    return counts.filter(similarity.is_reached(F.col("count"), F.col("size")))
-
-
-def _in_tiles(contenders: DataFrame) -> DataFrame:
-    """Copy each contender into the tiles (``hub``, ``row``, ``column``) of its ``block``.
-
-    Blocks of the hub's own members have negative numbers and need not meet each other.
-    """
-    is_inner = F.col("component") == F.col("hub")
-    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_TEXTS))
-    sides = contenders.groupBy("hub").agg(
-        *(
-            F.ceil(F.sum(F.when(side, weight).otherwise(0)) / BLOCK_SHINGLES).alias(name)
-            for name, side in {"inner": is_inner, "outer": ~is_inner}.items()
-        )
-    )
-    sides = materialize(sides.filter(F.col("outer") > 0), "tile-counts")
-    draw = F.xxhash64("doc_id")
-    block = F.when(is_inner, -1 - F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
-    partners = F.sequence(F.when(is_inner, 0).otherwise(-F.col("inner")), F.col("outer") - 1)
-    return (
-        contenders.join(sides, "hub")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(partners))
-        .withColumns({"row": F.greatest("block", "partner"), "column": F.least("block", "partner")})
-    )
-
-
-def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links that join the tile's components just as all its pairs of near copies would."""
-    bands = batches.flattened(tile["bands"])[0].reshape(len(tile), -1)
-    sketches = batches.flattened(tile["sketch"])[0].view(np.uint64).reshape(len(tile), -1)
-    shingles, bounds = batches.flattened(tile["set"])
-    shingles, sizes = pa.array(shingles).dictionary_encode().indices.to_numpy(), np.diff(bounds)
-    blocks = tile["block"].to_numpy()
-    columns = np.flatnonzero(blocks == tile["column"][0].as_py())
-    components = tile["component"].to_numpy().astype(np.int64)
-    max_distance = similarity.max_sketch_distance
-
-    links, is_own = [], np.zeros(len(shingles), bool)
-    for own in np.flatnonzero(blocks == tile["row"][0].as_py()):
-        others = columns[components[columns] != components[own]]
-        others = others[(bands[others] == bands[own]).any(axis=1)]
-        others = others[np.bitwise_count(sketches[others] ^ sketches[own]).sum(1) <= max_distance]
-        if not len(others):
-            continue
-        own_shingles = shingles[bounds[own] : bounds[own + 1]]
-        is_own[own_shingles] = True
-        hits = is_own[shingles[batches.ranges(bounds[others], sizes[others])]]
-        is_own[own_shingles] = False
-        shared = batches.run_sums(hits, batches.bounds_of(sizes[others]), np.int64)
-        near = others[similarity.is_reached(shared, sizes[own] + sizes[others] - shared)]
-        joined = batches.distinct(components[near])
-        links.extend((components[own], other) for other in joined)
-        components[np.isin(components, joined)] = components[own]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])

@@ -5,16 +5,19 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cabstand.llm import near_duplicates, queries
-from cabstand.llm.components import connected_components
+from cabstand.llm import mixed_buckets, queries
+from cabstand.llm.components import connected_components, facts_by
 from cabstand.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from cabstand.llm.odd_sketch import Similarity
 from cabstand.schemas import BIGINT, struct_of
+from cabstand.session import temporary_setting
 from cabstand.sources.tables import small_table
 from tests.builders import values
 from tests.llm.corpora import (
@@ -59,7 +62,8 @@ def test_the_sample_corpus_is_grouped_as_by_comparing_all_pairs(spark, sample_di
 
 
 def test_no_link_is_lost_in_crowds_chains_boilerplate_or_at_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(mixed_buckets, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(mixed_buckets, "WIDENING", 4)
     random = Random(8)
     crowd, chain, boilerplate = [prose(random, 100)], [prose(random, 100)], prose(random, 60)
     for _ in range(200):
@@ -74,7 +78,9 @@ def test_no_link_is_lost_in_crowds_chains_boilerplate_or_at_the_threshold(spark,
     random.shuffle(texts)
     docs = [{"doc_id": n, "text": text} for n, text in enumerate(texts)] + odd_documents()
 
-    rows = find_near_duplicates(corpus(spark, docs)).collect()
+    with patch.object(mixed_buckets, "_in_tiles", wraps=mixed_buckets._in_tiles) as passes:
+        rows = find_near_duplicates(corpus(spark, docs)).collect()
+    assert passes.call_count > 1
     assert Counter(map(tuple, rows)) == brute_force_groups(docs, 5)
 
 
@@ -110,6 +116,22 @@ def test_components_follow_long_chains_stars_and_random_links(spark):
     assert values(found, "doc_id", "component") == expected
 
 
+def test_a_key_with_a_third_of_all_rows_is_split_when_its_facts_are_joined_back(spark, capsys):
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
+    rows = spark.range(90_000, numPartitions=8).select(key, F.md5(F.hex("id")).alias("load"))
+    adaptive = "spark.sql.adaptive"
+    with (
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        temporary_setting(spark, f"{adaptive}.advisoryPartitionSizeInBytes", "64k"),
+        temporary_setting(spark, f"{adaptive}.skewJoin.skewedPartitionThresholdInBytes", "64k"),
+        temporary_setting(spark, f"{adaptive}.skewJoin.skewedPartitionFactor", "2"),
+    ):
+        joined = rows.join(facts_by(rows, "key", F.count("*")), "key")
+        assert len(joined.collect()) == 90_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = with_extra_columns(corpus(spark, odd_documents()), "kept", "component", "signature")
     kept = drop_near_duplicates(docs)
