@@ -32,8 +32,11 @@ def label_dropped(trips: DataFrame, rules: RuleSet) -> DataFrame:
         (F.col("source_file"), first) if per_file else (first.source_file, first.row_index)
     )
 
-    eligible = trips.filter(all_of(rules.basic.values()))
-    groups = repeated_keys(eligible, rules.key, _first=F.min(position))
+    # A row that fails a basic rule is a key of its own, so any number of them spread evenly.
+    is_eligible = all_of(rules.basic.values())
+    keyed = trips.withColumn("_apart", F.when(is_eligible, 0).otherwise(F.xxhash64(*RECORD_ID)))
+    key = (*rules.key, "_apart")
+    groups = repeated_keys(keyed.filter(is_eligible), key, _first=F.min(position))
     reason = F.coalesce(
         first_broken(rules.basic),
         F.when(position > first, "duplicate"),
@@ -41,9 +44,9 @@ def label_dropped(trips: DataFrame, rules: RuleSet) -> DataFrame:
     )
     is_duplicate = F.col("reason") == "duplicate"
     return (
-        attach_groups(trips, groups, rules.key, "left")
+        attach_groups(keyed, groups, key, "left")
         .withColumn("reason", reason)
         .withColumn("duplicate_of", F.when(is_duplicate, first_row))
         .withColumn("duplicate_of_file", F.when(is_duplicate, first_file))
-        .drop("_first")
+        .drop("_first", "_apart")
     )
