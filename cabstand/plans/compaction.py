@@ -1,7 +1,7 @@
 """Keeping a copy of the incremental job's outbox with few files per pickup date.
 
 An index remembers which dates each of the outbox's partitions had when it was last compacted. So a
-run reads the partitions that were written since, and rewrites only the dates that they touch.
+run reads only the partitions that were written since, and rewrites only the dates that they touch.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cabstand.functions.trips import trip_seconds
+from cabstand.operators.skew import broadcast_if_few
 from cabstand.schemas import BIGINT, DATE, STRING, struct_of
 from cabstand.scratch import materialize
 from cabstand.sources import files
@@ -46,12 +47,14 @@ def compact(outbox: TableByFile, compacted: VersionedTable) -> list[str]:
         return []
 
     index.replace_all(known.join(stamps, _STAMPED, "semi").union(added))
-    is_changed = F.col("pickup_date").isin(dates)
-    sources = index.read().filter(is_changed)
-    rows = outbox.read_partitions(partition_sizes(sources, "partition")).filter(is_changed)
+    gone = outdated.select("partition").distinct()
+    is_gone = outbox.partition_of("source_file") == F.col("partition")
+    staying = compacted.read(dates).join(broadcast_if_few(gone, gone.count()), is_gone, "left_anti")
+    rows = staying.union(outbox.read_partitions(written))
     staged = compacted.stage(rows, index=str(index.current().number))
 
-    before = sources.agg(F.zeroifnull(F.sum("rows")), F.sum("checksum")).first()
+    expected = index.read().filter(F.col("pickup_date").isin(dates))
+    before = expected.agg(F.zeroifnull(F.sum("rows")), F.sum("checksum")).first()
     after = fingerprint(compacted.read_version(staged))
     if before != after:
         raise CompactionError(f"The outbox has {before}, but its rewritten copy has {after}.")

@@ -123,6 +123,9 @@ def test_compaction_rewrites_only_the_dates_that_changed(spark, loaded, tmp_path
     assert compact() == ["2024-01-02", "2024-01-03"]
     maintenance.roll_back(loaded.outbox, loaded.manifest, ["c.parquet"])
     assert compact() == ["2024-01-02", "2024-01-03"]
+    one_more = ZoneLookup(small_table(spark, [*ZONE_ROWS, (4, "West", "Docks")], ZONES))
+    maintenance.refresh_zone_names(loaded.outbox, one_more)
+    assert compact() == ["2024-01-01"]
     assert compact() == []
 
 
