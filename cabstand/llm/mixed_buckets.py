@@ -28,6 +28,8 @@ BLOCK_SHINGLES = 500_000
 # Each pass reaches this many times as many blocks as the one before.
 WIDENING = 8
 
+_TILE = ("hub", "row", "column")
+
 
 def join_mixed_buckets(
     components: DataFrame,
@@ -47,7 +49,9 @@ def join_mixed_buckets(
         blocks = _block_counts(contenders)
         is_last = blocks.filter(F.col("outer") > WIDENING * reach).isEmpty()
         tiles = _in_tiles(contenders.join(blocks, "hub"), None if is_last else reach)
-        links = tiles.groupBy("hub", "row", "column").applyInArrow(compare, "one long, other long")
+        # Left to itself, Spark would keep all tiles of a hub in the partition of that join.
+        dealt = tiles.repartition(*_TILE).groupBy(*_TILE)
+        links = dealt.applyInArrow(compare, "one long, other long")
         components = connected_components(components.union(links))
         if is_last:
             break
