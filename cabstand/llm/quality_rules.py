@@ -19,7 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.columns import WORD, bind, text_or_empty, total
+from cabstand.llm.columns import WORD, bind, packed, text_or_empty, total
+from cabstand.operators.skew import broadcast_if_few
 from cabstand.scratch import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -117,6 +118,17 @@ def judge_quality(
     return fit_vote_model(measured, rules).judge(measured, min_probability)
 
 
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, min_probability: float = 0.5
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``judge_quality`` keeps."""
+    identity = F.struct("doc_id", F.xxhash64("text").alias("content")).alias("identity")
+    verdicts = judge_quality(docs.select(identity, "text"), rules, min_probability)
+    rejected = verdicts.filter(~F.col("kept")).select("identity")
+    rejected = broadcast_if_few(rejected, rejected.count())
+    return docs.select(packed(docs), identity).join(rejected, "identity", "anti").select("row.*")
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Add counts over each whole text; all are 0 for a null.
 

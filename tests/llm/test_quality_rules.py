@@ -9,7 +9,13 @@ from random import Random
 import pytest
 
 from cabstand.llm import queries
-from cabstand.llm.quality_rules import Rule, fit_vote_model, judge_quality
+from cabstand.llm.quality_rules import (
+    PROSE_RULES,
+    Rule,
+    drop_low_quality,
+    fit_vote_model,
+    judge_quality,
+)
 from cabstand.schemas import INT, struct_of
 from cabstand.sources.tables import small_table
 from tests.builders import values
@@ -91,5 +97,15 @@ def test_a_corpus_without_junk_is_kept_whole(spark):
     assert set(values(judge_quality(corpus(spark, texts)), "kept")) == {True}
 
 
+def test_junk_goes_but_a_text_with_one_weak_objection_stays(spark):
+    random = Random(6)
+    good = [prose(random, 100) for _ in range(200)]
+    junk = [prose(random, 100).replace(" ", "### ") for _ in range(40)]
+    docs = with_extra_columns(corpus(spark, [*good, *junk, None, ""]), "identity", "kept")
+    arbitrary = Rule("odd_length", "word_chars % 2 = 0", "word_chars % 2 = 1")
+    kept = drop_low_quality(docs, [*PROSE_RULES, arbitrary])
+    assert (values(kept, "doc_id"), kept.columns) == (list(range(200)), docs.columns)
+
+
 def test_no_rows_give_no_rows(spark):
     assert judge_quality(corpus(spark, [])).isEmpty()
