@@ -69,6 +69,8 @@ def assign_shards(
         [F.xxhash64("identity"), "identity"],
         slots_used=F.col("rows"),
     )
+    # With exactly the stored type, the join's partitioning also serves the window.
+    identity = identity.cast(slots.schema["identity"].dataType).alias("identity")
     repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     return (
         docs.select(packed(docs, "shard", "slot"), identity)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm import queries, sharding
 from cabstand.llm.sharding import assign_shards, write_shards
+from cabstand.session import temporary_setting
 from tests.builders import values
 from tests.llm.corpora import (
     assert_extra_columns_kept,
@@ -90,6 +91,12 @@ def test_every_odd_row_gets_a_slot_and_written_shards_are_in_slot_order(spark, t
         assert slots == list(range(len(slots)))
 
 
+def test_the_texts_are_shuffled_only_once(spark, capsys):
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assign_shards(corpus(spark, ["a", "b"]), 2).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("SortMergeJoin")[0]
+
+
 def test_no_rows_give_no_rows_and_no_shards_are_an_error(spark):
     assert assign_shards(corpus(spark, []), 8).isEmpty()
     with pytest.raises(ValueError, match="one shard"):
