@@ -25,7 +25,7 @@ from cabstand.llm.suffix_array import STOP, SuffixArray
 from cabstand.llm.words import ASCII_NON_ALPHANUMERIC, split_words
 from cabstand.scratch import materialize
 
-SHARD_BYTES = 8 * 2**20
+SHARD_BYTES = 4 * 2**20
 BLOCK_BYTES = 8 * 2**20
 
 _FINDINGS = "n_words long, matches array<struct<start: long, length: long>>, items array<string>"
