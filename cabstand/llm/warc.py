@@ -8,7 +8,9 @@ from __future__ import annotations
 import gzip
 import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,7 @@ from cabstand.llm.columns import bind
 LINE_END = "\r\n"
 BLANK_LINE = 2 * LINE_END
 
+_RECORD_START = "WARC/"
 _GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]+)")
 # The digits of Spark's base 32, and those of RFC 4648.
@@ -30,12 +33,20 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` of the plain or gzipped WARC files at ``path``, with its file's ``path``.
 
-    A task holds one file, which may have up to 2 GB as stored, and unpacks it record by record. A
-    damaged file fails the job, so that no record is lost unnoticed.
+    Files named ``*.gz`` are unpacked as a stream, so a task holds only a few records however large
+    they are. Any other file is held whole and may have up to 2 GB. A damaged file fails the job, so
+    that no record is lost unnoticed.
     """
     limit_batch_bytes(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "path string, record binary")
+    is_packed = F.col("_metadata.file_name").endswith(".gz")
+
+    def pieces(wanted: Column, **options: str | bool) -> DataFrame:
+        scan = spark.read.options(ignoreCorruptFiles=False, **options).format("text").load(path)
+        return scan.filter(wanted).select("_metadata.file_path", F.col("value").cast("binary"))
+
+    # Spark never cuts a packed file between tasks. It would cut a plain one, perhaps in a payload.
+    both = pieces(is_packed, lineSep=_RECORD_START).union(pieces(~is_packed, wholetext=True))
+    return both.mapInArrow(_split_files, "path string, record binary")
 
 
 def write_records(records: DataFrame, path: str) -> None:
@@ -108,17 +119,34 @@ def _unfolded(value: Column) -> Column:
     return F.btrim(F.regexp_replace(value, r"\r\n[ \t]+", " "), F.lit(" \t"))
 
 
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that arrives in pieces, cut wherever a record might begin."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces = iter(pieces)
+        self._current = io.BytesIO(next(self._pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._current.readinto(buffer)):
+            if (piece := next(self._pieces, None)) is None:
+                break
+            self._current = io.BytesIO(_RECORD_START.encode() + piece)
+        return count
+
+
 def _split_files(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts:
-        for path, content in zip(part["path"], part["content"], strict=True):
-            for records in _record_runs(path.as_py(), content.as_py()):
-                yield pa.record_batch({"path": pa.repeat(path, len(records)), "record": records})
+    rows = (row for part in parts for row in zip(*part.to_pydict().values(), strict=True))
+    for path, own in groupby(rows, itemgetter(0)):
+        for records in _record_runs(path, io.BufferedReader(_Rejoined(map(itemgetter(1), own)))):
+            yield pa.record_batch({"path": pa.repeat(path, len(records)), "record": records})
 
 
-def _record_runs(path: str, content: bytes) -> Iterator[list[bytes]]:
+def _record_runs(path: str, stream: io.BufferedReader) -> Iterator[list[bytes]]:
     """A file's records, a bounded number of bytes at a time. Lengths decide where records end."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     run, run_bytes, head = [], 0, bytearray()
     for line in stream:

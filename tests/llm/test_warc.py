@@ -7,14 +7,17 @@ import gzip
 import hashlib
 import json
 import uuid
+from random import Random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 from pyspark.sql.types import BinaryType
 
 from cabstand.llm.warc import read_records, write_records
 from cabstand.llm.warc_derivatives import derive_records
 from cabstand.schemas import struct_of
+from cabstand.session import temporary_setting
 from cabstand.sources.tables import small_table
 from tests.builders import values
 from tests.llm.corpora import with_extra_columns
@@ -141,6 +144,31 @@ def test_records_survive_a_round_trip_through_files(spark, tmp_path):
     assert values(copy, "record") == values(everything, "record")
 
 
+def test_files_far_larger_than_a_batch_or_a_task_keep_every_byte(spark, tmp_path):
+    random = Random(3)
+    scraps = [b"WARC/1.1\r\n", b"WAR", b"W", b"\r\n", b"\r\n\r\n", b"\xff\x00", b"\xef\xbb\xbf"]
+    records = [response(n, b"".join(random.choices(scraps, k=n))) for n in range(600)]
+    stored = [record + b"\r\n\r\n" for record in records]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, stored)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(stored))
+    (tmp_path / "misnamed.warc").write_bytes(gzip.compress(b"".join(stored)))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    with (
+        temporary_setting(spark, "spark.sql.files.maxPartitionBytes", "20000"),
+        temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"),
+    ):
+        assert values(read_records(spark, str(tmp_path)), "record") == sorted(3 * records)
+
+
+def test_a_cut_off_packed_file_is_an_error_even_where_the_session_ignores_damage(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(response("a", PAGE.encode()))[:-20])
+    with (
+        temporary_setting(spark, "spark.sql.files.ignoreCorruptFiles", "true"),
+        pytest.raises(Py4JJavaError, match="cut.warc.gz"),
+    ):
+        read_records(spark, str(tmp_path)).collect()
+
+
 def test_a_cut_off_file_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(response("a", b"<p>text")[:-3])
     with pytest.raises(PythonException, match="cut.warc has a damaged record"):
