@@ -80,23 +80,26 @@ def inspect_entries(spark: SparkSession, folder: str, names: Sequence[str]) -> d
     number of jobs depends on the layouts and not on the entries.
     """
     reachable = [name for name in names if ":" not in name]
-    parts = _scanned_parts(spark, folder, reachable)
-    footers = _footers_from_executors(spark, folder, parts)
-    footers |= _each(partial(_footer_from_here, spark, folder), set(parts) - footers.keys())
-    layouts = _layouts(spark, folder, footers)
-
     parts_of = defaultdict(list)
-    for part in parts:
-        parts_of[part.partition("/")[0]].append(part)
+    for path, part in inspect_parts(spark, folder, scanned_parts(spark, folder, reachable)).items():
+        parts_of[path.partition("/")[0]].append(part)
     entries = dict.fromkeys(names, Entry(Layout(error="Spark cannot open a name with a colon.")))
     for name in reachable:
         own = parts_of[name]
-        layout = _merged(list(dict.fromkeys(layouts[part] for part in own)))
-        entries[name] = Entry(layout, len(own), sum(footers[part].rows for part in own))
+        layout = _merged(list(dict.fromkeys(part.layout for part in own)))
+        entries[name] = Entry(layout, len(own), sum(part.rows for part in own))
     return entries
 
 
-def _scanned_parts(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+def inspect_parts(spark: SparkSession, folder: str, parts: Sequence[str]) -> dict[str, Entry]:
+    """Describe single Parquet files by their paths below ``folder``."""
+    footers = _footers_from_executors(spark, folder, parts)
+    footers |= _each(partial(_footer_from_here, spark, folder), set(parts) - footers.keys())
+    layouts = _layouts(spark, folder, footers)
+    return {part: Entry(layouts[part], 1, footers[part].rows) for part in parts}
+
+
+def scanned_parts(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
     """The paths below ``folder`` that a scan of these entries finds, by that scan's own listing."""
     if not names:
         return []

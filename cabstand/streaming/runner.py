@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -12,10 +13,12 @@ from pyspark.sql.types import StructType
 from cabstand.schemas import TRIPS
 from cabstand.session import prepare
 from cabstand.sources import files
-from cabstand.sources.footers import inspect_entries
+from cabstand.sources.footers import inspect_parts, scanned_parts
 
 # By default Spark skips a file that is a week older than the newest, as a held-back one may be.
 _MAX_FILE_AGE = "36500d"
+# The reader option by which a source names a folder whose files must have the standard types.
+_TRIP_FOLDER = "cabstand.trip_folder"
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,17 @@ class Schedule:
         self, stream: DataFrame, store: Callable[[DataFrame], object], output_mode: str = "append"
     ) -> StreamingQuery:
         """Start or resume ``stream``, passing each batch to ``store``."""
+        folders = _trip_folders(stream)
+
+        def check_and_store(batch: DataFrame, _: int) -> None:
+            for folder in folders:
+                _refuse_decimals(stream.sparkSession, folder)
+            store(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda batch, _: store(batch))
+            .foreachBatch(check_and_store)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
@@ -57,11 +67,38 @@ def read_trip_stream(
 ) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder`` with the standard columns and types.
 
-    Spark would read decimals under those types as whole numbers, so the stream refuses to start on
-    a folder that has any. Files of any layout belong into the inbox of ``start_ingest``.
+    Spark would read decimals under those types as whole numbers. So the stream refuses to start on
+    a folder that has any, and a ``Schedule`` stops it before storing a batch once one has arrived.
+    It resumes when that file has been converted. Files of any layout belong into the inbox of
+    ``start_ingest``.
     """
-    for name, entry in inspect_entries(spark, folder, files.list_names(spark, folder)).items():
-        for column, kind in entry.layout.columns() or []:
+    _refuse_decimals(spark, folder)
+    return file_reader(spark, TRIPS, files_per_batch).option(_TRIP_FOLDER, folder).parquet(folder)
+
+
+def _trip_folders(stream: DataFrame) -> list[str]:
+    """The folders of the sources behind ``stream`` that ``read_trip_stream`` opened."""
+    leaves = stream._jdf.queryExecution().analyzed().collectLeaves()
+    marks = (
+        leaf.dataSource().options().get(_TRIP_FOLDER)
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName() == "StreamingRelation"
+    )
+    return [mark.get() for mark in marks if mark.isDefined()]
+
+
+def _refuse_decimals(spark: SparkSession, folder: str) -> None:
+    accepted = _accepted_parts(files.as_url(spark, folder))
+    parts = scanned_parts(spark, folder, files.list_names(spark, folder))
+    for path, part in inspect_parts(spark, folder, sorted(set(parts) - accepted)).items():
+        for column, kind in part.layout.columns() or []:
             if column.lower() in TRIPS.names and kind.startswith("decimal"):
-                raise ValueError(f"{name} holds {column} as {kind}, not in the standard type.")
-    return file_reader(spark, TRIPS, files_per_batch).parquet(folder)
+                raise ValueError(f"{path} holds {column} as {kind}, not in the standard type.")
+        if not part.layout.error:
+            accepted.add(path)
+
+
+@cache
+def _accepted_parts(folder_url: str) -> set[str]:
+    """The files of a folder that this process has checked, so that it opens each footer once."""
+    return set()

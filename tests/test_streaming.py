@@ -140,6 +140,26 @@ def test_a_stream_of_standard_rows_refuses_decimals(spark, depot):
         read_trip_stream(spark, depot.inbox)
 
 
+def test_decimals_that_arrive_later_stop_the_stream_until_they_are_converted(spark, tmp_path):
+    rows = pa.Table.from_pylist(numbered([trip(total_amount=2.5)]), SCHEMAS["trips"])
+    landing = tmp_path / "landing" / "today"
+    landing.mkdir(parents=True)
+    pq.write_table(rows, landing / "early.parquet")
+    stream = read_trip_stream(spark, str(landing.parent))
+    demand = HourlyDemand(spark, str(tmp_path / "demand"))
+    schedule = Schedule(str(tmp_path / "progress"))
+
+    in_cents = rows.drop("total_amount").append_column("total_amount", [[Decimal("2.50")]])
+    pq.write_table(in_cents, landing / "late.parquet", store_decimal_as_integer=True)
+    with pytest.raises(StreamingQueryException, match="late.parquet holds total_amount"):
+        demand.start(stream, schedule).awaitTermination()
+    assert demand.totals().isEmpty()
+
+    pq.write_table(rows, landing / "late.parquet")
+    demand.start(stream, schedule).awaitTermination()
+    assert values(demand.totals(), "trip_count", "revenue") == [(2, 5.0)]
+
+
 @pytest.mark.parametrize("after_recording", [False, True])
 def test_the_stream_takes_over_from_the_batch_job_and_survives_a_stop(depot, after_recording):
     depot.deliver("a.parquet", [trip()])
