@@ -1,22 +1,18 @@
 """Made-up sentences to learn personal data from, for teams that have no annotated texts.
 
-Each sentence has one random value: personal data, or a harmless number that looks like it.
+Each sentence has one random value: personal data, or a harmless number that looks like it. Every
+choice is a hash of the sentence's number, so a retried task writes the same sentences.
 """
 
 from __future__ import annotations
 
-import random
-import re
 import string
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cabstand.llm.pii_candidates import CUES, HARMLESS_CUES
-from cabstand.schemas import INT, STRING, struct_of
-from cabstand.sources.tables import small_table
-
-ANNOTATED = struct_of(text=STRING, spans=ArrayType(struct_of(kind=STRING, start=INT, end=INT)))
+from cabstand.llm.pii_candidates import CUES, HARMLESS_CUES, KINDS
 
 # In a format, # is a digit, % a hex digit, ^ a capital, * a letter or digit, and ~ a word.
 PERSONAL_FORMATS = {
@@ -65,6 +61,7 @@ HARMLESS_FORMATS = [
 ]
 
 _LEADS = ["", "~ ~ ", "~ ~ ~ ~ ~, ", "~ ~.\n", "~ ## ~ ", "~ ("]
+_LINKS = [" ", ": ", ' = "', " is ", " no. "]
 _TRAILS = ["", " ~ ~", ". ~", ", ~ ~", '" ~', ")\n~", " ###.## ~"]
 _FILLERS = {
     "#": string.digits,
@@ -76,33 +73,60 @@ _FILLERS = {
 
 def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
     """``count`` sentences as ``text``, each with the ``spans`` of its personal data."""
-    chance = random.Random(seed)
-    return small_table(spark, (_example(chance) for _ in range(count)), ANNOTATED)
-
-
-def _example(chance: random.Random) -> tuple[str, list[dict]]:
-    kind = chance.choice(list(PERSONAL_FORMATS))
-    cues = chance.choice(["", "", CUES[kind], HARMLESS_CUES])
-    personal, ambiguous = PERSONAL_FORMATS[kind], AMBIGUOUS_FORMATS.get(kind, [])
-    form = chance.choice(HARMLESS_FORMATS if chance.random() < 0.25 else personal + ambiguous)
-    if form in personal:
-        is_personal = cues != HARMLESS_CUES or kind == "email" or form.startswith("+")
-    else:
-        is_personal = form in ambiguous and cues == CUES[kind]
-
-    lead = _fill(chance.choice(_LEADS), chance)
-    if cues:
-        lead += chance.choice(cues.split("|")) + chance.choice([" ", ": ", ' = "', " is ", " no. "])
-    value = _fill(form, chance)
-    text = lead + value + _fill(chance.choice(_TRAILS), chance)
-    span = {"kind": kind, "start": len(lead), "end": len(lead) + len(value)}
-    return text, [span] if is_personal else []
-
-
-def _fill(form: str, chance: random.Random) -> str:
-    def filler(mark: re.Match) -> str:
-        if mark[0] == "~":
-            return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 8)))
-        return chance.choice(_FILLERS[mark[0]])
-
-    return re.sub(r"[#%^*~]", filler, form)
+    kind, cues, form = F.col("kind"), F.col("cues"), F.col("form")
+    telling = _as_map(CUES)[kind]
+    personal, ambiguous = _as_map(PERSONAL_FORMATS)[kind], _as_map(AMBIGUOUS_FORMATS)[kind]
+    of_kind = F.coalesce(F.concat(personal, ambiguous), personal)
+    forms = F.when(_roll(4, "harmless") == 0, F.lit(HARMLESS_FORMATS)).otherwise(of_kind)
+    chosen = (
+        spark.range(count)
+        .select(F.xxhash64(F.lit(seed), "id").alias("draw"))
+        .withColumn("kind", _pick(list(KINDS), "kind"))
+        .withColumn("cues", _pick(["", "", telling, HARMLESS_CUES], "cues"))
+        .withColumn("form", _pick(forms, "form"))
+    )
+
+    is_undisputed = (cues != HARMLESS_CUES) | (kind == "email") | form.startswith("+")
+    is_announced = F.array_contains(ambiguous, form) & (cues == telling)
+    is_personal = F.when(F.array_contains(personal, form), is_undisputed).otherwise(is_announced)
+    cue = F.when(cues != "", F.concat(_pick(F.split(cues, "[|]"), "cue"), _pick(_LINKS, "link")))
+    parts = chosen.select(
+        "kind",
+        is_personal.alias("is_personal"),
+        F.concat_ws("", _fill(_pick(_LEADS, "lead"), "lead"), cue).alias("lead"),
+        _fill(form, "value").alias("value"),
+        _fill(_pick(_TRAILS, "trail"), "trail").alias("trail"),
+    )
+    start = F.length("lead")
+    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
+    return parts.select(
+        F.concat("lead", "value", "trail").alias("text"),
+        F.when(F.col("is_personal"), F.array(span)).otherwise(F.array()).alias("spans"),
+    )
+
+
+def _as_map(values: Mapping[str, str | list[str]]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+
+
+def _roll(sides: Column | int, *purpose: Column | str) -> Column:
+    """A number below ``sides``, drawn independently for each sentence and ``purpose``."""
+    return F.pmod(F.xxhash64("draw", *map(F.lit, purpose)), F.lit(sides)).cast("int")
+
+
+def _pick(options: Column | list, purpose: str) -> Column:
+    options = F.array(*map(F.lit, options)) if isinstance(options, list) else options
+    return options[_roll(F.size(options), purpose)]
+
+
+def _fill(form: Column, purpose: str) -> Column:
+    def character(alphabet: Column, *place: Column) -> Column:
+        return alphabet.substr(_roll(F.length(alphabet), purpose, *place) + 1, F.lit(1))
+
+    def filler(mark: Column, at: Column) -> Column:
+        places = F.sequence(F.lit(1), 3 + _roll(6, purpose, at))
+        word = F.transform(places, lambda own: character(F.lit(string.ascii_lowercase), at, own))
+        single = character(F.coalesce(_as_map(_FILLERS)[mark], mark), at)
+        return F.when(mark == "~", F.array_join(word, "")).otherwise(single)
+
+    return F.array_join(F.transform(F.regexp_extract_all(form, F.lit("(?s)."), 0), filler), "")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cabstand.llm import queries
 from cabstand.llm.boosting import fit_trees
 from cabstand.llm.pii import fit_pii_model
+from cabstand.llm.pii_candidates import KINDS
 from cabstand.llm.pii_examples import made_up_examples
 from cabstand.schemas import BIGINT, struct_of
 from cabstand.sources.tables import from_arrays
@@ -113,6 +114,16 @@ def test_unseen_examples_are_found_with_high_precision_and_recall(spark, model):
     assert len(guessed & truth) >= 0.97 * len(guessed)
 
 
+def test_examples_are_repeatable_and_made_inside_the_jvm(spark, capsys):
+    examples = made_up_examples(spark, 300)
+    rows = examples.collect()
+    assert rows == made_up_examples(spark, 500).take(300)
+    assert rows != made_up_examples(spark, 300, seed=1).collect()
+    assert {span.kind for row in rows for span in row.spans} == set(KINDS)
+    examples.explain()
+    assert not re.search("Arrow|Python|LocalTableScan|RDD", capsys.readouterr().out)
+
+
 def test_trees_give_the_same_calibrated_probabilities_in_sql(spark):
     random = np.random.default_rng(16)
     features = random.integers(0, 6, (6000, 2))
