@@ -3,12 +3,16 @@
 A text's features are the n-grams that occur in its words, each scaled by the logarithm of how much
 more often toxic texts have it than others (Wang and Manning, "Baselines and Bigrams", 2012). The
 scaling lets logistic regression put weight on telling n-grams cheaply, and character n-grams also
-catch inflected and misspelt insults. An n-gram found in several different words of a text is a
-second feature, which tells a recurring stem from a chance likeness.
+catch inflected and misspelt insults. An n-gram found in a second and a third word of a text gives
+further features, which tell a recurring stem from a chance likeness.
+
+With few labels, many n-grams look telling by chance and would let the regression memorise its
+examples. So the weaker an n-gram's evidence, the more its weight is held back.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +27,13 @@ from cabstand.llm.words import character_ngrams, split_words
 
 NGRAM_LENGTHS = range(3, 7)
 HASH_BITS = 21
+OCCURRENCE_LEVELS = 3
 MAX_FEATURES = 4_096
 # The G statistic from which an n-gram's link to the label is taken for more than chance.
 MIN_EVIDENCE = 8.0
 
 _SMOOTHING = 1.0
-_STEPS, _RATE, _PENALTY = 2_000, 0.2, 8.0
+_STEPS, _RATE, _PENALTY = 2_000, 0.2, 1.0
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,9 @@ def fit_toxicity_model(
     features = batches.text_function(describe, "array<short>")("text").alias("features")
     weight = (F.col("weight") * F.pow(F.lit(miss_cost), "label")).alias("weight")
     examples = sample.select("digest", "label", weight, features).toArrow().sort_by("digest")
-    return ToxicityModel(ngrams, ratios, *_regress(examples, ratios, np.random.default_rng(seed)))
+    trust = 1 - MIN_EVIDENCE / chosen["evidence"].to_numpy()
+    weights, bias = _regress(examples, ratios * trust, np.random.default_rng(seed))
+    return ToxicityModel(ngrams, ratios, weights * trust, bias)
 
 
 def occurring_ngrams(
@@ -84,20 +91,24 @@ def occurring_ngrams(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct features, or their positions ``among`` given ones, and their bounds.
 
-    A feature is twice an n-gram's hash, plus one if it stands for the n-gram's recurrence.
+    An n-gram has ``OCCURRENCE_LEVELS`` consecutive features, for its first, second and further
+    occurrence in a text's distinct words. Punctuation around a word is not part of it.
     """
     words, text_bounds = split_words(texts)
-    encoded = words.dictionary_encode()
+    written = words.dictionary_encode()
+    bare = [word.strip(string.punctuation) for word in batches.strings(written.dictionary)]
+    encoded = pa.array(bare, pa.large_string()).dictionary_encode().take(written.indices)
     ngrams, bounds = character_ngrams(batches.strings(encoded.dictionary), NGRAM_LENGTHS, HASH_BITS)
     if among is not None:
-        ngrams, bounds = _only(among // 2, ngrams, bounds)
+        ngrams, bounds = _only(among // OCCURRENCE_LEVELS, ngrams, bounds)
 
     uses = batches.distinct(batches.owners(text_bounds) << 32 | encoded.indices.to_numpy())
     used_words = uses & 0xFFFFFFFF
     counts = np.diff(bounds)[used_words]
     found = ngrams[batches.ranges(bounds[used_words], counts)]
-    pairs = np.sort(np.repeat(uses - used_words, counts) | 2 * found)
-    pairs += ~batches.is_first(pairs)
+    pairs = np.sort(np.repeat(uses - used_words, counts) | OCCURRENCE_LEVELS * found)
+    for _ in range(1, OCCURRENCE_LEVELS):
+        pairs += ~batches.is_first(pairs)
     pairs = pairs[batches.is_first(pairs)]
     features, bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
     if among is None:
@@ -113,7 +124,7 @@ def _only(wanted: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> tuple[n
 
 def _count_ngrams(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many clean and toxic texts of a partition each n-gram occurs."""
-    counts = np.zeros((2 * 2**HASH_BITS, 2), np.int32)
+    counts = np.zeros((OCCURRENCE_LEVELS * 2**HASH_BITS, 2), np.int32)
     for part in parts:
         for rows in batches.slices(part["text"]):
             ngrams, bounds = occurring_ngrams(part["text"][rows])
@@ -124,7 +135,7 @@ def _count_ngrams(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_ngrams(sample: DataFrame) -> DataFrame:
-    """The n-grams whose presence says most about the label, with their log-count ratios."""
+    """The n-grams whose presence speaks most for toxicity, with their log-count ratios."""
     batches.limit_batch_bytes(sample.sparkSession)
     sizes = dict(sample.groupBy("label").count().collect())
     all_clean, all_toxic = F.lit(sizes.get(0, 0)), F.lit(sizes.get(1, 0))
@@ -146,7 +157,7 @@ def _telling_ngrams(sample: DataFrame) -> DataFrame:
     return (
         counts.groupBy("ngram")
         .agg(evidence.alias("evidence"), ratio.alias("ratio"))
-        .filter(F.col("evidence") >= MIN_EVIDENCE)
+        .filter((F.col("evidence") >= MIN_EVIDENCE) & (F.col("ratio") > 0))
         .orderBy(F.desc("evidence"), "ngram")
         .limit(MAX_FEATURES)
     )

@@ -17,7 +17,7 @@ from cabstand.llm.quality_classifier import QualityModel, describe, fit_quality_
 from cabstand.llm.toxicity import NGRAM_LENGTHS, fit_toxicity_model, occurring_ngrams
 from cabstand.llm.training import SampleBound, labelled_sample
 from cabstand.schemas import BIGINT, INT, struct_of
-from cabstand.sources.tables import small_table
+from cabstand.sources.tables import read_tables, small_table
 from tests.builders import values
 from tests.llm.corpora import corpus, odd_documents, prose, table_rows, with_extra_columns
 
@@ -62,6 +62,18 @@ def test_both_labels_are_told_on_held_out_documents_whose_own_labels_lie(
         assert sum(row.predicted == wanted for row in tested) >= 0.85 * len(tested)
 
 
+def test_a_few_hundred_labels_suffice_to_catch_most_toxic_texts_of_another_corpus(
+    spark, sample_root, sample_dir
+):
+    docs, labels = read_tables(spark, sample_dir, "documents", "labels")
+    model = fit_toxicity_model(docs, labels.withColumnRenamed("toxic", "label"))
+    others, truth = read_tables(spark, str(sample_root / "sf0.1"), "documents", "labels")
+    unseen = others.join(docs, "text", "anti").join(truth, "doc_id")
+    flagged = unseen.select("toxic", (model.score("text") >= 0.5).cast("int").alias("flagged"))
+    shares = dict(flagged.groupBy("toxic").avg("flagged").collect())
+    assert shares[1] >= 0.8 and shares[0] <= 0.01
+
+
 @pytest.mark.parametrize("fit", [fit_toxicity_model, fit_quality_model])
 def test_odd_rows_can_be_learned_from_and_scored(spark, fit):
     extras = ("label", "weight", "digest", "features")
@@ -80,18 +92,18 @@ def test_without_labels_every_score_is_a_half(spark, fit):
     assert scores_of(spark, model, []) == []
 
 
-def test_a_text_has_each_ngram_once_and_once_more_if_it_recurs_in_another_word():
-    texts = ["Abc abc ABCD é", "", "aaaaaa"]
+def test_a_text_has_a_feature_for_each_of_the_first_three_distinct_words_with_an_ngram():
+    texts = ["Abc abc ABCD é", "", "aaaaaa", "abc, (abc) a*c ?! abcd abce abcf"]
     _, bounds = occurring_ngrams(pa.array(texts))
     for text, count in zip(texts, np.diff(bounds), strict=True):
-        words = [f" {word} " for word in set(text.lower().split())]
+        words = {f" {word.strip('(),?!')} " for word in text.lower().split()}
         ngrams = [
             word[start : start + length]
             for word in words
             for length in NGRAM_LENGTHS
             for start in range(len(word) - length + 1)
         ]
-        assert count == sum(min(ngrams.count(ngram), 2) for ngram in set(ngrams))
+        assert count == sum(min(ngrams.count(ngram), 3) for ngram in set(ngrams))
 
 
 def test_an_insult_is_caught_in_new_forms_and_at_the_end_of_a_long_text(spark):
