@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java tests listed characters faster than ranges.
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 
 def text_or_empty() -> Column:

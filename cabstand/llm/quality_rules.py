@@ -12,6 +12,7 @@ three to the power of the number of rules, are all that the estimate needs.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,10 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 
+_START_BITS = 32
+# The rest of a word from its first digit, symbol or doubled mark.
+_ODD_WORD_END = r"[0123456789#$%&*+/<=>@\\^_{|}~!?](?:(?<![!?])|[!?])\S*+"
+
 # What is believed before any text is seen, with the weight of this many texts.
 _PRIOR_TEXTS = 10
 _PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.8, 0.98, 0.5
@@ -138,13 +143,19 @@ def measure(docs: DataFrame) -> DataFrame:
     window of five words that the text has twice or more.
     """
     text = text_or_empty()
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = bind(words, lambda words: bind(lines, lambda lines: _counts(text, words, lines)))
-    # The struct waits under the name of one of its fields, which it cannot clash with.
-    counted = docs.withColumn("n_words", counts)
-    names = counted.schema["n_words"].dataType.names
-    return counted.withColumns({name: F.col("n_words")[name].cast("long") for name in names})
+    # As columns, these are computed once and by compiled code. Each waits under the name of a
+    # count, which it cannot clash with.
+    words, lines, rare, windows = map(F.col, ["n_words", "n_lines", "n_letters", "n_repeat_words"])
+    parts = {
+        "n_words": F.regexp_extract_all(text, F.lit(WORD), 0),
+        "n_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        "n_letters": F.regexp_replace(text, f"[{string.ascii_lowercase} ]++", ""),
+    }
+    prepared = docs.withColumns(parts).withColumn("n_repeat_words", _sorted_windows(words))
+    counts = _counts(text, words, lines, rare, windows)
+    together = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    counted = prepared.withColumn("n_words", together)
+    return counted.withColumns({name: F.col("n_words")[name] for name in counts})
 
 
 def fit_vote_model(measured: DataFrame, rules: Sequence[Rule] = PROSE_RULES) -> VoteModel:
@@ -159,33 +170,53 @@ def fit_vote_model(measured: DataFrame, rules: Sequence[Rule] = PROSE_RULES) ->
     return VoteModel(tuple(rules), share, tuple(on_good.tolist()), tuple(on_bad.tolist()))
 
 
-def _counts(text: Column, words: Column, lines: Column) -> Column:
+def _counts(
+    text: Column, words: Column, lines: Column, rare: Column, windows: Column
+) -> dict[str, Column]:
+    """``rare`` is the text without a-z and spaces, which leaves little for the slow patterns."""
+
     def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count(rare, F.lit(pattern))
 
     word_chars = F.length(F.concat_ws("", words))
-    echoes = F.filter(words, lambda word, at: word == F.get(words, at - 1))
-    exclamations = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!")))
-    return F.struct(
-        F.size(words).alias("n_words"),
-        word_chars.alias("word_chars"),
-        occurrences("[#*$%&|<>]").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
-        _words_in_repeated_windows(words).alias("n_repeat_words"),
-        F.size(lines).alias("n_lines"),
-        F.size(F.array_distinct(words)).alias("n_distinct_words"),
-        F.size(echoes).alias("n_echo_words"),
-        occurrences(r"(?:[0-9#-&*+/<->@\\^_{-~]|[!?]{2})\S*+").alias("n_odd_words"),
-        (word_chars - occurrences(r"[^\p{L}\p{M}\s]")).alias("n_letters"),
-        occurrences(r"\p{Lu}").alias("n_capitals"),
-        exclamations.alias("n_exclamations"),
-    )
-
-
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together, so that long texts take n log n steps."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS)))
+    return {
+        "n_words": F.size(words),
+        "word_chars": word_chars,
+        "n_symbols": occurrences("[#*$%&|<>]"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _words_in_repeated_windows(words, windows),
+        "n_lines": F.size(lines),
+        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
+        "n_odd_words": F.regexp_count(text, F.lit(_ODD_WORD_END)),
+        "n_letters": word_chars - occurrences(r"[^\p{L}\p{M}\s]"),
+        "n_capitals": occurrences(r"\p{Lu}"),
+        "n_exclamations": occurrences("!"),
+    }
+
+
+def _sorted_windows(words: Column) -> Column:
+    """A number for each window: a hash of three of its words, with its start in the lower half."""
+
+    def numbered(word: Column, at: Column) -> Column:
+        hashed = F.hash(word, words[at + WINDOW_WORDS // 2], words[at + (WINDOW_WORDS - 1)])
+        return F.shiftleft(hashed.cast("long"), _START_BITS).bitwiseOR(at)
+
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
+    return F.sort_array(F.transform(first_words, numbered))
+
+
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """Only windows that share their hash are spelt out, and sorted again to compare them."""
+
+    def shares_hash(own: Column, at: Column) -> Column:
+        before, after = (own.bitwiseXOR(F.get(windows, at + step)) for step in (-1, 1))
+        return (F.shiftright(before, _START_BITS) == 0) | (F.shiftright(after, _START_BITS) == 0)
+
+    def spelt_out(window: Column) -> Column:
+        start = window.bitwiseAND(2**_START_BITS - 1).cast("int")
+        text = F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
@@ -200,13 +231,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
         )
         return total(fresh)
 
-    def count(texts: Column) -> Column:
-        placed = F.transform(texts, lambda own, at: F.struct(own.alias("text"), at.alias("start")))
-        return F.when(F.size(F.array_distinct(texts)) == F.size(texts), 0).otherwise(
-            bind(bind(F.sort_array(placed), repeated_starts), covered)
-        )
-
-    return F.when(F.size(words) > WINDOW_WORDS, bind(windows, count)).otherwise(0)
+    suspects = F.transform(F.filter(windows, shares_hash), spelt_out)
+    return bind(bind(F.sort_array(suspects), repeated_starts), covered)
 
 
 def _evidence(on_good: np.ndarray, on_bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
