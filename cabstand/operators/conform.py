@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,8 @@ def _by_lower_name(trips: DataFrame) -> dict[str, StructField]:
     return {field.name.lower(): field for field in trips.schema}
 
 
+# Layouts share most columns, and building a conversion takes many calls into the JVM.
+@lru_cache(maxsize=1024)
 def _converted(source: StructField | None, target: StructField) -> Column:
     if source is None:
         return F.lit(None).cast(target.dataType).alias(target.name)

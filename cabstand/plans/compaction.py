@@ -21,7 +21,12 @@ from cabstand.sources.versioned import VersionedTable
 
 _CHECKSUM = DecimalType(38, 0)
 _INDEX = struct_of(
-    partition=STRING, stamp=BIGINT, pickup_date=DATE, rows=BIGINT, checksum=_CHECKSUM
+    partition=STRING,
+    stamp=BIGINT,
+    pickup_date=DATE,
+    rows=BIGINT,
+    checksum=_CHECKSUM,
+    source_file=STRING,
 )
 _STAMPED = ["partition", "stamp"]
 
@@ -47,7 +52,9 @@ def compact(outbox: TableByFile, compacted: VersionedTable) -> list[str]:
         return []
 
     index.replace_all(known.join(stamps, _STAMPED, "semi").union(added))
-    gone = outdated.select("partition").distinct()
+    # An index entry that does not name its file is that of a file with a partition of its own.
+    own_partition = F.coalesce(outbox.partition_of("source_file"), "partition")
+    gone = outdated.select(own_partition.alias("partition")).distinct()
     is_gone = outbox.partition_of("source_file") == F.col("partition")
     staying = compacted.read(dates).join(broadcast_if_few(gone, gone.count()), is_gone, "left_anti")
     rows = staying.union(outbox.read_partitions(written))
@@ -91,6 +98,6 @@ def _fingerprint_of(columns: list[str]) -> list[Column]:
 
 
 def _index_of(outbox: TableByFile, partitions: list[str]) -> DataFrame:
-    rows = outbox.read_partitions(partitions)
-    dates = rows.groupBy("source_file", "pickup_date").agg(*_fingerprint_of(rows.columns))
-    return dates.withColumn("partition", outbox.partition_of("source_file"))
+    rows = outbox.read_with_partition(partitions)
+    dates = rows.groupBy("partition", "source_file", "pickup_date")
+    return dates.agg(*_fingerprint_of(outbox.schema.names))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import batched
@@ -16,6 +16,7 @@ from cabstand.operators.enrich import ZoneLookup, to_file_outbox_rows
 from cabstand.operators.rules import RuleSet, strict_rules
 from cabstand.operators.validation import first_schema_fault, new_files
 from cabstand.session import tasks_per_wave
+from cabstand.sources import small_files
 from cabstand.sources.by_file import TableByFile
 from cabstand.sources.inbox import FolderInbox, Inbox
 from cabstand.sources.lookup import read_zones
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 FILES_PER_COMMIT = 10_000
 # About 4 GB in each of a load's two shuffles.
 _ROWS_PER_COMMIT_AND_CORE = 100_000_000
+# From this many small files in a commit on, they share partitions of the outbox.
+MIN_SHARING_FILES = 64
+_ROWS_PER_SHARED_PARTITION = 500_000
 
 _UNREADABLE = "Unreadable file: "
 
@@ -132,7 +136,8 @@ class IncrementalJob:
 
     def _commit(self, row_counts: Mapping[str, int], report: LoadReport) -> None:
         raw = self.inbox.read(list(row_counts))
-        store_trips(raw, self.zones, self.outbox, self.rules, row_counts, report.loaded_at)
+        groups = _sharing_groups(row_counts)
+        store_trips(raw, self.zones, self.outbox, self.rules, row_counts, report.loaded_at, groups)
         self.manifest.record(row_counts, report.loaded_at)
         report.loaded.update(row_counts)
 
@@ -144,23 +149,26 @@ def store_trips(
     rules: RuleSet,
     names: Collection[str] = (),
     loaded_at: datetime | None = None,
+    together: Iterable[Collection[str]] = (),
 ) -> None:
     """Clean and enrich the rows of whole files, and replace those files' trips in the outbox.
 
     ``names`` lists the files if they are known, so that one without good rows is emptied too.
+    Each group of them in ``together`` is stored in one partition.
     """
     kept = clean(raw.drop("ingested_at"), rules)
     if len(names) != 1:
         kept = arrange(kept, "source_file")
     rows = to_file_outbox_rows(kept, zones, loaded_at)
-    outbox.replace_files(rows, clear=names, arranged=True)
+    outbox.replace_files(rows, clear=names, arranged=True, together=together)
 
 
 def schema_faults(inbox: Inbox, names: Sequence[str], fault: Column) -> dict[str, str]:
     """The files whose schema cannot be read or has a ``fault``, with their reasons."""
     reason = F.coalesce(F.concat(F.lit(_UNREADABLE), "read_error"), fault)
-    verdicts = sorted(inbox.describe(names).select("filename", reason).collect())
-    return {name: reason for name, reason in verdicts if reason}
+    alike = inbox.describe(names).groupBy("file_columns", "read_error")
+    verdicts = alike.agg(F.collect_list("filename").alias("own")).select("own", reason).collect()
+    return dict(sorted((name, reason) for own, reason in verdicts if reason for name in own))
 
 
 def sort_out(
@@ -173,6 +181,14 @@ def sort_out(
     return [name for name in names if name not in rejected], rejected
 
 
+def _sharing_groups(row_counts: Mapping[str, int]) -> list[dict[str, int]]:
+    """The small files in groups, if they are too many to create a folder and a file for each."""
+    small = {name: rows for name, rows in row_counts.items() if rows <= small_files.MAX_ROWS}
+    if len(small) < MIN_SHARING_FILES:
+        return []
+    return list(_groups_up_to(_ROWS_PER_SHARED_PARTITION, small))
+
+
 def _groups_up_to(max_rows: int, row_counts: Mapping[str, int]) -> Iterator[dict[str, int]]:
     """Cut the files into consecutive groups of at most ``max_rows`` rows, or of one larger file."""
     group, group_rows = {}, 0

@@ -54,6 +54,7 @@ def refresh_zone_names(outbox: TableByFile, zones: ZoneLookup) -> DataFrame:
     those are rewritten, without a shuffle. Returns ``outbox_rows``, ``changed_rows`` and
     ``unnamed_rows`` per file.
     """
+    outbox.finish_rewrite()
     previous = {name: f"previous_{name}" for name in _ZONE_NAMES}
     is_changed = any_of(~F.col(new).eqNullSafe(F.col(old)) for new, old in previous.items())
     is_unnamed = any_of(F.col(name).isNull() for name in _ZONE_NAMES)

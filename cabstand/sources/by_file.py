@@ -3,25 +3,36 @@
 Each source file has a partition, so the folder holds exactly the live rows and any Parquet reader
 can open it. Partitions go by ``file_key``, a digest of the name, because a legal file name can be
 too long for a folder; the name itself is an ordinary column.
+
+Small files that are stored together may share a partition instead. To take one of them out, the
+new content of that partition is first saved in a folder that readers skip. So a stop cannot cost
+the other files their rows: the next change of the table completes the rewrite.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Iterable
+import uuid
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.operators.skew import broadcast_if_few
 from cabstand.schemas import BIGINT, STRING, struct_of
+from cabstand.scratch import materialize
 from cabstand.sources import files
 from cabstand.sources.partitioned import arrange, read_folders, write_partitioned
 from cabstand.sources.tables import read_or_empty, small_table
 
 _KEY = "file_key"
 _KEY_DIGITS = 32
+_SHARED = "shared-"
+_HAS_SHARED = "_has_shared_partitions"
+_DRAFT = "_draft"
 
 
 @dataclass(frozen=True)
@@ -33,18 +44,28 @@ class TableByFile:
     schema: StructType
 
     def read(self, names: Collection[str] | None = None) -> DataFrame:
-        """The stored rows. Given ``names``, the partitions of other files are not even listed."""
+        """The stored rows. Given ``names``, partitions that other files own are not opened."""
         if names is None:
             return read_or_empty(self.spark, self.path, self._stored).drop(_KEY)
-        return self.read_partitions(self._existing(names))
+        homes = self._homes(names)
+        rows = self.read_partitions(self._existing(names))
+        if not homes:
+            return rows
+        shared = self.read_partitions(_folders(homes))
+        return rows.unionByName(shared.join(self._as_table(homes), "source_file", "semi"))
 
     def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
         """The rows of some of the partitions that :meth:`stamps` lists."""
-        return read_folders(self.spark, self.path, partitions, self._stored).drop(_KEY)
+        return self._keyed(partitions).drop(_KEY)
+
+    def read_with_partition(self, partitions: Iterable[str]) -> DataFrame:
+        """The same rows, each with its ``partition``."""
+        partition = F.concat(F.lit(f"{_KEY}="), _KEY)
+        return self._keyed(partitions).withColumn("partition", partition).drop(_KEY)
 
     @staticmethod
     def partition_of(name: Column | str) -> Column:
-        """The partition that holds the rows of a file."""
+        """The partition that holds the rows of a file, unless the file shares one."""
         return F.concat(F.lit(f"{_KEY}="), _file_key(name))
 
     def stamps(self) -> DataFrame:
@@ -60,19 +81,120 @@ class TableByFile:
         )
 
     def replace_files(
-        self, rows: DataFrame, *, clear: Collection[str] = (), arranged: bool = False
+        self,
+        rows: DataFrame,
+        *,
+        clear: Collection[str] = (),
+        arranged: bool = False,
+        together: Iterable[Collection[str]] = (),
     ) -> None:
-        """Replace the files that occur in ``rows``, and empty the others of ``clear``."""
-        before = {folder: self._contents(folder) for folder in self._existing(clear)}
-        rows = rows if arranged else arrange(rows, "source_file")
-        keyed = rows.to(self.schema).withColumn(_KEY, _file_key("source_file"))
-        write_partitioned(keyed, _KEY, self.path, replace=True, arranged=True)
-        self._empty(folder for folder in before if self._contents(folder) == before[folder])
+        """Replace the files that occur in ``rows``, and empty the others of ``clear``.
+
+        If ``clear`` is given, it names every file of ``rows``, and each group of them in
+        ``together`` gets one partition. Otherwise a file stays in the partition that it has.
+        """
+        rows = (rows if arranged else arrange(rows, "source_file")).to(self.schema)
+        if clear:
+            self._leave_shared(clear)
+            with self._emptying_unwritten(self._existing(clear)):
+                self._write(rows, self._new_homes(together))
+        elif self._shared_folders():
+            # The rows may come from the very partitions that are about to change.
+            self._replace_in_place(materialize(rows, "replacements"))
+        else:
+            self._write(rows, {})
 
     def clear_files(self, names: Collection[str]) -> None:
-        """Leave the named files without rows. No other partition is read or written."""
+        """Leave the named files without rows. No partition but theirs is written."""
+        self._leave_shared(names)
         self._empty(self._existing(names))
 
+    def finish_rewrite(self) -> None:
+        """Give shared partitions the new content that has been saved for them, if there is any."""
+        path = files.join(self.path, _DRAFT)
+        if not files.exists(self.spark, path):
+            return
+        draft = read_or_empty(self.spark, path, self._stored)
+        if not draft.isEmpty():
+            write_partitioned(draft, _KEY, self.path, replace=True, arranged=True)
+            small_table(self.spark, [], self._stored).write.parquet(path, mode="overwrite")
+
+    def _write(self, rows: DataFrame, homes: Mapping[str, str]) -> None:
+        key = _file_key("source_file")
+        if homes:
+            rows = rows.join(self._as_table(homes), "source_file", "left")
+            key = F.coalesce(_KEY, key)
+        keyed = rows.select(*self.schema.names, key.alias(_KEY))
+        write_partitioned(keyed, _KEY, self.path, replace=True, arranged=True)
+
+    def _replace_in_place(self, rows: DataFrame) -> None:
+        self.finish_rewrite()
+        homes = self._homes([name for (name,) in rows.select("source_file").distinct().collect()])
+        sharing = self._as_table(homes)
+        self._write(rows.join(sharing, "source_file", "left_anti"), {})
+        self._rewrite_shared(homes, rows.join(sharing, "source_file"))
+
+    def _leave_shared(self, names: Collection[str]) -> None:
+        self.finish_rewrite()
+        self._rewrite_shared(self._homes(names))
+
+    def _rewrite_shared(self, homes: Mapping[str, str], added: DataFrame | None = None) -> None:
+        """Take the files of ``homes`` out of their partitions, and put the ``added`` rows in."""
+        if not homes:
+            return
+        rows = self._keyed(_folders(homes)).join(self._as_table(homes), "source_file", "left_anti")
+        if added is not None:
+            rows = rows.unionByName(added)
+        # No partition is split between files, so even an unfinished draft has it whole or lacks it.
+        rows.repartition(_KEY).write.option("maxRecordsPerFile", 0).parquet(
+            files.join(self.path, _DRAFT), mode="overwrite"
+        )
+        with self._emptying_unwritten(_folders(homes)):
+            self.finish_rewrite()
+
+    def _new_homes(self, groups: Iterable[Collection[str]]) -> dict[str, str]:
+        homes = {}
+        for group in groups:
+            homes |= dict.fromkeys(group, _SHARED + uuid.uuid4().hex)
+        if homes:
+            files.make_folder(self.spark, files.join(self.path, _HAS_SHARED))
+        return homes
+
+    def _homes(self, names: Collection[str]) -> dict[str, str]:
+        """The key of the shared partition in which each of these files has rows, if it has."""
+        if not names or not (shared := self._shared_folders()):
+            return {}
+        wanted = small_table(self.spark, [(name,) for name in names], struct_of(source_file=STRING))
+        return dict(
+            self._keyed(shared)
+            # Files are loaded in name order, so their footers rule out most partitions.
+            .filter(F.col("source_file").between(min(names), max(names)))
+            .join(broadcast_if_few(wanted, len(names)), "source_file", "semi")
+            .select("source_file", _KEY)
+            .distinct()
+            .collect()
+        )
+
+    def _shared_folders(self) -> list[str]:
+        """A mark spares tables without shared partitions the listing."""
+        if not files.exists(self.spark, files.join(self.path, _HAS_SHARED)):
+            return []
+        folders = files.list_names(self.spark, self.path)
+        return [folder for folder in folders if folder.startswith(f"{_KEY}={_SHARED}")]
+
+    def _as_table(self, homes: Mapping[str, str]) -> DataFrame:
+        schema = struct_of(source_file=STRING, **{_KEY: STRING})
+        return broadcast_if_few(small_table(self.spark, homes.items(), schema), len(homes))
+
+    def _keyed(self, partitions: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, self.path, partitions, self._stored)
+
+    @contextmanager
+    def _emptying_unwritten(self, folders: Iterable[str]) -> Iterator[None]:
+        before = {folder: self._contents(folder) for folder in folders}
+        yield
+        self._empty(folder for folder in before if self._contents(folder) == before[folder])
+
     @property
     def _stored(self) -> StructType:
         return struct_of(*self.schema, **{_KEY: STRING})
@@ -91,5 +213,9 @@ class TableByFile:
             no_rows.write.mode("overwrite").parquet(files.join(self.path, folder))
 
 
+def _folders(homes: Mapping[str, str]) -> list[str]:
+    return sorted({f"{_KEY}={key}" for key in homes.values()})
+
+
 def _file_key(name: Column | str) -> Column:
     return F.left(F.sha2(name, 256), F.lit(_KEY_DIGITS))

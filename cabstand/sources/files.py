@@ -11,6 +11,7 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _NOT_IN_PATHS = "\0"
+_MAX_SINGLE_LOOKUPS = 256
 
 
 def join(folder: str, *names: str) -> str:
@@ -48,7 +49,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def existing(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
-    """Those of ``names`` that ``folder`` has, found without listing all that it holds."""
+    """Those of ``names`` that ``folder`` has. A few are found without listing all it holds."""
+    if len(names) > _MAX_SINGLE_LOOKUPS:
+        listed = set(list_names(spark, folder))
+        return [name for name in names if name in listed]
     system, location = resolve(spark, folder)
     if not names or not system.exists(location):
         return []

@@ -6,6 +6,7 @@ never depends on the other entries or on how many there are.
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import re
 from collections import defaultdict
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
@@ -23,16 +24,20 @@ from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabstand.schemas import STRING, struct_of
-from cabstand.sources import files
-from cabstand.sources.tables import small_table
+from cabstand.schemas import BIGINT, STRING, struct_of
+from cabstand.sources import files, small_files
 
 NANOSECONDS_AS_NUMBERS = "spark.sql.legacy.parquet.nanosAsLong"
 
 _CONCURRENT_LOOKUPS = 16
-_MIN_PARTS_PER_TASK = 256
+_MIN_NAMES_FOR_EXECUTORS = 64
+# Names that a scan never takes for those of hidden or unfinished files.
+_VISIBLE_FILE = re.compile(r"[^._].*\.parquet")
+_END_MARKS = (b"PAR1", b"PARE")
+_NOT_PARQUET = "is not a Parquet file"
 _NANOSECOND_COLUMN = re.compile(r"(?m)^  \w+ int64 (.+) \(TIMESTAMP\(NANOS,")
 _SPARK_ERROR = re.compile(r"\[[A-Z_.]+\] .*")
 
@@ -49,6 +54,14 @@ class Layout:
     nanoseconds: tuple[str, ...] = ()
     error: str | None = None
 
+    @cached_property
+    def schema_text(self) -> str | None:
+        """The schema in Spark's short notation; None if the files are unreadable."""
+        return None if self.schema is None else self.schema.simpleString()
+
+    def __hash__(self) -> int:
+        return hash((self.schema_text, self.nanoseconds, self.error))
+
     def columns(self) -> list[tuple[str, str]] | None:
         """The name and type of each column; None if the files are unreadable."""
         if self.schema is None:
@@ -57,46 +70,68 @@ class Layout:
         return [(name, "timestamp" if name in self.nanoseconds else kind) for name, kind in types]
 
 
-class Entry(NamedTuple):
-    """A file, or a folder of part files, as its footers describe it."""
+@dataclass(frozen=True)
+class Entry:
+    """A file, or a folder of part files, as its footers describe it.
+
+    A file that ``is_small`` has been decoded in full, and can be read in bulk with its likes. That
+    also depends on the file system, so it is no part of the description.
+    """
 
     layout: Layout
     parts: int = 0
     rows: int = 0
+    is_small: bool = dataclasses.field(default=False, compare=False)
 
 
 class _Footer(NamedTuple):
-    """Parts with the same ``digest`` have the same layout. An unreadable part has an ``error``."""
+    """Parts with the same ``digest`` have the same layout. An unreadable part has an ``error``.
+
+    A small part whose rows Arrow could all read has the schema that it was ``decoded_as``.
+    """
 
     digest: str | None = None
     rows: int = 0
     error: str | None = None
+    decoded_as: str | None = None
 
 
-def inspect_entries(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Entry]:
+def inspect_entries(
+    spark: SparkSession, folder: str, names: Sequence[str], known: dict[str, Layout] | None = None
+) -> dict[str, Entry]:
     """Describe the named entries of ``folder``.
 
     Executors open all footers in one job. Spark then tells one schema per distinct footer, so the
-    number of jobs depends on the layouts and not on the entries.
+    number of jobs depends on the layouts and not on the entries. Calls that are given the same
+    ``known`` remember their layouts in it.
     """
     reachable = [name for name in names if ":" not in name]
     parts_of = defaultdict(list)
-    for path, part in inspect_parts(spark, folder, scanned_parts(spark, folder, reachable)).items():
+    parts = inspect_parts(spark, folder, _parts_of(spark, folder, reachable), known)
+    for path, part in parts.items():
         parts_of[path.partition("/")[0]].append(part)
     entries = dict.fromkeys(names, Entry(Layout(error="Spark cannot open a name with a colon.")))
     for name in reachable:
         own = parts_of[name]
         layout = _merged(list(dict.fromkeys(part.layout for part in own)))
-        entries[name] = Entry(layout, len(own), sum(part.rows for part in own))
+        is_small = name in parts and parts[name].is_small
+        entries[name] = Entry(layout, len(own), sum(part.rows for part in own), is_small)
     return entries
 
 
-def inspect_parts(spark: SparkSession, folder: str, parts: Sequence[str]) -> dict[str, Entry]:
+def inspect_parts(
+    spark: SparkSession, folder: str, parts: Sequence[str], known: dict[str, Layout] | None = None
+) -> dict[str, Entry]:
     """Describe single Parquet files by their paths below ``folder``."""
     footers = _footers_from_executors(spark, folder, parts)
     footers |= _each(partial(_footer_from_here, spark, folder), set(parts) - footers.keys())
-    layouts = _layouts(spark, folder, footers)
-    return {part: Entry(layouts[part], 1, footers[part].rows) for part in parts}
+    layouts = _layouts(spark, folder, footers, {} if known is None else known)
+
+    def described(footer: _Footer, layout: Layout) -> Entry:
+        is_small = not layout.error and footer.decoded_as == layout.schema_text
+        return Entry(layout, 1, footer.rows, is_small)
+
+    return {part: described(footers[part], layouts[part]) for part in parts}
 
 
 def scanned_parts(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
@@ -110,15 +145,53 @@ def scanned_parts(spark: SparkSession, folder: str, names: Sequence[str]) -> lis
     return sorted(path for path in paths if not path.endswith(("/_metadata", "/_common_metadata")))
 
 
+def _parts_of(spark: SparkSession, folder: str, names: Sequence[str]) -> list[str]:
+    """Like :func:`scanned_parts`, but of many names the executors tell which are single files."""
+    if len(names) < _MIN_NAMES_FOR_EXECUTORS:
+        return scanned_parts(spark, folder, names)
+    url = small_files.arrow_url(spark, folder)
+
+    def single_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with suppress(OSError, pa.ArrowException):
+            system, root = FileSystem.from_uri(url)
+            for batch in batches:
+                paths = [f"{root}/{name}" for name in batch["part"].to_pylist()]
+                yield batch.filter([found.is_file for found in system.get_file_info(paths)])
+
+    visible = small_files.deal_out(spark, list(filter(_VISIBLE_FILE.fullmatch, names)))
+    single = {name for (name,) in visible.mapInArrow(single_files, "part string").collect()}
+    return sorted([*single, *scanned_parts(spark, folder, sorted(set(names) - single))])
+
+
 def _footers_from_executors(
     spark: SparkSession, folder: str, parts: Sequence[str]
 ) -> dict[str, _Footer]:
-    """Parts that Arrow cannot open, being damaged or on a file system it lacks, are left out."""
+    """Parquet parts that Arrow cannot open, as on a file system it lacks, are left out."""
     if not parts:
         return {}
-    url = re.sub(r"\As3a:", "s3:", files.as_url(spark, folder))
+    url, decode = small_files.arrow_url(spark, folder), small_files.new_decoder()
+    max_bytes, max_rows = small_files.MAX_BYTES, small_files.MAX_ROWS
+    schema = struct_of(part=STRING, digest=STRING, rows=BIGINT, decoded_as=STRING)
+    arrow_schema = to_arrow_schema(schema)
+
+    # Nested, so that they are sent along with the tasks and executors need not have this package.
+    def facts_of(file: pa.NativeFile) -> dict[str, object]:
+        content = file.read_buffer() if file.size() <= max_bytes else None
+        if content is not None and content[-4:].to_pybytes() not in _END_MARKS:
+            return {}
+        footer = pq.ParquetFile(file if content is None else pa.BufferReader(content)).metadata
+        columns = str(footer.schema).partition("\n")[2]
+        hint = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
+        digest = hashlib.sha256(f"{columns}{hint}".encode()).hexdigest()
+        facts = {"digest": digest, "rows": footer.num_rows}
+        unpacked = sum(footer.row_group(no).total_byte_size for no in range(footer.num_row_groups))
+        if content is not None and footer.num_rows <= max_rows and unpacked <= max_bytes:
+            with suppress(OSError, TypeError, ValueError, pa.ArrowException, PySparkException):
+                rows, decoded_as = decode(content)
+                if len(rows) == footer.num_rows:
+                    facts["decoded_as"] = decoded_as
+        return facts
 
-    # Nested, so that it is sent along with the tasks and executors need not have this package.
     def open_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
             system, root = FileSystem.from_uri(url)
@@ -127,43 +200,51 @@ def _footers_from_executors(
         for batch in batches:
             found = []
             for part in batch["part"].to_pylist():
-                with suppress(OSError, ValueError, pa.ArrowException):
-                    footer = pq.read_metadata(f"{root}/{part}", filesystem=system)
-                    columns = str(footer.schema).partition("\n")[2]
-                    hint = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
-                    digest = hashlib.sha256(f"{columns}{hint}".encode()).hexdigest()
-                    found.append({"part": part, "digest": digest, "rows": footer.num_rows})
+                with (
+                    suppress(OSError, ValueError, pa.ArrowException),
+                    system.open_input_file(f"{root}/{part}") as file,
+                ):
+                    found.append({"part": part, **facts_of(file)})
             if found:
-                yield pa.RecordBatch.from_pylist(found)
+                yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
-    listed = small_table(spark, [(part,) for part in parts], struct_of(part=STRING))
-    opened = listed.coalesce(len(parts) // _MIN_PARTS_PER_TASK + 1).mapInArrow(
-        open_footers, "part string, digest string, rows long"
-    )
-    return {part: _Footer(digest, rows) for part, digest, rows in opened.collect()}
+    opened = small_files.deal_out(spark, parts).mapInArrow(open_footers, schema)
+    return {
+        part: _Footer(digest, rows, decoded_as=decoded_as) if digest else _not_parquet(part)
+        for part, digest, rows, decoded_as in opened.collect()
+    }
 
 
 def _footer_from_here(spark: SparkSession, folder: str, part: str) -> _Footer:
     try:
         columns, rows = files.read_footer(spark, files.join(folder, part))
     except (PySparkException, Py4JJavaError) as error:
-        return _Footer(error=f"[UNREADABLE_FOOTER] {part}: {_gist(error)}")
+        if _NOT_PARQUET in (gist := _gist(error)):
+            return _not_parquet(part)
+        return _Footer(error=f"[UNREADABLE_FOOTER] {part}: {gist}")
     return _Footer(hashlib.sha256(columns.encode()).hexdigest(), rows)
 
 
-def _layouts(spark: SparkSession, folder: str, footers: dict[str, _Footer]) -> dict[str, Layout]:
+def _not_parquet(part: str) -> _Footer:
+    return _Footer(error=f"[UNREADABLE_FOOTER] {part}: It {_NOT_PARQUET}, or is cut off.")
+
+
+def _layouts(
+    spark: SparkSession, folder: str, footers: dict[str, _Footer], known: dict[str, Layout]
+) -> dict[str, Layout]:
     # A session of its own accepts nanoseconds, so the caller's setting stays as it is.
     lenient = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     lenient.conf.set(NANOSECONDS_AS_NUMBERS, "true")
     infer = partial(_layout_of, lenient, folder)
 
     example_of = {footer.digest: part for part, footer in sorted(footers.items()) if footer.digest}
-    layouts = _each(infer, example_of.values())
+    layouts = _each(infer, (part for digest, part in example_of.items() if digest not in known))
+    known |= {footers[part].digest: layout for part, layout in layouts.items() if not layout.error}
     for part, footer in footers.items():
         if footer.error:
             layouts[part] = Layout(error=footer.error)
-        elif not layouts[example_of[footer.digest]].error:
-            layouts[part] = layouts[example_of[footer.digest]]
+        elif footer.digest in known:
+            layouts[part] = known[footer.digest]
     # An error names its file and may be a passing one, so it does not speak for its likes.
     return layouts | _each(infer, footers.keys() - layouts.keys())
 

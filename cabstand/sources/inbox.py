@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from cabstand.functions.times import from_nanoseconds
 from cabstand.operators.conform import conform_all
 from cabstand.operators.skew import broadcast_if_few
 from cabstand.schemas import DROPOFF, FILE_COLUMNS, PICKUP, STRING, TIMESTAMP, TRIPS, struct_of
 from cabstand.session import prepare
-from cabstand.sources import files
+from cabstand.sources import files, small_files
 from cabstand.sources.footers import Entry, Layout, inspect_entries
 from cabstand.sources.tables import small_table
 
 _NAMES = struct_of(filename=STRING)
 _LISTING = struct_of(*_NAMES, modified_at=TIMESTAMP)
 _DESCRIPTIONS = struct_of(*_NAMES, file_columns=FILE_COLUMNS, read_error=STRING)
+_LAYOUTS = struct_of(filename=ArrayType(STRING), file_columns=FILE_COLUMNS, read_error=STRING)
 
 
 class Inbox(Protocol):
@@ -80,6 +81,7 @@ class FolderInbox:
         self._spark = prepare(spark)
         self._path = path
         self._entries: dict[str, Entry] = {}
+        self._layouts: dict[str, Layout] = {}
 
     def names(self) -> DataFrame:
         names = files.list_names(self._spark, self._path)
@@ -96,10 +98,11 @@ class FolderInbox:
         return name if parent == files.qualified(self._spark, self._path).rstrip("/") else None
 
     def describe(self, names: Sequence[str]) -> DataFrame:
-        entries = inspect_entries(self._spark, self._path, names)
+        entries = inspect_entries(self._spark, self._path, names, self._layouts)
         self._entries |= entries
-        rows = [(name, own.layout.columns(), own.layout.error) for name, own in entries.items()]
-        return small_table(self._spark, rows, _DESCRIPTIONS)
+        rows = [(group, own.columns(), own.error) for own, group in _by_layout(entries).items()]
+        layouts = small_table(self._spark, rows, _LAYOUTS)
+        return layouts.withColumn("filename", F.explode("filename"))
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
         return {name: entry.rows for name, entry in self._readable(names).items()}
@@ -107,12 +110,16 @@ class FolderInbox:
     def read(self, names: Sequence[str]) -> DataFrame:
         if not names:
             return small_table(self._spark, [], TRIPS)
-        groups = self._by_layout(names).items()
-        return conform_all([self._records(group, layout) for layout, group in groups])
+        small, others = (_by_layout(entries).items() for entries in self._by_size(names))
+        return conform_all(
+            [self._small_records(group, layout) for layout, group in small]
+            + [self._records(group, layout) for layout, group in others]
+        )
 
     def damaged(self, names: Sequence[str]) -> dict[str, str]:
         """One pass decodes all columns and goes on past errors, so it finds any number of them."""
-        if not names:
+        _, unchecked = self._by_size(names)
+        if not unchecked:
             return {}
 
         def decoded(layout: Layout, group: Sequence[str]) -> DataFrame:
@@ -121,28 +128,39 @@ class FolderInbox:
             scan = self._scan(group, layout.schema, tolerant=True)
             return scan.selectExpr("_metadata.file_path AS _part", f"{has_null} AS _has_null")
 
-        scans = (decoded(layout, group) for layout, group in self._by_layout(names).items())
+        scans = (decoded(layout, group) for layout, group in _by_layout(unchecked).items())
         # The flag is returned only to keep Spark from pruning the columns behind it.
         parts = reduce(DataFrame.union, scans).groupBy("_part", "_has_null").count()
-        missing = self.row_counts(names)
+        missing = self.row_counts(list(unchecked))
         for name, _, count in parts.select(self._entry_of_part(), "_has_null", "count").collect():
             missing[name] -= count
         return {name: f"{rows} rows cannot be read." for name, rows in missing.items() if rows}
 
     def _readable(self, names: Sequence[str]) -> dict[str, Entry]:
         if unknown := [name for name in names if name not in self._entries]:
-            self._entries |= inspect_entries(self._spark, self._path, unknown)
+            self._entries |= inspect_entries(self._spark, self._path, unknown, self._layouts)
         for name in names:
             if error := self._entries[name].layout.error:
                 raise ValueError(f"Cannot read {name}: {error}")
         return {name: self._entries[name] for name in names}
 
-    def _by_layout(self, names: Sequence[str]) -> dict[Layout, list[str]]:
-        """Entries of one layout share a scan; Spark cannot mix column types within a scan."""
-        groups = defaultdict(list)
-        for name, entry in self._readable(names).items():
-            groups[entry.layout].append(name)
-        return groups
+    def _by_size(self, names: Sequence[str]) -> tuple[dict[str, Entry], dict[str, Entry]]:
+        """The small files, which are read in bulk, and the entries that need a scan."""
+        entries = self._readable(names)
+        small = {name: entry for name, entry in entries.items() if entry.is_small}
+        return small, {name: entry for name, entry in entries.items() if not entry.is_small}
+
+    @cached_property
+    def _arrow_url(self) -> str:
+        return small_files.arrow_url(self._spark, self._path)
+
+    def _small_records(self, names: Sequence[str], layout: Layout) -> DataFrame:
+        """The same as :meth:`_records`, for small files."""
+        rows = small_files.read_small_files(self._spark, self._arrow_url, names, layout.schema)
+        added = {"source_file": F.col(small_files.PART), **_times(layout)}
+        if not _numbers_its_rows(layout.schema):
+            added["row_index"] = F.col(small_files.POSITION)
+        return rows.withColumns(added).drop(small_files.PART, small_files.POSITION)
 
     def _scan(self, names: Sequence[str], schema: StructType, tolerant: bool = False) -> DataFrame:
         patterns = [files.escape_glob(files.join(self._path, name)) for name in names]
@@ -151,12 +169,11 @@ class FolderInbox:
 
     def _records(self, names: Sequence[str], layout: Layout) -> DataFrame:
         """Scan entries, adding ``source_file`` and, unless they bring their own, ``row_index``."""
-        schema, part = layout.schema, F.col("_metadata.file_path")
-        scan = self._scan(names, schema)
+        part = F.col("_metadata.file_path")
+        scan = self._scan(names, layout.schema)
         entry = entry_name(path_below(self._spark, self._path, part))
-        times = {name: from_nanoseconds(name) for name in {PICKUP, DROPOFF} & {*layout.nanoseconds}}
-        rows = scan.withColumns({"source_file": entry, **times})
-        if "row_index" in schema.names and isinstance(schema["row_index"].dataType, IntegralType):
+        rows = scan.withColumns({"source_file": entry, **_times(layout)})
+        if _numbers_its_rows(layout.schema):
             return rows
 
         rows = rows.withColumn("row_index", F.col("_metadata.row_index"))
@@ -182,6 +199,22 @@ class FolderInbox:
         return entry_name(path_below(self._spark, self._path, F.col("_part")))
 
 
+def _by_layout(entries: Mapping[str, Entry]) -> dict[Layout, list[str]]:
+    """Entries of one layout share a scan; Spark cannot mix column types within a scan."""
+    groups = defaultdict(list)
+    for name, entry in entries.items():
+        groups[entry.layout].append(name)
+    return groups
+
+
+def _times(layout: Layout) -> dict[str, Column]:
+    return {name: from_nanoseconds(name) for name in {PICKUP, DROPOFF} & {*layout.nanoseconds}}
+
+
+def _numbers_its_rows(schema: StructType) -> bool:
+    return "row_index" in schema.names and isinstance(schema["row_index"].dataType, IntegralType)
+
+
 def path_below(spark: SparkSession, inbox: str, file_path: Column) -> Column:
     """What follows the inbox in a scanned file's path, still percent-encoded."""
     prefix = files.as_url(spark, inbox).rstrip("/") + "/"
