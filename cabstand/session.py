@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +24,13 @@ _MIN_TASKS = 8
 _SPLIT_TASKS_ABOVE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _MERGE_TASKS_BELOW = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _SMALL_WRITE_TASK_BYTES = 2 * 2**20
-_FULL_WRITE_TASK_BYTES = 128 * 2**20
+
+_SCAN_TASK_BYTES = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Stored and shuffled trips are compressed, and take about ten times as much while being sorted.
+MAX_TASK_BYTES = 32 * 2**20
+# A shuffle compresses rows less well than Parquet does columns.
+_SHUFFLED_PER_STORED_BYTE = 3
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -54,32 +60,71 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
     if spark.conf.get(name, None) is not None:
         yield
         return
-    spark.conf.set(name, value)
-    try:
+    with _setting(spark, name, value):
+        yield
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """Give the jobs over ``rows`` more tasks as their input grows, and not larger ones.
+
+    Deduplicating and writing by partition sort all rows of a task. So scans are split, and
+    shuffles are divided and merged again, into at most ``MAX_TASK_BYTES`` each. Settings of the
+    session that ask for smaller tasks stay in force.
+    """
+    spark = rows.sparkSession
+    own = spark._jsparkSession.sessionState().conf()
+    stored = sum(size for size in _source_sizes(rows) if size < own.defaultSizeInBytes())
+    shuffle_tasks = stored * _SHUFFLED_PER_STORED_BYTE // MAX_TASK_BYTES + 1
+    with ExitStack() as settings:
+        for name in (_SCAN_TASK_BYTES, _SPLIT_TASKS_ABOVE):
+            if not _is_within_bound(spark, name):
+                settings.enter_context(_setting(spark, name, str(MAX_TASK_BYTES)))
+        if own.numShufflePartitions() < shuffle_tasks:
+            settings.enter_context(_setting(spark, _SHUFFLE_TASKS, str(shuffle_tasks)))
         yield
-    finally:
-        spark.conf.unset(name)
 
 
 @contextmanager
 def write_task_sizes(rows: DataFrame) -> Iterator[None]:
-    """Size the tasks that write ``rows`` so that no core idles, unless the session has own sizes.
+    """Size the tasks that write ``rows`` so that no core idles, within :func:`bounded_tasks`.
 
     Spark splits a large partition only beyond a fixed size. A load too small to fill every core
     with such tasks would wait for the one task that has its busiest date.
     """
     spark = rows.sparkSession
-    per_core = _input_bytes(rows) // spark.sparkContext.defaultParallelism
-    target = min(max(per_core, _SMALL_WRITE_TASK_BYTES), _FULL_WRITE_TASK_BYTES)
+    per_core = sum(_source_sizes(rows)) // spark.sparkContext.defaultParallelism
+    target = min(max(per_core, _SMALL_WRITE_TASK_BYTES), MAX_TASK_BYTES)
     with (
         temporary_setting(spark, _SPLIT_TASKS_ABOVE, str(target)),
         # Opening a file costs more than filling a small one, so even few rows need many tasks.
         temporary_setting(spark, _MERGE_TASKS_BELOW, "16KB"),
+        bounded_tasks(rows),
     ):
         yield
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the sources behind ``rows``, as Spark knows it from listing them."""
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def _is_within_bound(spark: SparkSession, setting: str) -> bool:
+    """Whether the session has its own size for ``setting``, of at most ``MAX_TASK_BYTES``."""
+    size = spark.conf.get(setting, None)
+    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return size is not None and units.byteStringAsBytes(size) <= MAX_TASK_BYTES
+
+
+def _source_sizes(rows: DataFrame) -> list[int]:
+    """The sizes of the sources behind ``rows``, as Spark knows them from listing them."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return [sources.apply(index).stats().sizeInBytes() for index in range(sources.size())]
