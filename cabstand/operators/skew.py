@@ -19,6 +19,9 @@ from cabstand.scratch import materialize
 MAX_BROADCAST_ROWS = 250_000
 KEY_BUCKETS = 65_536
 MIN_SLICE_ROWS = 20_000
+# A Bloom filter of 16 MB, as a table: a key picks one row and sets one bit in each of its words.
+_FILTER_ROWS = 249_989
+_FILTER_WORDS = 8
 
 
 def is_few(row_count: int) -> bool:
@@ -44,9 +47,10 @@ def attach_groups(
     """Join each record to the row that ``groups`` has for its key, if it has one.
 
     Null keys match, and ``how`` is 'inner' or 'left'. The groups are counted, and broadcast if
-    they are few. Otherwise both sides are shuffled: the records of a crowded key are dealt out to
-    several slices, and its group is sent to each of them. Groups that know their ``_rows`` spare
-    the records the scan that finds the crowded keys.
+    they are few. Otherwise the records that may have a group are shuffled, and the others stay
+    where they are. The records of a crowded key are dealt out to several slices, and its group is
+    sent to each of them. Groups that know their ``_rows`` spare the records the scan that finds
+    the crowded keys.
     """
     stored = materialize(groups, "groups")
     groups = stored.drop("_rows")
@@ -65,9 +69,11 @@ def attach_groups(
             .drop("_bucket", "_slices")
         )
 
-    dealt = sliced(records, F.pmod(F.xxhash64(*RECORD_ID), F.col("_slices")))
+    candidates, alone = _split_by_keys(records, groups, keys)
+    dealt = sliced(candidates, F.pmod(F.xxhash64(*RECORD_ID), F.col("_slices")))
     copied = sliced(groups, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    return join_null_safe(dealt, copied, [*keys, "_slice"], how).drop("_slice")
+    joined = join_null_safe(dealt, copied, [*keys, "_slice"], how).drop("_slice")
+    return joined.unionByName(alone, allowMissingColumns=True) if how == "left" else joined
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -77,6 +83,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def _split_by_keys(
+    records: DataFrame, groups: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The records whose key may be among ``groups``, and those whose key is surely not.
+
+    The filter has a fixed size. Beyond some ten million groups it lets more and more of the other
+    records pass as well, which costs time but changes no result.
+    """
+    digest = F.xxhash64(*keys)
+    block = F.pmod(digest, F.lit(_FILTER_ROWS))
+    bits = {
+        f"_word_{no}": F.shiftrightunsigned(digest, 58 - 6 * no).bitwiseAND(63).cast("int")
+        for no in range(_FILTER_WORDS)
+    }
+    one = F.lit(1).cast("bigint")
+    words = groups.groupBy(block.alias("_block")).agg(
+        *(F.bit_or(F.call_function("shiftleft", one, bits[word])).alias(word) for word in bits)
+    )
+    bloom = F.broadcast(materialize(words, "key-filter"))
+    probed = records.join(bloom, block == F.col("_block"), "left")
+    may_match = all_of(F.getbit(word, bit).eqNullSafe(1) for word, bit in bits.items())
+    candidates, alone = probed.filter(may_match), probed.filter(~may_match)
+    return candidates.drop(*bloom.columns), alone.drop(*bloom.columns)
+
+
 def _crowded_buckets(counted: DataFrame, bucket: Column) -> DataFrame:
     """The buckets of keys with far more than their share of records, and the slices each needs.
 

@@ -13,6 +13,7 @@ from cabstand.operators.cleaning import label_dropped
 from cabstand.operators.rules import RuleSet
 from cabstand.schemas import DESTINATION, ORIGIN
 from cabstand.scratch import materialize
+from cabstand.session import bounded_tasks
 from cabstand.sources import files
 from cabstand.sources.tables import read_or_empty
 from cabstand.sources.versioned import VersionedTable
@@ -36,9 +37,10 @@ def quarantine(trips: DataFrame, rules: RuleSet, path: str) -> SortedTrips:
     The tables are the folders ``outcome=kept`` and ``outcome=quarantined`` of the new folder
     ``path``. One pass fills both, and all raw columns are kept.
     """
-    labelled = label_dropped(trips, rules)
     outcome = F.when(F.col("reason").isNull(), "kept").otherwise("quarantined")
-    labelled.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    with bounded_tasks(trips):
+        labelled = label_dropped(trips, rules)
+        labelled.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
     spark = trips.sparkSession
     return SortedTrips(
         kept=read_or_empty(spark, files.join(path, "outcome=kept"), trips.schema),

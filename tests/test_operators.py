@@ -89,6 +89,28 @@ def test_a_group_with_half_of_all_rows_is_spread_over_the_tasks(
     assert max(rows for _, rows, _ in tasks) < 4000
 
 
+def test_records_without_a_group_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    odd_keys = F.lit([None, math.nan, 0.0, -0.0, 0.5])[F.col("id") % 5]
+    records = spark.range(5_000, numPartitions=1).select(
+        F.lit("a").alias("source_file"),
+        F.col("id").alias("row_index"),
+        F.when(F.col("id") < 100, odd_keys).otherwise(F.col("id")).alias("key"),
+    )
+    groups = skew.repeated_keys(records, ["key"], first=F.min("row_index"))
+    with (
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        joined = skew.attach_groups(records, groups, ["key"], "left")
+        found = values(joined, "row_index", "first", F.spark_partition_id())
+        matched = values(skew.attach_groups(records, groups, ["key"]), "row_index")
+
+    assert [first for _, first, _ in found] == [0, 1, 2, 2, 4] * 20 + [None] * 4_900
+    assert len({task for _, first, task in found if first is None}) == 1
+    assert matched == list(range(100))
+
+
 def test_records_are_linked_along_long_chains_stars_and_random_links(spark):
     random = Random(5)
     chain = random.sample(range(200), 200)
