@@ -50,3 +50,10 @@ def test_files_of_several_layouts_are_loaded_in_small_tasks(depot):
     deliver_long_file(depot, "old.parquet", columns={"passenger_count": pa.array(["2"] * ROWS)})
     depot.ingest()
     assert_written_in_small_tasks(depot.outbox_path, 2 * ROWS)
+
+
+def test_a_first_load_runs_in_small_tasks(depot):
+    deliver_long_file(depot)
+    depot.deliver("b.parquet", [trip()])
+    assert depot.ingest().loaded == {"a.parquet": ROWS, "b.parquet": 1}
+    assert_written_in_small_tasks(depot.outbox_path, ROWS + 1)
