@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabstand import session
-from tests.builders import stored_files, trip
+from cabstand.sources.state import Manifest
+from tests.builders import Stop, stop_at, stored_files, trip
 
 ROWS = 24_000
 
@@ -57,3 +58,12 @@ def test_a_first_load_runs_in_small_tasks(depot):
     depot.deliver("b.parquet", [trip()])
     assert depot.ingest().loaded == {"a.parquet": ROWS, "b.parquet": 1}
     assert_written_in_small_tasks(depot.outbox_path, ROWS + 1)
+
+
+def test_a_restart_runs_in_small_tasks(depot):
+    deliver_long_file(depot)
+    depot.deliver("b.parquet", [trip()])
+    with stop_at(Manifest, "record"), pytest.raises(Stop):
+        depot.ingest()
+    depot.ingest()
+    assert_written_in_small_tasks(depot.outbox_path, ROWS + 1)
