@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabstand import session
+from cabstand.schemas import PICKUP
 from cabstand.sources.state import Manifest
 from tests.builders import Stop, stop_at, stored_files, trip
 
@@ -67,3 +68,13 @@ def test_a_restart_runs_in_small_tasks(depot):
         depot.ingest()
     depot.ingest()
     assert_written_in_small_tasks(depot.outbox_path, ROWS + 1)
+
+
+def test_a_repaired_file_is_loaded_on_its_own_in_small_tasks(spark, depot):
+    deliver_long_file(depot, without=[PICKUP])
+    assert list(depot.ingest().rejected) == ["a.parquet"]
+    deliver_long_file(depot)
+    one_per_core = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    with session.temporary_setting(spark, one_per_core, "false"):
+        depot.ingest()
+    assert_written_in_small_tasks(depot.outbox_path)
