@@ -11,6 +11,8 @@ import pytest
 from cabstand import session
 from cabstand.schemas import PICKUP
 from cabstand.sources.state import Manifest
+from cabstand.streaming.ingest import start_ingest
+from cabstand.streaming.runner import Schedule
 from tests.builders import Stop, stop_at, stored_files, trip
 
 ROWS = 24_000
@@ -78,3 +80,11 @@ def test_a_repaired_file_is_loaded_on_its_own_in_small_tasks(spark, depot):
     with session.temporary_setting(spark, one_per_core, "false"):
         depot.ingest()
     assert_written_in_small_tasks(depot.outbox_path)
+
+
+def test_a_stream_loads_its_batches_in_small_tasks(spark, depot, tmp_path):
+    deliver_long_file(depot)
+    depot.deliver("b.parquet", [trip()])
+    locations = depot.inbox, depot.lookup, depot.outbox_path, depot.state
+    start_ingest(spark, *locations, Schedule(str(tmp_path / "progress"))).awaitTermination()
+    assert_written_in_small_tasks(depot.outbox_path, ROWS + 1)
