@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabstand import session
+from cabstand.plans.rebuild import run_rebuild
 from cabstand.schemas import PICKUP
 from cabstand.sources.state import Manifest
 from cabstand.streaming.ingest import start_ingest
@@ -88,3 +89,9 @@ def test_a_stream_loads_its_batches_in_small_tasks(spark, depot, tmp_path):
     locations = depot.inbox, depot.lookup, depot.outbox_path, depot.state
     start_ingest(spark, *locations, Schedule(str(tmp_path / "progress"))).awaitTermination()
     assert_written_in_small_tasks(depot.outbox_path, ROWS + 1)
+
+
+def test_a_busy_date_is_rebuilt_in_small_tasks(spark, depot):
+    deliver_long_file(depot)
+    run_rebuild(spark, depot.inbox, depot.lookup, depot.outbox_path, state=depot.state)
+    assert_written_in_small_tasks(depot.outbox_path)
