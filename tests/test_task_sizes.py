@@ -95,3 +95,11 @@ def test_a_busy_date_is_rebuilt_in_small_tasks(spark, depot):
     deliver_long_file(depot)
     run_rebuild(spark, depot.inbox, depot.lookup, depot.outbox_path, state=depot.state)
     assert_written_in_small_tasks(depot.outbox_path)
+
+
+def test_the_stage_counts_of_a_rebuild_add_up_over_small_tasks(spark, depot):
+    deliver_long_file(depot)
+    deliver_long_file(depot, "copy.parquet")
+    run = run_rebuild(spark, depot.inbox, depot.lookup, depot.outbox_path, state=depot.state)
+    assert [stage.row_count for stage in run.stages] == [2 * ROWS, ROWS, ROWS, ROWS, None]
+    assert_written_in_small_tasks(depot.outbox_path)
