@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabstand import session
+from cabstand.plans.compaction import compact
 from cabstand.plans.rebuild import run_rebuild
 from cabstand.schemas import PICKUP
+from cabstand.sources.outbox import compacted_outbox
 from cabstand.sources.state import Manifest
 from cabstand.streaming.ingest import start_ingest
 from cabstand.streaming.runner import Schedule
@@ -103,3 +105,11 @@ def test_the_stage_counts_of_a_rebuild_add_up_over_small_tasks(spark, depot):
     run = run_rebuild(spark, depot.inbox, depot.lookup, depot.outbox_path, state=depot.state)
     assert [stage.row_count for stage in run.stages] == [2 * ROWS, ROWS, ROWS, ROWS, None]
     assert_written_in_small_tasks(depot.outbox_path)
+
+
+def test_a_busy_date_is_compacted_in_small_tasks(spark, depot, tmp_path):
+    deliver_long_file(depot)
+    depot.ingest()
+    compacted = compacted_outbox(spark, str(tmp_path / "compacted"))
+    compact(depot.outbox, compacted)
+    assert_written_in_small_tasks(*compacted.data_folders())
