replay_quarantined_trips: search only rows that share a key

Symptom: Lifting a rule scanned and shuffled both stored tables in full to find duplicates again, and each split re-read its duplicate groups just to count them.
Evidence: On 4.02 million trips, the replay's search read 4,020,000 rows and shuffled 86 MB, although only 232,483 rows share a key with another row.
Fix: quarantine(mark_copies=True) stores those rows in a partition of their own, without sorting for the write, and a replay of any rule searches only that partition. Groups are counted as they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1023 -> 792 s, shuffle 2.04 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 3.95 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 292 -> 235 MB; at 6 GB of input CPU 3593 -> 3093 s, shuffle 12.46 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 34.66 -> 23.59 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 377 -> 252 MB; with hot keys, at 1 GB of input CPU 1028 -> 826 s, shuffle 1.74 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.86 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 294 -> 235 MB.

@@ -18,11 +18,15 @@ def clean(trips: DataFrame, rules: RuleSet) -> DataFrame:
     return keep_first(complete, rules.key).filter(all_of(rules.plausibility.values()))
 
 
-def label_dropped(trips: DataFrame, rules: RuleSet) -> DataFrame:
+def label_dropped(trips: DataFrame, rules: RuleSet, copy_mark: str | None = None) -> DataFrame:
     """Every row, with the ``reason`` why :func:`clean` drops it; null for the rows it keeps.
 
     The reason is the name of the first broken rule, or 'duplicate'. For a duplicate,
     ``duplicate_of`` and ``duplicate_of_file`` name the row that took its place.
+
+    ``copy_mark`` names a column that tells whether another row has the same key, whatever rules
+    either breaks. If ``trips`` lack it, it is added. If they have it, only the marked rows are
+    searched for duplicates.
     """
     # Within one file the row index alone finds the first copy, and is cheaper to aggregate.
     per_file = "source_file" in rules.key
@@ -32,21 +36,32 @@ def label_dropped(trips: DataFrame, rules: RuleSet) -> DataFrame:
         (F.col("source_file"), first) if per_file else (first.source_file, first.row_index)
     )
 
-    # A row that fails a basic rule is a key of its own, so any number of them spread evenly.
     is_eligible = all_of(rules.basic.values())
-    keyed = trips.withColumn("_apart", F.when(is_eligible, 0).otherwise(F.xxhash64(*RECORD_ID)))
+    is_marked = copy_mark in trips.columns
+    # A plain read takes the mark for text if it comes from a folder name.
+    may_repeat = F.col(copy_mark).cast("boolean") if is_marked else F.lit(True)
+    if copy_mark and not is_marked:
+        is_searched = F.lit(True)
+        facts = {"_first": F.min(F.when(is_eligible, position)), copy_mark: F.lit(True)}
+    else:
+        is_searched = is_eligible & may_repeat
+        facts = {"_first": F.min(position)}
+
+    # A row that is not searched is a key of its own, so any number of them spread evenly.
+    keyed = trips.withColumn("_apart", F.when(is_searched, 0).otherwise(F.xxhash64(*RECORD_ID)))
     key = (*rules.key, "_apart")
-    groups = repeated_keys(keyed.filter(is_eligible), key, _first=F.min(position))
+    groups = repeated_keys(keyed.filter(is_searched), key, **facts)
     reason = F.coalesce(
         first_broken(rules.basic),
         F.when(position > first, "duplicate"),
         first_broken(rules.plausibility),
     )
     is_duplicate = F.col("reason") == "duplicate"
-    return (
-        attach_groups(keyed, groups, key, "left")
+    labelled = (
+        attach_groups(keyed, groups, key, "left", among=may_repeat)
         .withColumn("reason", reason)
         .withColumn("duplicate_of", F.when(is_duplicate, first_row))
         .withColumn("duplicate_of_file", F.when(is_duplicate, first_file))
         .drop("_first", "_apart")
     )
+    return labelled.fillna(False, copy_mark) if copy_mark else labelled

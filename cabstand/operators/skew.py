@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabstand.functions.logic import all_of
@@ -42,7 +42,11 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], **facts: Column) -> Data
 
 
 def attach_groups(
-    records: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+    records: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    among: Column | bool = True,
 ) -> DataFrame:
     """Join each record to the row that ``groups`` has for its key, if it has one.
 
@@ -50,11 +54,13 @@ def attach_groups(
     they are few. Otherwise the records that may have a group are shuffled, and the others stay
     where they are. The records of a crowded key are dealt out to several slices, and its group is
     sent to each of them. Groups that know their ``_rows`` spare the records the scan that finds
-    the crowded keys.
+    the crowded keys. A condition ``among`` that is never null, and holds for every record that has
+    a group, narrows the scan for the records to shuffle.
     """
-    stored = materialize(groups, "groups")
+    written = Observation()
+    stored = materialize(groups.observe(written, F.count("*").alias("groups")), "groups")
     groups = stored.drop("_rows")
-    if is_few(groups.count()):
+    if is_few(written.get["groups"]):
         return join_null_safe(records, F.broadcast(groups), keys, how)
 
     bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
@@ -69,7 +75,7 @@ def attach_groups(
             .drop("_bucket", "_slices")
         )
 
-    candidates, alone = _split_by_keys(records, groups, keys)
+    candidates, alone = _split_by_keys(records, groups, keys, among)
     dealt = sliced(candidates, F.pmod(F.xxhash64(*RECORD_ID), F.col("_slices")))
     copied = sliced(groups, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
     joined = join_null_safe(dealt, copied, [*keys, "_slice"], how).drop("_slice")
@@ -84,7 +90,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _split_by_keys(
-    records: DataFrame, groups: DataFrame, keys: Sequence[str]
+    records: DataFrame, groups: DataFrame, keys: Sequence[str], among: Column | bool
 ) -> tuple[DataFrame, DataFrame]:
     """The records whose key may be among ``groups``, and those whose key is surely not.
 
@@ -103,7 +109,7 @@ def _split_by_keys(
     )
     bloom = F.broadcast(materialize(words, "key-filter"))
     probed = records.join(bloom, block == F.col("_block"), "left")
-    may_match = all_of(F.getbit(word, bit).eqNullSafe(1) for word, bit in bits.items())
+    may_match = all_of(F.getbit(word, bit).eqNullSafe(1) for word, bit in bits.items()) & among
     candidates, alone = probed.filter(may_match), probed.filter(~may_match)
     return candidates.drop(*bloom.columns), alone.drop(*bloom.columns)
 

@@ -13,11 +13,13 @@ from cabstand.operators.cleaning import label_dropped
 from cabstand.operators.rules import RuleSet
 from cabstand.schemas import DESTINATION, ORIGIN
 from cabstand.scratch import materialize
-from cabstand.session import bounded_tasks
+from cabstand.session import bounded_tasks, temporary_setting
 from cabstand.sources import files
 from cabstand.sources.tables import read_or_empty
 from cabstand.sources.versioned import VersionedTable
 
+_OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class AuditError(RuntimeError):
     """Rows that were about to be published break a rule or repeat a key."""
@@ -31,19 +33,29 @@ class SortedTrips:
     quarantined: DataFrame
 
 
-def quarantine(trips: DataFrame, rules: RuleSet, path: str) -> SortedTrips:
+def quarantine(
+    trips: DataFrame, rules: RuleSet, path: str, *, mark_copies: bool = False
+) -> SortedTrips:
     """Write the kept rows to one table and the dropped rows, with their reason, to another.
 
     The tables are the folders ``outcome=kept`` and ``outcome=quarantined`` of the new folder
     ``path``. One pass fills both, and all raw columns are kept.
+
+    With ``mark_copies``, both tables get a partition column that sets apart the rows that share
+    their key. Whichever rule is lifted later, :func:`replay_quarantine` then searches only those
+    for duplicates. In return, the keys of rows that break a basic rule are shuffled here as well.
     """
+    mark = _copy_mark(rules) if mark_copies else None
+    folders = ["outcome", mark] if mark else ["outcome"]
     outcome = F.when(F.col("reason").isNull(), "kept").otherwise("quarantined")
-    with bounded_tasks(trips):
-        labelled = label_dropped(trips, rules)
-        labelled.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    # A task fills four folders at most. If it may open more files, it need not sort its rows.
+    with bounded_tasks(trips), temporary_setting(trips.sparkSession, _OPEN_FILES_PER_TASK, "5"):
+        labelled = label_dropped(trips, rules, mark)
+        labelled.withColumn("outcome", outcome).write.partitionBy(*folders).parquet(path)
     spark = trips.sparkSession
+    unlabelled = labelled.drop("reason", "duplicate_of", "duplicate_of_file") if mark else trips
     return SortedTrips(
-        kept=read_or_empty(spark, files.join(path, "outcome=kept"), trips.schema),
+        kept=read_or_empty(spark, files.join(path, "outcome=kept"), unlabelled.schema),
         quarantined=read_or_empty(spark, files.join(path, "outcome=quarantined"), labelled.schema),
     )
 
@@ -60,13 +72,19 @@ def replay_quarantine(
     rows = stored.kept.withColumn("was_kept", F.lit(True)).union(
         stored.quarantined.select(*columns, F.lit(False))
     )
-    after, was_kept = quarantine(rows, rules.without(lifted), path), F.col("was_kept")
+    after = quarantine(rows, rules.without(lifted), path, mark_copies=_copy_mark(rules) in columns)
+    was_kept = F.col("was_kept")
     readmitted = after.kept.filter(~was_kept).select(*columns, F.lit("readmitted"))
     displaced = after.quarantined.filter(was_kept).select(*columns, F.lit("displaced"))
     tables = SortedTrips(after.kept.drop("was_kept"), after.quarantined.drop("was_kept"))
     return tables, readmitted.union(displaced).toDF(*columns, "movement")
 
 
+def _copy_mark(rules: RuleSet) -> str:
+    """The mark is named after the key, so that rules with another key do not rely on it."""
+    return "_".join(["shares", *rules.key])
+
+
 def publish_if_clean(trips: DataFrame, rules: RuleSet, table: VersionedTable) -> DataFrame:
     """Store ``trips``, audit what was stored, and only then show it to readers of ``table``.
 

@@ -143,7 +143,7 @@ def replay_quarantined_trips(
     """The rows that move between the kept table and the quarantine when a rule is lifted."""
     trips, rules = read_table(spark, data_dir, "trips"), strict_rules()
     first, second = scratch_folder(spark, "quarantine"), scratch_folder(spark, "quarantine")
-    stored = quality_gates.quarantine(trips, rules, first)
+    stored = quality_gates.quarantine(trips, rules, first, mark_copies=True)
     _, moved = quality_gates.replay_quarantine(stored, rules, lifted, second)
     return moved.select(*RECORD_ID, "movement", "passenger_count", "total_amount")
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import UTC, date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from cabstand.functions.trips import rounded_trip_minutes
+from cabstand.operators import cleaning, skew
 from cabstand.operators.cleaning import clean, label_dropped
 from cabstand.operators.enrich import ZoneLookup, to_file_outbox_rows
 from cabstand.operators.rules import lenient_rules, strict_rules
 from cabstand.plans.quality_gates import (
     AuditError,
+    SortedTrips,
     audit,
     publish_if_clean,
     quarantine,
@@ -163,6 +167,46 @@ def test_lifting_a_rule_readmits_rows_and_displaces_their_later_copies(spark, tm
         strict_rules().without("tips")
 
 
+def test_a_replay_searches_only_the_stored_rows_that_share_a_key(spark, tmp_path, capsys):
+    trips = trips_frame(spark, [trip(0, passenger_count=0), *map(trip, range(50))])
+    quarantine(trips, strict_rules(), str(tmp_path / "first"), mark_copies=True)
+    folders = (f"{tmp_path}/first/outcome={name}" for name in ("kept", "quarantined"))
+    kept, quarantined = map(spark.read.parquet, folders)
+    stored = SortedTrips(kept.drop("reason", "duplicate_of", "duplicate_of_file"), quarantined)
+    with patch.object(cleaning, "repeated_keys", wraps=skew.repeated_keys) as search:
+        _, moved = replay_quarantine(stored, strict_rules(), "passengers", str(tmp_path / "next"))
+
+    assert values(moved, "row_index", "movement") == [(0, "readmitted"), (1, "displaced")]
+    searched = search.call_args.args[0]
+    assert values(searched, "row_index") == [0, 1]
+    searched.explain("formatted")
+    assert len(re.findall(r"PartitionFilters: .*shares_", capsys.readouterr().out)) == 2
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_replays_of_marked_tables_equal_a_fresh_split(
+    spark, tmp_path, monkeypatch, max_broadcast_rows
+):
+    faults = [{"passenger_count": None}, {"trip_distance": 0}, {}, {"total_amount": -1}]
+    keys = [{}, {"vendorid": None}, {"source_file": None}, {"tpep_pickup_datetime": None}]
+    rows = [trip(0, **key, **fault) for key in keys for fault in faults]
+    rows += [trip(1, **fault) for fault in reversed(faults)]
+    rows += [trip(start, **fault) for start, fault in enumerate(faults, 2)]
+    rows += [trip(6, passenger_count=0), trip(7, row_index=99), trip(8, row_index=None)] * 2
+    trips = trips_frame(spark, rows)
+    columns = ("source_file", "row_index", "reason", "duplicate_of", "duplicate_of_file")
+    steps = [(strict_rules(), name) for name in ("passengers", "missing_pickup", "amount")]
+    steps.append((lenient_rules(), "passengers"))
+    fresh = [values(label_dropped(trips, rules.without(name)), *columns) for rules, name in steps]
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    stored = quarantine(trips, strict_rules(), str(tmp_path / "first"), mark_copies=True)
+    for step, (rules, lifted) in enumerate(steps):
+        stored, _ = replay_quarantine(stored, rules, lifted, str(tmp_path / str(step)))
+        both = stored.quarantined.unionByName(stored.kept, allowMissingColumns=True)
+        assert values(both, *columns) == fresh[step]
+
+
 def test_the_audit_counts_broken_rules_and_repeated_keys(spark):
     trips = [trip(0), trip(0), trip(0, total_amount=-1), trip(1, trip_distance=None), trip(2)]
     report = audit(trips_frame(spark, trips), strict_rules())
