@@ -30,6 +30,7 @@ from cabstand.schemas import (
     TRIPS,
     struct_of,
 )
+from cabstand.scratch import computed_once
 from cabstand.sources.keyed import KeyedTable
 from cabstand.sources.partitioned import PartitionedTable
 from cabstand.sources.tables import partition_sizes
@@ -117,12 +118,20 @@ class LatestTrips:
         """Merge in the rows of the files that ``inbox_files`` lists, as one atomic change.
 
         Of the stored trips only key and rank are read, and only the offers that win are written.
-        Superseded rows rank below their successors, so they need not be sorted out first.
+        Superseded rows rank below their successors, so they need not be sorted out first. The
+        source of ``trips`` is read once.
         """
         offers = with_delivery_time(keyed_trips(trips), inbox_files)
-        rivals = possible_copies(self.table.layers, offers).select(
-            *TRIP_KEY, *RECORD_ID, "delivered_at", F.lit(True).alias("_stored")
-        )
+        layers = self.table.layers
+        if layers.current().folders:
+            with computed_once(offers):
+                self._put_winners(offers, possible_copies(layers, offers))
+        else:
+            # With no stored dates to choose from, only the merge itself needs the offers.
+            self._put_winners(offers, layers.read())
+
+    def _put_winners(self, offers: DataFrame, stored: DataFrame) -> None:
+        rivals = stored.select(*TRIP_KEY, *RECORD_ID, "delivered_at", F.lit(True).alias("_stored"))
         self.table.put(
             offers.withColumn("_stored", F.lit(False))
             .unionByName(rivals, allowMissingColumns=True)

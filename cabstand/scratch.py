@@ -1,13 +1,17 @@
-"""Intermediate results in the cluster's shared checkpoint folder."""
+"""Intermediate results in the cluster's shared checkpoint folder or on its executors' disks."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstand.session import temporary_setting
 from cabstand.sources import files
 
 
@@ -30,6 +34,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.escape_glob(folder))
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[None]:
+    """Let the jobs inside the block share one computation of ``rows``.
+
+    Like shuffle files, the rows lie on the executors' disks, so they need not fit into memory, and
+    lost parts are computed again.
+    """
+    # Encoding the columns would cost more than it saves on a copy that is read so few times.
+    encoding = "spark.sql.inMemoryColumnarStorage.compressed"
+    with temporary_setting(rows.sparkSession, encoding, "false"):
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield
+        finally:
+            rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

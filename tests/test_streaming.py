@@ -201,6 +201,29 @@ def test_an_amendment_may_overtake_its_original(spark, tmp_path):
     assert values(output.read(), "source_file", "row_index") == [("amended", 2), ("original", 1)]
 
 
+def test_an_upsert_reads_each_batch_once_with_nulls_and_repeats(spark, tmp_path):
+    output, queries = LatestTrips(spark, str(tmp_path / "output")), []
+    listing = small_table(spark, [(name, NOON, None) for name in ("a.parquet", "b")], INBOX_FILES)
+
+    def start(trips, schedule):
+        queries.append(start_upsert(trips, lambda: listing, output, schedule))
+        return queries[-1]
+
+    feed = Feed(spark, tmp_path, start)
+    skipped = trip(source_file=None), trip(source_file="unlisted"), trip(pulocationid=None)
+    amended = trip(0, vendorid=None, source_file="b", row_index=9, total_amount=None)
+    feed.send(*skipped)
+    feed.send(trip(0, vendorid=None), trip(DAY))
+    feed.send(amended, amended, *skipped)
+    feed.send()
+
+    assert [query.lastProgress.numInputRows for query in queries] == [3, 2, 5, 0]
+    assert values(output.read(), "vendorid", "row_index", "total_amount") == [
+        (1, 1, 18),
+        (None, 9, None),
+    ]
+
+
 def test_a_refund_is_reported_once_by_the_batch_that_completes_it(spark, tmp_path):
     ledger = RefundLedger(spark, str(tmp_path / "ledger"))
     feed = Feed(spark, tmp_path, lambda trips, schedule: start_refunds(trips, ledger, schedule))

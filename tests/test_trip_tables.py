@@ -90,6 +90,16 @@ def test_a_merge_writes_only_the_trips_that_win(spark, inbox, tmp_path):
         assert (table.read().count(), stored_rows(tmp_path)) == (100, 101)
 
 
+def test_neither_a_finished_nor_a_stopped_merge_leaves_its_offers_cached(spark, inbox, tmp_path):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    table, before = LatestTrips(spark, str(tmp_path)), set(cached())
+    for name in "za":
+        table.upsert(trips_frame(spark, [trip(source_file=name)]), inbox)
+    with stop_at(VersionedTable, "publish"), pytest.raises(Stop):
+        table.upsert(trips_frame(spark, [trip(source_file="b")]), inbox)
+    assert set(cached()) <= before
+
+
 def test_a_value_that_comes_back_starts_a_new_version(spark, inbox):
     sent = [("z", 1), ("a", 2), ("b", 1)]
     trips = trips_frame(spark, [trip(source_file=name, total_amount=total) for name, total in sent])
