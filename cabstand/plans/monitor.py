@@ -15,6 +15,16 @@ from cabstand.sources.state import RunRecord, StageRecord
 _RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 
 
+class CountedRows(NamedTuple):
+    """Rows whose exact number is already known, for instance from their files' footers."""
+
+    rows: DataFrame
+    row_count: int
+
+
+Source = Callable[[], DataFrame | CountedRows]
+
+
 class _PlannedStage(NamedTuple):
     name: str
     planning_seconds: float
@@ -38,11 +48,14 @@ class RunMonitor:
         self._planned: list[_PlannedStage] = []
         self._finished: list[StageRecord] = []
 
-    def read(self, stage: str, source: Callable[[], DataFrame]) -> DataFrame:
-        """Open a source and count its rows, which Parquet can tell without reading columns."""
+    def read(self, stage: str, source: Source) -> DataFrame:
+        """Open a source, and count its rows unless it knows their number.
+
+        Counting reads no Parquet column, but takes a job that opens every file.
+        """
         began = self._elapsed()
-        rows = source()
-        row_count = rows.count()
+        opened = source()
+        rows, row_count = opened if isinstance(opened, CountedRows) else (opened, opened.count())
         self.record(stage, self._elapsed() - began, row_count)
         self._show_plan(stage, rows)
         return rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from cabstand.operators.enrich import ZoneLookup, load_time_text, with_date_outb
 from cabstand.operators.rules import lenient_rules
 from cabstand.operators.validation import first_lenient_fault, is_trip_file
 from cabstand.plans.incremental import schema_faults, sort_out
-from cabstand.plans.monitor import RunMonitor
+from cabstand.plans.monitor import CountedRows, RunMonitor, Source
 from cabstand.plans.trip_tables import possible_copies
 from cabstand.sources import files
 from cabstand.sources.inbox import FolderInbox
@@ -55,14 +55,17 @@ def run_rebuild(
     state = state or files.join(outbox, "_state")
     monitor = RunMonitor(run_type, explain=explain)
 
-    def read_inbox() -> DataFrame:
+    def read_inbox() -> CountedRows:
         folder = FolderInbox(spark, inbox)
         names = trip_file_names(folder, lookup)
-        if not skip_bad_files:
-            return read_all(folder, names)
-        valid, rejected = sort_out(folder, names, first_lenient_fault())
-        ValidationLog(spark, state).record(rejected, monitor.started_at)
-        return folder.read(valid)
+        if skip_bad_files:
+            names, rejected = sort_out(folder, names, first_lenient_fault())
+            ValidationLog(spark, state).record(rejected, monitor.started_at)
+            rows = folder.read(names)
+        else:
+            rows = read_all(folder, names)
+        # The schema check has read every footer, so counting opens no file again.
+        return CountedRows(rows, sum(folder.row_counts(names).values()))
 
     zones = ZoneLookup(read_zones(spark, lookup))
     run = rebuild_dates(read_inbox, zones, date_outbox(spark, outbox), monitor)
@@ -84,7 +87,7 @@ def read_all(inbox: FolderInbox, names: Sequence[str]) -> DataFrame:
 
 
 def rebuild_dates(
-    source: Callable[[], DataFrame], zones: ZoneLookup, outbox: PartitionedTable, run: RunMonitor
+    source: Source, zones: ZoneLookup, outbox: PartitionedTable, run: RunMonitor
 ) -> RunRecord:
     """Clean and enrich the trips of ``source``, and replace the pickup dates that they yield.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -97,6 +98,27 @@ def test_each_run_is_logged_after_the_earlier_ones(spark, depot):
     ]
 
 
+@pytest.mark.parametrize("skip_bad_files", [False, True])
+def test_the_raw_rows_are_counted_without_a_scan_of_their_own(spark, depot, skip_bad_files):
+    depot.deliver("a.parquet", [trip(0), trip(0), trip(tpep_pickup_datetime=None)])
+    depot.deliver("empty.parquet", [])
+    for part in range(2):
+        depot.deliver(f"folder.parquet/part-{part}.parquet", [trip(1, pulocationid=None)])
+    depot.deliver("folder.parquet/_unfinished.parquet", [trip(2)])
+    depot.deliver("old.parquet", [trip(3)], columns={"passenger_count": pa.array(["2"])})
+    depot.lookup = f"{depot.inbox}/lookup.parquet"
+    write_lookup(depot.lookup)
+    if skip_bad_files:
+        # The damage is made up for the test.
+        damage_column(depot.deliver("damaged.parquet", [trip(4)]), "tip_amount")
+
+    frame = type(spark.range(0))
+    with patch.object(frame, "count", autospec=True, side_effect=frame.count) as count:
+        run = rebuild(depot, skip_bad_files=skip_bad_files)
+    assert [stage.row_count for stage in run.stages] == [6, 3, 3, 3, None]
+    count.assert_not_called()
+
+
 @pytest.fixture
 def two_dates(spark, zones, tmp_path):
     outbox = date_outbox(spark, str(tmp_path / "outbox"))
